@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROSECONDS_PER_HOUR = 3_600_000_000
+SECONDS_PER_HOUR = 3600
 
 
 def month_of(day: Column | str) -> Column:
@@ -15,9 +15,10 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
+def hours_between(start: str, end: str) -> Column:
     """The fractional hours from one timestamp without time zone to another."""
-    return F.timestamp_diff("MICROSECOND", start, end) / MICROSECONDS_PER_HOUR
+    seconds = (F.col(end) - F.col(start)).cast("decimal(18,6)")
+    return seconds.cast("double") / SECONDS_PER_HOUR
 
 
 def calendar_attributes(day: Column) -> dict[str, Column]:

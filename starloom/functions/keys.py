@@ -3,10 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.functions.values import is_finite
+
 # The separator and the stand-in for null in hashed text. Stored keys depend on both.
 FIELD_SEPARATOR = "-"
 NULL_TEXT = "_dbt_utils_surrogate_key_null_"
 
+# A number format with room for every decimal place that a double can have.
+ALL_DECIMALS = "0.0" + "#" * 339
+
 
 def surrogate_key(*fields: Column | str) -> Column:
     """The hex MD5 of the fields as text. Pass doubles through `plain_decimal_text` first."""
@@ -19,6 +24,7 @@ def plain_decimal_text(number: Column) -> Column:
     """A double without an exponent, and with '.0' if whole: 12345678.0 rather than 1.2345678E7."""
     # Adding zero turns -0.0 into 0.0, which grouping treats as the same value.
     text = (number + 0.0).cast("string")
-    padded = number.try_cast("decimal(38,18)").cast("string")
-    spelled_out = F.regexp_replace(padded, r"(?<=\d)0+$", "")
-    return F.when(text.contains("E"), F.coalesce(spelled_out, text)).otherwise(text)
+    size = F.abs(number)
+    has_exponent = ((size >= 1e7) & is_finite(number)) | ((size > 0) & (size < 1e-3))
+    spelled_out = F.call_function("format_number", number, F.lit(ALL_DECIMALS))
+    return F.when(has_exponent, spelled_out).otherwise(text)

@@ -1,6 +1,6 @@
 """The five dimensions of the star schema. Each has one member per natural key of the lines."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -12,6 +12,7 @@ from starloom.functions.dates import calendar_attributes
 from starloom.functions.keys import plain_decimal_text, surrogate_key
 from starloom.models.lines import located_lines, order_lines
 from starloom.operators.dedupe import first_per_key
+from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
 
@@ -31,6 +32,11 @@ class Dimension:
     derived: Callable[[], dict[str, Column]] = dict
     links_null_fields: bool = False
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns of a line that the dimension is made from."""
+        return (*self.natural_key, *self.attributes)
+
     def member_key(self) -> Column:
         """The surrogate key of the member that a row's natural key names."""
         fields = [
@@ -50,16 +56,16 @@ class Dimension:
 
     def variants(self, lines: DataFrame) -> DataFrame:
         """Each combination of member and attributes, with its first row_id and its line_count."""
-        return lines.groupBy(*self.natural_key, *self.attributes).agg(
-            F.min("row_id").alias("row_id"), F.count("*").alias("line_count")
-        )
+        return lines.groupBy(*self.inputs).agg(*_variant_figures())
 
     def build(self, lines: DataFrame) -> DataFrame:
         """The dimension table. Lines are hash-aggregated first, so only variants are sorted."""
-        members = self.variants(lines)
+        return self.from_variants(self.variants(lines))
+
+    def from_variants(self, variants: DataFrame) -> DataFrame:
         if self.attributes:
-            members = first_per_key(members, self.natural_key, ["row_id"])
-        return self.describe(members).select(self.key, *self.columns)
+            variants = first_per_key(variants, self.natural_key, ["row_id"])
+        return self.describe(variants).select(self.key, *self.columns)
 
     def describe(self, members: DataFrame) -> DataFrame:
         """Add the surrogate key and the columns that follow from the natural key."""
@@ -118,6 +124,28 @@ ORDER_STATUS = Dimension(
 DIMENSIONS = (DATE, PRODUCT, LOCATION, CHANNEL, ORDER_STATUS)
 
 
+def variants_in_one_pass(
+    lines: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> dict[str, DataFrame]:
+    """The variants of several dimensions by name, for lines that are costly to compute twice."""
+    inputs = [name for dimension in dimensions for name in dimension.inputs]
+    names = [F.when(F.grouping(each.inputs[0]) == 0, each.name) for each in dimensions]
+    grouped = lines.groupingSets([dimension.inputs for dimension in dimensions], *inputs)
+    variants = grouped.agg(F.coalesce(*names).alias("dimension"), *_variant_figures())
+    variants = materialize(variants, "variants")
+    return {each.name: variants.where(F.col("dimension") == each.name) for each in dimensions}
+
+
+def build_dimensions(lines: DataFrame) -> dict[str, DataFrame]:
+    """All five dimensions by name, from one pass over the lines."""
+    variants = variants_in_one_pass(lines)
+    return {each.name: each.from_variants(variants[each.name]) for each in DIMENSIONS}
+
+
+def _variant_figures() -> list[Column]:
+    return [F.min("row_id").alias("row_id"), F.count("*").alias("line_count")]
+
+
 def _rebuild(dimension: Dimension, lines: DataFrame, target: Warehouse | None) -> DataFrame:
     warehouse = target or Warehouse.scratch(lines.sparkSession)
     return warehouse.replace(dimension.name, dimension.build(lines))

@@ -1,12 +1,12 @@
 """The sales fact: the measures of each order line and the keys of its five dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
-from starloom.models.dimensions import DIMENSIONS, ORDER_STATUS
+from starloom.models.dimensions import DIMENSIONS, ORDER_STATUS, Dimension
 from starloom.models.lines import LINE_KEY, UNKNOWN, located_lines
 from starloom.operators.lookup import lookup
 from starloom.storage.warehouse import Warehouse
@@ -26,14 +26,17 @@ FACT_COLUMNS = (
 )
 
 
-def with_keys(lines: DataFrame) -> DataFrame:
-    """Add the fact's own key and the key of the line's own member of each dimension.
+def fact_key() -> Column:
+    return surrogate_key(*LINE_KEY)
+
+
+def with_foreign_keys(lines: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Add the key of the line's own member of each dimension.
 
     A surrogate key is a hash of the natural key, which the line already holds. So the keys need no
     join, and each exists in any dimension that was built from these lines.
     """
-    foreign_keys = {dimension.key: dimension.foreign_key() for dimension in DIMENSIONS}
-    return lines.withColumns({FACT_KEY: surrogate_key(*LINE_KEY), **foreign_keys})
+    return lines.withColumns({dimension.key: dimension.foreign_key() for dimension in dimensions})
 
 
 def with_status_matches(lines: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -55,18 +58,14 @@ def with_status_matches(lines: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
-def fact_lines(lines: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
-    """The fact's rows with all columns of their lines still attached. No line is shuffled.
+def build_fact(lines: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
+    """The fact table of these lines. No line is shuffled.
 
     `statuses` is the status dimension of these lines, if it has been built already.
     """
     statuses = ORDER_STATUS.build(lines) if statuses is None else statuses
-    return with_status_matches(with_keys(lines), statuses)
-
-
-def build_fact(lines: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
-    """The fact table of these lines."""
-    return fact_lines(lines, statuses).select(*FACT_COLUMNS)
+    keyed = with_foreign_keys(lines).withColumn(FACT_KEY, fact_key())
+    return with_status_matches(keyed, statuses).select(*FACT_COLUMNS)
 
 
 def link_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,13 +74,13 @@ def link_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFram
     For dimensions that were not built from these very lines, such as curated ones or those of an
     earlier load. A line whose member is missing stays, with a null key.
     """
-    linked = lines.withColumn("courier_status", _courier_or_unknown())
+    linked = lines = lines.withColumn("courier_status", _courier_or_unknown())
     for dimension in DIMENSIONS:
         members = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         if dimension is ORDER_STATUS:
             members = members.withColumn("courier_status", _courier_or_unknown())
-        linked = lookup(linked, members, dimension.natural_key, spread=["row_id"])
-    return linked.withColumn(FACT_KEY, surrogate_key(*LINE_KEY)).select(*FACT_COLUMNS)
+        linked = lookup(linked, members, dimension.natural_key, spread=["row_id"], sized_by=lines)
+    return linked.withColumn(FACT_KEY, fact_key()).select(*FACT_COLUMNS)
 
 
 def _courier_or_unknown() -> Column:

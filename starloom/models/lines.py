@@ -68,14 +68,14 @@ DEFAULTS = {
 }
 
 
-def first_rows(raw: DataFrame) -> DataFrame:
-    """The raw row with the lowest row_index of each line."""
-    return first_per_key(raw, LINE_KEY, ["row_index"])
+def first_rows(rows: DataFrame, number: str = "row_id") -> DataFrame:
+    """The row with the lowest number of each line."""
+    return first_per_key(rows, LINE_KEY, [number])
 
 
-def newest_rows(raw: DataFrame) -> DataFrame:
-    """The raw row with the highest row_index of each line: in the feed, its current version."""
-    return first_per_key(raw, LINE_KEY, [F.desc("row_index")])
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """The cleaned row with the highest number of each line: in the feed, its current version."""
+    return first_per_key(rows, LINE_KEY, [F.desc("row_id")])
 
 
 def standardise(staged: DataFrame) -> DataFrame:
@@ -119,11 +119,8 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_lines(report: DataFrame, state_mapping: DataFrame) -> DataFrame:
-    """One cleaned row per order line, in one shuffle.
-
-    Repeats are dropped first: cleaning changes neither a line's key nor its row number.
-    """
-    return resolve_states(clean_rows(first_rows(report)), state_mapping).select(*LINE_COLUMNS)
+    """One cleaned row per order line, in one shuffle."""
+    return resolve_states(first_rows(clean_rows(report)), state_mapping).selectExpr(*LINE_COLUMNS)
 
 
 def is_priced() -> Column:
@@ -133,12 +130,16 @@ def is_priced() -> Column:
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with their values as exported, for jobs to which a missing value matters."""
-    return first_rows(read_source(spark, data_dir, "sale_report"))
+    return first_rows(read_source(spark, data_dir, "sale_report"), "row_index")
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned lines for jobs that do not look at the state, and so need no state list."""
-    return clean_rows(raw_lines(spark, data_dir))
+    """The cleaned lines for jobs that do not look at the state, and so need no state list.
+
+    Cleaning comes before the shuffle, which then carries a flag or a number in place of the texts
+    behind it.
+    """
+    return first_rows(clean_rows(read_source(spark, data_dir, "sale_report")))
 
 
 def sold_lines(spark: SparkSession, data_dir: str) -> DataFrame:

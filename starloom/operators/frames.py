@@ -1,6 +1,6 @@
 """Small conveniences for putting DataFrames together."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -22,6 +22,23 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def row_counts(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
+    """The row_count of each named model, also of an empty one, from a single job."""
+    zeros = literal_rows(spark, [(name, 0) for name in models], "model string, ones int")
+    ones = [rows.select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name, rows in models.items()]
+    return union_all([zeros, *ones]).groupBy("model").agg(F.sum("ones").alias("row_count"))
+
+
 def grand_total(rows: DataFrame, value: Column | str) -> Column:
     """The sum of `value` over all `rows`, as a constant for use in another query."""
     return rows.agg(F.sum(value)).scalar()
+
+
+def carried_forward(days: DataFrame, day: str, offsets: Iterable[int]) -> DataFrame:
+    """A copy of each row for each offset, dated that many days later and marked with `days_ago`.
+
+    Grouping the copies by `day` gives trailing periods over calendar days, gaps included, without
+    a window that would put all days into one task.
+    """
+    offset = F.expr(f"explode(array({', '.join(map(str, offsets))}))")
+    return days.withColumn("days_ago", offset).withColumn(day, F.date_add(day, "days_ago"))

@@ -11,16 +11,17 @@ def join_on(
 ) -> DataFrame:
     """Join on columns of equal name, and keep the key columns of the left side only."""
     renamed = {name: f"_right_{name}" for name in key}
-    pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
-    condition = [a.eqNullSafe(b) if nulls_match else a == b for a, b in pairs]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def with_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `others`."""
-    return join_on(rows, others.select(*key), key, "left_semi")
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined.drop(*renamed.values())
 
 
 def without_keys_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `others`."""
+    """The rows whose key does not occur in `others`. Meant for sides with few rows per key."""
     return join_on(rows, others.select(*key), key, "left_anti")
+
+
+def prefixed(rows: DataFrame, prefix: str, except_for: Sequence[str] = ()) -> DataFrame:
+    """Put `prefix` before the column names, to tell the two sides of a comparison apart."""
+    return rows.toDF(*[name if name in except_for else prefix + name for name in rows.columns])

@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from starloom.operators.frames import literal_rows
 from starloom.operators.keyed import join_on
-from starloom.storage.scratch import materialize
+from starloom.operators.skew import bucket_of, crowded_buckets
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-ROWS_PER_TASK = 1_000_000
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 # A table whose files are this many times smaller than the limit is not worth measuring.
-COMPRESSION_ALLOWANCE = 256
-
-# Any key beyond the most frequent 10,000 holds less than a ten-thousandth of the rows.
-SPLIT_KEYS = 10_000
+COMPRESSION_ALLOWANCE = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -39,33 +36,42 @@ def lookup(
     spread: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a table that has one or a few rows per key.
+    """Join `rows` to a table that has one or a few rows per key, of the same types.
+
+    The table is measured, and broadcast if it is small. Otherwise the keys of `rows` are counted,
+    and the rows of frequent ones are split over several tasks by a hash of the columns `spread`,
+    which should tell them apart. Both sides may so be read twice. In a chain of lookups, pass the
+    rows from before the first as `sized_by`, to be counted in their place.
 
-    The table is measured first, so pass one that is cheap to read twice. If it is small it is
-    broadcast. Otherwise the rows of each frequent key are split over several tasks by a hash of
-    the columns `spread`, which should tell them apart. `how` is left, inner, left_semi or
-    left_anti.
+    `how` is left, inner, left_semi or left_anti.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), key, how, nulls_match)
 
-    frequent = F.broadcast(_frequent_keys(rows, key))
-    splits = F.coalesce("_splits", F.lit(1))
-    salted = join_on(rows, frequent, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread), splits)
-    )
-    copies = join_on(table, frequent, key, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), splits - 1))
+    crowded = crowded_buckets(rows if sized_by is None else sized_by, key)
+    if not crowded:
+        return join_on(rows, table, key, how, nulls_match)
+
+    salted = _with_parts(rows, key, crowded).withColumn(
+        "_salt", F.pmod(F.xxhash64(*spread), "_parts")
     )
-    joined = join_on(
-        salted.drop("_splits"), copies.drop("_splits"), [*key, "_salt"], how, nulls_match
+    copies = _with_parts(table, key, crowded).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     )
+    joined = join_on(salted.drop("_parts"), copies.drop("_parts"), [*key, "_salt"], how, nulls_match)
     return joined.drop("_salt")
 
 
-def _frequent_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and into how many parts to split each."""
-    splits = F.ceil(F.count("*") / ROWS_PER_TASK).alias("_splits")
-    frequent = rows.groupBy(*key).agg(splits).where(F.col("_splits") > 1)
-    return materialize(frequent.orderBy(F.desc("_splits")).limit(SPLIT_KEYS), "frequent-keys")
+def with_keys_in(rows: DataFrame, keys: DataFrame, *, spread: Sequence[str]) -> DataFrame:
+    """The rows that match one of the distinct `keys` in all its columns. Nulls are equal."""
+    return lookup(rows, keys, keys.columns, spread=spread, how="left_semi", nulls_match=True)
+
+
+def _with_parts(rows: DataFrame, key: Sequence[str], crowded: dict[int, int]) -> DataFrame:
+    spark = rows.sparkSession
+    parts = literal_rows(spark, crowded.items(), "_bucket bigint, _parts bigint")
+    bucketed = rows.withColumn("_bucket", bucket_of(spark, key))
+    joined = join_on(bucketed, F.broadcast(parts), ["_bucket"], "left", nulls_match=False)
+    return joined.withColumn("_parts", F.coalesce("_parts", F.lit(1))).drop("_bucket")

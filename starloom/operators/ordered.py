@@ -1,4 +1,4 @@
-"""Lag, lead and running sums over groups that may be too large for one task."""
+"""Lag, lead, running sums and totals over groups that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.skew import crowded_buckets
 from starloom.storage.scratch import materialize
 
-MAX_GROUP_ROWS = 1_000_000
+PIECE = ["_slice", "_group"]
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,8 @@ class OrderedGroups:
     def sized_for(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
     ) -> "OrderedGroups":
-        """Split only if `rows` hold a group of more than MAX_GROUP_ROWS."""
-        largest = rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-        return cls(key, order, split=largest > MAX_GROUP_ROWS)
+        """Split only if a count of `rows` shows a key that would overload its task."""
+        return cls(key, order, split=bool(crowded_buckets(rows, key)))
 
     def annotate(
         self,
@@ -40,47 +40,28 @@ class OrderedGroups:
         previous: Mapping[str, Column] | None = None,
         following: Mapping[str, Column] | None = None,
         running: Mapping[str, Column] | None = None,
+        total: Mapping[str, Column] | None = None,
     ) -> DataFrame:
-        """Add columns: a value of the row before, of the row after, or summed through this row.
+        """Add a value of the row before or after, or its sum through this row or over the group.
 
         Each mapping gives the new column's name and the value. Summed values must not be null.
         """
-        previous, following, running = previous or {}, following or {}, running or {}
+        wanted = _Wanted(previous or {}, following or {}, running or {}, total or {})
         if not self.split:
-            return rows.withColumns(self._windowed(self.key, previous, following, running))
-
-        neighbours = {f"_own_{name}": value for name, value in {**previous, **following}.items()}
-        sliced = self._sliced(rows.withColumns(neighbours))
-        partition = ["_slice", "_group"]
-        window = Window.partitionBy(*partition).orderBy(*self.order)
-        local = sliced.withColumns(
-            {
-                **self._windowed(partition, previous, following, running),
-                "_opens": F.lag("_slice").over(window).isNull(),
-                "_closes": F.lead("_slice").over(window).isNull(),
-            }
-        )
-        local = materialize(local, "slices")
-
-        carried = _carried(local, previous, following, running)
-        mended = local.join(F.broadcast(carried), partition, "left")
-        for names, at_edge in ((previous, "_opens"), (following, "_closes")):
-            mended = mended.withColumns(
-                {n: F.when(F.col(at_edge), F.col(f"_carry_{n}")).otherwise(F.col(n)) for n in names}
-            )
-        mended = mended.withColumns(
-            {n: F.col(n) + F.coalesce(f"_carry_{n}", F.lit(0)) for n in running}
-        )
-        return mended.select(*rows.columns, *previous, *following, *running)
-
-    def _windowed(self, partition, previous, following, running) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*self.order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {
-            **{name: F.lag(value).over(window) for name, value in previous.items()},
-            **{name: F.lead(value).over(window) for name, value in following.items()},
-            **{name: F.sum(value).over(so_far) for name, value in running.items()},
+            return rows.withColumns(wanted.within(self.key, self.order))
+
+        neighbours = {**wanted.previous, **wanted.following}
+        sliced = self._sliced(rows.withColumns({f"_own_{n}": v for n, v in neighbours.items()}))
+        window = Window.partitionBy(*PIECE).orderBy(*self.order)
+        edges = {
+            "_opens": F.lag("_slice").over(window).isNull(),
+            "_closes": F.lead("_slice").over(window).isNull(),
         }
+        local = sliced.withColumns({**wanted.within(PIECE, self.order), **edges})
+        local = materialize(local, "slices")
+        mended = local.join(F.broadcast(wanted.carried(local)), PIECE, "left")
+        columns = wanted.mended()
+        return mended.withColumns(columns).select(*rows.columns, *columns)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         count = [self.slices] if self.slices else []
@@ -89,26 +70,66 @@ class OrderedGroups:
         return ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group})
 
 
-def _carried(local: DataFrame, previous, following, running) -> DataFrame:
-    """What the other slices add to each piece of a group that was cut: two rows a slice at most."""
-    last_groups = local.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
-    opens, closes = F.col("_opens"), F.col("_closes")
-    pieces = (
-        local.where(opens | closes)
-        .join(F.broadcast(last_groups), "_group", "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(
-            *[F.max(F.when(closes, F.col(f"_own_{name}"))).alias(name) for name in previous],
-            *[F.max(F.when(opens, F.col(f"_own_{name}"))).alias(name) for name in following],
-            *[F.max(F.when(closes, F.col(name))).alias(name) for name in running],
+@dataclass(frozen=True)
+class _Wanted:
+    previous: Mapping[str, Column]
+    following: Mapping[str, Column]
+    running: Mapping[str, Column]
+    total: Mapping[str, Column]
+
+    def within(self, partition: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {
+            **{name: F.lag(value).over(window) for name, value in self.previous.items()},
+            **{name: F.lead(value).over(window) for name, value in self.following.items()},
+            **{name: F.sum(value).over(so_far) for name, value in self.running.items()},
+            **{name: F.sum(value).over(whole) for name, value in self.total.items()},
+        }
+
+    def carried(self, local: DataFrame) -> DataFrame:
+        """What other slices add to each piece of a group that was cut: two rows a slice at most."""
+        last_groups = local.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
+        opens, closes = F.col("_opens"), F.col("_closes")
+        pieces = (
+            local.where(opens | closes)
+            .join(F.broadcast(last_groups), "_group", "left_semi")
+            .groupBy(*PIECE)
+            .agg(
+                *[F.max(F.when(closes, F.col(f"_own_{n}"))).alias(n) for n in self.previous],
+                *[F.max(F.when(opens, F.col(f"_own_{n}"))).alias(n) for n in self.following],
+                *[F.max(F.when(closes, F.col(n))).alias(n) for n in (*self.running, *self.total)],
+            )
         )
+        across = Window.partitionBy("_group").orderBy("_slice")
+        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carries = {
+            **{name: F.lag(name).over(across) for name in self.previous},
+            **{name: F.lead(name).over(across) for name in self.following},
+            **{name: F.sum(name).over(earlier) for name in self.running},
+            **{name: F.sum(name).over(whole) for name in self.total},
+        }
+        return pieces.select(*PIECE, *[value.alias(f"_carry_{n}") for n, value in carries.items()])
+
+    def mended(self) -> dict[str, Column]:
+        return {
+            **{n: F.expr(f"if(_opens, `_carry_{n}`, `{n}`)") for n in self.previous},
+            **{n: F.expr(f"if(_closes, `_carry_{n}`, `{n}`)") for n in self.following},
+            **{n: F.expr(f"`{n}` + coalesce(`_carry_{n}`, 0)") for n in self.running},
+            **{n: F.expr(f"coalesce(`_carry_{n}`, `{n}`)") for n in self.total},
+        }
+
+
+def lower_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """The exact lower `median` of each key's values, and their `value_count`.
+
+    Equal values are counted first, so only the distinct ones are sorted.
+    """
+    counts = materialize(rows.groupBy(*key, value).count(), "value-counts")
+    placed = OrderedGroups.sized_for(counts, key, [value]).annotate(
+        counts, running={"through": F.col("count")}, total={"value_count": F.col("count")}
     )
-    across = Window.partitionBy("_group").orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    return pieces.select(
-        "_slice",
-        "_group",
-        *[F.lag(name).over(across).alias(f"_carry_{name}") for name in previous],
-        *[F.lead(name).over(across).alias(f"_carry_{name}") for name in following],
-        *[F.sum(name).over(earlier).alias(f"_carry_{name}") for name in running],
-    )
+    holds_middle = "2 * through >= value_count AND 2 * (through - count) < value_count"
+    return placed.where(holds_middle).select(*key, F.col(value).alias("median"), "value_count")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.csv_text import PARSERS, is_record, text_fields
 from starloom.sources.tables import REPORT_COLUMNS, REPORT_FIELDS, REPORT_TYPES, read_source
+from starloom.storage import files
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
@@ -29,16 +30,24 @@ class LoadedExport:
     rejected: DataFrame
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, reader: DataFrameReader | DataStreamReader | None = None
+) -> DataFrame:
     """The file_name and line_text of every line of the files at `path`, as a batch or a stream.
 
-    No record spans lines, so Spark can split a large file over many tasks.
+    No record spans lines, so Spark can split a large file over many tasks. An export that comes
+    in parts lies in a subfolder, whose name is then its file_name.
     """
-    # The scan reports file names as they stand in a URI, in which a plus sign is not a blank.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("_metadata.file_name")
+    if files.is_folder(spark, path):
+        below_path = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, path)}}}/([^/]+)"
+        name = F.regexp_extract("_metadata.file_path", below_path, 1)
+    # The scan reports names as they stand in a URI, in which a plus sign is not a blank.
+    name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return reader.text(path, lineSep="\n").select(name.alias("file_name"), line.alias("line_text"))
+    scan = (reader or spark.read).text(path, lineSep="\n", recursiveFileLookup=True)
+    return scan.select(name.alias("file_name"), line.alias("line_text"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def load_export(warehouse: Warehouse, path: str) -> LoadedExport:
 
     The files are parsed once. The schema and a few rows of the new table go to the log.
     """
-    parsed = materialize(parse_lines(read_lines(warehouse.spark.read, path)), "parsed-export")
+    parsed = materialize(parse_lines(read_lines(warehouse.spark, path)), "parsed-export")
     rejected = warehouse.replace(REJECTED_TABLE, rejected_lines(parsed))
     report = warehouse.replace(REPORT_TABLE, loaded_rows(parsed))
     log.info("loaded %s\n%s", warehouse.qualified(REPORT_TABLE), preview(report))
@@ -106,6 +115,22 @@ def unambiguous_rows(report: DataFrame) -> DataFrame:
     return extremes.where(F.col("least") == F.col("greatest")).select("least.*")
 
 
+def from_export_headers(table: DataFrame) -> DataFrame:
+    """The raw report from a table that another tool loaded under the export's own headers.
+
+    Typed columns may still be text, as dates often are. Text that does not parse stops the job.
+    """
+    given = dict(table.dtypes)
+    columns = []
+    for name, type_name, header in REPORT_FIELDS:
+        value = text = F.col(f"`{header}`")
+        if given[header] == "string" and type_name in PARSERS:
+            complaint = F.raise_error(F.concat(F.lit(f"not a valid {header}: "), text))
+            value = F.when(text.isNotNull(), F.coalesce(PARSERS[type_name](text), complaint))
+        columns.append(value.cast(type_name).alias(name))
+    return table.select(*columns)
+
+
 def load_rejected_lines(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

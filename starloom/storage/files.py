@@ -1,5 +1,6 @@
 """Small files and listings on any file system that Spark can reach."""
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,9 +21,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def depth(spark: SparkSession, path: str) -> int:
+    """How many levels below the root of its file system `path` lies."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    return file_system.makeQualified(location).depth()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -46,24 +53,29 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+def last_record(spark: SparkSession, folder: str) -> dict | None:
+    """The record with the highest number in `folder`, if there is any."""
+    names = [name for name in names_in(spark, folder) if name.endswith(".json")]
+    if not names:
+        return None
+    file_system, location = _locate(spark, f"{folder}/{names[-1]}")
     stream = file_system.open(location)
     try:
-        return _java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        text = _java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
     finally:
         stream.close()
+    return json.loads(text)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. An existing file is never replaced."""
-    folder = path.rpartition("/")[0]
+def add_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
+    """Add a numbered JSON file that appears whole or not at all. A number is given out once."""
+    path = f"{folder}/{number:010d}.json"
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/_{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(json.dumps(record), "utf-8"))
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"another writer has added {path}")

@@ -1,54 +1,63 @@
 """Parquet tables that change in one step.
 
-A table has two data folders, blue and green. New content is written to the one that readers are
-not using and becomes visible when a small version file names it. A write that breaks off is thus
-never seen, and the next write takes its place. A table has one writer at a time.
+Every write goes to a new folder and counts once a small version file lists that folder. Readers
+thus never see a write that broke off, and a long read is not disturbed by the next write. Nothing
+is overwritten or deleted; `unused_folders` tells a retention job what it may remove. A table has
+one writer at a time.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.keyed import with_keys_in, without_keys_in
+from starloom.operators.frames import union_all
+from starloom.operators.keyed import without_keys_in
+from starloom.operators.lookup import with_keys_in
 from starloom.storage import files
 
-CHANGE = "change_no"
+REMOVED = "_removed"
+MAX_CHANGE_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `notes` holds what its writer must remember along with the rows."""
+    """One state of a table. `notes` holds what its writer must remember along with the rows.
+
+    With a `key`, a row in a later folder takes the place of the row with its key in earlier ones.
+    """
 
     number: int
-    side: str
     schema: dict
-    changes: int = 0
-    notes: dict = field(default_factory=dict)
+    folders: list[str]
+    key: list[str]
+    notes: dict
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    def followed_by(self, folders: list[str], notes: Mapping | None) -> "Version":
+        notes = {**self.notes, **(notes or {})}
+        return replace(self, number=self.number + 1, folders=folders, notes=notes)
+
 
 class Table:
-    """A table whose content is replaced in full."""
+    """The table in `folder`. Give a `key` to create one that rows can be merged into."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder
+        self.key = list(key)
 
     def version(self) -> Version | None:
         """The published version, or None if no write has ever been completed."""
-        log = f"{self.folder}/versions"
-        names = [name for name in files.names_in(self.spark, log) if name.endswith(".json")]
-        if not names:
-            return None
-        return Version(**json.loads(files.read_text(self.spark, f"{log}/{names[-1]}")))
+        record = files.last_record(self.spark, f"{self.folder}/versions")
+        return Version(**record) if record else None
 
     def published(self) -> Version:
         version = self.version()
@@ -63,124 +72,119 @@ class Table:
         version = self.version()
         return version.notes if version else {}
 
-    def location(self, version: Version | None = None) -> str:
-        """The folder with the Parquet files of a staged version, or of the published one."""
-        return f"{self.folder}/{(version or self.published()).side}/data"
+    def path(self, folder: str) -> str:
+        return f"{self.folder}/data/{folder}"
+
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions, and of writes that were never published."""
+        version = self.version()
+        used = {folder.partition("/")[0] for folder in version.folders} if version else set()
+        written = files.names_in(self.spark, self.path(""))
+        return [self.path(folder) for folder in written if folder not in used]
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a staged version, or of the published one."""
         version = version or self.published()
-        schema = version.struct
-        return self.spark.read.schema(schema).parquet(self.location(version)).select(schema.names)
+        if not version.key or len(version.folders) == 1:
+            return self._scan(version.struct, version.folders)
+        base = self._scan(version.struct, version.folders[:1])
+        changes = self._scan_in_order(version, version.folders[1:])
+        untouched = without_keys_in(base, changes, version.key)
+        return untouched.unionByName(_present(_latest(changes, version.key)))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match `keys`, which holds all or some of the key's columns."""
+        version = self.published()
+        if len(version.folders) == 1:
+            return with_keys_in(self.read(version), keys, spread=version.key)
+        written = self._scan_in_order(version, version.folders)
+        return _present(_latest(with_keys_in(written, keys, spread=version.key), version.key))
 
     def stage(
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
-        """Write `rows` where readers do not see them yet."""
+        """Write the table's next content where readers do not see it yet."""
         live = self.version()
-        staged = Version(
-            number=live.number + 1 if live else 1,
-            side="green" if live and live.side == "blue" else "blue",
-            schema=rows.schema.jsonValue(),
-            notes=dict(notes or {}),
-        )
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.location(staged))
-        return staged
+        number = live.number + 1 if live else 1
+        folders = [self._write(rows, partition_by)]
+        return Version(number, rows.schema.jsonValue(), folders, self.key, dict(notes or {}))
 
     def publish(self, version: Version) -> None:
-        path = f"{self.folder}/versions/{version.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+        files.add_record(self.spark, f"{self.folder}/versions", version.number, asdict(version))
 
     def replace(
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> None:
         self.publish(self.stage(rows, notes, partition_by))
 
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add rows, creating the table if need be. Rows and `notes` take effect together."""
+        live = self.version()
+        if live is None:
+            self.replace(rows, notes)
+        else:
+            added = self._write(rows.select(live.struct.names))
+            self.publish(live.followed_by([*live.folders, added], notes))
 
-class KeyedTable(Table):
-    """A table with one row per key, into which batches are merged.
-
-    A merge writes only its own rows, so its cost follows the batch and not the table. Readers
-    combine them with the stored rows of the same keys; after `max_changes` merges the table is
-    rewritten once, which keeps that work small.
-
-    `combine` reduces any rows to one per key. It must give the same result when applied in steps;
-    without it, the row merged last wins. A row that fails the condition `keep` removes its key.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        keep: Column | None = None,
-        max_changes: int = 32,
-    ):
-        super().__init__(spark, folder)
-        self.key = list(key)
-        self.combine = combine
-        self.keep = keep
-        self.max_changes = max_changes
+    def merge(
+        self, rows: DataFrame, notes: Mapping | None = None, remove_where: Column | None = None
+    ) -> None:
+        """Insert, replace or remove the row of each key in `rows`, which has no key twice.
 
-    def merge(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Merge rows that are unique in the key. Rows and `notes` take effect together."""
+        Only `rows` are written, so the cost follows the change and not the table.
+        """
+        marked = rows.withColumn(REMOVED, F.lit(False) if remove_where is None else remove_where)
         live = self.version()
         if live is None:
-            self.replace(self._kept(rows), notes)
+            self.replace(_present(marked), notes)
             return
-        merged = replace(
-            live,
-            number=live.number + 1,
-            changes=live.changes + 1,
-            notes={**live.notes, **(notes or {})},
-        )
-        folder = self._change_folder(merged, merged.changes)
-        rows.select(live.struct.names).write.mode("overwrite").parquet(folder)
-        self.publish(merged)
-        if merged.changes >= self.max_changes:
-            self.compact()
+        base, *changes = [*live.folders, self._write(marked.select(*live.struct.names, REMOVED))]
+        if len(changes) > MAX_CHANGE_FOLDERS:
+            changes = [self._write(_latest(self._scan_in_order(live, changes), live.key))]
+        self.publish(live.followed_by([base, *changes], notes))
+
+    def replace_partitions(
+        self, rows: DataFrame, column: str, values: Iterable[str], notes: Mapping | None = None
+    ) -> None:
+        """Exchange the folders `<column>=<value>` for those of `rows`, and keep all others.
+
+        Unlike a dynamic partition overwrite, this also empties a value that has no rows left.
+        `column` only names the folders and is not part of the table.
+        """
+        schema = rows.drop(column).schema.jsonValue()
+        live = self.version() or Version(0, schema, [], [], {})
+        written = self._write(rows, [column])
+        fresh = [name for name in files.names_in(self.spark, self.path(written)) if "=" in name]
+        outdated = {*fresh, *(f"{column}={value}" for value in values)}
+        kept = [folder for folder in live.folders if folder.partition("/")[2] not in outdated]
+        self.publish(live.followed_by([*kept, *(f"{written}/{name}" for name in fresh)], notes))
 
     def compact(self) -> None:
-        """Rewrite the table as plain Parquet files with one row per key."""
+        """Rewrite a table that was appended to or merged into as one folder of current rows."""
         live = self.published()
-        if live.changes:
-            self.replace(self.read(live), live.notes)
+        if len(live.folders) > 1 and not any("=" in folder for folder in live.folders):
+            self.publish(live.followed_by([self._write(self.read(live))], None))
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = uuid4().hex[:16]
+        rows.write.partitionBy(*partition_by).parquet(self.path(folder))
+        return folder
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        paths = [self.path(folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
+
+    def _scan_in_order(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema = version.struct.add(REMOVED, "boolean")
+        return union_all(
+            self._scan(schema, [folder]).withColumn("_written", F.lit(place))
+            for place, folder in enumerate(folders)
+        )
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        version = version or self.published()
-        stored = super().read(version)
-        if not version.changes:
-            return stored
-        changes = self._changes(version)
-        untouched = without_keys_in(stored, changes, self.key)
-        if self.combine:
-            touched = with_keys_in(stored, changes, self.key)
-            changes = changes.unionByName(touched, allowMissingColumns=True)
-        return untouched.unionByName(self._one_per_key(changes))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys; the rest is filtered out before anything is combined."""
-        version = self.published()
-        stored = super().read(version)
-        if not version.changes:
-            return with_keys_in(stored, keys, self.key)
-        everything = self._changes(version).unionByName(stored, allowMissingColumns=True)
-        return self._one_per_key(with_keys_in(everything, keys, self.key))
-
-    def _change_folder(self, version: Version, number: int) -> str:
-        return f"{self.folder}/{version.side}/changes/{CHANGE}={number}"
-
-    def _changes(self, version: Version) -> DataFrame:
-        folders = [self._change_folder(version, n + 1) for n in range(version.changes)]
-        reader = self.spark.read.schema(version.struct.add(CHANGE, "int"))
-        return reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
-
-    def _one_per_key(self, rows: DataFrame) -> DataFrame:
-        if self.combine:
-            return self._kept(self.combine(rows.drop(CHANGE)))
-        newest = first_per_key(rows, self.key, [F.desc_nulls_last(CHANGE)])
-        return self._kept(newest.drop(CHANGE))
-
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        return rows if self.keep is None else rows.where(self.keep)
+def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(rows, key, [F.desc("_written")]).drop("_written")
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)

@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from starloom.storage import files
 from starloom.storage.scratch import scratch_path
-from starloom.storage.tables import KeyedTable, Table, Version
+from starloom.storage.tables import Table, Version
 
 DEFAULT_SCHEMA = "main"
 
@@ -23,7 +22,10 @@ def target_schema(custom: str | None, default: str = DEFAULT_SCHEMA) -> str:
 
 
 class Warehouse:
-    """The tables under `<root>/<schema>`. The folder alone says what exists and is complete."""
+    """The tables under `<root>/<schema>`. The folder alone says what exists and is complete.
+
+    Tables that are replaced in full also appear in the catalog, as `<schema>.<name>`.
+    """
 
     def __init__(
         self,
@@ -41,18 +43,20 @@ class Warehouse:
         """An empty warehouse for a trial run, whose files last until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid4().hex[:12]}")
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view of this schema."""
         return f"`{self.schema}`.`{name}`"
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+    def state_folder(self, name: str) -> str:
+        """Where a job keeps what it needs to carry on after a stop."""
+        return f"{self.folder}/_state/{name}"
+
+    def table_names(self) -> list[str]:
+        names = files.names_in(self.spark, self.folder)
+        return [name for name in names if not name.startswith("_")]
 
-    def keyed_table(self, name: str, key: Sequence[str], **options) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, **options)
+    def table(self, name: str, key: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", key)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -65,22 +69,24 @@ class Warehouse:
         """Switch readers over to a staged version, and return its rows."""
         table = self.table(name)
         table.publish(version)
-        self.attach(name, table.location(version), version.struct)
+        self.register(name, version)
         return table.read(version)
 
     def replace(self, name: str, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace a table in full, and return the rows as written."""
         return self.publish(name, self.stage(name, rows, notes))
 
-    def register(self, name: str) -> None:
-        """Enter a table that an earlier session published into this session's catalog."""
+    def register(self, name: str, version: Version | None = None) -> None:
+        """Enter the published version of a table into this session's catalog."""
         table = self.table(name)
-        version = table.published()
-        self.attach(name, table.location(version), version.struct)
+        version = version or table.published()
+        (folder,) = version.folders
+        self.attach(name, table.path(folder), version.struct)
 
     def attach(self, name: str, location: str, schema: StructType) -> None:
         """Point the catalog's external table `name` at Parquet files."""
         catalog, qualified = self.spark.catalog, self.qualified(name)
+        location = files.absolute(self.spark, location)
         self._create_schema()
         if catalog.tableExists(qualified):
             if catalog.getTable(qualified).tableType != "EXTERNAL":
@@ -88,6 +94,7 @@ class Warehouse:
             if self.spark.table(qualified).schema.simpleString() == schema.simpleString():
                 self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quoted(location)}")
                 return
+            # Dropping an external table forgets its entry and leaves its files.
             self.spark.sql(f"DROP TABLE {qualified}")
         catalog.createTable(qualified, path=location, source="parquet", schema=schema)
 
