@@ -6,16 +6,26 @@ others, which it lists in a line `-- uses: a, b`.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 PACKAGE_FOLDER = Path(__file__).parent
 USES_LINE = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
+def _sql_files(*more_folders: Path) -> dict[str, Path]:
+    folders = (PACKAGE_FOLDER, *more_folders)
+    return {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+
+
+def defined_names(*more_folders: Path) -> set[str]:
+    return set(_sql_files(*more_folders))
+
+
 def sql_definition(name: str, *more_folders: Path) -> str:
     """The statement called `name`, made self-contained by prefixing the statements it uses."""
-    folders = (PACKAGE_FOLDER, *more_folders)
-    files = {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+    files = _sql_files(*more_folders)
     statements: dict[str, str] = {}
 
     def include(needed: str) -> None:

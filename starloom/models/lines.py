@@ -17,6 +17,9 @@ from starloom.sources.tables import read_source
 LINE_KEY = ("order_id", "sku")
 UNKNOWN = "unknown"
 
+# SQL for the first two of a postal code's six digits; null for a code that is far too long.
+POSTAL_REGION = "try_cast(ship_postal_code / 10000 AS tinyint)"
+
 LINE_COLUMNS = (
     "row_id",
     "order_id",

@@ -122,12 +122,16 @@ class _Wanted:
         }
 
 
-def lower_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+def lower_medians(
+    rows: DataFrame, key: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """The exact lower `median` of each key's values, and their `value_count`.
 
-    Equal values are counted first, so only the distinct ones are sorted.
+    A row counts once, or as often as its column `weight` says. Equal values are counted first, so
+    only the distinct ones are sorted.
     """
-    counts = materialize(rows.groupBy(*key, value).count(), "value-counts")
+    counts = rows.groupBy(*key, value).agg(F.sum(weight or F.lit(1)).alias("count"))
+    counts = materialize(counts, "value-counts")
     placed = OrderedGroups.sized_for(counts, key, [value]).annotate(
         counts, running={"through": F.col("count")}, total={"value_count": F.col("count")}
     )

@@ -36,7 +36,8 @@ def number_entries(entries: DataFrame) -> DataFrame:
 def load_state_list(warehouse: Warehouse, path: str) -> DataFrame:
     """Replace the state table with the CSV file at `path`, and return the rows as written."""
     # The scan yields a file's lines in order, but in pieces that only their offsets put in order.
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    piece = ("_metadata.file_path", "_metadata.file_block_start")
+    place = F.struct(*piece, F.monotonically_increasing_id().alias("row"))
     lines = read_lines(warehouse.spark, path).withColumn("line_no", place)
     return warehouse.replace(STATE_TABLE, number_entries(parse_entries(lines)))
 
