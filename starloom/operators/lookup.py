@@ -4,28 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from starloom.operators.frames import literal_rows
 from starloom.operators.keyed import join_on
 from starloom.operators.skew import bucket_of, crowded_buckets
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-
-# A table whose files are this many times smaller than the limit is not worth measuring.
-COMPRESSION_ALLOWANCE = 32
+FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows, unpacked, stay within BROADCAST_BYTES."""
-    planned_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if planned_bytes * COMPRESSION_ALLOWANCE <= BROADCAST_BYTES:
-        return True
-    row_bytes = F.lit(8 * (len(table.columns) + 2))
+    """Whether the table's rows stay within BROADCAST_BYTES.
+
+    The rows are measured. File sizes prove nothing, as repeated texts pack a thousandfold.
+    """
+    sizes = [f"{8 * (len(table.columns) + 2)}L"]
     for column in table.schema:
-        if isinstance(column.dataType, (StringType, ArrayType, StructType)):
-            row_bytes += F.coalesce(F.octet_length(F.col(column.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+        if not isinstance(column.dataType, FIXED_WIDTH_TYPES):
+            sizes.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
+    (measured,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0) AS size").collect()
+    return measured.size <= BROADCAST_BYTES
 
 
 def lookup(
