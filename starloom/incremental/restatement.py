@@ -6,34 +6,32 @@ from pyspark.sql import functions as F
 from starloom.functions.values import sum_where
 from starloom.incremental.versions import STORED, superseding_lines
 from starloom.models.lines import LINE_KEY, clean_rows, newest_rows, order_lines
-from starloom.operators.keyed import without_keys_in
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
 KEPT_COLUMNS = (*LINE_KEY, "row_id", "order_date", "is_cancelled", "quantity", "order_value")
+TOUCHED = "touched_months"
 
 
 class DailySales:
-    """The daily totals in one folder per month, and the current lines that they add up."""
+    """The current lines, and their daily totals in one folder per month.
+
+    The lines change first, and note which months that touches. The totals then follow and take the
+    same notes, so a run that stops in between leaves what the next one needs to catch up.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self.totals = warehouse.table("daily_sales")
         self.lines = warehouse.table("daily_sales_lines", LINE_KEY)
+        self.totals = warehouse.table("daily_sales")
 
     def start(self, lines: DataFrame) -> None:
-        """Write the totals of the report's cleaned lines."""
-        staged = self.lines.stage(lines.select(*KEPT_COLUMNS, F.lit(False).alias("from_feed")))
-        self.totals.replace_partitions(_daily_totals(self.lines.read(staged), False), "month", [])
-        self.lines.publish(staged)
+        """Store the report's cleaned lines."""
+        self.lines.replace(lines.select(*KEPT_COLUMNS, F.lit(False).alias("from_feed")))
 
-    def restate(self, delivery: Delivery) -> None:
-        """Add up anew each month that a newer version enters or leaves.
-
-        The totals are published before the lines. A run that stops in between finds the same
-        versions newer again, and so repeats itself.
-        """
+    def merge(self, delivery: Delivery) -> None:
+        """Store the newer versions of lines, and note the months that they enter or leave."""
         offered = newest_rows(clean_rows(delivery.rows)).select(*KEPT_COLUMNS)
         newer = superseding_lines(self.lines, materialize(offered, "offered-lines"))
         newer = materialize(newer, "newer-lines")
@@ -41,11 +39,20 @@ class DailySales:
         left = F.when(F.isnotnull(f"{STORED}row_id"), _month_name(f"{STORED}order_date"))
         touched = newer.select(F.explode(F.array(_month_name("order_date"), left))).dropna()
         months = [month for (month,) in touched.distinct().collect()]
-
-        stored = self.lines.read().where(_month_name("order_date").isin(months))
-        current = without_keys_in(stored, newer, LINE_KEY).unionByName(newer.select(stored.columns))
-        self.totals.replace_partitions(_daily_totals(current, True), "month", months)
-        self.lines.merge(newer, delivery.notes)
+        self.lines.merge(newer, {**delivery.notes, TOUCHED: months})
+
+    def add_up(self) -> None:
+        """Write the totals that lag behind the lines: all at first, later the touched months."""
+        notes = self.lines.notes()
+        if not self.totals.exists():
+            months, totals = [], _daily_totals(self.lines.read(), restated=False)
+        elif self.totals.notes() != notes:
+            months = notes[TOUCHED]
+            lines = self.lines.read().where(_month_name("order_date").isin(months))
+            totals = _daily_totals(lines, restated=True)
+        else:
+            return
+        self.totals.replace_partitions(totals, "month", months, notes)
 
 
 def _month_name(day: str) -> Column:
@@ -73,7 +80,9 @@ def restate_changed_months(
     sales = DailySales(target or Warehouse.scratch(spark))
     if not sales.lines.exists():
         sales.start(order_lines(spark, data_dir))
+    sales.add_up()
     feed = read_source(spark, data_dir, "report_feed")
     for delivery in pending_deliveries(feed, sales.lines.notes(), batches_per_step):
-        sales.restate(delivery)
+        sales.merge(delivery)
+        sales.add_up()
     return sales.totals.read()
