@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from starloom import jobs
 from starloom.operators.frames import row_counts
 from starloom.plans.build import MARTS, build_from_sources, open_models
-from starloom.plans.refresh import refresh
+from starloom.plans.refresh import build_from_loaded, load_files, refresh
 from starloom.quality.declared import DECLARED_RULES, rules_for
 from starloom.quality.freshness import freshness
 from starloom.quality.suite import SuiteOutcome, run_suite, verdicts
 from starloom.session import DEFAULT_THREADS, start_session
-from starloom.sources.export import REPORT_TABLE, load_export
+from starloom.sources.export import REPORT_TABLE
 from starloom.storage.warehouse import Warehouse
 
 SHOWN_ROWS = 100
@@ -27,17 +27,21 @@ OPTION_TYPES = {str: str, int: int, int | None: int, float: float, date: date.fr
 
 
 def load_command(args: Namespace) -> int:
-    """Load CSV export files into the raw report table."""
-    loaded = load_export(_warehouse(args), args.export)
+    """Load the CSV export into the raw report table, and the state list if one is given."""
+    loaded = load_files(_warehouse(args), args.export, args.states)
     print(f"{loaded.report.count()} rows loaded, {loaded.rejected.count()} lines rejected")
     return 0
 
 
 def build_command(args: Namespace) -> int:
-    """Build the star schema from the Parquet tables of a data folder."""
+    """Build the star schema from what was loaded, or from the Parquet tables of a data folder."""
     warehouse = _warehouse(args)
     options = {"select": args.select, "resume": args.resume, "threads": args.threads}
-    _show(row_counts(warehouse.spark, build_from_sources(warehouse, args.data, **options)))
+    if args.data:
+        models = build_from_sources(warehouse, args.data, **options)
+    else:
+        models = build_from_loaded(warehouse, **options)
+    _show(row_counts(warehouse.spark, models))
     return 0
 
 
@@ -120,11 +124,11 @@ def build_parser() -> ArgumentParser:
 
     for sub in (load, whole):
         sub.add_argument("--export", required=True, help="a CSV file, or a folder of them")
+        sub.add_argument("--states", help="a CSV list of state codes, to replace the one in use")
     for sub in (build, run):
-        sub.add_argument("--data", required=True, help="the folder with the source tables")
+        sub.add_argument("--data", required=sub is run, help="the folder with the source tables")
     for sub in (build, whole):
         sub.add_argument("--threads", type=int, default=DEFAULT_THREADS, help="tables at a time")
-    whole.add_argument("--states", help="the CSV list of state codes (default: the bundled one)")
     build.add_argument("--select", nargs="+", choices=MARTS, default=MARTS, metavar="MART")
     build.add_argument("--resume", action="store_true", help="carry on a build that stopped")
     check.add_argument(
@@ -142,7 +146,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    return args.command(args)
+    try:
+        return args.command(args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"{missing}: load or build it first") from None
 
 
 def _warehouse(args: Namespace) -> Warehouse:

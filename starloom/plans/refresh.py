@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from starloom.plans.build import build_models
 from starloom.quality.suite import SuiteOutcome, run_suite
 from starloom.session import DEFAULT_THREADS, side_by_side
-from starloom.sources.export import load_export, unambiguous_rows
-from starloom.sources.state_list import as_state_mapping, india_state_mapping, load_state_list
+from starloom.sources.export import LoadedExport, load_export, unambiguous_rows
+from starloom.sources.state_list import load_state_list, loaded_state_mapping
 from starloom.storage.warehouse import Warehouse
 
+# The loaded rows that a build can use: one for each row_index.
 USABLE_TABLE = "usable_report"
 
 
@@ -20,28 +21,39 @@ class Refresh:
     tests: SuiteOutcome
 
 
+def load_files(
+    warehouse: Warehouse, export_path: str, state_list_path: str | None = None
+) -> LoadedExport:
+    """Replace the raw report with the export and, if one is given, the state list too."""
+
+    def load_report() -> LoadedExport:
+        loaded = load_export(warehouse, export_path)
+        warehouse.table(USABLE_TABLE).replace(unambiguous_rows(loaded.report))
+        return loaded
+
+    loads = [load_report]
+    if state_list_path:
+        loads.append(lambda: load_state_list(warehouse, state_list_path))
+    return side_by_side(warehouse.spark, lambda load: load(), loads)[0]
+
+
+def build_from_loaded(warehouse: Warehouse, **options) -> dict[str, DataFrame]:
+    """`build_models` on what `load_files` has put into the warehouse."""
+    usable = warehouse.table(USABLE_TABLE)
+    report_path = usable.path(*usable.published().folders)
+    return build_models(warehouse, report_path, loaded_state_mapping(warehouse), **options)
+
+
 def refresh(
     warehouse: Warehouse,
     export_path: str,
     state_list_path: str | None = None,
     threads: int = DEFAULT_THREADS,
 ) -> Refresh:
-    """Load the export and the state list, build all models on them, and run the declared tests.
+    """Load the files, build all models on them, and run the declared tests.
 
-    Without a state list the bundled one is used. Failing tests are recorded and stop nothing.
+    Failing tests are recorded and stop nothing.
     """
-
-    def load_report() -> str:
-        usable = warehouse.table(USABLE_TABLE)
-        usable.replace(unambiguous_rows(load_export(warehouse, export_path).report))
-        return usable.path(*usable.published().folders)
-
-    def load_states() -> DataFrame:
-        if state_list_path is None:
-            return india_state_mapping(warehouse.spark)
-        return as_state_mapping(load_state_list(warehouse, state_list_path))
-
-    loads = [load_report, load_states]
-    report_path, state_mapping = side_by_side(warehouse.spark, lambda load: load(), loads, threads)
-    models = build_models(warehouse, report_path, state_mapping, threads=threads)
+    load_files(warehouse, export_path, state_list_path)
+    models = build_from_loaded(warehouse, threads=threads)
     return Refresh(models, run_suite(warehouse, models))

@@ -88,19 +88,16 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str, min_share: float =
     None is missed; values just below the share may be listed too. The sketches of the scan tasks
     are merged in two steps, so that no task receives all of them.
     """
-    keys = {"sku": "sku", "ship_city": "lower(ship_city)"}
-    sketched = [f"approx_top_k_accumulate({v}, {TRACKED_VALUES}) AS {n}" for n, v in keys.items()]
-    most_frequent = [
-        f"approx_top_k_estimate(approx_top_k_combine({name}), {TRACKED_VALUES}) AS {name}"
-        for name in keys
-    ]
+    sketch = F.expr(f"approx_top_k_accumulate(key_value, {TRACKED_VALUES})")
+    most_frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {TRACKED_VALUES})")
     return (
         read_source(spark, data_dir, "sale_report")
+        .unpivot([], ["sku", F.lower("ship_city").alias("ship_city")], "key_name", "key_value")
         .withColumn("merge_task", F.spark_partition_id().bitwiseAND(MERGE_TASKS - 1))
-        .groupBy("merge_task")
-        .agg(F.count("*").alias("total_rows"), *map(F.expr, sketched))
-        .agg(*summed("total_rows"), *map(F.expr, most_frequent))
-        .unpivot("total_rows", list(keys), "key_name", "values")
+        .groupBy("key_name", "merge_task")
+        .agg(F.count("*").alias("total_rows"), sketch.alias("sketch"))
+        .groupBy("key_name")
+        .agg(*summed("total_rows"), most_frequent.alias("values"))
         .select("key_name", F.inline("values").alias("key_value", "row_estimate"), "total_rows")
-        .where(F.isnotnull("key_value") & (F.col("row_estimate") / F.col("total_rows") >= min_share))
+        .where(F.isnotnull("key_value") & (F.expr("row_estimate / total_rows") >= min_share))
     )

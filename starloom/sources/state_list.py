@@ -42,9 +42,11 @@ def load_state_list(warehouse: Warehouse, path: str) -> DataFrame:
     return warehouse.replace(STATE_TABLE, number_entries(parse_entries(lines)))
 
 
-def as_state_mapping(loaded: DataFrame) -> DataFrame:
-    """A loaded list in the shape of the state_mapping source."""
-    return loaded.select(F.col("file_position").alias("line_no"), *FIELDS)
+def loaded_state_mapping(warehouse: Warehouse) -> DataFrame:
+    """The list last loaded, in the shape of the state_mapping source; else the bundled one."""
+    if not warehouse.table(STATE_TABLE).exists():
+        return india_state_mapping(warehouse.spark)
+    return warehouse.read(STATE_TABLE).select(F.col("file_position").alias("line_no"), *FIELDS)
 
 
 def india_state_mapping(spark: SparkSession) -> DataFrame:

@@ -6,6 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.dedupe import drop_copies_in_stream
 from starloom.quality.declared import rules_for
 from starloom.quality.freshness import ERROR_AFTER_DAYS, WARN_AFTER_DAYS
 from starloom.storage.warehouse import Warehouse
@@ -32,9 +33,9 @@ def quality_by_window(feed: DataFrame, window: str = "6 hours") -> DataFrame:
         "failing_rows": reduce(or_, failing.values()),
         **{f"older_than_{days}_days": age > days for days in (WARN_AFTER_DAYS, ERROR_AFTER_DAYS)},
     }
+    judged = feed.withColumns(flags).select("row_index", "exported_at", *flags)
     return (
-        feed.select("row_index", "exported_at", *[flag.alias(name) for name, flag in flags.items()])
-        .dropDuplicates(["row_index"])
+        drop_copies_in_stream(judged, "row_index")
         .groupBy(F.window("exported_at", window))
         .agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in flags])
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
