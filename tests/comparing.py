@@ -1,11 +1,15 @@
 """Comparing what a Spark job returns with what its SQL definition gives."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from starloom.definitions import sql_definition
 from starloom.sources.tables import SCHEMAS, source_path
 
 SPARK_TYPES = {
@@ -33,6 +37,22 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
+    assert_matches_sql(result, sql_definition(name), data_dir)
+
+
+def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
+    """The rows of a SQL definition, to work out by hand what an estimate should come near."""
+    rows = connect(data_dir).sql(sql_definition(name))
+    return pd.DataFrame(rows.fetchall(), columns=rows.columns)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 

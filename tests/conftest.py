@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from starloom.operators import lookup, skew
 from starloom.session import start_session
 from starloom.storage.scratch import SHARED_FOLDER_SETTING
+from starloom.storage.tables import Table, Version
 from starloom.storage.warehouse import Warehouse
 from tests import awkward
 from tests.samples import write_tables
@@ -15,6 +17,8 @@ from tests.samples import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tests' queries are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -60,16 +64,48 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
+def configure(spark):
+    """Changes settings of the session for one test."""
+    changed = set()
+
+    def change(settings: dict[str, str]) -> None:
+        changed.update(settings)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_huge(configure, monkeypatch):
     """Makes small inputs take the paths meant for large ones: no broadcast, and split keys."""
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_TASK_ROWS", 3)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """Expects a job to break off after it has written a table's files, and before they count."""
+
+    @contextmanager
+    def stop(table_name: str):
+        publish = Table.publish
+
+        def publish_others(table: Table, version: Version) -> None:
+            if table.folder.endswith(f"/{table_name}"):
+                raise InterruptedError("stopped by the test")
+            publish(table, version)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Table, "publish", publish_others)
+            yield
+
+    return stop

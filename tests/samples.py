@@ -58,10 +58,13 @@ def sale(row_index: int, **values) -> dict:
     }
 
 
+def at_hour(hour: float) -> datetime:
+    return FEED_START + timedelta(hours=hour)
+
+
 def notice(row_index: int, hour: float = 0, batch_no: int = 1, **values) -> dict:
     """A feed row, exported so many hours after the feed began."""
-    exported_at = FEED_START + timedelta(hours=hour)
-    return sale(row_index, batch_no=batch_no, exported_at=exported_at, **values)
+    return sale(row_index, batch_no=batch_no, exported_at=at_hour(hour), **values)
 
 
 def states(*entries: tuple[str | None, str | None]) -> list[dict]:
@@ -92,7 +95,10 @@ def add_rows(data_dir: str, table: str, rows: Iterable[dict]) -> None:
     schema = pa.schema([(name, ARROW_TYPES[type_name]) for name, type_name in columns])
     folder = Path(source_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid4().hex}.parquet")
+    # A running stream must not see the file before it is whole.
+    name = f"{uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:

@@ -1,20 +1,39 @@
 """Every job with an exact result returns what its SQL definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom import jobs
-from starloom.definitions import defined_names, sql_definition
-from tests.comparing import assert_matches_sql
+from starloom.definitions import defined_names
+from tests.comparing import assert_as_defined
 
 EXACT_JOBS = sorted(set(jobs.__all__) & defined_names())
 OTHER_JOBS = sorted(set(jobs.__all__) - defined_names())
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("tables", ["awkward_data", "empty_data"])
-def test_job_matches_its_definition(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(getattr(jobs, name)(spark, data_dir), sql_definition(name), data_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark):
+    """Starts the selected comparisons together: one small job alone leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_as_defined(getattr(jobs, name)(spark, data_dir), name, data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], folders[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestExactJobs:
+    @pytest.mark.parametrize("tables", ["awkward_data", "empty_data", "small_data"])
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_result_matches_the_definition(self, comparisons, name, tables):
+        comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", OTHER_JOBS)
