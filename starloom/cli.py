@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starloom import jobs
+from starloom.audits.dictionary import data_dictionary
 from starloom.operators.frames import row_counts
 from starloom.plans.build import MARTS, build_from_sources, open_models
 from starloom.plans.refresh import build_from_loaded, load_files, refresh
@@ -63,6 +64,15 @@ def freshness_command(args: Namespace) -> int:
     return int(check.status == "error")
 
 
+def describe_command(args: Namespace) -> int:
+    """Show the meaning, the tests and the nulls of each column of the built marts."""
+    warehouse = _warehouse(args)
+    marts = {name: rows for name, rows in open_models(warehouse).items() if name in MARTS}
+    entries = data_dictionary(warehouse.spark, marts).orderBy("model", "position")
+    entries.show(SHOWN_ROWS, truncate=False)
+    return 0
+
+
 def sql_command(args: Namespace) -> int:
     """Run a SQL statement on the built models."""
     warehouse = _warehouse(args)
@@ -120,6 +130,7 @@ def build_parser() -> ArgumentParser:
     age, sql = add("freshness", freshness_command), add("sql", sql_command)
     run = add("run", run_command)
     add("jobs", jobs_command)
+    add("describe", describe_command)
     add("compact", compact_command)
 
     for sub in (load, whole):

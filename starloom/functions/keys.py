@@ -21,10 +21,15 @@ def surrogate_key(*fields: Column | str) -> Column:
 
 
 def plain_decimal_text(number: Column) -> Column:
-    """A double without an exponent, and with '.0' if whole: 12345678.0 rather than 1.2345678E7."""
+    """A double without an exponent, and with '.0' if whole: 12345678.0 rather than 1.2345678E7.
+
+    What is not a finite number is written nan, inf or -inf.
+    """
     # Adding zero turns -0.0 into 0.0, which grouping treats as the same value.
     text = (number + 0.0).cast("string")
     size = F.abs(number)
-    has_exponent = ((size >= 1e7) & is_finite(number)) | ((size > 0) & (size < 1e-3))
-    spelled_out = F.call_function("format_number", number, F.lit(ALL_DECIMALS))
-    return F.when(has_exponent, spelled_out).otherwise(text)
+    return (
+        F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0), text)
+        .when(is_finite(number), F.call_function("format_number", number, F.lit(ALL_DECIMALS)))
+        .otherwise(F.regexp_replace(F.lower(text), "infinity", "inf"))
+    )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hours_between
 from starloom.functions.status import ORDER_STATUSES
-from starloom.incremental.versions import report_lines_for
 from starloom.models.lines import LINE_KEY, clean_rows, order_lines
 from starloom.operators.dedupe import first_per_key
+from starloom.operators.gathered import Gathered
 from starloom.operators.lookup import with_keys_in
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedColumns
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -29,11 +29,24 @@ def feed_records(feed: DataFrame, tracked: Sequence[str]) -> DataFrame:
     return clean_rows(feed).select(*LINE_KEY, *RECORD_ORDER, *tracked)
 
 
-def changing_records(records: DataFrame, tracked: Sequence[str], lines: OrderedGroups) -> DataFrame:
-    """The records that differ in `tracked` from the record `before` them, or have none."""
+def all_records(report: DataFrame, feed: DataFrame, tracked: Sequence[str]) -> Gathered:
+    """The rows of both tables by line, still with the feed's copies and the report's repeats."""
+    from_report = clean_rows(report).select(*LINE_KEY, "row_id", *tracked)
+    records = feed_records(feed, tracked).unionByName(from_report, allowMissingColumns=True)
+    return Gathered.by(LINE_KEY, records)
+
+
+def changing_records(records: Gathered, tracked: Sequence[str]) -> Gathered:
+    """The distinct records that differ in `tracked` from the record `before` them, or have none."""
     state = F.struct(*tracked)
-    compared = lines.annotate(records, previous={"before": state})
-    return compared.where(~F.col("before").eqNullSafe(state))
+    compared = OrderedColumns(RECORD_ORDER, previous={"before": state}).per_key(records.then(_once))
+    return compared.then(lambda rows: rows.where(~F.col("before").eqNullSafe(state)))
+
+
+def _once(records: DataFrame) -> DataFrame:
+    """Each feed row once, and the first of a line's report rows."""
+    identity = [*LINE_KEY, F.when(F.isnotnull("exported_at"), F.col("row_id"))]
+    return first_per_key(records, identity, ["row_id"])
 
 
 class StatusHistory:
@@ -60,16 +73,19 @@ class StatusHistory:
         new = feed_records(delivery.rows, TRACKED)
         self.records.append(new)
         touched = materialize(new.select(*LINE_KEY).distinct(), "touched-lines")
-        from_feed = with_keys_in(self.records.read(), touched, spread=["row_id"]).distinct()
+        from_feed = with_keys_in(self.records.read(), touched, spread=["row_id"])
         from_report = self.versions.rows_for(touched).where("valid_from IS NULL")
-        records = from_feed.unionByName(from_report.select(*LINE_KEY, *TRACKED), True)
+        records = from_feed.unionByName(
+            from_report.select(*LINE_KEY, *TRACKED), allowMissingColumns=True
+        )
 
-        lines = OrderedGroups.sized_for(self.records.read(), LINE_KEY, RECORD_ORDER)
-        versions = lines.annotate(
-            changing_records(records, TRACKED, lines).drop("before"),
+        by_line = Gathered.by(LINE_KEY, records, sized_by=self.records.read())
+        periods = OrderedColumns(
+            RECORD_ORDER,
             running={"version": F.lit(1)},
             following={"valid_to": F.col("exported_at")},
         )
+        versions = periods.per_key(changing_records(by_line, TRACKED)).rows()
         validity = {"valid_from": F.col("exported_at"), "is_current": F.isnull("valid_to")}
         self.versions.merge(versions.withColumns(validity), delivery.notes)
 
@@ -92,16 +108,13 @@ def order_status_history(
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often lines move from one status to another, and after how many hours on average."""
+    report, feed = (read_source(spark, data_dir, name) for name in ("sale_report", "report_feed"))
     tracked = ["order_status"]
-    from_feed = feed_records(read_source(spark, data_dir, "report_feed"), tracked)
-    touched = materialize(from_feed.select(*LINE_KEY).distinct(), "touched-lines")
-    from_report = report_lines_for(read_source(spark, data_dir, "sale_report"), touched)
-    records = from_feed.distinct().unionByName(from_report.select(*LINE_KEY, *tracked), True)
-
-    lines = OrderedGroups.sized_for(from_feed, LINE_KEY, RECORD_ORDER)
-    spells = changing_records(records, tracked, lines)
+    spells = changing_records(all_records(report, feed, tracked), tracked)
     moves = (
-        lines.annotate(spells, previous={"before_since": F.col("exported_at")})
+        OrderedColumns(RECORD_ORDER, previous={"before_since": F.col("exported_at")})
+        .per_key(spells)
+        .rows()
         .where("before IS NOT NULL")
         .groupBy(F.expr("before.order_status AS from_status"), F.expr("order_status AS to_status"))
         .agg(
@@ -119,13 +132,19 @@ def status_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     A line is added to a status on the day it enters and taken out on the day it leaves, and these
     movements are summed up. So the work does not grow with lines times days.
     """
-    tracked = ["order_status", "quantity"]
-    records = feed_records(read_source(spark, data_dir, "report_feed"), tracked)
-    records = records.withColumn("as_of_date", F.col("exported_at").cast("date"))
-    day_ends = first_per_key(records, [*LINE_KEY, "as_of_date"], [*map(F.desc, RECORD_ORDER)])
+    report, feed = (read_source(spark, data_dir, name) for name in ("sale_report", "report_feed"))
+    export_day = F.col("exported_at").cast("date").alias("as_of_date")
+
+    def day_ends(records: DataFrame) -> DataFrame:
+        """A line's first report row, and its last feed row of each day."""
+        order = [F.when(F.isnull("exported_at"), F.col("row_id")), *map(F.desc, RECORD_ORDER)]
+        return first_per_key(records.select("*", export_day), [*LINE_KEY, "as_of_date"], order)
+
     next_day = F.lead("as_of_date").over(Window.partitionBy(*LINE_KEY).orderBy("as_of_date"))
     stays = (
-        day_ends.unionByName(order_lines(spark, data_dir).select(*LINE_KEY, *tracked), True)
+        all_records(report, feed, ["order_status", "quantity"])
+        .then(day_ends)
+        .rows()
         .withColumn("left_on", next_day)
         .groupBy("order_status", "as_of_date", "left_on")
         .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"))
@@ -135,11 +154,11 @@ def status_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     in_and_out = "stack(2, as_of_date, 1, left_on, -1) AS (as_of_date, sign)"
     movements = stays.selectExpr("order_status", *figures, in_and_out)
     every_status = F.explode(F.lit(list(ORDER_STATUSES))).alias("order_status")
-    quiet_days = records.select("as_of_date").distinct().select("as_of_date", every_status)
+    quiet_days = feed.select(export_day).distinct().select("as_of_date", every_status)
     so_far = Window.partitionBy("order_status").orderBy("as_of_date")
     return (
         movements.where("sign > 0 OR as_of_date IS NOT NULL")
-        .unionByName(quiet_days, True)
+        .unionByName(quiet_days, allowMissingColumns=True)
         .groupBy("as_of_date", "order_status")
         .agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in figures])
         .withColumns({name: F.sum(name).over(so_far) for name in figures})

@@ -9,6 +9,7 @@ from starloom.audits.cleaning import (
     dropped_duplicate_lines,
     status_mapping_audit,
 )
+from starloom.audits.dictionary import describe_marts
 from starloom.audits.marts import dimension_attribute_conflicts, fact_key_gaps, layer_reconciliation
 from starloom.audits.profile import profile_report_columns
 from starloom.audits.states import (
@@ -44,6 +45,7 @@ from starloom.models.staging import stg_sales
 from starloom.plans.build import build_star_schema, fact_sales_by_lookup
 from starloom.plans.extract import sales_wide_extract
 from starloom.plans.publish import publish_audited_marts
+from starloom.plans.rehearsal import resume_stopped_build
 from starloom.quality.failures import (
     accepted_values_failures,
     failing_fact_rows,
@@ -107,6 +109,7 @@ __all__ = [
     "cleaning_corrections",
     "daily_sales_trend",
     "daily_volume_alerts",
+    "describe_marts",
     "dim_channel",
     "dim_date",
     "dim_location",
@@ -141,6 +144,7 @@ __all__ = [
     "relationship_orphans",
     "repair_state_from_postal_code",
     "restate_changed_months",
+    "resume_stopped_build",
     "rule_table_failing_rows",
     "run_rule_table",
     "run_test_suite",

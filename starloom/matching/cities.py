@@ -19,7 +19,8 @@ def spelling_clusters(lines: DataFrame) -> DataFrame:
     named = lines.where("ship_city IS NOT NULL")
     uses = named.groupBy(F.lower("ship_city").alias("spelling"), "ship_postal_code").count()
     uses = materialize(uses, "spellings")
-    links = materialize(one_edit_links(uses.dropna(), "spelling", ["ship_postal_code"]), "links")
+    coded = uses.where("ship_postal_code IS NOT NULL")
+    links = materialize(one_edit_links(coded, "spelling", ["ship_postal_code"]), "links")
 
     spellings = (
         uses.groupBy("spelling")

@@ -8,7 +8,7 @@ GLOSSARY = {
     "order_id": "The order, as exported. An order has one line per sku.",
     "order_date": "Day on which the order was placed.",
     "order_status": "pending, shipped, delivered, returned, exception, cancelled or unknown.",
-    "courier_status": "What the courier last reported; cancelled if the order was and it is silent.",
+    "courier_status": "What the courier last reported; else cancelled for a cancelled line.",
     "is_cancelled": "Whether order_status is cancelled.",
     "sales_channel": "Where the buyer ordered, in lower case.",
     "fulfilment": "Who packs and sends the order, in lower case.",
@@ -29,6 +29,13 @@ GLOSSARY = {
     "quantity": "Units ordered; 0 if missing or negative in the export.",
     "amount": "Price of one unit, without sign; 0 if missing in the export.",
     "order_value": "quantity times amount.",
+    "year": "Calendar year.",
+    "quarter": "Calendar quarter, from 1 to 4.",
+    "quarter_label": "Q1 to Q4. Lines without a date count to Q4.",
+    "month": "Month of the year, from 1 to 12.",
+    "month_name": "Full English name of the month.",
+    "day": "Day of the month.",
+    "day_name": "Full English name of the weekday.",
     "week_of_year": "ISO 8601 week.",
     "day_of_week": "0 for Sunday to 6 for Saturday.",
     "is_weekday": "False on Saturday and Sunday only.",

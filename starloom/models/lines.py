@@ -12,6 +12,7 @@ from starloom.functions.values import is_finite
 from starloom.models.staging import stage
 from starloom.models.states import resolve_states, state_spelling
 from starloom.operators.dedupe import first_per_key
+from starloom.operators.gathered import Gathered
 from starloom.sources.tables import read_source
 
 LINE_KEY = ("order_id", "sku")
@@ -126,6 +127,17 @@ def clean_lines(report: DataFrame, state_mapping: DataFrame) -> DataFrame:
     return resolve_states(first_rows(clean_rows(report)), state_mapping).selectExpr(*LINE_COLUMNS)
 
 
+def lines_by_order(report: DataFrame, state_mapping: DataFrame | None = None) -> Gathered:
+    """The cleaned lines for jobs on whole orders, which then share the deduplication's shuffle.
+
+    States are resolved only if a state list is given.
+    """
+    rows = clean_rows(report)
+    if state_mapping is not None:
+        rows = resolve_states(rows, state_mapping)
+    return Gathered.by(["order_id"], rows).then(first_rows)
+
+
 def is_priced() -> Column:
     """Whether a cleaned line has a usable unit price."""
     return (F.col("amount") > 0) & is_finite(F.col("amount"))

@@ -24,15 +24,15 @@ def frequent_pairs(
 ) -> SharedBaskets:
     """All pairs of items that share at least `min_baskets` baskets, exactly.
 
-    `contents` has the non-null columns basket and item. Pairs that cannot qualify are kept from
-    being formed, and no basket is one task's work:
+    `contents` has distinct rows of a non-null basket and item. Pairs that cannot qualify are kept
+    from being formed, and no basket is one task's work:
 
     - An item in too few baskets is in no such pair and is dropped first.
     - A pair that qualifies also occurs outside the `min_baskets - 1` largest baskets. So those
       form no pairs; they are only credited to the pairs found elsewhere.
     - Any other large basket is cut into blocks of about `block_items`, which meet two at a time.
     """
-    contents = materialize(contents.select("basket", "item").distinct(), "basket-contents")
+    contents = materialize(contents.select("basket", "item"), "basket-contents")
     sizes = materialize(contents.groupBy("basket").count(), "basket-sizes")
     large = sizes.where(F.col("count") > block_items)
     giants = [row.basket for row in large.orderBy(F.desc("count")).take(min_baskets - 1)]

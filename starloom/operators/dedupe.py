@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def top_per_key(
     rows: DataFrame,
-    key: Sequence[str],
+    key: Sequence[Column | str],
     order: Sequence[Column | str],
     count: int,
     rank: str = "rank",
@@ -23,7 +23,9 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
     """The first row of each key. Nulls are equal."""
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,15 +25,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def row_counts(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
     """The row_count of each named model, also of an empty one, from a single job."""
     zeros = literal_rows(spark, [(name, 0) for name in models], "model string, ones int")
-    ones = [rows.select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name, rows in models.items()]
+    ones = [models[name].select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name in models]
     return union_all([zeros, *ones]).groupBy("model").agg(F.sum("ones").alias("row_count"))
 
 
-def grand_total(rows: DataFrame, value: Column | str) -> Column:
-    """The sum of `value` over all `rows`, as a constant for use in another query."""
-    return rows.agg(F.sum(value)).scalar()
-
-
 def carried_forward(days: DataFrame, day: str, offsets: Iterable[int]) -> DataFrame:
     """A copy of each row for each offset, dated that many days later and marked with `days_ago`.
 

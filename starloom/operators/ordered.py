@@ -1,84 +1,64 @@
 """Lag, lead, running sums and totals over groups that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import crowded_buckets
+from starloom.operators.gathered import Gathered
 from starloom.storage.scratch import materialize
 
+# The part of a group that lies in one slice.
 PIECE = ["_slice", "_group"]
 
 
 @dataclass(frozen=True)
-class OrderedGroups:
-    """Groups by `key`, each in `order`, which must leave no ties. An empty key is one group.
+class OrderedColumns:
+    """New columns that look along a group of rows in `order`, which must leave no ties.
 
-    A plain window sorts a whole group in one task. With `split`, the rows are instead cut into
-    consecutive slices of about equal size, each slice is windowed on its own, and what a group
-    carries from one slice into the next is added afterwards. The results are the same.
+    Each mapping gives a new column's name and a value. The column holds that value of the
+    `previous` or the `following` row, or its `running` or `total` sum. Summed values are not null.
     """
 
-    key: Sequence[str]
     order: Sequence[Column | str]
-    split: bool = True
-    slices: int | None = None
-
-    @classmethod
-    def sized_for(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]
-    ) -> "OrderedGroups":
-        """Split only if a count of `rows` shows a key that would overload its task."""
-        return cls(key, order, split=bool(crowded_buckets(rows, key)))
-
-    def annotate(
-        self,
-        rows: DataFrame,
-        *,
-        previous: Mapping[str, Column] | None = None,
-        following: Mapping[str, Column] | None = None,
-        running: Mapping[str, Column] | None = None,
-        total: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] = field(default_factory=dict)
+    following: Mapping[str, Column] = field(default_factory=dict)
+    running: Mapping[str, Column] = field(default_factory=dict)
+    total: Mapping[str, Column] = field(default_factory=dict)
+
+    def per_key(self, rows: Gathered) -> Gathered:
+        """Add the columns with each key as a group. Only crowded keys need more than a window."""
+        return rows.then(
+            lambda ordinary: ordinary.withColumns(self._within(rows.key)),
+            if_crowded=lambda crowded: self.in_slices(crowded, rows.key),
+        )
+
+    def in_slices(
+        self, rows: DataFrame, key: Sequence[str] = (), slices: int | None = None
     ) -> DataFrame:
-        """Add a value of the row before or after, or its sum through this row or over the group.
+        """Add the columns without sorting a group in one task. With no key, all rows are a group.
 
-        Each mapping gives the new column's name and the value. Summed values must not be null.
+        The rows are cut into consecutive slices of about equal size, each slice is windowed on its
+        own, and what a group carries from one slice into the next is added afterwards.
         """
-        wanted = _Wanted(previous or {}, following or {}, running or {}, total or {})
-        if not self.split:
-            return rows.withColumns(wanted.within(self.key, self.order))
+        ranged = rows.repartitionByRange(*([slices] if slices else []), *key, *self.order)
+        group = F.struct(*key) if key else F.lit(0)
+        sliced = ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group})
 
-        neighbours = {**wanted.previous, **wanted.following}
-        sliced = self._sliced(rows.withColumns({f"_own_{n}": v for n, v in neighbours.items()}))
         window = Window.partitionBy(*PIECE).orderBy(*self.order)
         edges = {
             "_opens": F.lag("_slice").over(window).isNull(),
             "_closes": F.lead("_slice").over(window).isNull(),
+            **{f"_own_{name}": own for name, own in {**self.previous, **self.following}.items()},
         }
-        local = sliced.withColumns({**wanted.within(PIECE, self.order), **edges})
-        local = materialize(local, "slices")
-        mended = local.join(F.broadcast(wanted.carried(local)), PIECE, "left")
-        columns = wanted.mended()
-        return mended.withColumns(columns).select(*rows.columns, *columns)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        count = [self.slices] if self.slices else []
-        group = F.struct(*self.key) if self.key else F.lit(0)
-        ranged = rows.repartitionByRange(*count, *self.key, *self.order)
-        return ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group})
+        local = materialize(sliced.withColumns({**self._within(PIECE), **edges}), "slices")
+        joined = local.join(F.broadcast(self._carried(local)), PIECE, "left")
+        mended = self._mended()
+        return joined.withColumns(mended).select(*rows.columns, *mended)
 
-
-@dataclass(frozen=True)
-class _Wanted:
-    previous: Mapping[str, Column]
-    following: Mapping[str, Column]
-    running: Mapping[str, Column]
-    total: Mapping[str, Column]
-
-    def within(self, partition: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*order)
+    def _within(self, partition: Sequence[str]) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
@@ -88,7 +68,7 @@ class _Wanted:
             **{name: F.sum(value).over(whole) for name, value in self.total.items()},
         }
 
-    def carried(self, local: DataFrame) -> DataFrame:
+    def _carried(self, local: DataFrame) -> DataFrame:
         """What other slices add to each piece of a group that was cut: two rows a slice at most."""
         last_groups = local.groupBy("_slice").agg(F.max("_group").alias("_group")).select("_group")
         opens, closes = F.col("_opens"), F.col("_closes")
@@ -113,7 +93,7 @@ class _Wanted:
         }
         return pieces.select(*PIECE, *[value.alias(f"_carry_{n}") for n, value in carries.items()])
 
-    def mended(self) -> dict[str, Column]:
+    def _mended(self) -> dict[str, Column]:
         return {
             **{n: F.expr(f"if(_opens, `_carry_{n}`, `{n}`)") for n in self.previous},
             **{n: F.expr(f"if(_closes, `_carry_{n}`, `{n}`)") for n in self.following},
@@ -131,9 +111,8 @@ def lower_medians(
     only the distinct ones are sorted.
     """
     counts = rows.groupBy(*key, value).agg(F.sum(weight or F.lit(1)).alias("count"))
-    counts = materialize(counts, "value-counts")
-    placed = OrderedGroups.sized_for(counts, key, [value]).annotate(
-        counts, running={"through": F.col("count")}, total={"value_count": F.col("count")}
-    )
+    count = F.col("count")
+    places = OrderedColumns([value], running={"through": count}, total={"value_count": count})
+    placed = places.per_key(Gathered.by(key, materialize(counts, "value-counts"))).rows()
     holds_middle = "2 * through >= value_count AND 2 * (through - count) < value_count"
     return placed.where(holds_middle).select(*key, F.col(value).alias("median"), "value_count")

@@ -5,27 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.gathered import Gathered
 
-def finest_cells(
-    rows: DataFrame, columns: Sequence[str], counted: str, sums: Sequence[Column]
-) -> DataFrame:
-    """Shrink `rows` for a rollup or cube over `columns` that counts the distinct `counted` values.
 
-    Done directly, such a cube shuffles every value once per level. But a value that occurs in one
-    cell only counts once at every level, so these values can be added up like any measure. Only
-    values that span cells keep their identity. Aggregate the result with `distinct_count()` and
-    by summing the columns of the aggregates `sums`.
+def finest_cells(rows: Gathered, columns: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+    """Shrink `rows` for a rollup or cube over `columns` that counts their distinct keys.
 
-    A value has at most one row per cell here, however many rows it had.
+    Done directly, such a cube shuffles every key once per level. But a key that occurs in one cell
+    only counts once at every level, so these keys can be added up like any measure. Only keys that
+    span cells, and the few crowded ones, keep their identity. Aggregate the result with
+    `distinct_count()` and by summing the columns of the aggregates `sums`.
     """
-    per_value = rows.groupBy(counted, *columns).agg(*sums)
-    spans_cells = F.count("*").over(Window.partitionBy(counted)) > 1
+    (key,) = map(F.col, rows.key)
+    per_key = rows.then(lambda part: part.groupBy(key, *columns).agg(*sums))
+    figures = per_key.ordinary.columns[len(columns) + 1 :]
+    spans_cells = F.count("*").over(Window.partitionBy(key)) > 1
     return (
-        per_value.withColumn("_spanning", F.when(spans_cells, F.col(counted)))
+        per_key.ordinary.withColumn("_spanning", F.when(spans_cells, key))
+        .unionByName(per_key.crowded.withColumn("_spanning", key))
         .groupBy(*columns, "_spanning")
         .agg(
-            F.count_if(F.col("_spanning").isNull() & F.col(counted).isNotNull()).alias("_confined"),
-            *[F.sum(name).alias(name) for name in per_value.columns[len(columns) + 1 :]],
+            F.count_if(F.isnull("_spanning") & key.isNotNull()).alias("_confined"),
+            *[F.sum(name).alias(name) for name in figures],
         )
     )
 

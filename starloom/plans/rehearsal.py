@@ -1,0 +1,46 @@
+"""Rehearsing a restart, to see that a stopped build recovers on the target's file system."""
+
+from contextlib import suppress
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.models.dimensions import LOCATION
+from starloom.plans.build import MARTS, build_from_sources, build_log
+from starloom.storage.tables import Version
+from starloom.storage.warehouse import Warehouse
+
+
+class BuildStopped(Exception):
+    """Ends a build on purpose, where a crash might."""
+
+
+class StoppingWarehouse(Warehouse):
+    """Another view of a warehouse, in which one table's files are written but never completed."""
+
+    def __init__(self, warehouse: Warehouse, stop_in: str):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.schema)
+        self.stop_in = stop_in
+
+    def publish(self, name: str, version: Version) -> DataFrame:
+        if name == self.stop_in:
+            raise BuildStopped(name)
+        return super().publish(name, version)
+
+
+def resume_stopped_build(
+    spark: SparkSession,
+    data_dir: str,
+    target: Warehouse | None = None,
+    stop_in: str = LOCATION.name,
+) -> DataFrame:
+    """Stop a build in the write of one mart, restart it, and tell which run built each mart.
+
+    The two runs share nothing but the target's folder.
+    """
+    if stop_in not in MARTS:
+        raise ValueError(f"no such mart: {stop_in}")
+    warehouse = target or Warehouse.scratch(spark)
+    with suppress(BuildStopped):
+        build_from_sources(StoppingWarehouse(warehouse, stop_in), data_dir, threads=1)
+    build_from_sources(warehouse, data_dir, resume=True)
+    return build_log(warehouse)

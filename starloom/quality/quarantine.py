@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from starloom.functions.values import names_where
 from starloom.models.lines import raw_lines
 from starloom.quality.declared import COUNTRIES, CURRENCIES, FIRST_YEAR, SERVICE_LEVELS
-from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
 PASSING_TABLE = "passing_lines"
@@ -41,8 +40,10 @@ def split_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     Both keep all values as exported: the passing table can stand in for the report in a build,
     and a quarantined line can be corrected and loaded again.
     """
-    judged = materialize(lines.withColumn("failed_columns", failed_columns()), "judged-lines")
-    warehouse.replace(PASSING_TABLE, judged.where("failed_columns = ''").drop("failed_columns"))
+    judged = lines.withColumn("failed_columns", failed_columns())
+    passes = F.col("failed_columns") == ""
+    passing, judged = warehouse.table(PASSING_TABLE).stage_where(judged, passes, lines.columns)
+    warehouse.publish(PASSING_TABLE, passing)
     return warehouse.replace(QUARANTINE_TABLE, judged.where("failed_columns != ''"))
 
 

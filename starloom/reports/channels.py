@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.models.lines import order_lines
+from starloom.models.lines import lines_by_order
 from starloom.operators.rollups import distinct_count, finest_cells
 from starloom.reports.measures import cancelled_lines, line_count, net_value, summed
+from starloom.sources.tables import read_source
 
 CUBE_COLUMNS = ("sales_channel", "fulfilment", "ship_service_level", "b2b")
 
@@ -16,8 +17,8 @@ def channel_performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     grouping_mask has a bit for each column that is left out, the first column in the highest bit.
     That tells a total from the group of lines in which the column is null.
     """
-    sums = [line_count(), cancelled_lines(), net_value()]
-    cells = finest_cells(order_lines(spark, data_dir), CUBE_COLUMNS, "order_id", sums)
+    orders = lines_by_order(read_source(spark, data_dir, "sale_report"))
+    cells = finest_cells(orders, CUBE_COLUMNS, [line_count(), cancelled_lines(), net_value()])
     cube = cells.cube(*CUBE_COLUMNS).agg(
         F.grouping_id().cast("bigint").alias("grouping_mask"),
         *summed("line_count"),

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.models.dimensions import LOCATION
-from starloom.models.lines import located_lines
+from starloom.models.lines import lines_by_order, located_lines
 from starloom.operators.dedupe import top_per_key
-from starloom.operators.frames import grand_total
 from starloom.operators.lookup import lookup
-from starloom.reports.measures import order_count, order_value, units
+from starloom.operators.rollups import distinct_count, finest_cells
+from starloom.reports.measures import order_value, summed, units
+from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
 
@@ -25,13 +26,20 @@ def locations_by_state_prefix(spark: SparkSession, data_dir: str, prefix: str =
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of each state with its share of all sales, and of each city with that of its state."""
     place = ["ship_state", "ship_city"]
-    lines = located_lines(spark, data_dir).where("NOT is_cancelled")
-    totals = lines.groupingSets([place, place[:1]], *place).agg(order_count(), units(), order_value())
+    report = read_source(spark, data_dir, "sale_report")
+    orders = lines_by_order(report, read_source(spark, data_dir, "state_mapping"))
+    sold = orders.then(lambda lines: lines.where("NOT is_cancelled"))
+    totals = (
+        finest_cells(sold, place, [units(), order_value()])
+        .groupingSets([place, place[:1]], *place)
+        .agg(distinct_count().alias("order_count"), *summed("units", "order_value"))
+    )
     totals = materialize(totals, "place-totals")
 
     is_state = F.isnull("ship_city")
     states = totals.where(is_state).selectExpr("ship_state", "order_value AS state_value")
-    above = F.when(is_state, grand_total(states, "state_value")).otherwise(F.col("state_value"))
+    all_value = states.agg(F.sum("state_value")).scalar()
+    above = F.when(is_state, all_value).otherwise(F.col("state_value"))
     return lookup(totals, states, ["ship_state"], spread=["ship_city"]).select(
         F.when(is_state, "state").otherwise("city").alias("level"),
         *totals.columns,

@@ -10,10 +10,6 @@ def line_count() -> Column:
     return F.count("*").alias("line_count")
 
 
-def order_count() -> Column:
-    return F.count_distinct("order_id").alias("order_count")
-
-
 def cancelled_lines() -> Column:
     return F.count_if("is_cancelled").alias("cancelled_lines")
 

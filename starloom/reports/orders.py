@@ -3,22 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.models.lines import clean_rows, first_rows, order_lines, sold_lines
+from starloom.models.lines import lines_by_order
 from starloom.operators.baskets import frequent_pairs
-from starloom.reports.measures import cancel_rate, line_count, net_value, order_count, units
+from starloom.reports.measures import cancelled_lines, line_count, net_value, summed, units
 from starloom.sources.tables import read_source
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with its basket, its value and how much of it was cancelled."""
+    return lines_by_order(read_source(spark, data_dir, "sale_report")).then(summarise_orders).rows()
+
+
+def summarise_orders(lines: DataFrame) -> DataFrame:
+    """Roll cleaned lines up to their orders. Lines without an order_id belong to none."""
     cancellation = (
         F.when(F.bool_and("is_cancelled"), "full")
         .when(F.bool_or("is_cancelled"), "partial")
         .otherwise("none")
     )
     return (
-        order_lines(spark, data_dir)
-        .where("order_id IS NOT NULL")
+        lines.where("order_id IS NOT NULL")
         .groupBy("order_id")
         .agg(
             F.min("order_date").alias("order_date"),
@@ -41,8 +45,8 @@ def _varies(column: str) -> Column:
 
 def styles_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The pairs of styles that share at least `min_orders` orders, with confidence and lift."""
-    contents = sold_lines(spark, data_dir).selectExpr("order_id AS basket", "style AS item").dropna()
-    shared = frequent_pairs(contents, min_orders)
+    orders = lines_by_order(read_source(spark, data_dir, "sale_report"))
+    shared = frequent_pairs(orders.then(_basket_contents).rows(), min_orders)
     return shared.pairs.selectExpr(
         "item_a AS style_a",
         "item_b AS style_b",
@@ -54,6 +58,11 @@ def styles_bought_together(spark: SparkSession, data_dir: str, min_orders: int =
     )
 
 
+def _basket_contents(lines: DataFrame) -> DataFrame:
+    sold = lines.where("NOT is_cancelled")
+    return sold.selectExpr("order_id AS basket", "style AS item").dropna().distinct()
+
+
 def promotion_codes(listed: Column) -> Column:
     """The distinct codes in a comma-separated list, without blanks around them."""
     return F.array_distinct(F.array_remove(F.split(F.trim(listed), " *, *"), ""))
@@ -61,22 +70,28 @@ def promotion_codes(listed: Column) -> Column:
 
 def promotion_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use, value and cancellations of each promotion code. A line counts in full for each code."""
+    report = read_source(spark, data_dir, "sale_report")
     # Cleaning turns a missing list into 'unknown', which must not be taken for a code.
-    report = read_source(spark, data_dir, "sale_report").withColumn("listed", F.col("promotion_ids"))
+    orders = lines_by_order(report.withColumn("listed", F.col("promotion_ids")))
+    uses = orders.then(_code_uses).rows()
+    return uses.groupBy("promotion_code").agg(
+        *summed("line_count"),
+        F.count("order_id").alias("order_count"),
+        *summed("sole_code_lines", "net_value"),
+        (F.sum("cancelled_lines") / F.sum("line_count")).alias("cancel_rate"),
+    )
+
+
+def _code_uses(lines: DataFrame) -> DataFrame:
+    """The figures of each promotion code within each order."""
+    sole_code_lines = F.count_if("is_sole").alias("sole_code_lines")
     return (
-        first_rows(clean_rows(report))
-        .where("listed IS NOT NULL")
+        lines.where("listed IS NOT NULL")
         .withColumn("codes", promotion_codes(F.col("listed")))
         .withColumn("is_sole", F.size("codes") == 1)
         # Before a plain explode, Spark would split each list twice more to filter out empty ones.
         .withColumn("promotion_code", F.explode_outer("codes"))
         .where("promotion_code IS NOT NULL")
-        .groupBy("promotion_code")
-        .agg(
-            line_count(),
-            order_count(),
-            F.count_if("is_sole").alias("sole_code_lines"),
-            net_value(),
-            cancel_rate(),
-        )
+        .groupBy("order_id", "promotion_code")
+        .agg(line_count(), sole_code_lines, net_value(), cancelled_lines())
     )

@@ -6,31 +6,31 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import is_weekend, month_of
 from starloom.functions.values import sum_where
 from starloom.models.dimensions import PRODUCT
-from starloom.models.lines import order_lines, sold_lines
+from starloom.models.lines import lines_by_order, order_lines, sold_lines
 from starloom.operators.frames import carried_forward
 from starloom.operators.rollups import distinct_count, finest_cells
 from starloom.reports.measures import line_count, order_value, summed, units
+from starloom.sources.tables import read_source
 
+PERIODS = ("year", "quarter", "month")
 LONGEST_MONTH_DAYS = 31
 SAME_WEEKDAY_LAST_YEAR = 364
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and value by month, quarter, year and in all, with the weekend's part."""
-    periods = {"year": F.year, "quarter": F.quarter, "month": F.month}
-    lines = sold_lines(spark, data_dir).where("order_date IS NOT NULL")
-    lines = lines.withColumns({n: part("order_date").cast("bigint") for n, part in periods.items()})
+    periods = {name: F.expr(f"bigint({name}(order_date))") for name in PERIODS}
+    orders = lines_by_order(read_source(spark, data_dir, "sale_report")).then(
+        lambda lines: lines.withColumns(periods).where("NOT is_cancelled AND year IS NOT NULL")
+    )
     weekend_value = sum_where(is_weekend("order_date"), "order_value").alias("weekend_value")
-    sums = [line_count(), units(), order_value(), weekend_value]
-    totals = (
-        finest_cells(lines, list(periods), "order_id", sums)
-        .rollup(*periods)
-        .agg(
-            F.lit(["month", "quarter", "year", "total"])[F.bit_count(F.grouping_id())].alias("level"),
-            *summed("line_count"),
-            distinct_count().alias("order_count"),
-            *summed("units", "order_value", "weekend_value"),
-        )
+    cells = finest_cells(orders, PERIODS, [line_count(), units(), order_value(), weekend_value])
+    periods_left_out = F.bit_count(F.grouping_id())
+    totals = cells.rollup(*PERIODS).agg(
+        F.lit([*reversed(PERIODS), "total"])[periods_left_out].alias("level"),
+        *summed("line_count"),
+        distinct_count().alias("order_count"),
+        *summed("units", "order_value", "weekend_value"),
     )
     return totals.selectExpr("level", "* EXCEPT (level)")
 
@@ -39,7 +39,7 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's value beside its trailing week, its month so far and its twin a year before."""
     lines = sold_lines(spark, data_dir).where("order_date IS NOT NULL")
     days = lines.groupBy("order_date").agg(line_count(), order_value())
-    ago = F.col("days_ago")
+    ago, value = F.col("days_ago"), F.col("order_value")
     periods = {
         "order_value": ago == 0,
         "value_7_days": ago < 7,
@@ -51,7 +51,7 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("order_date")
         .agg(
             sum_where(ago == 0, "line_count").alias("line_count"),
-            *[F.sum(F.when(within, F.col("order_value"))).alias(n) for n, within in periods.items()],
+            *[F.sum(F.when(within, value)).alias(name) for name, within in periods.items()],
         )
         .where("line_count > 0")
     )

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.status import DISPATCHED_STATUSES
 from starloom.functions.values import sum_where
 from starloom.models.lines import order_lines, sold_lines
-from starloom.operators.frames import grand_total
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedColumns
 from starloom.reports.measures import cancel_rate, line_count, units
 from starloom.storage.scratch import materialize
 
@@ -48,7 +47,7 @@ def style_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     styles = materialize(styles, "style-outcomes")
     rate = F.try_divide("returned_lines", "dispatched")
-    shop_rate = F.try_divide(grand_total(styles, "returned_lines"), grand_total(styles, "dispatched"))
+    shop_rate = styles.agg(F.try_divide(F.sum("returned_lines"), F.sum("dispatched"))).scalar()
     rates = {"return_rate": rate, "return_index": F.try_divide(rate, shop_rate)}
     return styles.withColumns(rates).drop("dispatched")
 
@@ -57,13 +56,15 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by units sold, and class them as fast, middle or slow movers."""
     lines = sold_lines(spark, data_dir).where("sku IS NOT NULL")
     sales = lines.groupBy("sku").agg(units()).where("units > 0")
-    ranked = OrderedGroups([], [F.desc("units"), "sku"]).annotate(
-        sales,
+    ranked = OrderedColumns(
+        [F.desc("units"), "sku"],
         running={"rank": F.lit(1), "through": F.col("units")},
         total={"all_units": F.col("units")},
-    )
-    above = F.expr("100 * (through - units)")
-    classes = [F.when(above < F.col("all_units") * p, name) for name, p in CLASS_PERCENTAGES.items()]
+    ).in_slices(sales)
+    classes = [
+        F.when(F.expr(f"100 * (through - units) < {percentage} * all_units"), name)
+        for name, percentage in CLASS_PERCENTAGES.items()
+    ]
     return ranked.select(
         "sku",
         "units",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from starloom.functions.csv_text import PARSERS, is_record, text_fields
 from starloom.sources.tables import REPORT_COLUMNS, REPORT_FIELDS, REPORT_TYPES, read_source
 from starloom.storage import files
-from starloom.storage.scratch import materialize
+from starloom.storage.tables import Table, Version
 from starloom.storage.warehouse import Warehouse
 
 REPORT_TABLE = "sale_report"
@@ -76,8 +76,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", kept_text, "reason", *REPORT_COLUMNS)
 
 
-def loaded_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull()).select(*REPORT_COLUMNS)
+def stage_export(table: Table, lines: DataFrame) -> tuple[Version, DataFrame]:
+    """Stage the well-formed lines as report rows, and return these and all lines as parsed."""
+    return table.stage_where(parse_lines(lines), F.isnull("reason"), REPORT_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -87,11 +88,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def load_export(warehouse: Warehouse, path: str) -> LoadedExport:
     """Replace the raw report with the CSV files at `path`, and set damaged lines aside.
 
-    The files are parsed once. The schema and a few rows of the new table go to the log.
+    The files are parsed and written once. The schema and a few rows of the table go to the log.
     """
-    parsed = materialize(parse_lines(read_lines(warehouse.spark, path)), "parsed-export")
+    staged, parsed = stage_export(warehouse.table(REPORT_TABLE), read_lines(warehouse.spark, path))
     rejected = warehouse.replace(REJECTED_TABLE, rejected_lines(parsed))
-    report = warehouse.replace(REPORT_TABLE, loaded_rows(parsed))
+    report = warehouse.publish(REPORT_TABLE, staged)
     log.info("loaded %s\n%s", warehouse.qualified(REPORT_TABLE), preview(report))
     return LoadedExport(report, rejected)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.csv_text import is_record, text_fields
 from starloom.operators.frames import literal_rows
-from starloom.operators.ordered import OrderedGroups
+from starloom.operators.ordered import OrderedColumns
 from starloom.sources.export import read_lines
 from starloom.sources.india_states import INDIA_STATES
 from starloom.sources.tables import SCHEMAS
@@ -25,7 +25,7 @@ def parse_entries(lines: DataFrame) -> DataFrame:
 
 def number_entries(entries: DataFrame) -> DataFrame:
     """Number the entries without gaps, and mark those that are the first of their code."""
-    numbered = OrderedGroups([], ["line_no"]).annotate(entries, running={"file_position": F.lit(1)})
+    numbered = OrderedColumns(["line_no"], running={"file_position": F.lit(1)}).in_slices(entries)
     code = F.col("state_code")
     is_first = F.row_number().over(Window.partitionBy(code).orderBy("file_position")) == 1
     return numbered.select(

@@ -1,6 +1,8 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,6 +55,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder in `parent`, and remove that folder again when the block ends."""
+    file_system, location = _locate(spark, f"{parent}/{uuid4().hex}")
+    file_system.mkdirs(location)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)
+
+
 def last_record(spark: SparkSession, folder: str) -> dict | None:
     """The record with the highest number in `folder`, if there is any."""
     names = [name for name in names_in(spark, folder) if name.endswith(".json")]

@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive the executor that made them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,7 @@ from starloom.storage import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,11 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose content lasts until the application ends."""
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
-    if owner not in _application_folders:
-        _application_folders[owner] = files.make_temporary_folder(spark, owner[1], "starloom")
-    return f"{_application_folders[owner]}/{label}-{uuid4().hex[:12]}"
+    """An unused path whose content lasts until the application or the `scratch_step` ends."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Keep intermediate results for this block only, so that a long run does not pile them up."""
+    with files.short_lived_folder(spark, _application_folder(spark)) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -41,3 +53,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _application_folders:
+        _application_folders[owner] = files.make_temporary_folder(spark, owner[1], "starloom")
+    return _application_folders[owner]

@@ -29,6 +29,7 @@ class Version:
     """One state of a table. `notes` holds what its writer must remember along with the rows.
 
     With a `key`, a row in a later folder takes the place of the row with its key in earlier ones.
+    With `by_partition`, each folder holds one partition, which is replaced as a whole.
     """
 
     number: int
@@ -36,6 +37,7 @@ class Version:
     folders: list[str]
     key: list[str]
     notes: dict
+    by_partition: bool = False
 
     @property
     def struct(self) -> StructType:
@@ -104,10 +106,20 @@ class Table:
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Write the table's next content where readers do not see it yet."""
-        live = self.version()
-        number = live.number + 1 if live else 1
-        folders = [self._write(rows, partition_by)]
-        return Version(number, rows.schema.jsonValue(), folders, self.key, dict(notes or {}))
+        return self._next_version(rows.schema, self._write(rows, partition_by), notes)
+
+    def stage_where(
+        self, rows: DataFrame, is_fit: Column, columns: Sequence[str]
+    ) -> tuple[Version, DataFrame]:
+        """Stage these columns of the rows that are fit, and keep the others within reach.
+
+        One write sorts the rows into two folders. Also returns all rows as written, with all their
+        columns, so that what was left out can be reported without computing it again.
+        """
+        folder = self._write(rows.withColumn("fit", is_fit), ["fit"])
+        files.make_folder(self.spark, self.path(f"{folder}/fit=true"))
+        staged = self._next_version(rows.select(*columns).schema, f"{folder}/fit=true")
+        return staged, self._scan(rows.schema, [folder])
 
     def publish(self, version: Version) -> None:
         files.add_record(self.spark, f"{self.folder}/versions", version.number, asdict(version))
@@ -120,11 +132,12 @@ class Table:
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, creating the table if need be. Rows and `notes` take effect together."""
         live = self.version()
-        if live is None:
-            self.replace(rows, notes)
-        else:
-            added = self._write(rows.select(live.struct.names))
-            self.publish(live.followed_by([*live.folders, added], notes))
+        self.append_staged(self.stage(rows.select(live.struct.names) if live else rows), notes)
+
+    def append_staged(self, staged: Version, notes: Mapping | None = None) -> None:
+        """Publish staged rows in addition to the table's, rather than in their place."""
+        live = self.version() or replace(staged, number=0, folders=[])
+        self.publish(live.followed_by([*live.folders, *staged.folders], notes))
 
     def merge(
         self, rows: DataFrame, notes: Mapping | None = None, remove_where: Column | None = None
@@ -152,7 +165,7 @@ class Table:
         `column` only names the folders and is not part of the table.
         """
         schema = rows.drop(column).schema.jsonValue()
-        live = self.version() or Version(0, schema, [], [], {})
+        live = self.version() or Version(0, schema, [], [], {}, by_partition=True)
         written = self._write(rows, [column])
         fresh = [name for name in files.names_in(self.spark, self.path(written)) if "=" in name]
         outdated = {*fresh, *(f"{column}={value}" for value in values)}
@@ -162,9 +175,16 @@ class Table:
     def compact(self) -> None:
         """Rewrite a table that was appended to or merged into as one folder of current rows."""
         live = self.published()
-        if len(live.folders) > 1 and not any("=" in folder for folder in live.folders):
+        if len(live.folders) > 1 and not live.by_partition:
             self.publish(live.followed_by([self._write(self.read(live))], None))
 
+    def _next_version(
+        self, schema: StructType, folder: str, notes: Mapping | None = None
+    ) -> Version:
+        live = self.version()
+        number = live.number + 1 if live else 1
+        return Version(number, schema.jsonValue(), [folder], self.key, dict(notes or {}))
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = uuid4().hex[:16]
         rows.write.partitionBy(*partition_by).parquet(self.path(folder))

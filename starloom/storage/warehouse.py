@@ -37,7 +37,8 @@ class Warehouse:
     ):
         self.spark = spark
         self.schema = target_schema(schema, default_schema)
-        self.folder = f"{files.absolute(spark, root)}/{self.schema}"
+        self.root = files.absolute(spark, root)
+        self.folder = f"{self.root}/{self.schema}"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":

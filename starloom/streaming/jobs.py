@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.feed import stream_feed
 from starloom.sources.tables import source_path
+from starloom.storage.scratch import scratch_step
 from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
 
@@ -54,7 +55,7 @@ class StreamJob:
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.warehouse.state_folder(self.name))
-            .foreachBatch(lambda rows, number: self.store(Batch(rows, number)))
+            .foreachBatch(self._take_in)
             .trigger(**trigger)
         )
         with _state_on_disk(self.warehouse.spark):
@@ -64,9 +65,13 @@ class StreamJob:
         """Take in all that has arrived since the last run, and return the table."""
         self.start().awaitTermination()
         if not self.warehouse.table(self.name).exists():
-            self.store(Batch(self.warehouse.spark.createDataFrame([], self.rows.schema), -1))
+            self._take_in(self.warehouse.spark.createDataFrame([], self.rows.schema), -1)
         return self.warehouse.read(self.name)
 
+    def _take_in(self, rows: DataFrame, number: int) -> None:
+        with scratch_step(self.warehouse.spark):
+            self.store(Batch(rows, number))
+
 
 def feed_in(spark: SparkSession, data_dir: str, files_per_trigger: int | None) -> DataFrame:
     """The feed of a data folder as a stream."""

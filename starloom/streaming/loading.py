@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.values import sum_where
-from starloom.session import side_by_side
-from starloom.sources.export import loaded_rows, parse_lines, read_lines, rejected_lines
+from starloom.sources.export import read_lines, rejected_lines, stage_export
 from starloom.sources.feed import trigger_size
-from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.jobs import Batch, StreamJob
 
@@ -21,17 +19,16 @@ def export_loader(
 ) -> StreamJob:
     """Append each file's rows to the raw table, its damaged lines to a quarantine, and log both."""
     spark = warehouse.spark
-    outputs = {REPORT_TABLE: loaded_rows, REJECTED_TABLE: rejected_lines, LOG_TABLE: _log_entries}
+    report, rejected, log = map(warehouse.table, (REPORT_TABLE, REJECTED_TABLE, LOG_TABLE))
 
     def store(batch: Batch) -> None:
-        parsed = materialize(parse_lines(batch.rows), "parsed-export")
-
-        def append(name: str) -> None:
-            table = warehouse.table(name)
-            if batch.is_due_for(table):
-                table.append(outputs[name](parsed), batch.notes)
-
-        side_by_side(spark, append, outputs)
+        staged, parsed = stage_export(report, batch.rows)
+        if batch.is_due_for(report):
+            report.append_staged(staged, batch.notes)
+        if batch.is_due_for(rejected):
+            rejected.append(rejected_lines(parsed), batch.notes)
+        if batch.is_due_for(log):
+            log.append(_log_entries(parsed), batch.notes)
 
     reader = spark.readStream.options(**trigger_size(files_per_trigger))
     return StreamJob(warehouse, LOG_TABLE, read_lines(spark, landing_folder, reader), store)
@@ -40,7 +37,7 @@ def export_loader(
 def load_landed_files(
     warehouse: Warehouse, landing_folder: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Load the files that have landed since the last run, and return the log of all files so far."""
+    """Load the files that have landed since the last run, and return the log of all files."""
     entries = export_loader(warehouse, landing_folder, files_per_trigger).catch_up()
     # An export that comes in parts may have entries from several batches.
     return entries.groupBy("file_name").agg(

@@ -37,7 +37,7 @@ VALUES = {
         'Plot 5, near the "old" gate, ' + 'Plot 4, near the "old" gate, ' * 2 + "Birch",
     ],
     "ship_state": ["RJ", "rj/NO", "NO", "North", "nórth", "Sotuh", "XX", "/", "", "pv", "ab", None],
-    "ship_postal_code": [110001.0, 110001.0, 220002.0, 12345678.0, 5.5, -1.0, None],
+    "ship_postal_code": [110001.0, 110001.0, 220002.0, 12345678.0, 5.5, -1.0, NAN, INFINITY, None],
     "ship_country": ["IN", "IN", "IN", "in", "ZZ", None],
     "promotion_ids": ["A", "A,B", " A , A,,b ", ",", "", "unknown", "A\t,B", None],
     "b2b": [True, False, False, None],
@@ -74,10 +74,11 @@ def tables() -> dict[str, list[dict]]:
         return drawn | {"order_id": draw.choice(order_ids)}
 
     report = [sale(100 + 2 * n, **values(ORDER_IDS)) for n in range(600)]
-    report += [sale(2000, order_id="O1", sku="A-lone", asin=None), sale(2001, order_id="O1-A", sku="lone")]
-    feed_orders = [*ORDER_IDS[:7], "N1", "N2"]
+    report.append(sale(2000, order_id="O1", sku="A-lone", asin=None))
+    report.append(sale(2001, order_id="O1-A", sku="lone"))
+    feed_orders, batches = [*ORDER_IDS[:7], "N1", "N2"], [1, 2, 3, 5]
     feed = [
-        notice(row_index, draw.randrange(0, 650, 3), draw.choice([1, 2, 3, 5]), **values(feed_orders))
+        notice(row_index, draw.randrange(0, 650, 3), draw.choice(batches), **values(feed_orders))
         for row_index in [*range(20), *range(3000, 3400)]
     ]
     feed += draw.sample(feed, 40)

@@ -4,13 +4,13 @@ from uuid import uuid4
 
 import pytest
 
-from starloom.operators import lookup, skew
 from starloom.session import start_session
 from starloom.storage.scratch import SHARED_FOLDER_SETTING
 from starloom.storage.tables import Table, Version
 from starloom.storage.warehouse import Warehouse
 from tests import awkward
 from tests.samples import write_tables
+from tests.settings import paths_for_huge_inputs
 
 
 @pytest.fixture(scope="session")
@@ -64,31 +64,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def configure(spark):
-    """Changes settings of the session for one test."""
-    changed = set()
-
-    def change(settings: dict[str, str]) -> None:
-        changed.update(settings)
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
-
-
-@pytest.fixture
-def as_if_huge(configure, monkeypatch):
-    """Makes small inputs take the paths meant for large ones: no broadcast, and split keys."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(skew, "MIN_TASK_ROWS", 3)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_if_huge(spark):
+    with paths_for_huge_inputs(spark):
+        yield
 
 
 @pytest.fixture

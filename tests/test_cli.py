@@ -11,10 +11,9 @@ from tests.samples import CSV_HEADER, csv_line, notice, sale, write_csv
 @pytest.fixture
 def starloom(warehouse, capsys):
     """Runs a command on the test's warehouse, and returns its exit status and what it printed."""
-    root, _, schema = warehouse.folder.rpartition("/")
 
     def run(*arguments: str) -> tuple[int, str]:
-        status = main([*arguments, "--warehouse", root, "--schema", f" {schema} "])
+        status = main([*arguments, "--warehouse", warehouse.root, "--schema", warehouse.schema])
         return status, capsys.readouterr().out
 
     return run
@@ -29,6 +28,7 @@ def test_load_build_test_and_query_step_by_step(starloom, tmp_path):
     assert printed == "2 rows loaded, 1 lines rejected\n"
     assert "fact_sales" in starloom("build")[1]
     assert "Far North" in starloom("sql", "SELECT ship_state FROM dim_location")[1]
+    assert "quantity times amount." in starloom("describe")[1]
     assert starloom("test", "--select", "dim_date", "int_sales")[0] == 0
     assert starloom("test", "--select", "dim_product")[0] == 1
     assert starloom("freshness", "--as-of", "2025-04-02")[0] == 0
@@ -51,7 +51,8 @@ def test_a_job_takes_options_and_its_result_can_be_saved(starloom, warehouse, da
 
 
 def test_compacting_lists_the_folders_that_are_no_longer_read(starloom, warehouse, data):
-    starloom("run", "append_new_lines", "--data", data(sale_report=[sale(1)], report_feed=[notice(2)]))
+    data_dir = data(sale_report=[sale(1)], report_feed=[notice(2)])
+    starloom("run", "append_new_lines", "--data", data_dir)
     assert len(starloom("compact")[1].splitlines()) == 2
     assert warehouse.read("appended_lines").count() == 2
 

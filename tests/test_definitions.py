@@ -7,14 +7,15 @@ import pytest
 from starloom import jobs
 from starloom.definitions import defined_names
 from tests.comparing import assert_as_defined
+from tests.settings import paths_for_huge_inputs
 
 EXACT_JOBS = sorted(set(jobs.__all__) & defined_names())
-OTHER_JOBS = sorted(set(jobs.__all__) - defined_names())
+ESTIMATING_JOBS = sorted(set(jobs.__all__) - defined_names() - {"describe_marts"})
 
 
 @pytest.fixture(scope="class")
 def comparisons(request, spark):
-    """Starts the selected comparisons together: one small job alone leaves most cores idle."""
+    """Starts a class's selected comparisons together: one small job leaves most cores idle."""
 
     def compare(name: str, data_dir: str) -> None:
         assert_as_defined(getattr(jobs, name)(spark, data_dir), name, data_dir)
@@ -29,13 +30,27 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-class TestExactJobs:
+@pytest.mark.parametrize("name", EXACT_JOBS)
+class TestAsGiven:
     @pytest.mark.parametrize("tables", ["awkward_data", "empty_data", "small_data"])
-    @pytest.mark.parametrize("name", EXACT_JOBS)
     def test_result_matches_the_definition(self, comparisons, name, tables):
         comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", OTHER_JOBS)
+@pytest.fixture(scope="class")
+def all_as_if_huge(spark):
+    with paths_for_huge_inputs(spark):
+        yield
+
+
+@pytest.mark.usefixtures("all_as_if_huge")
+@pytest.mark.parametrize("name", EXACT_JOBS)
+class TestWithoutBroadcastsAndWithSplitKeys:
+    @pytest.mark.parametrize("tables", ["awkward_data"])
+    def test_result_matches_the_definition(self, comparisons, name, tables):
+        comparisons[name, tables].result()
+
+
+@pytest.mark.parametrize("name", ESTIMATING_JOBS)
 def test_estimating_job_gives_no_rows_for_empty_tables(spark, empty_data, name):
     assert getattr(jobs, name)(spark, empty_data).collect() == []

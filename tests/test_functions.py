@@ -63,6 +63,7 @@ def test_doubles_are_hashed_without_an_exponent(check):
         1e21: "1000000000000000000000.0",
         0.00005: "0.00005",
         -0.0: "0.0",
+        float("-inf"): "-inf",
         None: None,
     }
     check(plain_decimal_text, cases, "double")

@@ -12,8 +12,9 @@ from starloom.operators.baskets import frequent_pairs
 from starloom.operators.components import connected_components
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.frames import literal_rows
+from starloom.operators.gathered import Gathered
 from starloom.operators.lookup import fits_broadcast, lookup
-from starloom.operators.ordered import OrderedGroups, lower_medians
+from starloom.operators.ordered import OrderedColumns, lower_medians
 from starloom.operators.rollups import distinct_count, finest_cells
 from starloom.operators.skew import crowded_buckets
 from starloom.operators.spelling import near_matches, one_edit_links
@@ -68,11 +69,8 @@ def test_only_a_frequent_key_makes_its_bucket_crowded(spark):
     assert list(crowded_buckets(rows, ["key"]).values()) == [5]
 
 
-@pytest.mark.parametrize(
-    "key, split, slices",
-    [(["key"], False, None), (["key"], True, 3), (["key"], True, 25), ([], True, 7)],
-)
-def test_ordered_groups_give_the_same_however_they_are_sliced(spark, draw, key, split, slices):
+@pytest.mark.parametrize("key, slices", [(["key"], None), (["key"], 3), (["key"], 25), ([], 7)])
+def test_ordered_columns_are_the_same_however_sliced(spark, draw, as_if_huge, key, slices):
     rows, groups, expected = skewed_rows(draw), defaultdict(list), []
     for row in rows:
         groups[row[1] if key else None].append(row)
@@ -82,14 +80,18 @@ def test_ordered_groups_give_the_same_however_they_are_sliced(spark, draw, key,
         expected += [(*row, *own, sum(values)) for row, own in zip(group, figures)]
 
     value = F.col("value")
-    annotated = OrderedGroups(key, ["no"], split, slices).annotate(
-        literal_rows(spark, rows, "no int, key string, value int"),
+    frame = literal_rows(spark, rows, "no int, key string, value int")
+    columns = OrderedColumns(
+        ["no"],
         previous={"before": value},
         following={"after": value},
         running={"so_far": value},
         total={"in_all": value},
     )
-    assert_same_rows(annotated, expected)
+    if slices:
+        assert_same_rows(columns.in_slices(frame, key, slices), expected)
+    else:
+        assert_same_rows(columns.per_key(Gathered.by(key, frame)).rows(), expected)
 
 
 def test_lower_medians_are_exact_when_a_key_is_split(spark, draw, as_if_huge):
@@ -101,11 +103,18 @@ def test_lower_medians_are_exact_when_a_key_is_split(spark, draw, as_if_huge):
     assert_same_rows(lower_medians(frame, ["key"], "value"), expected)
 
 
-def test_cube_of_finest_cells_equals_the_direct_cube(spark, draw):
+def test_gathering_keeps_every_row_and_sets_the_frequent_key_apart(spark, draw, as_if_huge):
+    rows = skewed_rows(draw)
+    gathered = Gathered.by(["key"], literal_rows(spark, rows, "no int, key string, value int"))
+    assert gathered.ordinary.where("key = 'hot'").isEmpty() and not gathered.ordinary.isEmpty()
+    assert_same_rows(gathered.rows(), rows)
+
+
+def test_cube_of_finest_cells_equals_the_direct_cube(spark, draw, as_if_huge):
     cells = [(draw.choice([1, 2, None]), draw.randrange(3)) for _ in range(200)]
-    rows = [(*cell, draw.choice([None, *range(90)])) for cell in cells]
+    rows = [(*cell, draw.choice([None, *range(90), *[7] * 45])) for cell in cells]
     frame = literal_rows(spark, rows, "x int, y int, id int")
-    shrunk = finest_cells(frame, ["x", "y"], "id", [F.count("*").alias("n")])
+    shrunk = finest_cells(Gathered.by(["id"], frame), ["x", "y"], [F.count("*").alias("n")])
     assert_same_rows(
         shrunk.cube("x", "y").agg(F.grouping_id(), F.sum("n"), distinct_count()),
         frame.cube("x", "y").agg(F.grouping_id(), F.count("*"), F.count_distinct("id")),
@@ -131,7 +140,7 @@ def test_frequent_pairs_are_exact_with_large_baskets(spark, draw, min_baskets, b
     baskets = [sorted(draw.sample(range(45), size)) for size in sizes]
     items = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    contents = [(no, item) for no, basket in enumerate(baskets) for item in [*basket, basket[0]]]
+    contents = [(no, item) for no, basket in enumerate(baskets) for item in basket]
 
     frame = literal_rows(spark, contents, "basket int, item int")
     found = frequent_pairs(frame, min_baskets, block_items)

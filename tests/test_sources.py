@@ -10,11 +10,12 @@ from pyspark.errors import PySparkException
 from starloom.models.states import names_in_effect
 from starloom.sources.export import from_export_headers, load_export, unambiguous_rows
 from starloom.sources.feed import APPLIED, pending_deliveries
-from starloom.sources.state_list import india_state_mapping, load_state_list
+from starloom.sources.state_list import HEADER, india_state_mapping, load_state_list
 from starloom.sources.tables import read_source
 from tests.awkward import DAMAGED_LINES
 from tests.comparing import assert_same_rows
 from tests.samples import CSV_HEADER, csv_line, notice, sale, write_csv
+from tests.settings import session_settings
 
 SALES = [
     sale(1, ship_city='Plot 4, the "old" gate ', promotion_ids="A," * 3000, amount=-0.5),
@@ -80,7 +81,7 @@ def test_a_table_under_the_export_headers_becomes_the_report(spark, tmp_path):
 
 
 def test_the_first_entry_of_a_state_code_is_in_effect(warehouse, tmp_path):
-    lines = ["state_code,state_name", "RJ,one ", "", "alone", 'RJ,"two, too"', ",none", "rj,", "a,b,c"]
+    lines = [HEADER, "RJ,one ", "", "alone", 'RJ,"two, too"', ",none", "rj,", "a,b,c"]
     assert_same_rows(
         load_state_list(warehouse, write_csv(tmp_path / "states.csv", lines, "\r\n")),
         [
@@ -92,11 +93,11 @@ def test_the_first_entry_of_a_state_code_is_in_effect(warehouse, tmp_path):
     )
 
 
-def test_a_state_list_keeps_its_order_when_read_in_pieces(warehouse, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "300"})
+def test_a_state_list_keeps_its_order_when_read_in_pieces(spark, warehouse, tmp_path):
     path = write_csv(tmp_path / "states.csv", [f"C{n % 7},name {n}" for n in range(1, 200)])
     expected = [(n, f"C{n % 7}", f"name {n}", n <= 7) for n in range(1, 200)]
-    assert_same_rows(load_state_list(warehouse, path), expected)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_same_rows(load_state_list(warehouse, path), expected)
 
 
 def test_the_bundled_state_list_gives_each_code_one_name(spark):
