@@ -84,7 +84,8 @@ def reconcile(report: DataFrame, lines: DataFrame, fact: DataFrame, dates: DataF
     by_key = fact.groupBy(DATE.key).agg(*measures("fact"))
     dated = by_key.join(dates.select(DATE.key, "order_date"), DATE.key, "left").drop(DATE.key)
 
-    days = raw.unionByName(clean, True).unionByName(dated, True)
+    days = raw.unionByName(clean, allowMissingColumns=True)
+    days = days.unionByName(dated, allowMissingColumns=True)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in days.columns[1:]]
     differences = {
         "dropped_rows": F.expr("raw_rows - clean_rows"),

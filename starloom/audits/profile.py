@@ -31,7 +31,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def _figures(table: DataFrame, names: Sequence[str], is_text: bool) -> DataFrame:
-    counts = table.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
+    stacked = table.unpivot([], names, "column_name", "value")
+    counts = stacked.groupBy("column_name", "value").count()
     text = F.col("value") if is_text else F.lit(None).cast("string")
     return counts.groupBy("column_name").agg(
         F.sum("count").alias("row_count"),

@@ -5,7 +5,8 @@ SELECT
     dropped.order_id,
     dropped.sku,
     ifnull(
-        string_agg(a.column_name, ',' ORDER BY a.position) FILTER (a.value IS DISTINCT FROM b.value),
+        string_agg(a.column_name, ',' ORDER BY a.position)
+            FILTER (a.value IS DISTINCT FROM b.value),
         ''
     ) AS changed_columns
 FROM sale_report AS dropped

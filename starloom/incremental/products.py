@@ -57,7 +57,7 @@ def merge_product_dimension(
     target: Warehouse | None = None,
     batches_per_step: int = BATCHES_PER_STEP,
 ) -> DataFrame:
-    """Merge the feed into the product dimension, and say how each product changed since it began."""
+    """Merge the feed into the product dimension, and say how each product has changed."""
     table = (target or Warehouse.scratch(spark)).table(MERGED_TABLE, PRODUCT.natural_key)
     if not table.exists():
         start_dimension(table, order_lines(spark, data_dir))

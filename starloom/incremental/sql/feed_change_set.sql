@@ -9,7 +9,9 @@ WITH cells AS (
 ), differences AS (
     SELECT [order_id, sku] AS line, string_agg(name, ',' ORDER BY position) AS changed_columns
     FROM (SELECT order_id, sku, name FROM cells GROUP BY ALL HAVING count(DISTINCT [value]) > 1)
-    JOIN (SELECT column_name AS name, row_number() OVER () AS position FROM (DESCRIBE FROM int_sales))
+    JOIN (
+        SELECT column_name AS name, row_number() OVER () AS position FROM (DESCRIBE FROM int_sales)
+    )
         USING (name)
     GROUP BY line
 )

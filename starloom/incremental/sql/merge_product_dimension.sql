@@ -2,7 +2,8 @@
 SELECT
     * EXCLUDE built_with,
     CASE WHEN built_with IS NULL THEN 'inserted'
-        WHEN built_with IS DISTINCT FROM [asin, category] THEN 'updated' ELSE 'unchanged' END AS change
+        WHEN built_with IS DISTINCT FROM [asin, category] THEN 'updated'
+        ELSE 'unchanged' END AS change
 FROM (
     SELECT
         product_sk,

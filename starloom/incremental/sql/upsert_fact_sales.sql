@@ -1,4 +1,5 @@
 -- uses: current_lines
 SELECT
-    COLUMNS('_sk$'), order_id, promotion_id, b2b, currency, order_value, quantity, amount, sku, row_id
+    COLUMNS('_sk$'), order_id, promotion_id, b2b, currency, order_value, quantity, amount,
+    sku, row_id
 FROM current_lines

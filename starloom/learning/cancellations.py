@@ -51,7 +51,9 @@ def learn_risk(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
     if not cancelled or cancelled == total:
         return lambda lines: lines.withColumn("risk", F.lit(1.0 if cancelled else 0.0))
 
-    hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         weightCol="count", regParam=SHRINKAGE / total, standardization=False, tol=1e-5
     )

@@ -26,7 +26,7 @@ MAX_SEASON_FACTOR = 1.25
 
 
 def forecast_demand(lines: DataFrame, last_history_day: date) -> DataFrame:
-    """The forecast_units beside the actual_units of each category, for the days after the history."""
+    """Each category's forecast_units and actual_units for the days after the history."""
     day = F.datediff("order_date", F.lit(last_history_day)).alias("day")
     daily = lines.groupBy("category", day).agg(F.sum("quantity").alias("units")).dropna()
     daily = materialize(daily, "daily-units")

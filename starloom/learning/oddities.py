@@ -84,7 +84,8 @@ def _rarities(lines: DataFrame) -> DataFrame:
     counts = materialize(stacked.groupBy(stacked.columns).count(), "cell-counts")
     most = counts.groupBy("facet_no", "peers").agg(F.max("count").alias("most"))
     compared = lookup(counts, most, ["facet_no", "peers"], spread=["cell"])
-    return compared.where("count < most").selectExpr("facet_no", "cell", "log2(most / count) rarity")
+    rare = compared.where("count < most")
+    return rare.selectExpr("facet_no", "cell", "log2(most / count) AS rarity")
 
 
 def score_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:

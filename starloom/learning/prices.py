@@ -59,7 +59,8 @@ def estimate_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         raw_lines(spark, data_dir)
         .withColumns({"category": F.lower("category"), "month": month_of("order_date")})
-        .select(F.col("row_index").alias("row_id"), role.alias("role"), price.alias("price"), *TRAITS)
+        .withColumnRenamed("row_index", "row_id")
+        .select("row_id", role.alias("role"), price.alias("price"), *TRAITS)
     )
     lines = materialize(lines, "line-prices")
     wanted = lines.where("role IS NOT NULL")

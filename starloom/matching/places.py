@@ -1,7 +1,8 @@
 """Matching freely typed destinations to cities, so that each real place is one location.
 
 There is no list of cities, so the report serves as one: most buyers type their city properly, and
-a postal code tells which city its other buyers mean.
+a postal code tells which city its other buyers mean. Evidence is counted in orders, because a buyer
+types the destination once, however many lines the order has.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +11,64 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import plain_decimal_text, surrogate_key
 from starloom.functions.text import is_other_script, tidy_text
 from starloom.models.dimensions import LOCATION
-from starloom.models.lines import POSTAL_REGION, UNKNOWN, located_lines
+from starloom.models.lines import POSTAL_REGION, UNKNOWN, lines_by_order
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.frames import union_all
+from starloom.operators.gathered import Gathered
 from starloom.operators.lookup import lookup
 from starloom.operators.spelling import near_matches
+from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
+PLACE = LOCATION.natural_key
 CODE = "ship_postal_code"
 PLAIN_NAME = r"\A[a-z]+(?:[ .'-]+[a-z]+){0,3}\z"
 MAX_NAME_WORDS = 3
 
-# A name that leads one postal code with this many lines is a city, however else it is used.
+# A name that leads one postal code with this many orders is a city, however else it is used.
 SURE_LEAD = 5
 
 # Typos allowed against any city of the state. The postal code's own city is allowed one for every
 # three letters, and wins over another city unless that is closer by more than this.
 MAX_TYPOS = 2
 
+# A city with fewer orders attracts no typos from other postal codes: there, a similar name is more
+# likely another small town.
+WELL_KNOWN_ORDERS = 30
+
+
+def typed_places(orders: Gathered) -> DataFrame:
+    """Each location, numbered as `place`, with its orders and lines and its tidied texts."""
+    figures = [F.min("row_id").alias("place"), F.count("*").alias("line_count")]
+    per_order = orders.then(lambda lines: lines.groupBy("order_id", *PLACE).agg(*figures))
+    places = per_order.rows().groupBy(*PLACE).agg(
+        F.min("place").alias("place"),
+        F.sum("line_count").alias("line_count"),
+        F.count("*").alias("orders"),
+    )
+    typed = F.nullif(F.nullif(tidy_text(F.col("ship_city")), F.lit(UNKNOWN)), F.lit(""))
+    return places.withColumns({"text": typed, "state": tidy_text(F.col("ship_state"))})
+
 
 def known_cities(places: DataFrame) -> DataFrame:
-    """The names that are cities, with their `support` in lines.
+    """The names that are cities, with their `support` in orders.
 
     A city is the most used name at its postal codes. A typo may lead a rarely used code by chance,
-    but most of its lines lie in codes that the proper name leads.
+    but most of its orders lie in codes that the proper name leads.
     """
     plain = places.where(F.col("text").rlike(PLAIN_NAME) & F.isnotnull(CODE))
-    uses = _summed(plain.withColumnRenamed("text", "city"), CODE, "city")
-    support = _summed(uses, "city").toDF("city", "support")
+    uses = _orders_by(plain.withColumnRenamed("text", "city"), CODE, "city")
+    support = _orders_by(uses, "city").toDF("city", "support")
     uses = lookup(uses, support, ["city"], spread=[CODE])
-    leaders = first_per_key(uses, [CODE], [F.desc("line_count"), F.desc("support"), "city"])
+    leaders = first_per_key(uses, [CODE], [F.desc("orders"), F.desc("support"), "city"])
     leads = leaders.groupBy("city", "support").agg(
-        F.sum("line_count").alias("led"), F.max("line_count").alias("best_lead")
+        F.sum("orders").alias("led"), F.max("orders").alias("best_lead")
     )
     is_city = f"best_lead >= {SURE_LEAD} OR (led > 1 AND 2 * led > support)"
     return leads.where(is_city).select("city", "support")
 
 
-def match_places(lines: DataFrame) -> DataFrame:
+def match_places(orders: Gathered) -> DataFrame:
     """Each location of the cleaned lines with the city it stands for, and how that was found.
 
     method is 'name' if the text is a city's name, 'address' if it holds one, 'spelling' if it is
@@ -55,16 +76,10 @@ def match_places(lines: DataFrame) -> DataFrame:
     codes, 'postal_code' if no city was typed, and 'unmatched' otherwise. Locations that are one
     real place share their matched_location_sk; an unmatched location keeps its own key there.
     """
-    typed = F.nullif(F.nullif(tidy_text(F.col("ship_city")), F.lit(UNKNOWN)), F.lit(""))
-    places = (
-        lines.groupBy(*LOCATION.natural_key)
-        .agg(F.min("row_id").alias("place"), F.count("*").alias("line_count"))
-        .withColumns({"text": typed, "state": tidy_text(F.col("ship_state"))})
-    )
-    places = materialize(places, "places")
+    places = materialize(typed_places(orders), "places")
     cities = materialize(known_cities(places), "cities")
-    named = lookup(places.withColumn("city", F.col("text")), cities, ["city"], spread=["place"])
-    named = named.where("support IS NOT NULL")
+    named = places.withColumn("city", F.col("text"))
+    named = lookup(named, cities, ["city"], spread=["place"], how="inner")
     local_cities = materialize(_most_used(named, [CODE], "city").toDF(CODE, "local_city"), "codes")
     places = lookup(places, local_cities, [CODE], spread=["place"])
 
@@ -99,14 +114,14 @@ def _by_wording(places: DataFrame, cities: DataFrame, named: DataFrame) -> list[
     )
 
     open_phrases = phrases.where("phrase IS DISTINCT FROM local_city")
-    in_state = named.select("state", "city").distinct()
+    in_state = named.where(F.col("support") >= WELL_KNOWN_ORDERS).select("state", "city").distinct()
     near = near_matches(
         open_phrases.select("state", "phrase").distinct(), "phrase", in_state, "city", MAX_TYPOS
     )
     near = materialize(near.where("distance BETWEEN 1 AND length(city) div 4"), "near-cities")
     elsewhere = lookup(open_phrases, near, ["state", "phrase"], spread=["place"], how="inner")
 
-    method = "CASE WHEN NOT is_whole THEN 'address' WHEN distance > 0 THEN 'spelling' ELSE 'name' END"
+    method = "if(is_whole, if(distance = 0, 'name', 'spelling'), 'address')"
     return [_candidates(found, method, "distance") for found in (exact, local, elsewhere)]
 
 
@@ -115,7 +130,8 @@ def _by_postal_code(places: DataFrame) -> list[DataFrame]:
     foreign = places.where(is_other_script(F.col("text")))
     meanings = _most_used(foreign.dropna(subset="local_city"), ["text"], "local_city")
     read = lookup(foreign, meanings.toDF("text", "city"), ["text"], spread=["place"], how="inner")
-    blank = places.where("text IS NULL").withColumn("city", F.col("local_city")).dropna(subset="city")
+    blank = places.where("text IS NULL AND local_city IS NOT NULL")
+    blank = blank.withColumn("city", F.col("local_city"))
     return [_candidates(read, "'script'", "NULL"), _candidates(blank, "'postal_code'", "NULL")]
 
 
@@ -125,7 +141,7 @@ def _candidates(found: DataFrame, method: str, typos: str) -> DataFrame:
 
 
 def _with_one_state(matched: DataFrame) -> DataFrame:
-    """Give a city the state that most of its lines name. Namesakes in other regions keep theirs."""
+    """Give a city the state that most of its orders name. Namesakes elsewhere keep their own."""
     matched = matched.withColumn("region", F.expr(POSTAL_REGION))
     city = ["city", "region"]
     stated = matched.where(F.isnotnull("city") & ~F.col("state").isin(UNKNOWN, ""))
@@ -135,7 +151,7 @@ def _with_one_state(matched: DataFrame) -> DataFrame:
     own_key = LOCATION.member_key()
     return lookup(matched, states, city, spread=["place"], nulls_match=True).select(
         own_key.alias(LOCATION.key),
-        *LOCATION.natural_key,
+        *PLACE,
         "line_count",
         F.col("city").alias("matched_city"),
         state.alias("matched_state"),
@@ -145,16 +161,17 @@ def _with_one_state(matched: DataFrame) -> DataFrame:
     )
 
 
-def _summed(places: DataFrame, *key: str) -> DataFrame:
-    return places.groupBy(*key).agg(F.sum("line_count").alias("line_count"))
+def _orders_by(places: DataFrame, *key: str) -> DataFrame:
+    return places.groupBy(*key).agg(F.sum("orders").alias("orders"))
 
 
 def _most_used(places: DataFrame, key: list[str], value: str) -> DataFrame:
-    """The value with the most lines for each key."""
-    counted = _summed(places, *key, value)
-    return first_per_key(counted, key, [F.desc("line_count"), value]).select(*key, value)
+    """The value with the most orders for each key."""
+    counted = _orders_by(places, *key, value)
+    return first_per_key(counted, key, [F.desc("orders"), value]).select(*key, value)
 
 
 def match_free_text_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match destinations typed as addresses, in another script or with typos to a known city."""
-    return match_places(located_lines(spark, data_dir))
+    report = read_source(spark, data_dir, "sale_report")
+    return match_places(lines_by_order(report, read_source(spark, data_dir, "state_mapping")))

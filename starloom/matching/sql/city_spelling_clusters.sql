@@ -27,4 +27,5 @@ SELECT
     count(*) OVER (PARTITION BY cluster) AS cluster_size,
     line_count
 FROM (SELECT spelling, min(other) AS cluster FROM reached GROUP BY spelling)
-JOIN (SELECT spelling, sum(lines)::BIGINT AS line_count FROM uses GROUP BY spelling) USING (spelling)
+JOIN (SELECT spelling, sum(lines)::BIGINT AS line_count FROM uses GROUP BY spelling)
+    USING (spelling)

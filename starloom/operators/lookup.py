@@ -53,14 +53,11 @@ def lookup(
     if not crowded:
         return join_on(rows, table, key, how, nulls_match)
 
-    salted = _with_parts(rows, key, crowded).withColumn(
-        "_salt", F.pmod(F.xxhash64(*spread), "_parts")
-    )
-    copies = _with_parts(table, key, crowded).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    )
-    joined = join_on(salted.drop("_parts"), copies.drop("_parts"), [*key, "_salt"], how, nulls_match)
-    return joined.drop("_salt")
+    one_part = F.pmod(F.xxhash64(*spread), "_parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    salted = _with_parts(rows, key, crowded).withColumn("_salt", one_part).drop("_parts")
+    copies = _with_parts(table, key, crowded).withColumn("_salt", every_part).drop("_parts")
+    return join_on(salted, copies, [*key, "_salt"], how, nulls_match).drop("_salt")
 
 
 def with_keys_in(rows: DataFrame, keys: DataFrame, *, spread: Sequence[str]) -> DataFrame:
@@ -69,6 +66,7 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, *, spread: Sequence[str]) ->
 
 
 def _with_parts(rows: DataFrame, key: Sequence[str], crowded: dict[int, int]) -> DataFrame:
+    """Add the number of parts of each row's key. `crowded` is bounded by the number of buckets."""
     spark = rows.sparkSession
     parts = literal_rows(spark, crowded.items(), "_bucket bigint, _parts bigint")
     bucketed = rows.withColumn("_bucket", bucket_of(spark, key))

@@ -20,14 +20,13 @@ def finest_cells(rows: Gathered, columns: Sequence[str], sums: Sequence[Column])
     per_key = rows.then(lambda part: part.groupBy(key, *columns).agg(*sums))
     figures = per_key.ordinary.columns[len(columns) + 1 :]
     spans_cells = F.count("*").over(Window.partitionBy(key)) > 1
-    return (
-        per_key.ordinary.withColumn("_spanning", F.when(spans_cells, key))
-        .unionByName(per_key.crowded.withColumn("_spanning", key))
-        .groupBy(*columns, "_spanning")
-        .agg(
-            F.count_if(F.isnull("_spanning") & key.isNotNull()).alias("_confined"),
-            *[F.sum(name).alias(name) for name in figures],
-        )
+    marked = per_key.then(
+        lambda ordinary: ordinary.withColumn("_spanning", F.when(spans_cells, key)),
+        if_crowded=lambda crowded: crowded.withColumn("_spanning", key),
+    ).rows()
+    return marked.groupBy(*columns, "_spanning").agg(
+        F.count_if(F.isnull("_spanning") & key.isNotNull()).alias("_confined"),
+        *[F.sum(name).alias(name) for name in figures],
     )
 
 

@@ -114,7 +114,8 @@ def _create_views(warehouse: Warehouse, run: Mapping) -> None:
 def measure_models(warehouse: Warehouse) -> DataFrame:
     """How each model is kept, its row_count, and the distinct_keys in its first column."""
     spark, names = warehouse.spark, (*VIEWS, *MARTS)
-    keys = [literal_rows(spark, [(n, None, 0) for n in names], "model string, key string, ones int")]
+    zeros = [(name, None, 0) for name in names]
+    keys = [literal_rows(spark, zeros, "model string, key string, ones int")]
     for name in names:
         rows = spark.table(warehouse.qualified(name))
         key = f"string(`{rows.columns[0]}`) AS key"

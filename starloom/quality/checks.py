@@ -106,7 +106,10 @@ def failing_rows(
             flagged = lookup(flagged, bad, [name], spread=keep, sized_by=suspects)
             flagged = flagged.drop(name).withColumnRenamed("_bad", name)
 
-    labels = [F.when(F.col(flag[r]), F.lit([name])).otherwise(F.array()) for name, r in rules.items()]
+    labels = [
+        F.when(F.col(flag[rule]), F.lit([label])).otherwise(F.array())
+        for label, rule in rules.items()
+    ]
     broken = F.concat(*labels).cast(f"array<{label_type}>").alias("broken")
     return flagged.where(" OR ".join(judged)).select(*keep, broken)
 

@@ -32,10 +32,14 @@ def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         FACT: with_status_matches(keyed, ORDER_STATUS.build(lines)),
     }
     rules = [rule for rule in rules_for(*models) if isinstance(rule, AcceptedValues)]
-    tested = [(no, rule.model, rule.column) for no, rule in enumerate(rules)]
+    tested = literal_rows(
+        spark,
+        [(no, rule.model, rule.column) for no, rule in enumerate(rules)],
+        "rule_no int, model string, column_name string",
+    )
     return (
         findings(spark, models, rules)
-        .join(literal_rows(spark, tested, "rule_no int, model string, column_name string"), "rule_no")
+        .join(tested, "rule_no")
         .selectExpr("model", "column_name", "value AS bad_value", "row_count")
     )
 

@@ -1,12 +1,14 @@
 -- uses: unique_failing_values
 UNPIVOT (
     SELECT
-        count(*) - count(COLUMNS('^(date_sk|order_date|year|month|day)$')) AS 'dim_date/\1/not_null',
+        count(*) - count(COLUMNS('^(date_sk|order_date|year|month|day)$'))
+            AS 'dim_date/\1/not_null',
         count(order_date) - count(DISTINCT order_date) AS 'dim_date/order_date/unique',
         count(*) FILTER (year < 2000) AS 'dim_date/year/>= 2000',
         count(*) FILTER (day < 1) AS 'dim_date/day/>= 1',
         count(*) FILTER (day > 31) AS 'dim_date/day/<= 31',
-        count(DISTINCT month) FILTER (month NOT BETWEEN 1 AND 12) AS 'dim_date/month/accepted_values'
+        count(DISTINCT month) FILTER (month NOT BETWEEN 1 AND 12)
+            AS 'dim_date/month/accepted_values'
     FROM dim_date
 ) ON COLUMNS(*)
 UNION ALL FROM (UNPIVOT (

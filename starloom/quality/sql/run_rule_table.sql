@@ -1,6 +1,7 @@
 -- uses: rule_verdicts
 SELECT rule_id, checked_rows, failures,
-    CASE WHEN failures IS NULL THEN 'invalid' WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+    CASE WHEN failures IS NULL THEN 'invalid' WHEN failures = 0 THEN 'pass' ELSE 'fail' END
+        AS status
 FROM quality_rules
 LEFT JOIN (
     SELECT

@@ -1,4 +1,4 @@
-"""Dashboard figures from sketches, which shuffle a few kilobytes per group instead of its values."""
+"""Dashboard figures from sketches, which shuffle a few kilobytes per group and not its values."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -9,7 +9,9 @@ SELECT
 FROM (
     SELECT row_id, trim(piece, ' ') AS promotion_code,
         count(*) OVER (PARTITION BY row_id) AS code_count
-    FROM (SELECT row_index AS row_id, unnest(string_split(promotion_ids, ',')) AS piece FROM raw_lines)
+    FROM (
+        SELECT row_index AS row_id, unnest(string_split(promotion_ids, ',')) AS piece FROM raw_lines
+    )
     WHERE promotion_code != ''
     GROUP BY row_id, promotion_code
 )

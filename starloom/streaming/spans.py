@@ -90,8 +90,8 @@ def stall_watcher(warehouse: Warehouse, feed: DataFrame, max_hours: int = 48) ->
         time = batch.rows.agg(F.greatest(F.max("exported_at"), old_clock).cast("string")).first()[0]
         clock = F.lit(time).cast("timestamp_ntz")
 
-        running_out = F.col("opens") & F.col("exported_at").between(old_clock - allowed, clock - allowed)
-        lines = new.unionByName(notices.read().where(running_out))
+        running_out = F.col("exported_at").between(old_clock - allowed, clock - allowed)
+        lines = new.unionByName(notices.read().where(F.col("opens") & running_out))
         spans = first_spans(_notices_of(notices, lines, alerts)).selectExpr(
             *LINE_KEY,
             "opened_at AS pending_since",

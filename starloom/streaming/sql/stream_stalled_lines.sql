@@ -3,7 +3,8 @@ SELECT
     order_id,
     sku,
     pending_since,
-    min(exported_at) FILTER (order_status != 'pending' AND exported_at >= pending_since) AS moved_at,
+    min(exported_at) FILTER (order_status != 'pending' AND exported_at >= pending_since)
+        AS moved_at,
     moved_at IS NULL AS still_pending
 FROM (
     SELECT order_id, sku, min(exported_at) AS pending_since
@@ -13,4 +14,5 @@ FROM (
 )
 JOIN feed_rows USING (order_id, sku)
 GROUP BY order_id, sku, pending_since
-HAVING ifnull(moved_at, (SELECT max(exported_at) FROM feed_rows)) > pending_since + INTERVAL 48 HOURS
+HAVING ifnull(moved_at, (SELECT max(exported_at) FROM feed_rows))
+    > pending_since + INTERVAL 48 HOURS

@@ -29,7 +29,8 @@ def sales_totaller(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 
     def store(batch: Batch) -> None:
         offered = materialize(_contributions(newest_rows(clean_rows(batch.rows))), "offered-lines")
-        newer = beside_stored(lines, offered).where("stored_row_id IS NULL OR row_id > stored_row_id")
+        paired = beside_stored(lines, offered)
+        newer = paired.where("stored_row_id IS NULL OR row_id > stored_row_id")
         if lines.exists():
             newer = materialize(newer, "newer-lines")
         # The totals go first: once the lines are stored, what they replaced is no longer known.

@@ -69,18 +69,20 @@ def test_estimated_prices_beat_the_median_of_the_category(spark, medium_data, li
     medians = category[is_held_out].map(priced.amount[~is_held_out].groupby(category).median())
     baseline_error = (medians / priced.amount[is_held_out] - 1).abs().median()
 
-    held_out = jobs.estimate_missing_amounts(spark, medium_data).where("role = 'holdout'").toPandas()
+    estimates = jobs.estimate_missing_amounts(spark, medium_data)
 
+    held_out = estimates.where("role = 'holdout'").toPandas()
+    error = (held_out.estimated_price / held_out.actual_price - 1).abs().median()
     assert sorted(held_out.row_id) == sorted(priced.row_id[is_held_out])
-    assert (held_out.estimated_price / held_out.actual_price - 1).abs().median() < 0.6 * baseline_error
+    assert error < 0.6 * baseline_error
 
 
 def test_every_missing_price_is_estimated_without_the_held_out_ones(spark, awkward_data, altered):
     def is_held_out(row: dict) -> bool:
         return row["order_date"].day == HOLDOUT_DAY and row["amount"] in (100.0, 120.5)
 
-    other = altered(is_held_out, amount=7777.0)
-    estimated, again = (jobs.estimate_missing_amounts(spark, each) for each in (awkward_data, other))
+    estimated = jobs.estimate_missing_amounts(spark, awkward_data)
+    again = jobs.estimate_missing_amounts(spark, altered(is_held_out, amount=7777.0))
 
     rows = estimated.toPandas()
     assert set(rows.role) == {"missing", "holdout"}
@@ -96,17 +98,18 @@ def test_the_forecast_is_at_least_about_as_good_as_the_recent_mean(spark, medium
     days = jobs.category_demand_forecast(spark, medium_data).toPandas()
 
     assert len(days) == 28 * sold.category[sold.order_date <= LAST_HISTORY_DAY].nunique()
-    assert list(days.actual_units) == [daily.get(k, 0) for k in zip(days.category, days.forecast_date)]
+    actual = [daily.get(key, 0) for key in zip(days.category, days.forecast_date)]
+    assert list(days.actual_units) == actual
     means = days.category.map(recent.groupby("category").quantity.sum() / 28).fillna(0)
-    error, baseline_error = ((units - days.actual_units).abs() for units in (days.forecast_units, means))
-    assert error.sum() <= 1.1 * baseline_error.sum()
+    assert (days.forecast_units - actual).abs().sum() <= 1.1 * (means - actual).abs().sum()
 
 
 def test_the_forecast_does_not_look_ahead(spark, awkward_data, altered):
-    other = altered(lambda row: row["order_date"] > date(2025, 1, 31), qty=5000)
-    forecast, again = (
-        jobs.category_demand_forecast(spark, each, date(2025, 1, 31)) for each in (awkward_data, other)
-    )
+    last_day = date(2025, 1, 31)
+    other = altered(lambda row: row["order_date"] > last_day, qty=5000)
+    forecast = jobs.category_demand_forecast(spark, awkward_data, last_day)
+    again = jobs.category_demand_forecast(spark, other, last_day)
+
     assert forecast.toPandas().forecast_units.between(0, np.inf, "left").all()
     assert_same_rows(forecast.drop("actual_units"), again.drop("actual_units"))
 

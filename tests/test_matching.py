@@ -6,6 +6,12 @@ from tests.comparing import assert_same_rows, defined_rows
 from tests.samples import sale
 
 
+def sales_to(places: list[tuple]) -> list[dict]:
+    """One order for each city and postal code."""
+    numbered = enumerate(places)
+    return [sale(no, ship_city=city, ship_postal_code=code) for no, (city, code) in numbered]
+
+
 def test_skus_are_grouped_through_a_chain_of_listings(spark, data):
     listed = [("c", "L1"), ("b", "L1"), ("b", "L2"), ("a", "L2"), ("L1", None), ("d", None)]
     report = [sale(number, sku=sku, asin=asin) for number, (sku, asin) in enumerate(listed)]
@@ -17,9 +23,8 @@ def test_skus_are_grouped_through_a_chain_of_listings(spark, data):
 
 def test_spellings_are_linked_only_within_a_postal_code_but_chain_across_them(spark, data):
     typed = [("Alder", 1), ("ALDER", 1), ("Aldr", 1), ("Aldr", 2), ("Aldra", 2), ("Alde", 3)]
-    report = [sale(no, ship_city=city, ship_postal_code=code) for no, (city, code) in enumerate(typed)]
     assert_same_rows(
-        jobs.city_spelling_clusters(spark, data(sale_report=report)).drop("line_count"),
+        jobs.city_spelling_clusters(spark, data(sale_report=sales_to(typed))).drop("line_count"),
         [("alder", "alder", 3), ("aldr", "alder", 3), ("aldra", "alder", 3), ("alde", "alde", 1)],
     )
 
@@ -38,20 +43,29 @@ def test_free_text_is_matched_to_the_city_that_it_stands_for(spark, data):
         ("मारापोलिस", here): ("marapolis", "script"),
         ("मारापोलिस", None): ("marapolis", "script"),
         ("unknown", there): ("port selwyn", "postal_code"),
+        ("marapolin", new): (None, "unmatched"),
         ("quite elsewhere", here): (None, "unmatched"),
     }
-    places = [*expected, *[("Marapolis", here), ("Port Selwyn", there)] * 6]
-    report = [sale(no, ship_city=city, ship_postal_code=code) for no, (city, code) in enumerate(places)]
+    report = sales_to([*expected, *[("Marapolis", here)] * 6, *[("Port Selwyn", there)] * 40])
 
     found = jobs.match_free_text_places(spark, data(sale_report=report)).collect()
 
-    assert {(r.ship_city, r.ship_postal_code): (r.matched_city, r.method) for r in found} == expected
+    matches = {(r.ship_city, r.ship_postal_code): (r.matched_city, r.method) for r in found}
+    assert matches == expected
     at_one_place = [row for row in found if row.matched_city and row.ship_postal_code == here]
     assert len({row.matched_location_sk for row in at_one_place}) == 1
 
 
+def test_one_large_order_does_not_turn_its_typo_into_the_city(spark, data):
+    bulk = [sale(no, order_id="bulk", sku=f"S{no}", ship_city="Marrapolis") for no in range(9, 30)]
+    report = [*sales_to([("Marapolis", 110001.0)] * 3), *bulk]
+    found = jobs.match_free_text_places(spark, data(sale_report=report))
+    assert_same_rows(found.select("matched_city"), [("marapolis",)] * 2)
+
+
 def test_every_location_is_matched_once_or_left_as_it_is(spark, awkward_data):
     found = jobs.match_free_text_places(spark, awkward_data).toPandas()
     unmatched = found[found.method == "unmatched"]
-    assert sorted(found.location_sk) == sorted(defined_rows(LOCATION.name, awkward_data).location_sk)
+    locations = defined_rows(LOCATION.name, awkward_data)
+    assert sorted(found.location_sk) == sorted(locations.location_sk)
     assert (unmatched.matched_location_sk == unmatched.location_sk).all()

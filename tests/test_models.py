@@ -56,8 +56,9 @@ def test_signs_are_repaired_and_a_cancelled_line_gets_its_courier_status(spark,
 
 
 def test_a_line_is_its_row_with_the_lowest_number(spark, data):
-    keys = {9: ("A", "x"), 4: ("A", "x"), 5: ("A ", "x"), 6: ("A", "X"), 8: (None,) * 2, 7: (None,) * 2}
-    report = [sale(number, order_id=order, sku=sku) for number, (order, sku) in keys.items()]
+    keys = [(9, "A", "x"), (4, "A", "x"), (5, "A ", "x"), (6, "A", "X")]
+    keys += [(8, None, None), (7, None, None)]
+    report = [sale(number, order_id=order_id, sku=sku) for number, order_id, sku in keys]
     lines = int_sales(spark, data(sale_report=report))
     assert_same_rows(lines.select("row_id"), [(4,), (5,), (6,), (7,)])
 

@@ -1,14 +1,16 @@
 """Each kind of data test passes on good rows and counts the bad ones in its own way."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from starloom.audits.dictionary import describe_marts
 from starloom.operators.frames import literal_rows
+from starloom.plans.build import MARTS
 from starloom.quality import rule_table
 from starloom.quality.checks import failing_rows, run_rules
-from starloom.quality.declared import DECLARED_RULES
+from starloom.quality.declared import DECLARED_RULES, rules_for
 from starloom.quality.freshness import source_freshness
 from starloom.quality.quarantine import PASSING_TABLE, quarantine_failing_lines
 from starloom.quality.rules import AcceptedValues, Expression, NotNull, Relationship, Unique
@@ -83,7 +85,7 @@ def test_the_suite_passes_on_a_clean_report_and_stores_each_result(spark, data,
 
 def test_freshness_warns_after_7_days_and_fails_after_30(spark, data):
     report = [sale(1, order_date=date(2025, 3, 1)), sale(2, order_date=None)]
-    days = [date(2025, 2, 28), date(2025, 3, 8), date(2025, 3, 9), date(2025, 3, 31), date(2025, 4, 1)]
+    days = [date(2025, 3, 1) + timedelta(days=age) for age in (-1, 7, 8, 30, 31)]
     assert_same_rows(
         source_freshness(spark, data(sale_report=report), days).select("age_days", "status"),
         [(-1, "pass"), (7, "pass"), (8, "warn"), (30, "warn"), (31, "error")],
@@ -106,4 +108,18 @@ def test_a_declared_rule_cannot_smuggle_in_sql(spark, data):
         {**check, "rule_id": 3},
     ]
     results = rule_table.run_rule_table(spark, data(sale_report=[sale(1)], quality_rules=rules))
-    assert dict(results.select("rule_id", "status").collect()) == {1: "invalid", 2: "invalid", 3: "pass"}
+    expected = [(1, "invalid"), (2, "invalid"), (3, "pass")]
+    assert_same_rows(results.select("rule_id", "status"), expected)
+
+
+def test_the_dictionary_explains_every_column_of_the_marts(spark, data):
+    report = [sale(1), sale(2, ship_postal_code=None)]
+    entries = describe_marts(spark, data(sale_report=report))
+
+    assert entries.where("description IS NULL").isEmpty()
+    assert sum(len(entry.tests) for entry in entries.collect()) == len(rules_for(*MARTS))
+    location_key = entries.where("model = 'fact_sales' AND column_name = 'location_sk'")
+    assert_same_rows(
+        location_key.select("position", "data_type", "tests", "row_count", "null_count"),
+        [(4, "string", ["relationships"], 2, 1)],
+    )

@@ -1,6 +1,8 @@
 """Tables change in one step, and intermediate results go to the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows
 from starloom.storage import tables
-from starloom.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from starloom.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_step, shared_folder
 from starloom.storage.warehouse import target_schema
 from tests.comparing import assert_same_rows
 
@@ -43,10 +45,18 @@ def test_staged_and_broken_writes_stay_out_of_sight(spark, warehouse, pairs):
 
     table.publish(staged)
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
-        table.replace(spark.range(0, 100, 1, 4).selectExpr("'b' AS key", "1 div (id - 99) AS value"))
+        table.replace(spark.range(100).selectExpr("'b' AS key", "1 div (id - 99) AS value"))
     assert_same_rows(table.read(), [("a", 1)])
 
 
+@pytest.mark.parametrize("limit, fit", [(0, []), (1, [("a",)]), (2, [("a",), ("b",)])])
+def test_only_fit_rows_are_staged_while_all_stay_within_reach(warehouse, pairs, limit, fit):
+    rows = pairs(("a", 1), ("b", 2))
+    staged, written = warehouse.table("t").stage_where(rows, F.col("value") <= limit, ["key"])
+    assert_same_rows(warehouse.publish("t", staged), fit)
+    assert_same_rows(written, rows)
+
+
 def test_of_two_writers_the_second_is_refused(warehouse, pairs):
     table = warehouse.table("t")
     first, second = table.stage(pairs(("a", 1))), table.stage(pairs(("b", 2)))
@@ -111,6 +121,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared in file for file in stored.inputFiles())
 
 
+def test_a_step_removes_its_own_intermediate_results_only(spark):
+    files = materialize(spark.range(1).coalesce(1), "before").inputFiles()
+    with scratch_step(spark):
+        files += materialize(spark.range(1).coalesce(1), "within").inputFiles()
+    files += materialize(spark.range(1).coalesce(1), "after").inputFiles()
+    assert [Path(urlparse(file).path).exists() for file in files] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
