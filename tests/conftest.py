@@ -12,13 +12,22 @@ from tests import awkward
 from tests.samples import write_tables
 from tests.settings import paths_for_huge_inputs
 
+# The tests' jobs are over before the optimising compiler or large memory pages would pay off.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -XX:MetaspaceSize=512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **FOR_TINY_JOBS,
         "spark.driver.memory": "4g",
-        # The tests' queries are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
