@@ -10,6 +10,9 @@ from starloom.storage.scratch import materialize
 
 BLOCK_ITEMS = 256
 
+# Which of the largest baskets hold an item is noted in the bits of one number.
+MAX_GIANTS = 63
+
 
 @dataclass(frozen=True)
 class SharedBaskets:
@@ -35,49 +38,55 @@ def frequent_pairs(
     contents = materialize(contents.select("basket", "item"), "basket-contents")
     sizes = materialize(contents.groupBy("basket").count(), "basket-sizes")
     large = sizes.where(F.col("count") > block_items)
-    giants = [row.basket for row in large.orderBy(F.desc("count")).take(min_baskets - 1)]
-    flags = {f"in_giant_{no}": F.col("basket") == basket for no, basket in enumerate(giants)}
-
-    items = contents.groupBy("item").agg(
-        F.count("*").alias("count"), *[F.count_if(held).alias(n) for n, held in flags.items()]
-    )
-    items = materialize(items.where(F.col("count") >= min_baskets), "frequent-items")
+    largest = large.orderBy(F.desc("count")).take(min(min_baskets - 1, MAX_GIANTS))
+    giants = [row.basket for row in largest]
+    items = materialize(_frequent_items(contents, giants, min_baskets), "frequent-items")
 
     entries = contents.where(~F.col("basket").isin(giants))
-    entries = lookup(entries, items.select("item"), ["item"], spread=["basket"], how="left_semi")
+    entries = lookup(entries, items.drop("count"), ["item"], spread=["basket"], how="inner")
     blocks = large.select("basket", F.ceil(F.col("count") / block_items).alias("blocks"))
     entries = lookup(entries, blocks, ["basket"], spread=["item"], sized_by=contents)
 
-    counted = _meetings(entries).groupBy("item_a", "item_b").agg(F.count("*").alias("shared_count"))
-    found = counted.where(F.col("shared_count") >= min_baskets - len(giants))
-    pairs = found = materialize(found, "item-pairs")
+    shared = (F.count("*") + F.max("shared_giants")).alias("shared_count")
+    counted = _meetings(entries).groupBy("item_a", "item_b").agg(shared)
+    pairs = found = materialize(counted.where(F.col("shared_count") >= min_baskets), "item-pairs")
     for side, other in ("ab", "ba"):
-        described = items.toDF(*[f"{name}_{side}" for name in items.columns])
-        pairs = lookup(pairs, described, [f"item_{side}"], spread=[f"item_{other}"], sized_by=found)
+        counts = items.selectExpr(f"item AS item_{side}", f"count AS count_{side}")
+        pairs = lookup(pairs, counts, [f"item_{side}"], spread=[f"item_{other}"], sized_by=found)
+    return SharedBaskets(pairs, sizes.count())
 
-    shared = sum((F.col(f"{n}_a") * F.col(f"{n}_b") for n in flags), F.col("shared_count"))
-    pairs = pairs.select("item_a", "item_b", shared.alias("shared_count"), "count_a", "count_b")
-    return SharedBaskets(pairs.where(F.col("shared_count") >= min_baskets), sizes.count())
+
+def _frequent_items(contents: DataFrame, giants: list, min_baskets: int) -> DataFrame:
+    """The items in enough baskets, with their `count` and a bit for each of the `giants`."""
+    bits = [F.when(F.col("basket") == basket, 1 << no) for no, basket in enumerate(giants)]
+    items = contents.groupBy("item").agg(
+        F.count("*").alias("count"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("giants")
+    )
+    return items.where(F.col("count") >= min_baskets)
 
 
 def _meetings(entries: DataFrame) -> DataFrame:
-    """item_a and item_b, in order, once for each basket that holds both."""
+    """item_a before item_b, once for each basket that holds both, and their shared_giants."""
     blocks = F.coalesce("blocks", F.lit(1))
     placed = entries.select(
         "basket",
-        "item",
+        F.struct("item", "giants").alias("entry"),
         F.pmod(F.xxhash64("item"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
     tiles = placed.groupBy("basket", F.least("block", "other"), F.greatest("block", "other")).agg(
-        F.collect_list(F.expr("if(block <= other, item, NULL)")).alias("firsts"),
-        F.collect_list(F.expr("if(block >= other, item, NULL)")).alias("seconds"),
+        F.collect_list(F.expr("if(block <= other, entry, NULL)")).alias("firsts"),
+        F.collect_list(F.expr("if(block > other, entry, NULL)")).alias("seconds"),
         F.bool_or(F.expr("block != other")).alias("apart"),
     )
-    met = (
+    return (
         tiles.where("apart OR size(firsts) > 1")
-        .select("apart", "seconds", F.explode("firsts").alias("x"))
-        .select("apart", "x", F.explode("seconds").alias("y"))
-        .where("apart OR x < y")
+        .selectExpr("apart", "if(apart, seconds, firsts) AS partners", "explode(firsts) AS x")
+        .selectExpr("apart", "x", "explode(partners) AS y")
+        .where("apart OR x.item < y.item")
+        .selectExpr(
+            "least(x.item, y.item) AS item_a",
+            "greatest(x.item, y.item) AS item_b",
+            "bit_count(x.giants & y.giants) AS shared_giants",
+        )
     )
-    return met.select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"))
