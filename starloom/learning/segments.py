@@ -33,7 +33,7 @@ def k_means(points: DataFrame, axes: Sequence[str], start: Column, segment_count
     """
     point, mean = F.array(*axes), F.array(*map(F.avg, axes)).alias("mean")
     centres = dict(points.groupBy(start).agg(mean).collect())
-    segment = start
+    segment, restarted = start, False
     for _ in range(MAX_PASSES if centres else 0):
         nearest = _nearest(axes, centres)
         moved = F.count_if(nearest["segment"] != segment).alias("moved")
@@ -43,11 +43,12 @@ def k_means(points: DataFrame, axes: Sequence[str], start: Column, segment_count
 
         distance, outlier = max(row.farthest for row in found)
         settled = sum(row.moved for row in found) <= SETTLED_SHARE * sum(row.size for row in found)
-        if settled and (len(centres) == segment_count or distance < SAME_POINT):
+        if settled and not restarted and (len(centres) == segment_count or distance < SAME_POINT):
             break
         segment, centres = nearest["segment"], {row.segment: row.mean for row in found}
         unused = set(range(1, segment_count + 1)) - set(centres)
-        if unused and distance >= SAME_POINT:
+        restarted = bool(unused) and distance >= SAME_POINT
+        if restarted:
             centres[min(unused)] = outlier
     return segment
 

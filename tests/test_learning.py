@@ -5,12 +5,14 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.learning.cancellations import FIRST_SCORED_DAY
 from starloom.learning.demand import LAST_HISTORY_DAY
 from starloom.learning.prices import HOLDOUT_DAY
-from starloom.learning.segments import SHARES
+from starloom.learning.segments import SHARES, k_means
+from starloom.operators.frames import literal_rows
 from tests import awkward
 from tests.comparing import assert_same_rows, defined_rows
 from tests.samples import sale
@@ -129,6 +131,12 @@ def test_segments_are_settled_and_tighter_than_quadrants(spark, medium_data):
     assert spread(codes.segment) <= spread([above.expedited_share, above.promotion_share])
 
 
+def test_an_empty_segment_is_started_again_even_for_a_single_point(spark):
+    points = literal_rows(spark, zip([0.0] * 500 + [1.0] * 500 + [1.25]), "x double")
+    segment = k_means(points, ["x"], F.when(F.col("x") < 0.5, 1).otherwise(2), 3)
+    assert_same_rows(points.groupBy(segment).count(), [(1, 500), (2, 500), (3, 1)])
+
+
 def test_equal_postal_codes_share_a_segment_and_small_ones_get_none(spark, data):
     codes = [1.0] * 10 + [2.0] * 10 + [3.0] * 9 + [None] * 10
     report = [
