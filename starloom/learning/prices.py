@@ -24,21 +24,21 @@ HOLDOUT_DAY = 15
 
 
 def estimate_prices(priced: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The estimated_price for the row_id of each `wanted` line.
+    """The `wanted` lines, which have a row_id, with an estimated_price in place of their TRAITS.
 
-    It is the median price in the line's narrowest peer group that has enough `priced` lines. Both
-    frames have the columns in TRAITS.
+    It is the median price in the line's narrowest peer group that has enough `priced` lines.
     """
     offers = priced.groupBy(*TRAITS, "price").agg(F.count("*").alias("lines"))
     peers = offers.select(_peer_groups(), "price", "lines").dropna()
     medians = materialize(lower_medians(peers, ["peers"], "price", weight="lines"), "peer-prices")
 
-    candidates = wanted.select("row_id", _peer_groups()).dropna()
+    kept = wanted.drop(*TRAITS).columns
+    candidates = wanted.select(*kept, _peer_groups()).where("peers IS NOT NULL")
     found = lookup(candidates, medians, ["peers"], spread=["row_id"])
     too_few = (F.col("value_count") < MIN_PEERS).cast("int")
     best = F.min_by("median", F.col("width") + len(PEER_GROUPS) * too_few)
     estimate = F.coalesce(best, F.lit(LAST_RESORT_PRICE))
-    return found.groupBy("row_id").agg(estimate.alias("estimated_price"))
+    return found.groupBy(*kept).agg(estimate.alias("estimated_price"))
 
 
 def _peer_groups() -> Column:
@@ -63,6 +63,5 @@ def estimate_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("row_id", role.alias("role"), price.alias("price"), *TRAITS)
     )
     lines = materialize(lines, "line-prices")
-    wanted = lines.where("role IS NOT NULL")
-    estimates = estimate_prices(lines.where("role IS NULL AND price IS NOT NULL"), wanted)
-    return wanted.selectExpr("row_id", "role", "price AS actual_price").join(estimates, "row_id")
+    wanted = lines.where("role IS NOT NULL").withColumnRenamed("price", "actual_price")
+    return estimate_prices(lines.where("role IS NULL AND price IS NOT NULL"), wanted)

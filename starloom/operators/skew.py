@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth splitting.
-MIN_TASK_ROWS = 50_000
+MIN_TASK_ROWS = 10_000
 
 BUCKETS_PER_PARTITION = 32
 MAX_BUCKETS = 65_536

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.models.dimensions import LOCATION
 from starloom.plans.build import MARTS, build_from_sources, build_log
 from starloom.storage.tables import Version
-from starloom.storage.warehouse import Warehouse
+from starloom.storage.warehouse import SessionWarehouse, Warehouse
 
 
 class BuildStopped(Exception):
     """Ends a build on purpose, where a crash might."""
 
 
-class StoppingWarehouse(Warehouse):
+class StoppingWarehouse(SessionWarehouse):
     """Another view of a warehouse, in which one table's files are written but never completed."""
 
     def __init__(self, warehouse: Warehouse, stop_in: str):

@@ -62,7 +62,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         total={"all_units": F.col("units")},
     ).in_slices(sales)
     classes = [
-        F.when(F.expr(f"100 * (through - units) < {percentage} * all_units"), name)
+        F.when(F.expr(f"100BD * (through - units) < {percentage}BD * all_units"), name)
         for name, percentage in CLASS_PERCENTAGES.items()
     ]
     return ranked.select(

@@ -40,10 +40,11 @@ class Warehouse:
         self.root = files.absolute(spark, root)
         self.folder = f"{self.root}/{self.schema}"
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse for a trial run, whose files last until the application ends."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"trial_{uuid4().hex[:12]}")
+    @staticmethod
+    def scratch(spark: SparkSession) -> "Warehouse":
+        """An empty warehouse for a trial run, of which nothing outlasts the application."""
+        root = scratch_path(spark, "warehouse")
+        return SessionWarehouse(spark, root, f"trial_{uuid4().hex[:12]}")
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view of this schema."""
@@ -109,5 +110,19 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {location}")
 
 
+class SessionWarehouse(Warehouse):
+    """Shows its tables as temporary views `<schema>_<name>`, and leaves the catalog untouched."""
+
+    def qualified(self, name: str) -> str:
+        return f"`{self.schema}_{name}`"
+
+    def attach(self, name: str, location: str, schema: StructType) -> None:
+        rows = self.spark.read.schema(schema).parquet(location)
+        rows.createOrReplaceTempView(self.qualified(name))
+
+    def create_view(self, name: str, select: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.qualified(name)} AS {select}")
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

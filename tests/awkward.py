@@ -88,7 +88,7 @@ def tables() -> dict[str, list[dict]]:
     rival = csv_line(report[0] | {"amount": 1.0, "unnamed_22": "other"})
     contents = {
         "first.csv": [CSV_HEADER, *exported[:150], *DAMAGED_LINES],
-        "second part+1%.csv": [CSV_HEADER, *exported[140:], rival, DAMAGED_LINES[2]],
+        "2025/sécond part+1%.csv": [CSV_HEADER, *exported[140:], rival, DAMAGED_LINES[2]],
         "only header.csv": [CSV_HEADER],
         "_damaged.csv": [CSV_HEADER, "1,2", "1,2"],
     }

@@ -16,6 +16,9 @@ FEED_START = datetime(2025, 4, 1)
 CSV_HEADER = ",".join(header for _, _, header in REPORT_FIELDS)
 DELIVERED = "Shipped - Delivered to Buyer"
 
+# An export line that is made up to be damaged.
+CUT_LINE = "7,O7,03-03-25"
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "string": pa.string(),

@@ -5,7 +5,7 @@ import pytest
 from starloom import jobs
 from starloom.cli import main
 from tests.comparing import assert_same_rows
-from tests.samples import CSV_HEADER, csv_line, notice, sale, write_csv
+from tests.samples import CSV_HEADER, CUT_LINE, csv_line, notice, sale, write_csv
 
 
 @pytest.fixture
@@ -20,7 +20,7 @@ def starloom(warehouse, capsys):
 
 
 def test_load_build_test_and_query_step_by_step(starloom, tmp_path):
-    lines = [CSV_HEADER, csv_line(sale(1, ship_state="FN")), csv_line(sale(2, size=None)), "cut"]
+    lines = [CSV_HEADER, csv_line(sale(1, ship_state="FN")), csv_line(sale(2, size=None)), CUT_LINE]
     export = write_csv(tmp_path / "sales.csv", lines)
     states = write_csv(tmp_path / "states.csv", ["FN,Far North"])
 

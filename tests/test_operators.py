@@ -66,7 +66,8 @@ def test_a_table_is_too_large_to_broadcast_by_its_bytes_and_not_by_its_files(spa
 def test_only_a_frequent_key_makes_its_bucket_crowded(spark):
     rows = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     assert crowded_buckets(rows, ["id"]) == {}
-    assert list(crowded_buckets(rows, ["key"]).values()) == [5]
+    (parts,) = crowded_buckets(rows, ["key"]).values()
+    assert 200_000 / parts < 600_000 / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
 
 
 @pytest.mark.parametrize("key, slices", [(["key"], None), (["key"], 3), (["key"], 25), ([], 7)])

@@ -16,7 +16,7 @@ from starloom.plans.extract import sales_wide_extract
 from starloom.plans.publish import publish_audited_marts
 from starloom.plans.refresh import refresh
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.samples import CSV_HEADER, add_rows, csv_line, sale, write_csv
+from tests.samples import CSV_HEADER, CUT_LINE, add_rows, csv_line, sale, write_csv
 
 
 def test_a_build_replaces_every_model_in_the_catalog(spark, warehouse, data, awkward_data):
@@ -98,7 +98,7 @@ def test_the_extract_is_replaced_in_folders_by_year_and_month(spark, warehouse,
 
 def test_a_refresh_goes_from_files_to_tested_marts(warehouse, tmp_path):
     rows = [sale(1, ship_state="mh"), sale(2), sale(2, qty=5), sale(3, currency="USD")]
-    export = write_csv(tmp_path / "sales.csv", [CSV_HEADER, *map(csv_line, rows * 2), "cut,short"])
+    export = write_csv(tmp_path / "sales.csv", [CSV_HEADER, *map(csv_line, rows * 2), CUT_LINE])
 
     bundled = refresh(warehouse, export)
     assert_same_rows(bundled.models["fact_sales"].select("order_id"), [("O1",), ("O3",)])

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from starloom.audits.dictionary import describe_marts
+from starloom.definitions import sql_definition
 from starloom.operators.frames import literal_rows
 from starloom.plans.build import MARTS
 from starloom.quality import rule_table
@@ -15,7 +16,7 @@ from starloom.quality.freshness import source_freshness
 from starloom.quality.quarantine import PASSING_TABLE, quarantine_failing_lines
 from starloom.quality.rules import AcceptedValues, Expression, NotNull, Relationship, Unique
 from starloom.quality.suite import RESULTS_TABLE, run_test_suite
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, connect
 from tests.samples import sale
 
 RULES = [
@@ -112,14 +113,17 @@ def test_a_declared_rule_cannot_smuggle_in_sql(spark, data):
     assert_same_rows(results.select("rule_id", "status"), expected)
 
 
-def test_the_dictionary_explains_every_column_of_the_marts(spark, data):
-    report = [sale(1), sale(2, ship_postal_code=None)]
-    entries = describe_marts(spark, data(sale_report=report))
+def test_the_dictionary_explains_every_column_of_the_marts(spark, awkward_data):
+    entries = describe_marts(spark, awkward_data)
 
+    expected = []
+    for model in MARTS:
+        mart = connect(awkward_data).sql(sql_definition(model))
+        for place, (name, *values) in enumerate(zip(mart.columns, *mart.fetchall()), start=1):
+            expected.append((model, name, place, len(values), values.count(None)))
+    assert_same_rows(entries.drop("data_type", "description", "tests"), expected)
     assert entries.where("description IS NULL").isEmpty()
-    assert sum(len(entry.tests) for entry in entries.collect()) == len(rules_for(*MARTS))
-    location_key = entries.where("model = 'fact_sales' AND column_name = 'location_sk'")
     assert_same_rows(
-        location_key.select("position", "data_type", "tests", "row_count", "null_count"),
-        [(4, "string", ["relationships"], 2, 1)],
+        entries.selectExpr("model", "column_name", "explode(tests)"),
+        [(rule.model, rule.column, rule.name) for rule in rules_for(*MARTS)],
     )

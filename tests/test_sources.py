@@ -14,7 +14,7 @@ from starloom.sources.state_list import HEADER, india_state_mapping, load_state_
 from starloom.sources.tables import read_source
 from tests.awkward import DAMAGED_LINES
 from tests.comparing import assert_same_rows
-from tests.samples import CSV_HEADER, csv_line, notice, sale, write_csv
+from tests.samples import CSV_HEADER, CUT_LINE, csv_line, notice, sale, write_csv
 from tests.settings import session_settings
 
 SALES = [
@@ -43,18 +43,19 @@ def test_a_packed_file_with_a_byte_order_mark_is_read(warehouse, tmp_path):
 
 def test_damaged_lines_are_set_aside_under_the_name_of_their_file(warehouse, tmp_path):
     write_csv(tmp_path / "in" / "a b+1%.csv", [*EXPORT, *DAMAGED_LINES])
-    write_csv(tmp_path / "in" / "large.csv" / "part-1", ["1,2"])
+    write_csv(tmp_path / "in" / "large.csv" / "part-1", [CUT_LINE])
 
     loaded = load_export(warehouse, str(tmp_path / "in"))
 
     assert_same_rows(loaded.report, SALE_VALUES)
-    expected = [("large.csv", "1,2"), *(("a b+1%.csv", line) for line in DAMAGED_LINES if line)]
+    expected = [("large.csv", CUT_LINE), *(("a b+1%.csv", line) for line in DAMAGED_LINES if line)]
     assert_same_rows(loaded.rejected.drop("reason"), expected)
 
 
 def test_a_load_replaces_the_table_and_shows_it(spark, warehouse, tmp_path, caplog):
     load_export(warehouse, write_csv(tmp_path / "old.csv", EXPORT))
     lines = [csv_line(sale(number)) for number in range(8)]
+    caplog.clear()
     with caplog.at_level(logging.INFO, "starloom"):
         load_export(warehouse, write_csv(tmp_path / "new.csv", lines))
 

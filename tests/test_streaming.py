@@ -13,6 +13,7 @@ from tests import awkward
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.samples import (
     CSV_HEADER,
+    CUT_LINE,
     DELIVERED,
     add_rows,
     at_hour,
@@ -107,10 +108,10 @@ def test_a_running_stream_takes_in_files_as_they_land(spark, warehouse, data):
 
 def test_each_export_file_is_loaded_once_across_a_stop(warehouse, tmp_path, stopping_at):
     landing, day = tmp_path / "landing", date(2025, 3, 3)
-    write_csv(landing / "a.csv", [CSV_HEADER, csv_line(sale(1)), csv_line(sale(1)), "cut,short"])
+    write_csv(landing / "a.csv", [CSV_HEADER, csv_line(sale(1)), csv_line(sale(1)), CUT_LINE])
     loading.load_landed_files(warehouse, str(landing))
 
-    write_csv(landing / "b.csv", [CSV_HEADER, csv_line(sale(2, qty=-4)), "cut"])
+    write_csv(landing / "b.csv", [CSV_HEADER, csv_line(sale(2, qty=-4)), CUT_LINE])
     write_csv(landing / "c.csv", [CSV_HEADER])
     with stopping_at(loading.LOG_TABLE):
         loading.load_landed_files(warehouse, str(landing))
