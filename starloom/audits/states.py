@@ -7,6 +7,7 @@ from starloom.models.lines import UNKNOWN, located_lines, order_lines
 from starloom.models.states import resolve_states, state_spelling
 from starloom.operators.lookup import lookup
 from starloom.operators.spelling import near_matches
+from starloom.operators.votes import majorities
 from starloom.sources.state_list import parse_entries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -62,21 +63,10 @@ def repair_state_from_postal_code(
     lines = located_lines(spark, data_dir).where("ship_postal_code IS NOT NULL")
     lines = lines.select("row_id", "ship_postal_code", F.lower("ship_state").alias("given_state"))
     lines = materialize(lines, "lines")
-    majorities = (
-        lines.where(~F.col("given_state").isin(UNKNOWN, ""))
-        .groupBy("ship_postal_code", "given_state")
-        .count()
-        .groupBy("ship_postal_code")
-        .agg(
-            F.max_by("given_state", "count").alias("usual_state"),
-            F.max("count").alias("lead"),
-            F.sum("count").alias("votes"),
-        )
-        .where((F.col("votes") >= min_votes) & F.expr("2 * lead > votes"))
-        .selectExpr("ship_postal_code", "usual_state", "lead / votes AS vote_share")
-    )
-    majorities = materialize(majorities, "usual-states")
-    judged = lookup(lines, majorities, ["ship_postal_code"], spread=["row_id"], how="inner")
+    votes = lines.where(~F.col("given_state").isin(UNKNOWN, ""))
+    usual = majorities(votes, ["ship_postal_code"], "given_state", min_votes)
+    usual = materialize(usual.withColumnRenamed("winner", "usual_state"), "usual-states")
+    judged = lookup(lines, usual, ["ship_postal_code"], spread=["row_id"], how="inner")
     return judged.where("given_state != usual_state")
 
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starloom import jobs
+from starloom.audits.changes import compare_marts
 from starloom.audits.dictionary import data_dictionary
 from starloom.operators.frames import row_counts
 from starloom.plans.build import MARTS, build_from_sources, open_models
@@ -73,6 +74,15 @@ def describe_command(args: Namespace) -> int:
     return 0
 
 
+def compare_command(args: Namespace) -> int:
+    """Count the rows in which the built marts differ from those of another schema."""
+    warehouse = _warehouse(args)
+    other = Warehouse(warehouse.spark, args.warehouse, args.against)
+    old, new = ({name: each.read(name) for name in MARTS} for each in (other, warehouse))
+    _show(compare_marts(warehouse.spark, old, new).orderBy("model"))
+    return 0
+
+
 def sql_command(args: Namespace) -> int:
     """Run a SQL statement on the built models."""
     warehouse = _warehouse(args)
@@ -128,7 +138,7 @@ def build_parser() -> ArgumentParser:
     load, build = add("load", load_command), add("build", build_command)
     check, whole = add("test", check_command), add("refresh", refresh_command)
     age, sql = add("freshness", freshness_command), add("sql", sql_command)
-    run = add("run", run_command)
+    compare, run = add("compare", compare_command), add("run", run_command)
     add("jobs", jobs_command)
     add("describe", describe_command)
     add("compact", compact_command)
@@ -147,6 +157,7 @@ def build_parser() -> ArgumentParser:
     )
     age.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
     sql.add_argument("statement")
+    compare.add_argument("--against", required=True, metavar="SCHEMA", help="the earlier build")
     run.add_argument("job", choices=jobs.__all__, metavar="job")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     run.add_argument("--save-as", metavar="TABLE", help="store the whole result as this table")

@@ -25,3 +25,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def changed_columns(names: Iterable[str], old_prefix: str) -> Column:
     """The names of the columns that differ from their twin `<old_prefix><name>`."""
     return names_where({name: F.expr(f"NOT (`{name}` <=> `{old_prefix}{name}`)") for name in names})
+
+
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash that stands for the values of these columns, to shuffle in their place."""
+    # The hash passes over nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))

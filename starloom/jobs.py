@@ -4,12 +4,15 @@ A job that writes tables also takes a `target` warehouse. Without one it makes a
 shared scratch folder.
 """
 
+from starloom.audits.changes import preview_rebuild
 from starloom.audits.cleaning import (
     cleaning_corrections,
     dropped_duplicate_lines,
     status_mapping_audit,
 )
+from starloom.audits.deliveries import feed_batch_audit
 from starloom.audits.dictionary import describe_marts
+from starloom.audits.gaps import suggest_gap_repairs
 from starloom.audits.marts import dimension_attribute_conflicts, fact_key_gaps, layer_reconciliation
 from starloom.audits.profile import profile_report_columns
 from starloom.audits.states import (
@@ -122,6 +125,7 @@ __all__ = [
     "fact_sales",
     "fact_sales_by_lookup",
     "failing_fact_rows",
+    "feed_batch_audit",
     "feed_change_set",
     "geography_rollup",
     "int_sales",
@@ -134,6 +138,7 @@ __all__ = [
     "order_status_history",
     "order_summary",
     "postal_area_segments",
+    "preview_rebuild",
     "price_outlier_lines",
     "product_abc_classes",
     "product_identity_groups",
@@ -166,6 +171,7 @@ __all__ = [
     "stream_stalled_lines",
     "style_outcome_rates",
     "styles_bought_together",
+    "suggest_gap_repairs",
     "suggest_state_mappings",
     "top_styles_per_state",
     "unique_failing_values",

@@ -1,8 +1,9 @@
 """Finding order lines whose values are each allowed but do not go together."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.values import row_hash
 from starloom.models.lines import POSTAL_REGION, is_priced, order_lines
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import lower_medians
@@ -65,15 +66,10 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     band = F.coalesce(F.rint(F.log2("price") - F.log2("median")), F.lit(0.0)).cast("int")
     hashes = {}
     for facet, (peers, values) in FACETS.items():
-        hashes |= {f"{facet}_peers": _hash(peers), f"{facet}_cell": _hash((*peers, *values))}
+        hashes |= {f"{facet}_peers": row_hash(*peers), f"{facet}_cell": row_hash(*peers, *values)}
     return priced.withColumn("price_band", band).withColumns(hashes)
 
 
-def _hash(columns: tuple[str, ...]) -> Column:
-    # The hash passes over nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
-
-
 def _rarities(lines: DataFrame) -> DataFrame:
     """The rarity of each cell that is not the most common among its peers."""
     cells = [

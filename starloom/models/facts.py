@@ -9,6 +9,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.models.dimensions import DIMENSIONS, ORDER_STATUS, Dimension
 from starloom.models.lines import LINE_KEY, UNKNOWN, located_lines
 from starloom.operators.lookup import lookup
+from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
 FACT = "fact_sales"
@@ -68,6 +69,12 @@ def build_fact(lines: DataFrame, statuses: DataFrame | None = None) -> DataFrame
     return with_status_matches(keyed, statuses).select(*FACT_COLUMNS)
 
 
+def build_marts(lines: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions and then the fact by name, resting on one stored copy of the lines."""
+    lines = materialize(lines, "lines")
+    return {each.name: each.build(lines) for each in DIMENSIONS} | {FACT: build_fact(lines)}
+
+
 def link_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The fact table with its keys looked up in given dimension tables, by name.
 

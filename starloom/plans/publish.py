@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.models.dimensions import DIMENSIONS
-from starloom.models.facts import FACT, build_fact
+from starloom.models.facts import FACT, build_marts
 from starloom.models.glossary import documented
 from starloom.models.lines import located_lines
 from starloom.operators.frames import literal_rows, row_counts
@@ -12,7 +11,6 @@ from starloom.quality.checks import run_rules
 from starloom.quality.declared import rules_for
 from starloom.quality.suite import verdicts
 from starloom.session import DEFAULT_THREADS, side_by_side
-from starloom.storage.scratch import materialize
 from starloom.storage.tables import Version
 from starloom.storage.warehouse import Warehouse
 
@@ -26,8 +24,7 @@ def audit_and_publish(
     back keeps its earlier version. Returns the decision on each mart and what readers now see.
     """
     spark = warehouse.spark
-    lines = materialize(lines, "lines")
-    marts = {each.name: each.build(lines) for each in DIMENSIONS} | {FACT: build_fact(lines)}
+    marts = build_marts(lines)
 
     def write_aside(name: str) -> tuple[str, Version]:
         return name, warehouse.stage(name, documented(marts[name]))

@@ -19,7 +19,7 @@ def starloom(warehouse, capsys):
     return run
 
 
-def test_load_build_test_and_query_step_by_step(starloom, tmp_path):
+def test_load_build_test_and_query_step_by_step(starloom, warehouse, tmp_path):
     lines = [CSV_HEADER, csv_line(sale(1, ship_state="FN")), csv_line(sale(2, size=None)), CUT_LINE]
     export = write_csv(tmp_path / "sales.csv", lines)
     states = write_csv(tmp_path / "states.csv", ["FN,Far North"])
@@ -29,6 +29,8 @@ def test_load_build_test_and_query_step_by_step(starloom, tmp_path):
     assert "fact_sales" in starloom("build")[1]
     assert "Far North" in starloom("sql", "SELECT ship_state FROM dim_location")[1]
     assert "quantity times amount." in starloom("describe")[1]
+    compared = starloom("compare", "--against", warehouse.schema)[1]
+    assert "|fact_sales|2|0|0|0|" in compared.replace(" ", "")
     assert starloom("test", "--select", "dim_date", "int_sales")[0] == 0
     assert starloom("test", "--select", "dim_product")[0] == 1
     assert starloom("freshness", "--as-of", "2025-04-02")[0] == 0

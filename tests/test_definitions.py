@@ -10,7 +10,8 @@ from tests.comparing import assert_as_defined
 from tests.settings import paths_for_huge_inputs
 
 EXACT_JOBS = sorted(set(jobs.__all__) & defined_names())
-ESTIMATING_JOBS = sorted(set(jobs.__all__) - defined_names() - {"describe_marts"})
+JOBS_WITH_ROWS_PER_MART = {"describe_marts", "preview_rebuild"}
+ESTIMATING_JOBS = sorted(set(jobs.__all__) - defined_names() - JOBS_WITH_ROWS_PER_MART)
 
 
 @pytest.fixture(scope="class")
