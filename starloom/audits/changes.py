@@ -33,18 +33,19 @@ def compare_marts(
 ) -> DataFrame:
     """Count the unchanged, changed, added and removed rows of each mart in `old`.
 
-    A row is shuffled as two hashes, of its identity and of its content.
+    A row is shuffled as hashes: one of its content, and two of its identity, since 64 bits are too
+    few to tell billions of rows apart.
     """
-    schema = "model string, identity string, old bigint, new bigint"
-    hashes = [literal_rows(spark, [(name, None, None, None) for name in old], schema)]
+    schema = "model string, identity_a bigint, identity_b bigint, old bigint, new bigint"
+    hashes = [literal_rows(spark, [(name, None, None, None, None) for name in old], schema)]
     for name in old:
-        identity = F.md5(F.to_json(F.struct(*IDENTITY[name])))
+        identity = [F.lit(name), *(row_hash(*IDENTITY[name], seed=seed) for seed in (1, 2))]
         content, absent = row_hash(*old[name].columns), F.lit(None)
-        hashes.append(old[name].select(F.lit(name), identity, content, absent))
-        hashes.append(new[name].select(F.lit(name), identity, absent, content))
+        hashes.append(old[name].select(*identity, content, absent))
+        hashes.append(new[name].select(*identity, absent, content))
     return (
         union_all(rows.toDF(*hashes[0].columns) for rows in hashes)
-        .groupBy("model", "identity")
+        .groupBy("model", "identity_a", "identity_b")
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .groupBy("model")
         .agg(*[F.count_if(F.expr(holds)).alias(name) for name, holds in OUTCOMES.items()])

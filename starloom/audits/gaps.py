@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import plain_decimal_text
-from starloom.models.dimensions import CHANNEL
+from starloom.models.dimensions import CHANNEL, key_field
 from starloom.models.lines import order_lines
 from starloom.operators.frames import union_all
 from starloom.operators.lookup import lookup, with_keys_in
@@ -27,24 +26,26 @@ def gap_repairs(lines: DataFrame) -> DataFrame:
     Only the orders and skus that have a gap are put to the vote.
     """
     fields = [name for peers, shared in SHARED_FIELDS.items() for name in (peers, *shared)]
-    lines = lines.withColumn("ship_postal_code", plain_decimal_text(F.col("ship_postal_code")))
-    lines = materialize(lines.select("row_id", *[F.col(n).cast("string") for n in fields]), "lines")
+    lines = materialize(lines.select("row_id", *fields), "lines")
+    incomplete = lines.where(" OR ".join(f"{name} IS NULL" for name in fields))
+    incomplete = materialize(incomplete, "incomplete-lines")
 
-    cells = union_all(_cells(lines, peers, shared) for peers, shared in SHARED_FIELDS.items())
-    gaps = materialize(cells.where("value IS NULL AND peers IS NOT NULL"), "gaps")
-    votes = []
+    gaps, votes = [], []
     for peers, shared in SHARED_FIELDS.items():
-        asked = gaps.where(F.col("column_name").isin(*shared)).select(F.col("peers").alias(peers))
-        voters = with_keys_in(lines, asked.distinct(), spread=["row_id"])
-        votes.append(_cells(voters, peers, shared))
+        missing = _cells(incomplete, peers, shared).where("value IS NULL AND peers IS NOT NULL")
+        asked = missing.select(F.col("peers").alias(peers)).distinct()
+        gaps.append(missing)
+        votes.append(_cells(with_keys_in(lines, asked, spread=["row_id"]), peers, shared))
 
     usual = majorities(union_all(votes).where("value IS NOT NULL"), BALLOT, "value")
-    repairs = lookup(gaps, materialize(usual, "usual"), BALLOT, spread=["row_id"], how="inner")
+    usual = materialize(usual, "usual-values")
+    repairs = lookup(union_all(gaps), usual, BALLOT, spread=["row_id"], how="inner")
     return repairs.selectExpr("row_id", "column_name", "winner AS suggested_value", "vote_share")
 
 
 def _cells(lines: DataFrame, peers: str, fields: Sequence[str]) -> DataFrame:
-    return lines.unpivot(["row_id", F.col(peers).alias("peers")], fields, "column_name", "value")
+    texts = [key_field(name).cast("string").alias(name) for name in fields]
+    return lines.unpivot(["row_id", F.col(peers).alias("peers")], texts, "column_name", "value")
 
 
 def suggest_gap_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

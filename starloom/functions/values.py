@@ -27,7 +27,7 @@ def changed_columns(names: Iterable[str], old_prefix: str) -> Column:
     return names_where({name: F.expr(f"NOT (`{name}` <=> `{old_prefix}{name}`)") for name in names})
 
 
-def row_hash(*columns: str) -> Column:
+def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash that stands for the values of these columns, to shuffle in their place."""
     # The hash passes over nulls, so it is also told where they are.
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

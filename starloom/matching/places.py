@@ -8,9 +8,9 @@ types the destination once, however many lines the order has.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import plain_decimal_text, surrogate_key
+from starloom.functions.keys import surrogate_key
 from starloom.functions.text import is_other_script, tidy_text
-from starloom.models.dimensions import LOCATION
+from starloom.models.dimensions import LOCATION, key_field
 from starloom.models.lines import POSTAL_REGION, UNKNOWN, lines_by_order
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.frames import union_all
@@ -147,7 +147,7 @@ def _with_one_state(matched: DataFrame) -> DataFrame:
     stated = matched.where(F.isnotnull("city") & ~F.col("state").isin(UNKNOWN, ""))
     states = _most_used(stated, city, "state").toDF(*city, "usual_state")
     state = F.when(F.isnotnull("city"), F.coalesce("usual_state", F.lit(UNKNOWN)))
-    shared_key = surrogate_key("city", state, plain_decimal_text(F.col(CODE)))
+    shared_key = surrogate_key("city", state, key_field(CODE))
     own_key = LOCATION.member_key()
     return lookup(matched, states, city, spread=["place"], nulls_match=True).select(
         own_key.alias(LOCATION.key),

@@ -16,6 +16,11 @@ from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
 
+def key_field(name: str) -> Column:
+    """A column of the lines, ready to be written as text. The postal code is a double."""
+    return plain_decimal_text(F.col(name)) if name == "ship_postal_code" else F.col(name)
+
+
 @dataclass(frozen=True)
 class Dimension:
     """How a dimension is made from cleaned lines.
@@ -39,11 +44,7 @@ class Dimension:
 
     def member_key(self) -> Column:
         """The surrogate key of the member that a row's natural key names."""
-        fields = [
-            plain_decimal_text(F.col(name)) if name == "ship_postal_code" else name
-            for name in self.natural_key
-        ]
-        return surrogate_key(*fields)
+        return surrogate_key(*map(key_field, self.natural_key))
 
     def is_linked(self) -> Column:
         """Whether the fact links a line to this dimension: as a rule, only by a complete key."""

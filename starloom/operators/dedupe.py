@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,18 +27,3 @@ def first_per_key(
 ) -> DataFrame:
     """The first row of each key. Nulls are equal."""
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
-
-
-def drop_copies_in_stream(rows: DataFrame, number: str) -> DataFrame:
-    """Each row of a stream once, given that rows which share their non-null `number` are copies.
-
-    A stream's dropDuplicates sends every copy to the one task that holds its number's state. So
-    the copies within each Arrow batch are dropped first, where they are read.
-    """
-
-    def thin_out(batches):
-        for batch in batches:
-            _, firsts = np.unique(batch[number].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([number])

@@ -1,4 +1,9 @@
-"""Watching the quality of feed rows as they come in."""
+"""Watching the quality of feed rows as they come in.
+
+A copy of a row may come at any time, so the rows seen must be remembered for good. They are kept as
+bits: a counter holds one bit per row_index, in words of 64. Setting a bit twice changes nothing, so
+copies need no step of their own and vanish before the shuffle.
+"""
 
 from functools import reduce
 from operator import or_
@@ -6,11 +11,10 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.dedupe import drop_copies_in_stream
 from starloom.quality.declared import rules_for
 from starloom.quality.freshness import ERROR_AFTER_DAYS, WARN_AFTER_DAYS
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.jobs import StreamJob, feed_in
+from starloom.streaming.jobs import Batch, StreamJob, feed_in
 
 MONITOR_TABLE = "live_quality"
 
@@ -24,34 +28,36 @@ COUNTERS = {
 }
 
 
-def quality_by_window(feed: DataFrame, window: str = "6 hours") -> DataFrame:
-    """Count the feed rows that fail a source test or arrive stale, per window of export time."""
+def marked_rows(feed: DataFrame, window: str = "6 hours") -> DataFrame:
+    """Per window of export time and word, the bits of all rows and of the failing or stale ones."""
     failing = {COUNTERS[rule.column]: rule.is_suspect() for rule in rules_for("sale_report")}
     age = F.datediff(F.col("exported_at").cast("date"), "order_date")
-    flags = {
+    counters = {
+        "row_count": F.lit(True),
         **failing,
         "failing_rows": reduce(or_, failing.values()),
         **{f"older_than_{days}_days": age > days for days in (WARN_AFTER_DAYS, ERROR_AFTER_DAYS)},
     }
-    judged = feed.withColumns(flags).select("row_index", "exported_at", *flags)
-    return (
-        drop_copies_in_stream(judged, "row_index")
-        .groupBy(F.window("exported_at", window))
-        .agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in flags])
-        .selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    word, bit = F.shiftright("row_index", 6), F.expr("shiftleft(1L, int(row_index & 63))")
+    return feed.groupBy(F.window("exported_at", window), word.alias("word")).agg(
+        *[F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in counters.items()]
     )
 
 
+def counts_by_window(marks: DataFrame) -> DataFrame:
+    """How many rows each counter of `marked_rows` holds in each window."""
+    counters = marks.drop("window", "word").columns
+    windows = marks.groupBy(F.col("window.start").alias("window_start"))
+    return windows.agg(*[F.sum(F.bit_count(name)).alias(name) for name in counters])
+
+
 def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Keep the window counts in a table. The state holds them and the numbers of the rows seen."""
-    table = warehouse.table(MONITOR_TABLE, ["window_start"])
-    return StreamJob(
-        warehouse,
-        MONITOR_TABLE,
-        quality_by_window(feed),
-        lambda batch: table.merge(batch.rows, batch.notes),
-        output_mode="update",
-    )
+    """Keep the window counts in a table, and the bits behind them in the stream's state."""
+
+    def store(batch: Batch) -> None:
+        warehouse.table(MONITOR_TABLE).replace(counts_by_window(batch.rows))
+
+    return StreamJob(warehouse, MONITOR_TABLE, marked_rows(feed), store, output_mode="complete")
 
 
 def stream_quality_monitor(

@@ -93,6 +93,12 @@ def test_the_clock_raises_an_alert_and_a_late_row_withdraws_it(after):
     assert after(job, notice(4, 48, order_id="O1")).isEmpty()
 
 
+def test_the_monitor_tells_all_row_numbers_apart_and_counts_copies_once(after):
+    rows = [notice(number) for number in (-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1)]
+    after(jobs.stream_quality_monitor, *rows[:7], *rows[:7])
+    assert after(jobs.stream_quality_monitor, *rows[3:]).first().row_count == len(rows)
+
+
 def test_a_running_stream_takes_in_files_as_they_land(spark, warehouse, data):
     data_dir = data(report_feed=[notice(1)])
     stream = quality_monitor(warehouse, feed_in(spark, data_dir, None)).start(every="1 second")
