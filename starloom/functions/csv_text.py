@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # One RFC 4180 field. The quantifiers are possessive so that long fields need no backtracking.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
+# Only a quote escapes a quote. By default, backslashes and NUL characters would do so too.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Two-digit years from this one on belong to the 1900s.
 CENTURY_PIVOT = "69"
 
@@ -24,7 +27,7 @@ def is_record(line: Column, field_count: int) -> Column:
 def text_fields(line: Column, names: Sequence[str]) -> Column:
     """A struct of the record's fields, unquoted and untrimmed; an empty field is null."""
     schema = ", ".join(f"`{name}` string" for name in names)
-    return F.from_csv(line, schema, {"escape": '"'})
+    return F.from_csv(line, schema, QUOTING)
 
 
 def parse_integer(text: Column) -> Column:

@@ -3,6 +3,7 @@
 import calendar
 import hashlib
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,17 @@ def test_fields_are_unquoted_and_otherwise_unchanged(check):
     check(lambda line: csv_text.text_fields(line, ["x", "y"]), cases)
 
 
+def test_any_short_text_survives_as_a_field_with_or_without_quotes(check):
+    letters = 'a ,"\\#\t\r\0\ufeff'
+    texts = ["".join(drawn) for size in (1, 2, 3) for drawn in product(letters, repeat=size)]
+    cases = {}
+    for text in texts:
+        quoted = '"' + text.replace('"', '""') + '"'
+        for field in [quoted] if {",", '"'} & set(text) else [quoted, text]:
+            cases[f"{field},{field}"] = (text, text)
+    check(lambda line: csv_text.text_fields(line, ["x", "y"]), cases)
+
+
 def test_promotion_lists_are_split_into_distinct_codes(check):
     check(promotion_codes, {" A , a,,A,B C ": ["A", "a", "B C"], " , ": [], "A\t": ["A\t"]})
 
