@@ -1,11 +1,11 @@
 """Tests of the raw report that analysts declare as rows of a table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import literal_rows
+from starloom.operators.frames import literal_rows, union_all
 from starloom.quality.checks import count_failures, failing_rows
 from starloom.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique
 from starloom.sources.export import REPORT_TABLE
@@ -16,16 +16,24 @@ COMPARISONS = ("<", "<=", ">", ">=", "=", "<>")
 NUMERIC_TYPES = ("bigint", "double")
 FAILING_ROWS_TABLE = "rule_failing_rows"
 
-# Rules become expressions of one query plan, which cannot take any number of them.
-MAX_RULES = 5_000
+# Rules become expressions of a query plan, so very many are run in several passes.
+RULES_PER_PASS = 100
 
+# Rules by their rule_id, in ascending order. One that cannot be run is None.
+Rules = Mapping[int, Rule | None]
 
-def read_rules(declarations: DataFrame) -> dict[int, Rule | None]:
-    """The rules in the order of their rule_id. One that cannot be run is None."""
-    rows = declarations.orderBy("rule_id").take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules are declared: run them in several parts")
-    return {row.rule_id: as_rule(row) for row in rows}
+
+def read_rules(declarations: DataFrame, rules_per_pass: int = RULES_PER_PASS) -> Iterator[Rules]:
+    """All declared rules, in one or more parts."""
+    if rules_per_pass < 1:
+        raise ValueError("rules_per_pass must be at least 1")
+    waiting = declarations
+    while True:
+        rows = waiting.orderBy("rule_id").take(rules_per_pass + 1)
+        yield {row.rule_id: as_rule(row) for row in rows[:rules_per_pass]}
+        if len(rows) <= rules_per_pass:
+            return
+        waiting = declarations.where(F.col("rule_id") >= rows[-1].rule_id)
 
 
 def as_rule(declared: Row, types: Mapping[str, str] = REPORT_TYPES) -> Rule | None:
@@ -47,7 +55,7 @@ def as_rule(declared: Row, types: Mapping[str, str] = REPORT_TYPES) -> Rule | No
     return None
 
 
-def check_report(report: DataFrame, rules: Mapping[int, Rule | None]) -> DataFrame:
+def check_report(report: DataFrame, rules: Rules) -> DataFrame:
     """The checked_rows, failures and status of each rule_id. A repeated rule is run once."""
     spark = report.sparkSession
     numbers = {rule: no for no, rule in enumerate(dict.fromkeys(filter(None, rules.values())))}
@@ -70,26 +78,36 @@ def check_report(report: DataFrame, rules: Mapping[int, Rule | None]) -> DataFra
     )
 
 
-def broken_rules_by_row(report: DataFrame, rules: Mapping[int, Rule | None]) -> DataFrame:
+def broken_rules_by_row(report: DataFrame, passes: Iterable[Rules]) -> DataFrame:
     """The rule_ids and rule_count of each report row that breaks a valid rule."""
-    valid = {rule_id: rules[rule_id] for rule_id in sorted(rules) if rules[rule_id]}
-    if valid:
-        rows = failing_rows({REPORT_TABLE: report}, valid, ["row_index"], label_type="bigint")
-    else:
-        rows = literal_rows(report.sparkSession, [], "row_index bigint, broken array<bigint>")
+    found = []
+    for rules in passes:
+        if valid := {rule_id: rule for rule_id, rule in rules.items() if rule}:
+            found.append(failing_rows({REPORT_TABLE: report}, valid, ["row_index"], "bigint"))
+    nothing = literal_rows(report.sparkSession, [], "row_index bigint, broken array<bigint>")
+    rows = union_all([nothing, *found])
+    if len(found) > 1:
+        of_all_passes = F.sort_array(F.flatten(F.collect_list("broken")))
+        rows = rows.groupBy("row_index").agg(of_all_passes.alias("broken"))
     return rows.selectExpr("row_index", "broken AS rule_ids", "bigint(size(broken)) AS rule_count")
 
 
-def run_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_rule_table(
+    spark: SparkSession, data_dir: str, rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Run the analysts' rules on the raw report. An invalid rule is reported and stops no other."""
-    rules = read_rules(read_source(spark, data_dir, "quality_rules"))
-    return check_report(read_source(spark, data_dir, REPORT_TABLE), rules)
+    report = read_source(spark, data_dir, REPORT_TABLE)
+    passes = read_rules(read_source(spark, data_dir, "quality_rules"), rules_per_pass)
+    return union_all(check_report(report, rules) for rules in passes)
 
 
 def rule_table_failing_rows(
-    spark: SparkSession, data_dir: str, target: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: Warehouse | None = None,
+    rules_per_pass: int = RULES_PER_PASS,
 ) -> DataFrame:
     """Store which raw rows break which of the analysts' rules, to be fixed at the source."""
-    rules = read_rules(read_source(spark, data_dir, "quality_rules"))
-    rows = broken_rules_by_row(read_source(spark, data_dir, REPORT_TABLE), rules)
+    passes = read_rules(read_source(spark, data_dir, "quality_rules"), rules_per_pass)
+    rows = broken_rules_by_row(read_source(spark, data_dir, REPORT_TABLE), passes)
     return (target or Warehouse.scratch(spark)).replace(FAILING_ROWS_TABLE, rows)

@@ -39,6 +39,8 @@ def pending_deliveries(
 
     Every step reads the stored table once, so a backlog is best applied in few steps.
     """
+    if batches_per_step < 1:
+        raise ValueError("batches_per_step must be at least 1")
     applied = notes.get(APPLIED, [])
     while True:
         is_applied = " OR ".join(f"batch_no BETWEEN {first} AND {last}" for first, last in applied)

@@ -13,7 +13,7 @@ from starloom.quality.freshness import source_freshness
 from starloom.quality.quarantine import PASSING_TABLE, quarantine_failing_lines
 from starloom.quality.rules import AcceptedValues, Expression, NotNull, Relationship, Unique
 from starloom.quality.suite import RESULTS_TABLE, run_test_suite
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_as_defined, assert_same_rows
 from tests.samples import sale
 
 RULES = [
@@ -108,3 +108,8 @@ def test_a_declared_rule_cannot_smuggle_in_sql(spark, data):
     results = rule_table.run_rule_table(spark, data(sale_report=[sale(1)], quality_rules=rules))
     expected = [(1, "invalid"), (2, "invalid"), (3, "pass")]
     assert_same_rows(results.select("rule_id", "status"), expected)
+
+
+@pytest.mark.parametrize("job", [rule_table.run_rule_table, rule_table.rule_table_failing_rows])
+def test_rules_give_the_same_in_several_passes(spark, awkward_data, job):
+    assert_as_defined(job(spark, awkward_data, rules_per_pass=6), job.__name__, awkward_data)
