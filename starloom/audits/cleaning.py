@@ -10,6 +10,7 @@ from starloom.models.lines import LINE_KEY, first_rows
 from starloom.models.staging import MEANINGLESS_COLUMN
 from starloom.operators.keyed import prefixed
 from starloom.operators.lookup import lookup
+from starloom.operators.membership import with_keys_in
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
@@ -50,7 +51,7 @@ def dropped_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("row_id").alias("kept_row_id"), F.count("*").alias("copies")
     )
     repeated = materialize(sizes.where("copies > 1").drop("copies"), "repeated-lines")
-    rows = lookup(report, repeated, LINE_KEY, spread=["row_id"], how="inner", nulls_match=True)
+    rows = with_keys_in(report, repeated, LINE_KEY, spread=["row_id"])
     rows = materialize(rows, "repeated-rows")
 
     compared = [name for name in report.columns if name not in ("row_id", *LINE_KEY)]

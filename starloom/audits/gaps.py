@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.models.dimensions import CHANNEL, key_field
 from starloom.models.lines import order_lines
 from starloom.operators.frames import union_all
-from starloom.operators.lookup import lookup, with_keys_in
+from starloom.operators.lookup import lookup
+from starloom.operators.membership import with_keys_in
 from starloom.operators.votes import majorities
 from starloom.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ def gap_repairs(lines: DataFrame) -> DataFrame:
         missing = _cells(incomplete, peers, shared).where("value IS NULL AND peers IS NOT NULL")
         asked = missing.select(F.col("peers").alias(peers)).distinct()
         gaps.append(missing)
-        votes.append(_cells(with_keys_in(lines, asked, spread=["row_id"]), peers, shared))
+        votes.append(_cells(with_keys_in(lines, asked, [peers], spread=["row_id"]), peers, shared))
 
     usual = majorities(union_all(votes).where("value IS NOT NULL"), BALLOT, "value")
     usual = materialize(usual, "usual-values")

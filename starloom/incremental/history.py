@@ -14,7 +14,7 @@ from starloom.functions.status import ORDER_STATUSES
 from starloom.models.lines import LINE_KEY, clean_rows, order_lines
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.gathered import Gathered
-from starloom.operators.lookup import with_keys_in
+from starloom.operators.membership import with_keys_in
 from starloom.operators.ordered import OrderedColumns
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
@@ -73,7 +73,7 @@ class StatusHistory:
         new = feed_records(delivery.rows, TRACKED)
         self.records.append(new)
         touched = materialize(new.select(*LINE_KEY).distinct(), "touched-lines")
-        from_feed = with_keys_in(self.records.read(), touched, spread=["row_id"])
+        from_feed = with_keys_in(self.records.read(), touched, LINE_KEY, spread=["row_id"])
         from_report = self.versions.rows_for(touched).where("valid_from IS NULL")
         records = from_feed.unionByName(
             from_report.select(*LINE_KEY, *TRACKED), allowMissingColumns=True

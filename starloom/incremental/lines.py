@@ -9,7 +9,7 @@ from starloom.models.lines import LINE_COLUMNS, LINE_KEY, clean_rows, located_li
 from starloom.models.states import resolve_states
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.keyed import join_on, prefixed, without_keys_in
-from starloom.operators.lookup import with_keys_in
+from starloom.operators.membership import with_keys_in
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -23,7 +23,7 @@ def append_delivery(table: Table, delivery: Delivery, state_mapping: DataFrame)
     """Add the lines that the table lacks, each from its first row in its earliest batch."""
     offered = first_per_key(clean_rows(delivery.rows), LINE_KEY, ["batch_no", "row_id"])
     offered = materialize(offered.withColumnRenamed("batch_no", "added_in_batch"), "offered-lines")
-    known = with_keys_in(table.read(), offered.select(*LINE_KEY), spread=["row_id"])
+    known = with_keys_in(table.read(), offered.select(*LINE_KEY), LINE_KEY, spread=["row_id"])
     new = without_keys_in(resolve_states(offered, state_mapping), known, LINE_KEY)
     table.append(new, delivery.notes)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.models.lines import LINE_KEY, clean_rows, first_rows
 from starloom.operators.keyed import join_on, prefixed
-from starloom.operators.lookup import with_keys_in
+from starloom.operators.membership import with_keys_in
 from starloom.storage.tables import Table
 
 STORED = "stored_"
@@ -32,4 +32,5 @@ def superseding_lines(table: Table, feed_lines: DataFrame) -> DataFrame:
 
 def report_lines_for(report: DataFrame, lines: DataFrame) -> DataFrame:
     """The report's cleaned version of the given distinct lines. The others are never sorted."""
-    return first_rows(with_keys_in(clean_rows(report), lines.select(*LINE_KEY), spread=["row_id"]))
+    rows = with_keys_in(report, lines.select(*LINE_KEY), LINE_KEY, spread=["row_index"])
+    return first_rows(clean_rows(rows))

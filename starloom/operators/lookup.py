@@ -1,6 +1,7 @@
 """Looking many rows up in a table, when one key may hold a large share of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,23 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's rows stay within BROADCAST_BYTES.
+@dataclass(frozen=True)
+class Size:
+    rows: int
+    bytes: int
 
-    The rows are measured. File sizes prove nothing, as repeated texts pack a thousandfold.
-    """
+    def fits_broadcast(self) -> bool:
+        return self.bytes <= BROADCAST_BYTES
+
+
+def measure(table: DataFrame) -> Size:
+    """The size of the rows in memory. File sizes prove nothing: repeated texts pack very well."""
     sizes = [f"{8 * (len(table.columns) + 2)}L"]
     for column in table.schema:
         if not isinstance(column.dataType, FIXED_WIDTH_TYPES):
             sizes.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
-    (measured,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0) AS size").collect()
-    return measured.size <= BROADCAST_BYTES
+    (totals,) = table.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
+    return Size(*totals)
 
 
 def lookup(
@@ -46,9 +53,24 @@ def lookup(
 
     `how` is left, inner, left_semi or left_anti.
     """
-    if fits_broadcast(table):
+    if measure(table).fits_broadcast():
         return join_on(rows, F.broadcast(table), key, how, nulls_match)
+    return shuffled_lookup(
+        rows, table, key, spread=spread, how=how, nulls_match=nulls_match, sized_by=sized_by
+    )
+
 
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    *,
+    spread: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` in a table that is known to be too large to broadcast."""
     crowded = crowded_buckets(rows if sized_by is None else sized_by, key)
     if not crowded:
         return join_on(rows, table, key, how, nulls_match)
@@ -60,11 +82,6 @@ def lookup(
     return join_on(salted, copies, [*key, "_salt"], how, nulls_match).drop("_salt")
 
 
-def with_keys_in(rows: DataFrame, keys: DataFrame, *, spread: Sequence[str]) -> DataFrame:
-    """The rows that match one of the distinct `keys` in all its columns. Nulls are equal."""
-    return lookup(rows, keys, keys.columns, spread=spread, how="left_semi", nulls_match=True)
-
-
 def _with_parts(rows: DataFrame, key: Sequence[str], crowded: dict[int, int]) -> DataFrame:
     """Add the number of parts of each row's key. `crowded` is bounded by the number of buckets."""
     spark = rows.sparkSession

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.frames import union_all
 from starloom.operators.keyed import without_keys_in
-from starloom.operators.lookup import with_keys_in
+from starloom.operators.membership import with_keys_in
 from starloom.storage import files
 
 REMOVED = "_removed"
@@ -98,9 +98,10 @@ class Table:
         """The current rows that match `keys`, which holds all or some of the key's columns."""
         version = self.published()
         if len(version.folders) == 1:
-            return with_keys_in(self.read(version), keys, spread=version.key)
+            return with_keys_in(self.read(version), keys, keys.columns, spread=version.key)
         written = self._scan_in_order(version, version.folders)
-        return _present(_latest(with_keys_in(written, keys, spread=version.key), version.key))
+        matching = with_keys_in(written, keys, keys.columns, spread=version.key)
+        return _present(_latest(matching, version.key))
 
     def stage(
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hours_between
 from starloom.models.lines import LINE_KEY, clean_rows
-from starloom.operators.lookup import lookup, with_keys_in
+from starloom.operators.lookup import lookup
+from starloom.operators.membership import with_keys_in
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
@@ -41,7 +42,8 @@ def _notices_of(notices: Table, lines: DataFrame, results: Table) -> DataFrame:
     if not results.exists():
         return notices.read()
     touched = materialize(lines.select(*LINE_KEY).distinct(), "touched-lines")
-    return materialize(with_keys_in(notices.read(), touched, spread=["row_id"]), "notices")
+    own = with_keys_in(notices.read(), touched, LINE_KEY, spread=["row_id"])
+    return materialize(own, "notices")
 
 
 def delivery_timer(warehouse: Warehouse, feed: DataFrame, max_days: int = 14) -> StreamJob:

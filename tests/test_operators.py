@@ -8,12 +8,14 @@ from statistics import median_low
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import membership
 from starloom.operators.baskets import frequent_pairs
 from starloom.operators.components import connected_components
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.frames import literal_rows
 from starloom.operators.gathered import Gathered
-from starloom.operators.lookup import fits_broadcast, lookup
+from starloom.operators.lookup import lookup, measure
+from starloom.operators.membership import with_keys_in
 from starloom.operators.ordered import OrderedColumns, lower_medians
 from starloom.operators.rollups import distinct_count, finest_cells
 from starloom.operators.skew import crowded_buckets
@@ -59,8 +61,20 @@ def test_lookup_with_split_keys_equals_a_plain_join(spark, draw, as_if_huge, how
 
 def test_a_table_is_too_large_to_broadcast_by_its_bytes_and_not_by_its_files(spark):
     long_texts = materialize(spark.range(5_000).selectExpr("repeat('x', 10000) AS text"), "texts")
-    assert not fits_broadcast(long_texts)
-    assert fits_broadcast(spark.range(100_000))
+    assert not measure(long_texts).fits_broadcast()
+    assert measure(spark.range(100_000)).fits_broadcast()
+
+
+@pytest.mark.parametrize("filter_words", [1000, 10, 0], ids=["roomy", "full", "none"])
+def test_membership_is_exact_with_any_bloom_filter(spark, as_if_huge, monkeypatch, filter_words):
+    monkeypatch.setattr(membership, "MAX_FILTER_WORDS", filter_words)
+    rows = spark.range(2000).selectExpr("id", "nullif(id % 1000, 0) AS key")
+    keys = spark.range(0, 1200, 5).selectExpr("nullif(id, 0) AS key")
+
+    named = with_keys_in(rows, keys, ["key"], spread=["id"])
+
+    assert ("bit_or" in plan_of(named)) == (filter_words > 0)
+    assert_same_rows(named, rows.where("id % 5 = 0"))
 
 
 def test_only_a_frequent_key_makes_its_bucket_crowded(spark):
