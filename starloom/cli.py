@@ -12,13 +12,14 @@ from starloom import jobs
 from starloom.audits.changes import compare_marts
 from starloom.audits.dictionary import data_dictionary
 from starloom.operators.frames import row_counts
-from starloom.plans.build import MARTS, build_from_sources, open_models
+from starloom.plans.build import LINES_TABLE, MARTS, build_from_sources, open_models
 from starloom.plans.refresh import build_from_loaded, load_files, refresh
 from starloom.quality.declared import DECLARED_RULES, rules_for
 from starloom.quality.freshness import freshness
 from starloom.quality.suite import SuiteOutcome, run_suite, verdicts
 from starloom.session import DEFAULT_THREADS, start_session
 from starloom.sources.export import REPORT_TABLE
+from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse
 
 SHOWN_ROWS = 100
@@ -59,8 +60,13 @@ def refresh_command(args: Namespace) -> int:
 
 
 def freshness_command(args: Namespace) -> int:
-    """Check the age of the newest order behind the built models."""
-    check = freshness(open_models(_warehouse(args))[REPORT_TABLE], [args.as_of]).first()
+    """Check the age of the newest order in what was loaded, or in the report of a data folder."""
+    warehouse = _warehouse(args)
+    if args.data:
+        report = read_source(warehouse.spark, args.data, REPORT_TABLE)
+    else:
+        report = warehouse.read(REPORT_TABLE)
+    check = freshness(report, [args.as_of]).first()
     print(f"{check.status}: the newest order is of {check.newest_date}, {check.age_days} days old")
     return int(check.status == "error")
 
@@ -84,10 +90,12 @@ def compare_command(args: Namespace) -> int:
 
 
 def sql_command(args: Namespace) -> int:
-    """Run a SQL statement on the built models."""
+    """Run a SQL statement, in which every stored table and model goes by its plain name."""
     warehouse = _warehouse(args)
-    open_models(warehouse)
-    warehouse.spark.catalog.setCurrentDatabase(warehouse.schema)
+    tables = {name: warehouse.read(name) for name in warehouse.table_names()}
+    models = open_models(warehouse) if LINES_TABLE in tables else {}
+    for name, rows in (models | tables).items():
+        rows.createOrReplaceTempView(name)
     _show(warehouse.spark.sql(args.statement))
     return 0
 
@@ -116,8 +124,7 @@ def compact_command(args: Namespace) -> int:
     """Rewrite tables that have grown in many steps, and list the folders no longer in use."""
     warehouse = _warehouse(args)
     for table in map(warehouse.table, warehouse.table_names()):
-        if table.exists():
-            table.compact()
+        table.compact()
         for folder in table.unused_folders():
             print(folder)
     return 0
@@ -146,7 +153,7 @@ def build_parser() -> ArgumentParser:
     for sub in (load, whole):
         sub.add_argument("--export", required=True, help="a CSV file, or a folder of them")
         sub.add_argument("--states", help="a CSV list of state codes, to replace the one in use")
-    for sub in (build, run):
+    for sub in (build, age, run):
         sub.add_argument("--data", required=sub is run, help="the folder with the source tables")
     for sub in (build, whole):
         sub.add_argument("--threads", type=int, default=DEFAULT_THREADS, help="tables at a time")

@@ -12,14 +12,12 @@ from starloom.storage.scratch import scratch_path
 from starloom.storage.tables import Table, Version
 
 DEFAULT_SCHEMA = "main"
+PLAIN_NAME = re.compile(r"\w+", re.ASCII)
 
 
 def target_schema(custom: str | None, default: str = DEFAULT_SCHEMA) -> str:
     """The custom name, trimmed, if one is given; else the default. The two are never combined."""
-    name = (custom or "").strip() or default
-    if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise ValueError(f"a schema name holds only letters, digits and underscores: {name!r}")
-    return name
+    return _checked((custom or "").strip() or default)
 
 
 class Warehouse:
@@ -55,11 +53,12 @@ class Warehouse:
         return f"{self.folder}/_state/{name}"
 
     def table_names(self) -> list[str]:
+        """The tables that have been published."""
         names = files.names_in(self.spark, self.folder)
-        return [name for name in names if not name.startswith("_")]
+        return [name for name in names if PLAIN_NAME.fullmatch(name) and self.table(name).exists()]
 
     def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", key)
+        return Table(self.spark, f"{self.folder}/{_checked(name)}", key)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -124,5 +123,12 @@ class SessionWarehouse(Warehouse):
         self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.qualified(name)} AS {select}")
 
 
+def _checked(name: str) -> str:
+    """The name of a schema or table, which becomes part of paths and of SQL."""
+    if not PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"a name holds only letters, digits and underscores: {name!r}")
+    return name
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

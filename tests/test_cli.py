@@ -26,6 +26,10 @@ def test_load_build_test_and_query_step_by_step(starloom, warehouse, tmp_path):
 
     _, printed = starloom("load", "--export", export, "--states", states)
     assert printed == "2 rows loaded, 1 lines rejected\n"
+    assert CUT_LINE in starloom("sql", "SELECT line_text FROM rejected_lines")[1]
+    assert starloom("freshness", "--as-of", "2025-04-02")[0] == 0
+    assert starloom("freshness", "--as-of", "2025-04-03")[0] == 1
+
     assert "fact_sales" in starloom("build")[1]
     assert "Far North" in starloom("sql", "SELECT ship_state FROM dim_location")[1]
     assert "quantity times amount." in starloom("describe")[1]
@@ -33,8 +37,6 @@ def test_load_build_test_and_query_step_by_step(starloom, warehouse, tmp_path):
     assert "|fact_sales|2|0|0|0|" in compared.replace(" ", "")
     assert starloom("test", "--select", "dim_date", "int_sales")[0] == 0
     assert starloom("test", "--select", "dim_product")[0] == 1
-    assert starloom("freshness", "--as-of", "2025-04-02")[0] == 0
-    assert starloom("freshness", "--as-of", "2025-04-03")[0] == 1
 
 
 def test_building_before_loading_says_so(starloom):
