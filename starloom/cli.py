@@ -44,7 +44,7 @@ def build_command(args: Namespace) -> int:
         models = build_from_sources(warehouse, args.data, **options)
     else:
         models = build_from_loaded(warehouse, **options)
-    _show(row_counts(warehouse.spark, models))
+    _show(row_counts(models))
     return 0
 
 

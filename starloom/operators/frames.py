@@ -22,11 +22,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def row_counts(spark: SparkSession, models: Mapping[str, DataFrame]) -> DataFrame:
-    """The row_count of each named model, also of an empty one, from a single job."""
-    zeros = literal_rows(spark, [(name, 0) for name in models], "model string, ones int")
-    ones = [models[name].select(F.lit(name), F.lit(1)).toDF(*zeros.columns) for name in models]
-    return union_all([zeros, *ones]).groupBy("model").agg(F.sum("ones").alias("row_count"))
+def row_counts(models: Mapping[str, DataFrame]) -> DataFrame:
+    """The row_count of each named model."""
+    row_count = F.count("*").alias("row_count")
+    return union_all(models[name].agg(F.lit(name).alias("model"), row_count) for name in models)
 
 
 def carried_forward(days: DataFrame, day: str, offsets: Iterable[int]) -> DataFrame:

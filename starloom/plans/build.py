@@ -113,25 +113,24 @@ def _create_views(warehouse: Warehouse, run: Mapping) -> None:
 
 def measure_models(warehouse: Warehouse) -> DataFrame:
     """How each model is kept, its row_count, and the distinct_keys in its first column."""
-    spark, names = warehouse.spark, (*VIEWS, *MARTS)
-    zeros = [(name, None, 0) for name in names]
-    keys = [literal_rows(spark, zeros, "model string, key string, ones int")]
-    for name in names:
-        rows = spark.table(warehouse.qualified(name))
-        key = f"string(`{rows.columns[0]}`) AS key"
-        keys.append(rows.selectExpr(f"'{name}' AS model", key, "1 AS ones"))
-    per_key = union_all(keys).groupBy("model", "key").agg(F.sum("ones").alias("row_count"))
-    kept_as = F.when(F.col("model").isin(*VIEWS), "view").otherwise("table")
-    return per_key.groupBy("model", kept_as.alias("materialization")).agg(
-        F.sum("row_count").alias("row_count"), F.count("key").alias("distinct_keys")
-    )
+
+    def measured(name: str) -> DataFrame:
+        rows = warehouse.spark.table(warehouse.qualified(name))
+        return rows.agg(
+            F.lit(name).alias("model"),
+            F.lit("view" if name in VIEWS else "table").alias("materialization"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(rows.columns[0]).alias("distinct_keys"),
+        )
+
+    return union_all(map(measured, (*VIEWS, *MARTS)))
 
 
 def build_log(warehouse: Warehouse) -> DataFrame:
     """In which run of its build each mart was written, and its row_count."""
     spark = warehouse.spark
     runs = [(name, warehouse.table(name).notes().get("run")) for name in MARTS]
-    counts = row_counts(spark, {name: warehouse.read(name) for name in MARTS})
+    counts = row_counts({name: warehouse.read(name) for name in MARTS})
     return literal_rows(spark, runs, "model string, built_in_run bigint").join(counts, "model")
 
 

@@ -46,10 +46,10 @@ def audit_and_publish(
     decisions = [(name, failed_tests[name], approved[name]) for name in marts]
     schema = "model string, failed_tests bigint, published boolean"
     return (
-        row_counts(spark, staged)
+        row_counts(staged)
         .select("model", F.col("row_count").alias("built_rows"))
         .join(literal_rows(spark, decisions, schema), "model")
-        .join(row_counts(spark, visible).withColumnRenamed("row_count", "visible_rows"), "model")
+        .join(row_counts(visible).withColumnRenamed("row_count", "visible_rows"), "model")
     )
 
 
