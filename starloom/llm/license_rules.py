@@ -27,6 +27,8 @@ ATTRIBUTION = "creative commons attribution"
 NON_COMMERCIAL = "non ?commercial"
 SHARE_ALIKE = "share ?alike"
 NO_DERIVATIVES = "no ?deriv(?:s|atives|ative works)"
+BSD = "redistribution and use in source and binary forms"
+CLAUSES = r"(?:\S+ ){10,100}?"
 SPDX = "spdx license identifier"
 
 # Machine-readable declarations.
@@ -68,10 +70,10 @@ WORDINGS = (
     ("artistic-1.0", "semblance", "such that the copyright holder maintains some semblance of"),
     ("artistic-2.0", "establishes", "establishes the terms under which a given free software"),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
-    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
-    ("bsd-2-clause", "binary", r"redistribution and use (?:\S+ ){20,80}?distribution this software"),
-    ("bsd-3-clause", "endorse", r"redistribution and use (?:\S+ ){20,110}?to endorse or promote"),
-    ("bsd-4-clause", "advertising", r"redistribution and use (?:\S+ ){20,90}?all advertising"),
+    ("bsd", "redistribution", BSD),
+    ("bsd-2-clause", "binary", f"{BSD} {CLAUSES}distribution this software"),
+    ("bsd-4-clause", "advertising", f"{BSD} {CLAUSES}all advertising {CLAUSES}to endorse"),
+    ("bsd-3-clause", "endorse", f"{BSD} {CLAUSES}to endorse"),
     ("bsl-1.0", "organization", "free of charge to any person or organization obtaining a copy"),
     ("busl-1.1", "production", "redistribute and make non production use of the licensed work"),
     ("cc0", "affirmer", "affirmer hereby overtly fully permanently irrevocably"),
