@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from starloom.llm.bpe import Tokenizer, read_ranks
 from starloom.llm.chat import INSTRUCTION_TEMPLATE, Template, format_conversations
+from starloom.llm.decontamination import find_leaks
+from starloom.llm.extraction import extract_main_text
+from starloom.llm.jaccard import similarity_classes
+from starloom.llm.languages import LanguageModel
 from starloom.llm.licenses import scan_licenses
+from starloom.llm.neighbours import VectorIndex
 from starloom.llm.pii import CORE_RECOGNISERS, personal_spans
+from starloom.llm.quality import classify_quality
 from starloom.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -59,6 +65,21 @@ def conversation_digests(turns: DataFrame, template: Template = INSTRUCTION_TEMP
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that has leaked into it."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_leaks(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, every: int = 50, count: int = 5
+) -> DataFrame:
+    """The `count` nearest of all embeddings to each one whose id is divisible by `every`."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.select(F.col("vec_id").alias("query_id"), "embedding")
+    return VectorIndex.build(embeddings).search(queries.where(F.col("query_id") % every == 0), count)
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the places of the marker phrases, all labels, and the best confidence."""
 
@@ -78,6 +99,18 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class when 85% of the four-word shingles make a link."""
+    documents = read_table(spark, data_dir, "documents")
+    return similarity_classes(documents, shingle_words=4, threshold=0.85).drop("digest")
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its importance weight and whether the resampling keeps it."""
+    documents = read_table(spark, data_dir, "documents")
+    return classify_quality(documents, read_table(spark, data_dir, "labels")).drop("text_hash")
+
+
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
     """The multilingual vocabulary in `folder`, or else in the one that TOKENIZER_DIR names."""
     return Tokenizer(spark, read_ranks(f"{folder or os.environ['TOKENIZER_DIR']}/{RANK_FILE}"))
@@ -93,3 +126,17 @@ def token_round_trip(spark: SparkSession, data_dir: str, folder: str | None = No
         "sha2(array_join(cast(trip.token_ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(trip.decoded, 256) AS decoded_sha256",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model from which a quarter of them is `held_out`."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = LanguageModel.fit(documents.where(~held_out))
+    guessed = documents.withColumns({"held_out": held_out, "guess": model.predict("text")})
+    return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
