@@ -7,6 +7,7 @@ where it is read: nothing is shuffled, and only the vocabulary is broadcast.
 """
 
 import base64
+import re
 from array import array
 from collections.abc import Mapping
 
@@ -21,6 +22,18 @@ from starloom.llm.batches import list_array, or_empty, per_slice
 # Contractions, words, numbers, other signs and white space, each with the blank before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode gained after version 16. tiktoken splits them as other signs.
+NEWER_LETTERS = re.compile(
+    r"[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    r"\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    r"\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f"
+    r"\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    r"\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    r"\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003fc3f]"
+)
+MAYBE_NEWER = re.compile(r"[^\x00-\u0557]")
+
 # A worker remembers the ids of this many pieces of at most this length. No result depends on it.
 REMEMBERED_PIECES = 600_000
 REMEMBERED_LENGTH = 32
@@ -111,11 +124,17 @@ class Codec:
     """Encodes and decodes Arrow arrays within one Python worker."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.ids_of = PieceIds(ranks).__getitem__
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
+    def split(self, text: str) -> list[str]:
+        if not (MAYBE_NEWER.search(text) and NEWER_LETTERS.search(text)):
+            return self.pattern.findall(text)
+        matches = self.pattern.finditer(NEWER_LETTERS.sub("?", text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         packed = [b"".join(map(self.ids_of, self.split(text))) for text in texts.to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
