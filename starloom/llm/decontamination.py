@@ -20,7 +20,7 @@ from starloom.operators.membership import with_keys_in
 from starloom.storage.scratch import materialize
 
 # A word is a run of letters and digits, or one sign of a script that is written without blanks.
-UNSPACED = r"぀-ヿ㐀-鿿"
+UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 
 
@@ -45,8 +45,9 @@ class Likeness:
 
     def shingles(self, words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(words) - self.shingle_words + 1)
-        runs = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, self.shingle_words)))
-        return F.array_distinct(runs)
+        return F.array_distinct(
+            F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, self.shingle_words)))
+        )
 
 
 def find_leaks(
@@ -176,7 +177,9 @@ def _verified(
         windows, item_sets, ["match"], spread=["passage"], how="inner", sized_by=candidates
     ).withColumn("window", likeness.shingles(F.col("words")))
     common, either = F.array_intersect("window", "item"), F.array_union("window", "item")
-    scored = pairs.select(*candidates.columns, (weight(common) / weight(either)).alias("similarity"))
+    scored = pairs.select(
+        *candidates.columns, (weight(common) / weight(either)).alias("similarity")
+    )
     return scored.where(F.col("similarity") >= likeness.threshold)
 
 

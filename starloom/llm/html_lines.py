@@ -20,15 +20,17 @@ NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table tbody "
-    "td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table "
+    "tbody td tfoot th thead tr ul".split()
 )
 BOX_TAGS = frozenset(
     "address article aside body center details dialog div fieldset footer form header html legend "
     "main menu nav section summary td".split()
 )
 BLOCK_TAGS = PROSE_TAGS | BOX_TAGS | {"hr"}
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # Opening one of these ends an open element of the kinds listed with it.
 ENDS_SIBLINGS = {
@@ -47,8 +49,8 @@ FURNITURE_TAGS = frozenset(
 # Parts of a class, id or role that mark what surrounds an article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sharing "
+    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
     "sidebar social sponsor sponsored subscribe toolbar".split()
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
@@ -172,10 +174,11 @@ class Page:
         outer = self._open[-1]
         names, invisible = _read_attributes(attributes)
         in_main = outer.in_main or tag in ("article", "main")
-        heads_page = (tag == "header" or "header" in names) and not (in_main or names & ARTICLE_NAMES)
+        is_header = tag == "header" or ("header" in names and len(names) <= 2)
+        heads_page = is_header and not (in_main or names & ARTICLE_NAMES)
         element = Element(
             tag,
-            outer.hidden or invisible or tag in FURNITURE_TAGS or (heads_page and len(names) < 3),
+            outer.hidden or invisible or tag in FURNITURE_TAGS or heads_page,
             outer.linked or tag == "a",
             in_main,
             outer.plain,

@@ -99,7 +99,9 @@ class _GroupJoin:
         self.members = materialize(
             sets.select(group.alias("group"), "digest", "size", "prefix"), "members"
         )
-        groups = self.members.groupBy("group", "size", "prefix").agg(F.min("digest").alias("leader"))
+        groups = self.members.groupBy("group", "size", "prefix").agg(
+            F.min("digest").alias("leader")
+        )
         # `rest` counts a set's shingles from this one on. It is the least overlap at the last one.
         above, below = threshold.as_integer_ratio()
         rest = f"(size * {above} + {below - 1}) div {below} + size(prefix) - 1 - place AS rest"
@@ -131,10 +133,14 @@ class _GroupJoin:
         partners = F.array(
             F.when(self._reaches("rest", "size", "size"), F.col("leader")),
             F.when(
-                self._reaches("least(rest, pivot.rest)", "size", "pivot.size"), F.col("pivot.leader")
+                self._reaches("least(rest, pivot.rest)", "size", "pivot.size"), F.col(
+                    "pivot.leader"
+                )
             ),
         )
-        group_pairs = met.select("group", F.explode(F.array_compact(partners)).alias("b")).distinct()
+        group_pairs = met.select(
+            "group", F.explode(F.array_compact(partners)).alias("b")
+        ).distinct()
         members = self.members.select("group", F.col("digest").alias("a"))
         return _joined(members, group_pairs, ["group"], "a").where("a != b")
 
@@ -219,7 +225,11 @@ def _with_component(texts: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _joined(
-    rows: DataFrame, table: DataFrame, key: list[str], spread: str, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    spread: str,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """An inner join of two growing tables, in which frequent keys of `rows` are split."""
     return shuffled_lookup(

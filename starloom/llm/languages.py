@@ -157,5 +157,7 @@ def _sample(texts: DataFrame, size: int) -> list[tuple[str, np.ndarray, np.ndarr
         per_value(ngram_counts, "text", COUNTS_TYPE).alias("ngrams"),
     )
     table = counted.orderBy("turn", "lang").limit(size).select("lang", "ngrams.*").toArrow()
-    rows = zip(table["lang"].to_pylist(), numpy_lists(table["buckets"]), numpy_lists(table["counts"]))
+    rows = zip(
+        table["lang"].to_pylist(), numpy_lists(table["buckets"]), numpy_lists(table["counts"])
+    )
     return [row for row in rows if len(row[1])]

@@ -314,7 +314,7 @@ NOTICES = (
     ("no-redistribution", "prohibited", r"unauthori[sz]ed copying (?:\S+ ){0,9}prohibited"),
     ("non-commercial", "only", f"for {NON_COMMERCIAL} (?:use|purposes) only"),
     ("personal-use", "personal", "for personal use only"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:into|in|to) the public domain"),
+    ("public-domain", "domain", "(?:released|placed|dedicated) (?:into|in|to) the public domain"),
     ("reserved", "vorbehalten", "alle rechte vorbehalten"),
     ("reserved", "voorbehouden", "alle rechten voorbehouden"),
     ("reserved", "réservés", "tous droits réservés"),

@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.batches import per_slice
 
@@ -145,12 +146,9 @@ class VectorIndex:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         shards = max(ceil(self.values / VALUES_PER_BLOCK), ceil(cores / blocks))
         cell = ["dims", "block", "shard"]
-        found = (
-            _dealt(asked, "query_id", ("block", blocks), ("shard", shards))
-            .groupBy(*cell)
-            .cogroup(_dealt(self.rows, "vec_id", ("shard", shards), ("block", blocks)).groupBy(*cell))
-            .applyInArrow(meet, "query_id bigint, vec_id bigint, score double")
-        )
+        asking = _dealt(asked, "query_id", ("block", blocks), ("shard", shards)).groupBy(*cell)
+        indexed = _dealt(self.rows, "vec_id", ("shard", shards), ("block", blocks)).groupBy(*cell)
+        found = asking.cogroup(indexed).applyInArrow(meet, from_arrow_schema(FOUND_SCHEMA))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
         scored = pairs.agg(F.max("score").alias("score"))
@@ -204,7 +202,7 @@ def _usable(vectors: DataFrame, key: str) -> DataFrame:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
-    """Rows of doubles, each scaled by a power of two: no cosine changes, and no square overflows."""
+    """Rows of doubles, each scaled by a power of two: no cosine changes, no square overflows."""
     values = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(-1, dims)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 

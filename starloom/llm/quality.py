@@ -150,7 +150,7 @@ def drop_low_quality(
 
 
 def _best_cut(weighed: DataFrame) -> tuple[float, int]:
-    """The cut that misjudges the fewest labelled rows, the middle one of equals, and the rows above.
+    """The cut that misjudges the fewest labels, the middle one of equals, and the rows above it.
 
     It is read off a histogram, whose size is bounded by the range of the log ratios.
     """

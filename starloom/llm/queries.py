@@ -77,7 +77,8 @@ def nearest_embeddings(
     """The `count` nearest of all embeddings to each one whose id is divisible by `every`."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.select(F.col("vec_id").alias("query_id"), "embedding")
-    return VectorIndex.build(embeddings).search(queries.where(F.col("query_id") % every == 0), count)
+    queries = queries.where(F.col("query_id") % every == 0)
+    return VectorIndex.build(embeddings).search(queries, count)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

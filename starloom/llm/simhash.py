@@ -31,9 +31,8 @@ def window_fingerprints(passages: DataFrame) -> DataFrame:
         f"sum(bit_get(enters, {bit}) * gain - bit_get(leaves, {bit}) * loss) {so_far} AS ayes_{bit}"
         for bit in range(BITS)
     ]
-    totals = steps.selectExpr(
-        "passage", "size", "place - size + 1 AS offset", f"sum(gain - loss) {so_far} AS votes", *ayes
-    )
+    votes = f"sum(gain - loss) {so_far} AS votes"
+    totals = steps.selectExpr("passage", "size", "place - size + 1 AS offset", votes, *ayes)
     bits = [f"if(2 * ayes_{bit} > votes, shiftleft(1L, {bit}), 0L)" for bit in range(BITS)]
     return totals.where("offset >= 0").selectExpr(
         "passage", "size", "offset", f"{' | '.join(bits)} AS fingerprint"
@@ -58,8 +57,12 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: in
     index = index.withColumn("value", F.explode("values")).drop("values")
     keyed = probes.select("*", F.inline(_block_values(bounds, 0)))
     keyed = keyed.withColumn("value", F.col("values")[0]).drop("values")
-    met = lookup(keyed, index, ["size", "block", "value"], spread=["passage", "offset"], how="inner")
-    near = met.selectExpr("passage", "offset", "match", "bit_count(fingerprint ^ other) AS distance")
+    met = lookup(
+        keyed, index, ["size", "block", "value"], spread=["passage", "offset"], how="inner"
+    )
+    near = met.selectExpr(
+        "passage", "offset", "match", "bit_count(fingerprint ^ other) AS distance"
+    )
     return near.where(F.col("distance") <= radius).distinct()
 
 

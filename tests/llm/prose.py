@@ -4,7 +4,6 @@ import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows
 
@@ -12,8 +11,8 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "row digest size words score keep good target chunk class hash text_hash passage block dims code "
-    "shared host path page_hash draw weight place start found component _salt _bucket"
+    "row digest size words score keep good target chunk class hash text_hash passage block dims "
+    "code shared host path page_hash draw weight place start found component _salt _bucket"
 ).split()
 
 

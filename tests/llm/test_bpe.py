@@ -28,7 +28,9 @@ def codec(ranks):
 
 @pytest.fixture(scope="module")
 def expected(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -87,7 +89,9 @@ def test_a_vocabulary_must_cover_all_bytes(spark):
 def test_report_matches_tiktoken(spark, small_data, expected):
     def row(document):
         ids = expected(document["text"])
-        digests = [sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), document["text"])]
+        digests = [
+            sha256(one.encode()).hexdigest() for one in (",".join(map(str, ids)), document["text"])
+        ]
         return document["doc_id"], len(ids), *digests
 
     given_rows = pq.read_table(f"{small_data}/documents.parquet").to_pylist()

@@ -66,7 +66,9 @@ def test_turn_order_is_judged_alike_in_blocks_of_any_size(spark, turns_per_block
         "uau?a": (False, False, 3),
     }
     rows = [row for number, letters in enumerate(verdicts) for row in spoken(number, letters)]
-    result = sorted(assemble(format_blocks(turns(spark, rows), turns_per_block=turns_per_block)).collect())
+    result = sorted(
+        assemble(format_blocks(turns(spark, rows), turns_per_block=turns_per_block)).collect()
+    )
     assert [row[-3:] for row in result] == list(verdicts.values())
     assert [row.n_turns for row in result] == list(map(len, verdicts))
     assert result[0].text == "<s>[INST] u [/INST][RESP] a</s>"
@@ -79,9 +81,13 @@ def test_no_text_or_role_can_forge_a_marker(spark):
     def noise() -> str:
         return "".join(draw.choices(pieces, k=draw.randrange(6)))
 
-    said = [[(draw.choice([*ROLES.values(), noise()]), noise()) for _ in range(4)] for _ in range(500)]
+    said = [
+        [(draw.choice([*ROLES.values(), noise()]), noise()) for _ in range(4)] for _ in range(500)
+    ]
     rows = [(n, turn, *one) for n, own in enumerate(said) for turn, one in enumerate(own)]
-    for row, own in zip(sorted(conversation_digests(turns(spark, rows)).collect()), said, strict=True):
+    for row, own in zip(
+        sorted(conversation_digests(turns(spark, rows)).collect()), said, strict=True
+    ):
         answers = "".join(text for role, text in own if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in own)
         assert row[1:5] == (4, digest(lines), len(answers), digest(answers))

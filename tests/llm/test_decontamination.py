@@ -20,7 +20,9 @@ def benchmark(spark, rows):
 
 
 def simhash(words: list[str]) -> np.ndarray:
-    hashes = np.array([xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words], np.uint64)
+    hashes = np.array(
+        [xxh64_intdigest(word.encode(), SPARK_HASH_SEED) for word in words], np.uint64
+    )
     bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(int)
     return np.array(list(map(len, words))) @ (2 * bits - 1) > 0
 

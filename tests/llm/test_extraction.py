@@ -29,8 +29,12 @@ def texts_of(rows) -> dict:
 
 def unmarked_page(template: str, seed: int, extra: str = "") -> str:
     """A page whose markup does not tell the template from the article."""
-    lines = [f"{template} top", prose(30, seed), f"{template} middle", extra, prose(20, seed + 1000)]
-    return f"<title>{seed}</title>" + "".join(f"<p>{line}</p>" for line in [*lines, f"{template} end"])
+    lines = [
+        f"{template} top", prose(30, seed), f"{template} middle", extra, prose(20, seed + 1000)
+    ]
+    return f"<title>{seed}</title>" + "".join(
+        f"<p>{line}</p>" for line in [*lines, f"{template} end"]
+    )
 
 
 def article(seed: int, extra: str = "") -> str:
@@ -44,7 +48,9 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a: int, b: int) -> int:
         if a == len(own) or b == len(other):
             return 0
-        return max(longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (own[a] == other[b]))
+        return max(
+            longest(a + 1, b), longest(a, b + 1), longest(a + 1, b + 1) + (own[a] == other[b])
+        )
 
     places, rest = common_places(np.array(own), np.array(other)).tolist(), iter(other)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)
@@ -63,7 +69,10 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<form><div class='has-sidebar'><h1>Head</h1><p>yes</p></div></form>", "Head\n\nyes"),
         ("<p>see <a href=x>this</a> here</p><p><a href=y>Next page</a>", "see this here"),
         ("<p>no<article><header><h1>Head</h1></header><p>yes</article><p>no", "Head\n\nyes"),
-        ("<h1>Head</h1><div class=a><p>the long story</div><div class=b>reply", "Head\n\nthe long story"),
+        (
+            "<h1>Head</h1><div class=a><p>the long story</div><div class=b>reply",
+            "Head\n\nthe long story",
+        ),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
     ],
     ids=lambda value: value[:20],
@@ -84,7 +93,9 @@ def test_differencing_removes_templates_that_the_markup_does_not_show(spark, as_
 
 def test_a_line_shared_with_only_one_of_two_neighbours_stays(spark):
     extras = ["", "a saying", "a saying", ""]
-    rows = [(n, f"http://a.example/{n}", unmarked_page("a", n, own)) for n, own in enumerate(extras)]
+    rows = [
+        (n, f"http://a.example/{n}", unmarked_page("a", n, own)) for n, own in enumerate(extras)
+    ]
     assert texts_of(pages(spark, rows)) == {n: article(n, own) for n, own in enumerate(extras)}
 
 
@@ -102,7 +113,9 @@ def test_copies_do_not_erase_each_other(spark):
         (4, "http://a.example/0", unmarked_page("a", 4)),
         (5, "http://a.example/2", unmarked_page("a", 5)),
     ]
-    expected = {1: article(1), 2: article(1), 3: article(1, "updated"), 4: article(4), 5: article(5)}
+    expected = {
+        1: article(1), 2: article(1), 3: article(1, "updated"), 4: article(4), 5: article(5)
+    }
     assert texts_of(pages(spark, rows)) == expected
 
 

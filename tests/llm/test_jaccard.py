@@ -45,7 +45,9 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, length, threshold):
     monkeypatch.setattr(jaccard, "CHUNK_BYTES", 10_000)
     texts = drifting_texts(length)
     found = similarity_classes(documents(spark, texts), length, float(threshold)).drop("digest")
-    assert sorted(found.collect()) == classes_by_all_pairs(dict(enumerate(texts)), length, threshold)
+    assert sorted(found.collect()) == classes_by_all_pairs(
+        dict(enumerate(texts)), length, threshold
+    )
 
 
 def test_split_keys_change_nothing(spark, as_if_huge):
@@ -83,7 +85,9 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_class_stays(spark):
     text = prose(100, 1)
-    given = [(4, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (7, None), (8, ""), (9, "x")]
+    given = [
+        (4, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (7, None), (8, ""), (9, "x")
+    ]
     rows = cluttered(with_ids(spark, given))
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns

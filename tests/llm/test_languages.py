@@ -49,7 +49,9 @@ def test_the_sample_is_bounded_and_fair_but_frequencies_cover_all_texts(spark):
     rows += [(prose(30, seed, SYLLABLES["cc"]), "cc") for seed in range(2)]
     model = LanguageModel.fit(labelled(spark, rows), sample_size=30, learner=Counting())
     assert model.guess(prose(10, 5, SYLLABLES["cc"]))[0] == "cc"
-    buckets, texts = np.unique(np.concatenate([ngram_counts(text)[0] for text, _ in rows]), return_counts=True)
+    buckets, texts = np.unique(
+        np.concatenate([ngram_counts(text)[0] for text, _ in rows]), return_counts=True
+    )
     assert model.idf[buckets] == pytest.approx(1 + np.log(1001 / (1 + texts)))
 
 
@@ -71,7 +73,9 @@ def test_little_to_learn_from(spark):
     assert LanguageModel.fit(labelled(spark, [("ba", "aa")])).guess("word") == ("aa", 1.0)
 
 
-def test_report_is_accurate_on_held_out_rows_and_blind_to_their_labels(spark, medium_data, tmp_path):
+def test_report_is_accurate_on_held_out_rows_and_blind_to_their_labels(
+    spark, medium_data, tmp_path
+):
     table = pq.read_table(f"{medium_data}/documents.parquet")
     truth = dict(zip(table["doc_id"].to_pylist(), table["lang"].to_pylist()))
     held_out = {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}

@@ -57,7 +57,9 @@ def test_odd_rows(spark):
     rows = [(1, [1.0, 0.0]), (2, [1e200, 1e200]), (2, [1e200, 1e200]), (3, [-1e-200, 0.0])]
     rows += [(4, [1.0, 2.0, 3.0]), (None, [1.0, 0.0]), *enumerate(unusable, 10)]
     found = sorted(search_all(cluttered(vectors(spark, rows)), 5))
-    assert [row[:3] for row in found] == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+    assert [row[:3] for row in found] == [
+        (1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)
+    ]
     assert [row.score for row in found[:2]] == pytest.approx([0.5**0.5, -1])
     assert search_all(vectors(spark, []), 5) == []
 

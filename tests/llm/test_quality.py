@@ -37,10 +37,14 @@ def mixed_labels() -> list[tuple[int, int]]:
 
 def test_weights_are_likelihood_ratios_over_all_texts(spark):
     texts = mixed_texts()
-    counts = np.array([np.bincount(hashed_ngrams(pa.array([t]))[0], minlength=BUCKETS) for t in texts])
+    counts = np.array(
+        [np.bincount(hashed_ngrams(pa.array([t]))[0], minlength=BUCKETS) for t in texts]
+    )
     raw, target = counts.sum(axis=0), counts[0:60:3].sum(axis=0)
     ratios = (target + SMOOTHING) / (raw * target.sum() / raw.sum() + SMOOTHING)
-    found = sorted(classify_quality(documents(spark, texts), labels(spark, mixed_labels()), 25).collect())
+    found = sorted(
+        classify_quality(documents(spark, texts), labels(spark, mixed_labels()), 25).collect()
+    )
     assert [row.log_weight for row in found] == pytest.approx(counts @ np.log(ratios))
     assert sum(row.keep for row in found) == sum(row.keep for row in found[:60]) == 25
 
@@ -66,7 +70,9 @@ def test_odd_rows(spark):
     rated = labels(spark, [*mixed_labels(), (63, 1), (1, None), (None, 1), (1000, 1), (91, 1)])
     kept = drop_low_quality(rows, cluttered(rated))
     assert kept.columns == rows.columns
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted([*range(60), 0, 90, None], key=str)
+    assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(
+        [*range(60), 0, 90, None], key=str
+    )
 
 
 @pytest.mark.parametrize("rated", [[], [(0, 1), (1, 1)], [(70, 0)]])
@@ -82,6 +88,10 @@ def test_accuracy_on_labels_that_were_held_out(spark, medium_data):
     known = read_table(spark, medium_data, "labels").where("doc_id % 2 = 0")
     found = classify_quality(read_table(spark, medium_data, "documents"), known)
     kept = dict(found.select("doc_id", "keep").collect())
-    held_out = [row for row in pq.read_table(f"{medium_data}/labels.parquet").to_pylist() if row["doc_id"] % 2]
+    held_out = [
+        row
+        for row in pq.read_table(f"{medium_data}/labels.parquet").to_pylist()
+        if row["doc_id"] % 2
+    ]
     assert np.mean([kept[row["doc_id"]] for row in held_out if row["quality"]]) >= 0.98
     assert np.mean([kept[row["doc_id"]] for row in held_out if not row["quality"]]) <= 0.1
