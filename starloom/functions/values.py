@@ -31,3 +31,8 @@ def row_hash(*columns: str, seed: int = 0) -> Column:
     """A 64-bit hash that stands for the values of these columns, to shuffle in their place."""
     # The hash passes over nulls, so it is also told where they are.
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def sql_text(text: str) -> str:
+    """The text as a literal in a SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

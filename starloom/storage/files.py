@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -66,12 +67,35 @@ def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def whole_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Give the block a new name in `parent` to write to, and remove that folder if it fails."""
+    name = uuid4().hex[:16]
+    try:
+        yield name
+    except BaseException:
+        file_system, location = _locate(spark, f"{parent}/{name}")
+        file_system.delete(location, True)
+        raise
+
+
 def last_record(spark: SparkSession, folder: str) -> dict | None:
-    """The record with the highest number in `folder`, if there is any."""
-    names = [name for name in names_in(spark, folder) if name.endswith(".json")]
-    if not names:
+    """The record with the highest number in `folder`, if there is any.
+
+    Numbers run from 1 without gaps, so it is found by bisection and the folder is never listed.
+    """
+
+    def is_missing(number: int) -> bool:
+        file_system, location = _locate(spark, _record_path(folder, number))
+        return not file_system.exists(location)
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+    if not last:
         return None
-    file_system, location = _locate(spark, f"{folder}/{names[-1]}")
+    file_system, location = _locate(spark, _record_path(folder, last))
     stream = file_system.open(location)
     try:
         text = _java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
@@ -82,7 +106,7 @@ def last_record(spark: SparkSession, folder: str) -> dict | None:
 
 def add_record(spark: SparkSession, folder: str, number: int, record: dict) -> None:
     """Add a numbered JSON file that appears whole or not at all. A number is given out once."""
-    path = f"{folder}/{number:010d}.json"
+    path = _record_path(folder, number)
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{folder}/_{uuid4().hex}")
     stream = file_system.create(draft, False)
@@ -92,3 +116,7 @@ def add_record(spark: SparkSession, folder: str, number: int, record: dict) -> N
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"another writer has added {path}")
+
+
+def _record_path(folder: str, number: int) -> str:
+    return f"{folder}/{number:010d}.json"

@@ -1,27 +1,31 @@
 """Parquet tables that change in one step.
 
 Every write goes to a new folder and counts once a small version file lists that folder. Readers
-thus never see a write that broke off, and a long read is not disturbed by the next write. Nothing
-is overwritten or deleted; `unused_folders` tells a retention job what it may remove. A table has
-one writer at a time.
+thus never see a write that broke off, and a long read is not disturbed by the next write. A write
+that fails removes its own folder. Nothing else is overwritten or deleted; `unused_folders` tells a
+retention job what it may remove. A table has one writer at a time.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from uuid import uuid4
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.values import row_hash
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.frames import union_all
-from starloom.operators.keyed import without_keys_in
-from starloom.operators.membership import with_keys_in
+from starloom.operators.keyed import join_on
 from starloom.storage import files
+from starloom.storage.buckets import KEY_HASH, read_buckets, write_buckets
 
+# A merged row says whether it removes its key, and which version it followed.
 REMOVED = "_removed"
-MAX_CHANGE_FOLDERS = 16
+WRITTEN = "_written"
+
+# The newest folders are folded into one when together they are this many times their largest. A
+# row is thus rewritten only each time the table has grown by that factor.
+FOLD_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,7 @@ class Version:
 
     With a `key`, a row in a later folder takes the place of the row with its key in earlier ones.
     With `by_partition`, each folder holds one partition, which is replaced as a whole.
+    `added_rows` counts the rows of the folders that were added to the first.
     """
 
     number: int
@@ -38,6 +43,9 @@ class Version:
     key: list[str]
     notes: dict
     by_partition: bool = False
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
+    added_rows: list[int] = field(default_factory=list)
 
     @property
     def struct(self) -> StructType:
@@ -49,12 +57,23 @@ class Version:
 
 
 class Table:
-    """The table in `folder`. Give a `key` to create one that rows can be merged into."""
+    """The table in `folder`.
+
+    Give a `key` to create one that rows can be merged into. It is bucketed by that key, or by
+    `bucket_by`: the columns by which its rows are looked up.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
+        self.bucket_by = list(bucket_by or key)
 
     def version(self) -> Version | None:
         """The published version, or None if no write has ever been completed."""
@@ -89,25 +108,32 @@ class Table:
         version = version or self.published()
         if not version.key or len(version.folders) == 1:
             return self._scan(version.struct, version.folders)
-        base = self._scan(version.struct, version.folders[:1])
-        changes = self._scan_in_order(version, version.folders[1:])
-        untouched = without_keys_in(base, changes, version.key)
-        return untouched.unionByName(_present(_latest(changes, version.key)))
+        return _present(_latest(self._scan_buckets(version, version.folders), version))
+
+    def read_partitions(self, column: str, values: Iterable[str]) -> DataFrame:
+        """The rows that `replace_partitions` wrote for these values. No other folder is opened."""
+        version, wanted = self.published(), {f"{column}={value}" for value in values}
+        folders = [folder for folder in version.folders if folder.partition("/")[2] in wanted]
+        return self._scan(version.struct, folders)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, which holds all or some of the key's columns."""
+        """The current rows that match `keys` in the columns that the table is bucketed by.
+
+        The keys are brought to the buckets. Of the table, only the matching rows are shuffled.
+        """
         version = self.published()
-        if len(version.folders) == 1:
-            return with_keys_in(self.read(version), keys, keys.columns, spread=version.key)
-        written = self._scan_in_order(version, version.folders)
-        matching = with_keys_in(written, keys, keys.columns, spread=version.key)
-        return _present(_latest(matching, version.key))
+        keys = keys.select(version.bucket_by)
+        hashes = keys.select(row_hash(*keys.columns).alias(KEY_HASH)).hint("shuffle_hash")
+        written = self._scan_buckets(version, version.folders)
+        near = _present(_latest(written.join(hashes, KEY_HASH, "left_semi"), version))
+        return join_on(near, keys, keys.columns, "left_semi")
 
     def stage(
         self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()
     ) -> Version:
         """Write the table's next content where readers do not see it yet."""
-        return self._next_version(rows.schema, self._write(rows, partition_by), notes)
+        staged = self._next_version(rows.schema, notes)
+        return replace(staged, folders=[self._write(rows, staged, partition_by)])
 
     def stage_where(
         self, rows: DataFrame, is_fit: Column, columns: Sequence[str]
@@ -117,10 +143,10 @@ class Table:
         One write sorts the rows into two folders. Also returns all rows as written, with all their
         columns, so that what was left out can be reported without computing it again.
         """
-        folder = self._write(rows.withColumn("fit", is_fit), ["fit"])
+        staged = self._next_version(rows.select(*columns).schema)
+        folder = self._write(rows.withColumn("fit", is_fit), staged, ["fit"])
         files.make_folder(self.spark, self.path(f"{folder}/fit=true"))
-        staged = self._next_version(rows.select(*columns).schema, f"{folder}/fit=true")
-        return staged, self._scan(rows.schema, [folder])
+        return replace(staged, folders=[f"{folder}/fit=true"]), self._scan(rows.schema, [folder])
 
     def publish(self, version: Version) -> None:
         files.add_record(self.spark, f"{self.folder}/versions", version.number, asdict(version))
@@ -132,30 +158,31 @@ class Table:
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, creating the table if need be. Rows and `notes` take effect together."""
-        live = self.version()
-        self.append_staged(self.stage(rows.select(live.struct.names) if live else rows), notes)
+        if live := self.version():
+            self._add(live, self._write(rows.select(live.struct.names), live), notes)
+        else:
+            self.replace(rows, notes)
 
     def append_staged(self, staged: Version, notes: Mapping | None = None) -> None:
         """Publish staged rows in addition to the table's, rather than in their place."""
-        live = self.version() or replace(staged, number=0, folders=[])
-        self.publish(live.followed_by([*live.folders, *staged.folders], notes))
+        if live := self.version():
+            self._add(live, *staged.folders, notes)
+        else:
+            self.publish(replace(staged, notes=dict(notes or {})))
 
     def merge(
         self, rows: DataFrame, notes: Mapping | None = None, remove_where: Column | None = None
     ) -> None:
         """Insert, replace or remove the row of each key in `rows`, which has no key twice.
 
-        Only `rows` are written, so the cost follows the change and not the table.
+        They are written beside the table's rows, which are not read.
         """
         marked = rows.withColumn(REMOVED, F.lit(False) if remove_where is None else remove_where)
-        live = self.version()
-        if live is None:
+        if live := self.version():
+            changes = marked.selectExpr(*live.struct.names, REMOVED, f"{live.number}L AS {WRITTEN}")
+            self._add(live, self._write(changes, live), notes)
+        else:
             self.replace(_present(marked), notes)
-            return
-        base, *changes = [*live.folders, self._write(marked.select(*live.struct.names, REMOVED))]
-        if len(changes) > MAX_CHANGE_FOLDERS:
-            changes = [self._write(_latest(self._scan_in_order(live, changes), live.key))]
-        self.publish(live.followed_by([base, *changes], notes))
 
     def replace_partitions(
         self, rows: DataFrame, column: str, values: Iterable[str], notes: Mapping | None = None
@@ -167,45 +194,79 @@ class Table:
         """
         schema = rows.drop(column).schema.jsonValue()
         live = self.version() or Version(0, schema, [], [], {}, by_partition=True)
-        written = self._write(rows, [column])
+        written = self._write(rows, live, [column])
         fresh = [name for name in files.names_in(self.spark, self.path(written)) if "=" in name]
         outdated = {*fresh, *(f"{column}={value}" for value in values)}
         kept = [folder for folder in live.folders if folder.partition("/")[2] not in outdated]
         self.publish(live.followed_by([*kept, *(f"{written}/{name}" for name in fresh)], notes))
 
     def compact(self) -> None:
-        """Rewrite a table that was appended to or merged into as one folder of current rows."""
+        """Rewrite a table that has grown in steps as one folder, a bucket per shuffle partition."""
         live = self.published()
         if len(live.folders) > 1 and not live.by_partition:
-            self.publish(live.followed_by([self._write(self.read(live))], None))
-
-    def _next_version(
-        self, schema: StructType, folder: str, notes: Mapping | None = None
-    ) -> Version:
+            same = Table(self.spark, self.folder, live.key, live.bucket_by)
+            same.replace(self.read(live), live.notes)
+
+    def _add(self, live: Version, folder: str, notes: Mapping | None) -> None:
+        """Publish one more folder, folded together with those before it if they are due."""
+        folders, sizes = [*live.folders, folder], [*live.added_rows, self._count(live, folder)]
+        if due := _due_for_folding(sizes):
+            folded = self._write(_latest(self._scan_buckets(live, folders[-due:]), live), live)
+            folders[-due:], sizes[-due:] = [folded], [self._count(live, folded)]
+        self.publish(replace(live.followed_by(folders, notes), added_rows=sizes))
+
+    def _next_version(self, schema: StructType, notes: Mapping | None = None) -> Version:
         live = self.version()
-        number = live.number + 1 if live else 1
-        return Version(number, schema.jsonValue(), [folder], self.key, dict(notes or {}))
+        return Version(
+            number=live.number + 1 if live else 1,
+            schema=schema.jsonValue(),
+            folders=[],
+            key=self.key,
+            notes=dict(notes or {}),
+            bucket_by=self.bucket_by,
+            buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
+        )
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = uuid4().hex[:16]
-        rows.write.partitionBy(*partition_by).parquet(self.path(folder))
+    def _write(self, rows: DataFrame, layout: Version, partition_by: Sequence[str] = ()) -> str:
+        with files.whole_folder(self.spark, self.path("")) as folder:
+            if layout.bucket_by:
+                write_buckets(rows, self.path(folder), layout.bucket_by, layout.buckets)
+            else:
+                rows.write.partitionBy(*partition_by).parquet(self.path(folder))
         return folder
 
+    def _count(self, version: Version, folder: str) -> int:
+        return self._scan(version.struct, [folder]).count()
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [self.path(folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths).to(schema.toNullable())
 
-    def _scan_in_order(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = version.struct.add(REMOVED, "boolean")
-        return union_all(
-            self._scan(schema, [folder]).withColumn("_written", F.lit(place))
-            for place, folder in enumerate(folders)
-        )
+    def _scan_buckets(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        """All that was written to the folders, in one scan, so that equal keys are in one task."""
+        schema = version.struct.add(REMOVED, "boolean").add(WRITTEN, "long")
+        if not version.bucket_by:
+            return self._scan(schema, folders)
+        pattern = self.path(f"{{{','.join(folders)}}}")
+        return read_buckets(self.spark, pattern, schema, version.buckets)
+
+
+def _due_for_folding(sizes: Sequence[int]) -> int:
+    """How many of the newest folders to fold. An empty one counts as one row."""
+    total = largest = due = 0
+    for count, size in enumerate(reversed(sizes), start=1):
+        total, largest = total + max(size, 1), max(largest, size, 1)
+        if total >= FOLD_GROWTH * largest:
+            due = count
+    return due
 
 
-def _latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return first_per_key(rows, key, [F.desc("_written")]).drop("_written")
+def _latest(rows: DataFrame, version: Version) -> DataFrame:
+    """The last written row of each key, found within the buckets. Without a key, all rows."""
+    if version.key:
+        rows = first_per_key(rows, [KEY_HASH, *version.key], [F.desc(WRITTEN)])
+    return rows.drop(KEY_HASH)
 
 
 def _present(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
+    return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, WRITTEN)

@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.functions.values import sql_text
 from starloom.storage import files
 from starloom.storage.scratch import scratch_path
 from starloom.storage.tables import Table, Version
@@ -44,6 +45,10 @@ class Warehouse:
         root = scratch_path(spark, "warehouse")
         return SessionWarehouse(spark, root, f"trial_{uuid4().hex[:12]}")
 
+    def beside(self, schema: str) -> "Warehouse":
+        """Another schema under the same root."""
+        return type(self)(self.spark, self.root, schema)
+
     def qualified(self, name: str) -> str:
         """The name by which SQL finds a table or view of this schema."""
         return f"`{self.schema}`.`{name}`"
@@ -57,8 +62,8 @@ class Warehouse:
         names = files.names_in(self.spark, self.folder)
         return [name for name in names if PLAIN_NAME.fullmatch(name) and self.table(name).exists()]
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{_checked(name)}", key)
+    def table(self, name: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.folder}/{_checked(name)}", key, bucket_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -94,7 +99,7 @@ class Warehouse:
             if catalog.getTable(qualified).tableType != "EXTERNAL":
                 raise ValueError(f"{qualified} exists and does not belong to this warehouse")
             if self.spark.table(qualified).schema.simpleString() == schema.simpleString():
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quoted(location)}")
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {sql_text(location)}")
                 return
             # Dropping an external table forgets its entry and leaves its files.
             self.spark.sql(f"DROP TABLE {qualified}")
@@ -105,7 +110,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
 
     def _create_schema(self) -> None:
-        location = _quoted(self.folder)
+        location = sql_text(self.folder)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{self.schema}` LOCATION {location}")
 
 
@@ -128,7 +133,3 @@ def _checked(name: str) -> str:
     if not PLAIN_NAME.fullmatch(name):
         raise ValueError(f"a name holds only letters, digits and underscores: {name!r}")
     return name
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -10,7 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from starloom.definitions import sql_definition
+from starloom.models.dimensions import DIMENSIONS
 from starloom.sources.tables import SCHEMAS, source_path
+from starloom.storage.warehouse import Warehouse
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -41,6 +43,13 @@ def assert_as_defined(result: DataFrame, name: str, data_dir: str) -> None:
     assert_matches_sql(result, sql_definition(name), data_dir)
 
 
+def assert_no_dangling_keys(warehouse: Warehouse) -> None:
+    fact = warehouse.read("fact_sales").collect()
+    for each in DIMENSIONS:
+        members = {key for (key,) in warehouse.read(each.name).select(each.key).collect()}
+        assert {row[each.key] for row in fact} <= members | {None}
+
+
 def defined_rows(name: str, data_dir: str) -> pd.DataFrame:
     """The rows of a SQL definition, to work out by hand what an estimate should come near."""
     rows = connect(data_dir).sql(sql_definition(name))
@@ -53,6 +62,21 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """How many rows went into shuffles when the frame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_shuffle = node.nodeName() == "Exchange"
+        own = node.metrics().apply("shuffleRecordsWritten").value() if is_shuffle else 0
+        return own + sum(below(node.children().apply(no)) for no in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in frame.toArrow().columns]))
 

@@ -9,7 +9,7 @@ from starloom.storage.scratch import SHARED_FOLDER_SETTING
 from starloom.storage.tables import Table, Version
 from starloom.storage.warehouse import Warehouse
 from tests import awkward
-from tests.samples import write_tables
+from tests.samples import sale, write_tables
 from tests.settings import paths_for_huge_inputs
 
 # The tests' jobs are over before the optimising compiler or large memory pages would pay off.
@@ -67,6 +67,17 @@ def data(tmp_path):
     return lambda **tables: write_tables(tmp_path / uuid4().hex, **tables)
 
 
+@pytest.fixture
+def result_of(spark, data):
+    """Runs a job on sales that differ from the usual one as given, and are numbered from 1."""
+
+    def run(job, *differences: dict, **tables):
+        report = [sale(number, **values) for number, values in enumerate(differences, start=1)]
+        return job(spark, data(sale_report=report, **tables))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "ware house"), f"test_{uuid4().hex}")

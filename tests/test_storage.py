@@ -12,7 +12,8 @@ from starloom.operators.frames import literal_rows
 from starloom.storage import tables
 from starloom.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_step, shared_folder
 from starloom.storage.warehouse import target_schema
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of, shuffled_rows
+from tests.settings import session_settings
 
 
 @pytest.fixture
@@ -67,7 +68,7 @@ def test_of_two_writers_the_second_is_refused(warehouse, pairs):
 
 
 def test_merges_insert_replace_and_remove_by_key(warehouse, pairs, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_FOLDERS", 2)
+    monkeypatch.setattr(tables, "FOLD_GROWTH", 2)
     table, expected = warehouse.table("t", ["key"]), {}
     for change in [{"a": 1, "b": 2, None: 3}, {"a": 0, None: 4}, {"c": 5}, {"b": 0}, {"b": 6}]:
         table.merge(pairs(*change.items()), remove_where=F.col("value") == 0)
@@ -133,3 +134,44 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster_session({}))
+
+
+def test_a_broken_write_leaves_no_folder_behind(spark, warehouse):
+    table = warehouse.table("t")
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(100, numPartitions=1).selectExpr("1 div (id - 99) AS value"))
+    assert table.unused_folders() == []
+
+
+def test_forty_equal_merges_write_each_row_twice_at_most(spark, warehouse):
+    table = warehouse.table("t", ["id"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        for start in range(0, 4000, 100):
+            table.merge(spark.range(start, start + 100, numPartitions=1))
+
+    written = spark.read.parquet(table.path("*")).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in written.collect()]
+    assert max(sizes) == 800 and sum(sizes) < 2 * 4000
+    assert table.published().number == 40 and len(table.published().folders) == 12
+    assert_same_rows(table.read(), zip(range(4000)))
+
+
+def test_appended_folders_are_folded_too(warehouse, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_GROWTH", 2)
+    table = warehouse.table("t")
+    for _ in range(5):
+        table.append(pairs(("a", 1)))
+    assert table.published().added_rows == [4]
+    assert_same_rows(table.read(), [("a", 1)] * 5)
+
+
+def test_the_stored_side_is_not_shuffled(spark, warehouse, as_if_huge):
+    table = warehouse.table("t", ["id"])
+    for size in (50_000, 1_000, 10):
+        table.merge(spark.range(size).withColumn("size", F.lit(size)))
+
+    assert "Exchange" not in plan_of(table.read())
+    found = table.rows_for(spark.range(9, 2009, 1000))
+    assert sorted(found.collect()) == [(9, 10), (1009, 50_000)]
+    assert 0 < shuffled_rows(found) < 20
+    assert spark.catalog.listTables(pattern="starloom_*") == []
