@@ -14,8 +14,8 @@ from starloom.functions.status import ORDER_STATUSES
 from starloom.models.lines import LINE_KEY, clean_rows, order_lines
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.gathered import Gathered
-from starloom.operators.membership import with_keys_in
 from starloom.operators.ordered import OrderedColumns
+from starloom.registry import job
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -56,8 +56,8 @@ class StatusHistory:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.versions = warehouse.table("status_history", (*LINE_KEY, "version"))
-        self.records = warehouse.table("status_records")
+        self.versions = warehouse.table("status_history", (*LINE_KEY, "version"), LINE_KEY)
+        self.records = warehouse.table("status_records", bucket_by=LINE_KEY)
 
     def start(self, lines: DataFrame) -> None:
         """Open version 1 of each of the report's cleaned lines."""
@@ -73,13 +73,12 @@ class StatusHistory:
         new = feed_records(delivery.rows, TRACKED)
         self.records.append(new)
         touched = materialize(new.select(*LINE_KEY).distinct(), "touched-lines")
-        from_feed = with_keys_in(self.records.read(), touched, LINE_KEY, spread=["row_id"])
         from_report = self.versions.rows_for(touched).where("valid_from IS NULL")
-        records = from_feed.unionByName(
+        records = self.records.rows_for(touched).unionByName(
             from_report.select(*LINE_KEY, *TRACKED), allowMissingColumns=True
         )
 
-        by_line = Gathered.by(LINE_KEY, records, sized_by=self.records.read())
+        by_line = Gathered.by(LINE_KEY, materialize(records, "touched-records"))
         periods = OrderedColumns(
             RECORD_ORDER,
             running={"version": F.lit(1)},
@@ -90,6 +89,7 @@ class StatusHistory:
         self.versions.merge(versions.withColumns(validity), delivery.notes)
 
 
+@job
 def order_status_history(
     spark: SparkSession,
     data_dir: str,
@@ -106,6 +106,7 @@ def order_status_history(
     return history.versions.read()
 
 
+@job
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often lines move from one status to another, and after how many hours on average."""
     report, feed = (read_source(spark, data_dir, name) for name in ("sale_report", "report_feed"))
@@ -126,6 +127,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return moves.select("from_status", "to_status", "moves", share.alias("share"), "mean_hours")
 
 
+@job
 def status_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and units in each status at the end of each day of the feed.
 

@@ -9,7 +9,7 @@ from starloom.models.lines import LINE_COLUMNS, LINE_KEY, clean_rows, located_li
 from starloom.models.states import resolve_states
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.keyed import join_on, prefixed, without_keys_in
-from starloom.operators.membership import with_keys_in
+from starloom.registry import job
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -23,11 +23,11 @@ def append_delivery(table: Table, delivery: Delivery, state_mapping: DataFrame)
     """Add the lines that the table lacks, each from its first row in its earliest batch."""
     offered = first_per_key(clean_rows(delivery.rows), LINE_KEY, ["batch_no", "row_id"])
     offered = materialize(offered.withColumnRenamed("batch_no", "added_in_batch"), "offered-lines")
-    known = with_keys_in(table.read(), offered.select(*LINE_KEY), LINE_KEY, spread=["row_id"])
-    new = without_keys_in(resolve_states(offered, state_mapping), known, LINE_KEY)
+    new = without_keys_in(resolve_states(offered, state_mapping), table.rows_for(offered), LINE_KEY)
     table.append(new, delivery.notes)
 
 
+@job
 def append_new_lines(
     spark: SparkSession,
     data_dir: str,
@@ -35,7 +35,7 @@ def append_new_lines(
     batches_per_step: int = BATCHES_PER_STEP,
 ) -> DataFrame:
     """Add newly delivered lines to the cleaned table. A stored line is never changed."""
-    table = (target or Warehouse.scratch(spark)).table(APPENDED_TABLE)
+    table = (target or Warehouse.scratch(spark)).table(APPENDED_TABLE, bucket_by=LINE_KEY)
     if not table.exists():
         no_batch = F.lit(None).cast("bigint")
         table.replace(located_lines(spark, data_dir).withColumn("added_in_batch", no_batch))
@@ -45,6 +45,7 @@ def append_new_lines(
     return table.read()
 
 
+@job
 def feed_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net effect of the feed: which cleaned lines are new, and which changed in what."""
     state_mapping = read_source(spark, data_dir, "state_mapping")

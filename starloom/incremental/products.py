@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.incremental.versions import STORED, beside_stored
 from starloom.models.dimensions import PRODUCT
 from starloom.models.lines import clean_rows, order_lines
+from starloom.registry import job
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -51,6 +52,7 @@ def merge_products(table: Table, delivery: Delivery) -> None:
     table.merge(PRODUCT.describe(products), delivery.notes)
 
 
+@job
 def merge_product_dimension(
     spark: SparkSession,
     data_dir: str,

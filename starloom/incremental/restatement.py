@@ -1,75 +1,89 @@
 """Daily sales kept by month, of which late and changed lines rewrite only their own months."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.values import sum_where
-from starloom.incremental.versions import STORED, superseding_lines
+from starloom.incremental.accounts import Accounts
+from starloom.incremental.versions import superseding_lines
 from starloom.models.lines import LINE_KEY, clean_rows, newest_rows, order_lines
+from starloom.registry import job
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
-KEPT_COLUMNS = (*LINE_KEY, "row_id", "order_date", "is_cancelled", "quantity", "order_value")
 TOUCHED = "touched_months"
 
+# A day's `feed_lines` come and go with their versions. Its `report_lines` start at zero here, and
+# fall below it as the feed replaces them. Its month is restated while either is not zero.
+SALES = Accounts(("order_date",), {"feed_lines": "from_feed", "report_lines": "NOT from_feed"})
+
 
 class DailySales:
-    """The current lines, and their daily totals in one folder per month.
+    """The current lines, and their daily accounts and totals in one folder per month.
 
-    The lines change first, and note which months that touches. The totals then follow and take the
-    same notes, so a run that stops in between leaves what the next one needs to catch up.
+    A step books what its lines add and take back, so no month's lines are added up again. The
+    bookings count once the lines are stored. Accounts and totals then follow and take the same
+    notes, so a run that stops in between leaves what the next one needs to catch up.
     """
 
     def __init__(self, warehouse: Warehouse):
+        self.bookings = warehouse.table("daily_sales_bookings")
         self.lines = warehouse.table("daily_sales_lines", LINE_KEY)
+        self.accounts = warehouse.table("daily_sales_accounts")
         self.totals = warehouse.table("daily_sales")
 
     def start(self, lines: DataFrame) -> None:
-        """Store the report's cleaned lines."""
-        self.lines.replace(lines.select(*KEPT_COLUMNS, F.lit(False).alias("from_feed")))
+        """Store and book the report's cleaned lines."""
+        staged = self.lines.stage(_shares(lines, from_feed=False))
+        months = self._book(self.lines.read(staged).withColumn("report_lines", F.lit(0)))
+        self.lines.publish(replace(staged, notes={TOUCHED: months}))
 
     def merge(self, delivery: Delivery) -> None:
-        """Store the newer versions of lines, and note the months that they enter or leave."""
-        offered = newest_rows(clean_rows(delivery.rows)).select(*KEPT_COLUMNS)
+        """Store and book the newer versions of lines."""
+        offered = _shares(newest_rows(clean_rows(delivery.rows)), from_feed=True)
         newer = superseding_lines(self.lines, materialize(offered, "offered-lines"))
         newer = materialize(newer, "newer-lines")
-
-        left = F.when(F.isnotnull(f"{STORED}row_id"), _month_name(f"{STORED}order_date"))
-        touched = newer.select(F.explode(F.array(_month_name("order_date"), left))).dropna()
-        months = [month for (month,) in touched.distinct().collect()]
+        months = self._book(newer, SALES.taken_back(newer))
         self.lines.merge(newer, {**delivery.notes, TOUCHED: months})
 
     def add_up(self) -> None:
-        """Write the totals that lag behind the lines: all at first, later the touched months."""
+        """Bring the touched months of the accounts and the totals level with the lines."""
         notes = self.lines.notes()
-        if not self.totals.exists():
-            months, totals = [], _daily_totals(self.lines.read(), restated=False)
-        elif self.totals.notes() != notes:
-            months = notes[TOUCHED]
-            lines = self.lines.read().where(_month_name("order_date").isin(months))
-            totals = _daily_totals(lines, restated=True)
-        else:
-            return
-        self.totals.replace_partitions(totals, "month", months, notes)
-
-
-def _month_name(day: str) -> Column:
-    number = F.year(day) * 100 + F.month(day)
+        months = notes[TOUCHED]
+        if self.accounts.notes() != notes:
+            old = [self.accounts.read_partitions("month", months)] if self.accounts.exists() else []
+            accounts = SALES.added_up(self.bookings.read(), *old).withColumn("month", _month())
+            self.accounts.replace_partitions(accounts, "month", months, notes)
+        if self.totals.notes() != notes:
+            totals = _daily_totals(self.accounts.read_partitions("month", months))
+            self.totals.replace_partitions(totals, "month", months, notes)
+
+    def _book(self, *shares: DataFrame) -> list[str]:
+        """Write down the sums of a step, and return the months that they touch."""
+        self.bookings.replace(SALES.added_up(*shares))
+        return [month for (month,) in self.bookings.read().select(_month()).distinct().collect()]
+
+
+def _shares(lines: DataFrame, from_feed: bool) -> DataFrame:
+    return SALES.shares(lines.withColumn("from_feed", F.lit(from_feed)), "from_feed")
+
+
+def _month() -> Column:
+    number = F.year("order_date") * 100 + F.month("order_date")
     return F.coalesce(number.cast("string"), F.lit("undated"))
 
 
-def _daily_totals(lines: DataFrame, restated: bool) -> DataFrame:
-    sold = ~F.col("is_cancelled")
-    days = lines.groupBy("order_date").agg(
-        F.count("*").alias("line_count"),
-        sum_where(sold, "quantity").alias("units"),
-        sum_where(sold, "order_value").alias("order_value"),
-    )
-    return days.withColumns({"restated": F.lit(restated), "month": _month_name("order_date")})
+def _daily_totals(accounts: DataFrame) -> DataFrame:
+    days = SALES.balances(accounts, "order_value").withColumn("month", _month())
+    restated = "bool_or(feed_lines != 0 OR report_lines != 0) OVER (PARTITION BY month) AS restated"
+    marked = days.selectExpr("order_date", "line_count", "units", "order_value", restated, "month")
+    return marked.where("line_count > 0")
 
 
+@job
 def restate_changed_months(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from starloom.models.facts import FACT, FACT_COLUMNS, FACT_KEY, fact_key, with_f
 from starloom.models.lines import LINE_KEY, clean_rows, located_lines, newest_rows
 from starloom.models.states import resolve_states
 from starloom.operators.keyed import without_keys_in
+from starloom.registry import job
 from starloom.session import side_by_side
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
@@ -25,7 +26,7 @@ class CurrentStar:
         self.fact = warehouse.table(f"current_{FACT}", LINE_KEY)
 
     def dimension(self, dimension: Dimension) -> Table:
-        return self.warehouse.table(f"current_{dimension.name}")
+        return self.warehouse.table(f"current_{dimension.name}", bucket_by=dimension.natural_key)
 
     def start(self, lines: DataFrame) -> None:
         """Write the dimensions and the fact of the report's cleaned lines."""
@@ -34,17 +35,22 @@ class CurrentStar:
         self.fact.replace(_fact_rows(lines.withColumn("from_feed", F.lit(False))))
 
     def merge(self, delivery: Delivery, state_mapping: DataFrame) -> None:
-        """Merge new and changed lines. Members come first, so no stored key ever dangles."""
-        offered = resolve_states(newest_rows(clean_rows(delivery.rows)), state_mapping)
-        offered = materialize(offered, "offered-lines")
-        self._add_members(offered)
+        """Merge new and changed lines. Members come first, so no stored key ever dangles.
+
+        Every version brings its members, described by the first row of the earliest batch, so the
+        dimensions too are the same however the feed is cut into steps.
+        """
+        rows = resolve_states(clean_rows(delivery.rows), state_mapping)
+        self._add_members(rows.withColumn("row_id", F.struct("batch_no", "row_id")))
+        offered = materialize(newest_rows(rows), "offered-lines")
         self.fact.merge(_fact_rows(superseding_lines(self.fact, offered)), delivery.notes)
 
     def _add_members(self, lines: DataFrame) -> None:
         def add(dimension: Dimension) -> None:
             table, members = self.dimension(dimension), dimension.build(lines)
             if table.exists():
-                members = without_keys_in(members, table.read(), dimension.natural_key)
+                members = materialize(members, "offered-members")
+                members = without_keys_in(members, table.rows_for(members), dimension.natural_key)
             table.append(members)
 
         side_by_side(self.warehouse.spark, add, DIMENSIONS, len(DIMENSIONS))
@@ -55,6 +61,7 @@ def _fact_rows(lines: DataFrame) -> DataFrame:
     return keyed.select(*FACT_COLUMNS, "sku", "row_id", "from_feed")
 
 
+@job
 def upsert_fact_sales(
     spark: SparkSession,
     data_dir: str,

@@ -17,7 +17,7 @@ def beside_stored(table: Table, rows: DataFrame) -> DataFrame:
     The table is first narrowed down to these keys, so pass rows that are cheap to read twice. A
     table that does not exist yet counts as empty, with the columns of `rows`.
     """
-    stored = table.rows_for(rows.select(*table.key)) if table.exists() else rows.limit(0)
+    stored = table.rows_for(rows) if table.exists() else rows.limit(0)
     return join_on(rows, prefixed(stored, STORED, table.key), table.key, "left")
 
 

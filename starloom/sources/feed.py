@@ -32,12 +32,18 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["row_id"], ["batch_no"])
 
 
+def grown_report(report: DataFrame, feed: DataFrame) -> DataFrame:
+    """The report with each feed row that it lacks, once. The report's numbering may have gaps."""
+    once = first_per_key(feed, ["row_index"], ["batch_no"])
+    return report.unionByName(once.join(report, "row_index", "left_anti").select(report.columns))
+
+
 def pending_deliveries(
     feed: DataFrame, notes: Mapping, batches_per_step: int = BATCHES_PER_STEP
 ) -> Iterator[Delivery]:
     """The batches that a table with these notes has not applied yet, in ascending steps.
 
-    Every step reads the stored table once, so a backlog is best applied in few steps.
+    Every step scans the stored table once, in place, so a backlog is best applied in few steps.
     """
     if batches_per_step < 1:
         raise ValueError("batches_per_step must be at least 1")

@@ -6,7 +6,8 @@ import pytest
 
 from starloom import jobs
 from starloom.incremental.star import CurrentStar
-from starloom.models.dimensions import DIMENSIONS
+from starloom.models.dimensions import DIMENSIONS, PRODUCT
+from starloom.storage.tables import Table
 from tests import awkward
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.samples import DELIVERED, add_rows, at_hour, notice, sale
@@ -103,3 +104,51 @@ def test_a_line_that_moves_again_after_a_stopped_restatement_counts_once(
     totals = jobs.restate_changed_months(spark, data_dir, warehouse)
 
     assert_same_rows(totals.select("order_date", "line_count"), [(march, 1)])
+
+
+@pytest.mark.parametrize("batches_per_step", [1, 2, 3])
+def test_a_month_that_a_line_only_passed_through_is_not_restated(spark, data, batches_per_step):
+    january, february, march, april = (date(2025, month, 1) for month in (1, 2, 3, 4))
+    report = [
+        sale(1, order_date=january), sale(2, order_date=february), sale(3, order_date=january)
+    ]
+    moves = enumerate([april, february, march], start=1)
+    feed = [notice(10 + no, batch_no=no, order_id="O1", order_date=day) for no, day in moves]
+    totals = jobs.restate_changed_months(
+        spark, data(sale_report=report, report_feed=feed), batches_per_step=batches_per_step
+    )
+    restated = {january: True, february: False, march: True}
+    assert_same_rows(totals, [(day, 1, 1, 100.0, flag) for day, flag in restated.items()])
+
+
+def test_restating_opens_the_folders_of_the_touched_months_only(
+    spark, warehouse, data, monkeypatch
+):
+    data_dir = data(
+        sale_report=[sale(month, order_date=date(2025, month, 1)) for month in (1, 2, 3)]
+    )
+    jobs.restate_changed_months(spark, data_dir, warehouse)
+    add_rows(data_dir, "report_feed", [notice(9, order_id="O3", qty=2)])
+    replace_partitions, read = Table.replace_partitions, []
+
+    def recording(table, rows, *arguments):
+        read.extend(rows.inputFiles())
+        replace_partitions(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "replace_partitions", recording)
+    jobs.restate_changed_months(spark, data_dir, warehouse)
+    assert read and all("month=202503" in file or "bookings" in file for file in read)
+
+
+@pytest.mark.parametrize("batches_per_step", [1, 2])
+def test_the_members_of_the_merged_fact_do_not_depend_on_the_step(
+    spark, warehouse, data, batches_per_step
+):
+    feed = [
+        notice(5, batch_no=1, order_id="A", size="S", asin="first"),
+        notice(4, batch_no=2, order_id="B", size="S", asin="late"),
+        notice(6, batch_no=2, order_id="A", size="L"),
+    ]
+    jobs.upsert_fact_sales(spark, data(report_feed=feed), warehouse, batches_per_step)
+    members = CurrentStar(warehouse).dimension(PRODUCT).read()
+    assert_same_rows(members.select("size", "asin"), [("S", "first"), ("L", "L1")])
