@@ -71,7 +71,9 @@ def shuffled_lookup(
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """`lookup` in a table that is known to be too large to broadcast."""
-    crowded = crowded_buckets(rows if sized_by is None else sized_by, key)
+    counted = rows if sized_by is None else sized_by
+    # A stream's keys cannot be counted ahead.
+    crowded = {} if counted.isStreaming else crowded_buckets(counted, key)
     if not crowded:
         return join_on(rows, table, key, how, nulls_match)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.sources.feed import stream_feed
 from starloom.sources.tables import source_path
-from starloom.storage.scratch import scratch_step
+from starloom.storage.scratch import materialize, scratch_step
 from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
 
@@ -34,6 +34,10 @@ class Batch:
         """To be stored with whatever the batch writes to a table."""
         return {"stream_batch": self.number}
 
+    def stored(self) -> "Batch":
+        """The batch with rows that can be read again without running the stream's steps again."""
+        return Batch(materialize(self.rows, "batch"), self.number)
+
     def is_due_for(self, table: Table) -> bool:
         """Whether the table has yet to take this batch in."""
         return table.notes().get("stream_batch") != self.number

@@ -3,36 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental.versions import beside_stored
 from starloom.models.dimensions import LOCATION
-from starloom.models.lines import LINE_KEY, clean_lines, clean_rows, located_lines
+from starloom.models.lines import LINE_COLUMNS, LINE_KEY, clean_rows, located_lines
 from starloom.models.states import resolve_states
+from starloom.registry import job
 from starloom.sources.tables import read_source
-from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
-from starloom.streaming.jobs import Batch, StreamJob, feed_in
+from starloom.streaming.jobs import StreamJob, feed_in
 
 LINES_TABLE = "live_lines"
 LOCATIONS_TABLE = "live_dim_location"
+INITIAL_TABLE = "live_dim_location_initial"
 
 
 def line_cleaner(warehouse: Warehouse, feed: DataFrame, state_mapping: DataFrame) -> StreamJob:
     """Keep the first row of each line. A late row with a lower number replaces the stored one.
 
-    The table itself is the state, so the lines are not held a second time in the state store.
+    The stream's state holds each line's first row, so a batch writes its lines and reads no table.
     """
     table = warehouse.table(LINES_TABLE, LINE_KEY)
-
-    def store(batch: Batch) -> None:
-        lines = clean_lines(batch.rows, state_mapping)
-        if table.exists():
-            paired = beside_stored(table, materialize(lines, "offered-lines"))
-            lines = paired.where("stored_row_id IS NULL OR row_id < stored_row_id")
-        table.merge(lines, batch.notes)
-
-    return StreamJob(warehouse, LINES_TABLE, feed, store)
+    values = F.struct(*[name for name in LINE_COLUMNS if name not in LINE_KEY])
+    rows = resolve_states(clean_rows(feed), state_mapping)
+    firsts = rows.groupBy(*LINE_KEY).agg(F.min_by(values, "row_id").alias("first"))
+    lines = firsts.select(*LINE_KEY, "first.*").select(*LINE_COLUMNS)
+    return StreamJob(warehouse, LINES_TABLE, lines, lambda batch: table.merge(batch.rows), "update")
 
 
+@job
 def stream_clean_lines(
     spark: SparkSession,
     data_dir: str,
@@ -50,33 +47,35 @@ def location_keeper(
 ) -> StreamJob:
     """Add the destinations that the `initial` location dimension lacks, and leave its own alone.
 
-    An added location remembers the row_id that describes it, so that an earlier row can still
-    take over if it arrives late.
+    The initial locations enter the stream's state with its first batch, so no batch reads a table.
+    An earlier row that arrives late takes over the description of an added location.
     """
-    table = warehouse.table(LOCATIONS_TABLE, LOCATION.natural_key)
+    key = LOCATION.natural_key
+    table, known = warehouse.table(LOCATIONS_TABLE, key), warehouse.table(INITIAL_TABLE)
     if not table.exists():
-        unseen = ["CAST(NULL AS timestamp_ntz) AS first_exported_at", "bigint(NULL) AS row_id"]
-        table.replace(initial.selectExpr("*", *unseen))
-
-    def store(batch: Batch) -> None:
-        rows = resolve_states(clean_rows(batch.rows), state_mapping)
-        seen = rows.groupBy(*LOCATION.natural_key).agg(
+        table.replace(initial.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS first_exported_at"))
+    if not known.exists():
+        known.replace(table.read().select(*key, F.lit(True).alias("is_initial")))
+
+    version = known.published()
+    seeds = warehouse.spark.readStream.schema(version.struct).parquet(known.path(*version.folders))
+    seen = (
+        resolve_states(clean_rows(feed), state_mapping)
+        .unionByName(seeds, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
             F.min_by("ship_country", "row_id").alias("ship_country"),
             F.min("exported_at").alias("first_exported_at"),
-            F.min("row_id").alias("row_id"),
+            F.bool_or("is_initial").alias("is_initial"),
         )
-        earliest = {
-            "ship_country": F.expr("if(stored_row_id < row_id, stored_ship_country, ship_country)"),
-            "first_exported_at": F.least("first_exported_at", "stored_first_exported_at"),
-            "row_id": F.least("row_id", "stored_row_id"),
-        }
-        paired = beside_stored(table, materialize(seen, "seen-locations"))
-        added = paired.where("stored_location_sk IS NULL OR stored_row_id IS NOT NULL")
-        table.merge(LOCATION.describe(added.withColumns(earliest)), batch.notes)
-
-    return StreamJob(warehouse, LOCATIONS_TABLE, feed, store)
+    )
+    added = LOCATION.describe(seen.where("is_initial IS NULL"))
+    return StreamJob(
+        warehouse, LOCATIONS_TABLE, added, lambda batch: table.merge(batch.rows), "update"
+    )
 
 
+@job
 def stream_location_dimension(
     spark: SparkSession,
     data_dir: str,
@@ -90,4 +89,4 @@ def stream_location_dimension(
         read_source(spark, data_dir, "state_mapping"),
         LOCATION.build(located_lines(spark, data_dir)),
     )
-    return job.catch_up().drop("row_id")
+    return job.catch_up()

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from starloom.quality.declared import rules_for
 from starloom.quality.freshness import ERROR_AFTER_DAYS, WARN_AFTER_DAYS
+from starloom.registry import job
+from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.jobs import Batch, StreamJob, feed_in
 
 MONITOR_TABLE = "live_quality"
+MARKS_TABLE = "live_quality_marks"
 
 # The counter for each column on which the report has a declared test.
 COUNTERS = {
@@ -39,27 +42,40 @@ def marked_rows(feed: DataFrame, window: str = "6 hours") -> DataFrame:
         **{f"older_than_{days}_days": age > days for days in (WARN_AFTER_DAYS, ERROR_AFTER_DAYS)},
     }
     word, bit = F.shiftright("row_index", 6), F.expr("shiftleft(1L, int(row_index & 63))")
-    return feed.groupBy(F.window("exported_at", window), word.alias("word")).agg(
+    marks = feed.groupBy(F.window("exported_at", window), word.alias("word")).agg(
         *[F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in counters.items()]
     )
+    return marks.select(F.col("window.start").alias("window_start"), "word", *counters)
 
 
 def counts_by_window(marks: DataFrame) -> DataFrame:
     """How many rows each counter of `marked_rows` holds in each window."""
-    counters = marks.drop("window", "word").columns
-    windows = marks.groupBy(F.col("window.start").alias("window_start"))
-    return windows.agg(*[F.sum(F.bit_count(name)).alias(name) for name in counters])
+    counters = marks.drop("window_start", "word").columns
+    return marks.groupBy("window_start").agg(
+        *[F.sum(F.bit_count(name)).alias(name) for name in counters]
+    )
 
 
 def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Keep the window counts in a table, and the bits behind them in the stream's state."""
+    """Store the words that a batch changes, and count its windows anew.
+
+    Files that hold only earlier windows are skipped by their statistics.
+    """
+    marks = warehouse.table(MARKS_TABLE, ["window_start", "word"])
+    counts = warehouse.table(MONITOR_TABLE, ["window_start"])
 
     def store(batch: Batch) -> None:
-        warehouse.table(MONITOR_TABLE).replace(counts_by_window(batch.rows))
+        changed = materialize(batch.rows, "changed-words")
+        marks.merge(changed)
+        (earliest,) = changed.agg(F.min("window_start").cast("string")).first()
+        recent = marks.read().where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz"))
+        touched = changed.select("window_start").distinct()
+        counts.merge(counts_by_window(recent).join(touched, "window_start", "left_semi"))
 
-    return StreamJob(warehouse, MONITOR_TABLE, marked_rows(feed), store, output_mode="complete")
+    return StreamJob(warehouse, MONITOR_TABLE, marked_rows(feed), store, "update")
 
 
+@job
 def stream_quality_monitor(
     spark: SparkSession,
     data_dir: str,

@@ -1,17 +1,20 @@
 """How long order lines take: from shipping to delivery, and from pending to anything else.
 
-Both pair a line's first opening notice with the first closing one at or after it. A late opening
-notice can make any earlier closing notice the right one, so the notices are kept in a table, and
-each batch pairs anew the lines that it touches.
+Both pair a line's first opening notice with the first closing one at or after it. The stream's
+state holds a line's first opening and its first and last closing time, which is all it takes unless
+the opening lies between the two. Only for such lines are the stored closing times looked up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import hours_between
 from starloom.models.lines import LINE_KEY, clean_rows
-from starloom.operators.lookup import lookup
+from starloom.operators.keyed import without_keys_in
 from starloom.operators.membership import with_keys_in
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
@@ -19,94 +22,109 @@ from starloom.streaming.jobs import Batch, StreamJob, feed_in
 
 DELIVERIES_TABLE = "live_delivery_times"
 STALLED_TABLE = "live_stalled_lines"
-NOTICE_COLUMNS = (*LINE_KEY, "exported_at", "row_id", "opens")
-
-
-def first_spans(notices: DataFrame) -> DataFrame:
-    """Each line's opened_at and closed_at, and the further columns of its opening notice."""
-    details = [name for name in notices.columns if name not in NOTICE_COLUMNS]
-    first = F.min(F.struct(F.col("exported_at").alias("opened_at"), "row_id", *details))
-    openings = notices.where("opens").groupBy(*LINE_KEY).agg(first.alias("first"))
-    openings = materialize(openings.select(*LINE_KEY, "first.*").drop("row_id"), "openings")
-    closings = (
-        lookup(notices.where("NOT opens"), openings.drop(*details), LINE_KEY, spread=["row_id"])
-        .where("exported_at >= opened_at")
-        .groupBy(*LINE_KEY)
-        .agg(F.min("exported_at").alias("closed_at"))
+
+
+def line_states(notices: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """A row of bounded size for each line, and one more for each of its `closing` times."""
+    opens, time = F.col("opens"), F.col("exported_at")
+    closing = F.explode(F.array_distinct(F.array(F.lit(None), F.when(~opens, time))))
+    opening = F.struct(time.alias("opened_at"), "row_id", *details)
+    return (
+        notices.withColumn("closing", closing)
+        .groupBy(*LINE_KEY, "closing")
+        .agg(
+            F.min(F.when(opens, opening)).alias("opening"),
+            F.min(F.when(~opens, time)).alias("first_closing"),
+            F.max(F.when(~opens, time)).alias("last_closing"),
+            F.max(time).alias("last_notice"),
+        )
     )
-    return openings.join(closings, list(LINE_KEY), "left")
 
 
-def _notices_of(notices: Table, lines: DataFrame, results: Table) -> DataFrame:
-    """The stored notices of these lines. Before there are results, that is all notices."""
-    if not results.exists():
-        return notices.read()
-    touched = materialize(lines.select(*LINE_KEY).distinct(), "touched-lines")
-    own = with_keys_in(notices.read(), touched, LINE_KEY, spread=["row_id"])
-    return materialize(own, "notices")
+def first_spans(batch: Batch, closings: Table) -> DataFrame:
+    """The opened_at, closed_at and details of each opened line in a stored batch of states."""
+    states = batch.rows.dropna(subset=LINE_KEY)
+    if batch.is_due_for(closings):
+        closings.append(states.select(*LINE_KEY, "closing").dropna(), batch.notes)
+    lines = states.where("closing IS NULL AND opening IS NOT NULL").select("*", "opening.*")
+    spans = lines.selectExpr("*", "if(first_closing < opened_at, NULL, first_closing) AS closed_at")
+
+    unsure = lines.where("first_closing < opened_at AND opened_at <= last_closing")
+    (earliest,) = unsure.agg(F.min("opened_at").cast("string")).first()
+    if earliest is None:
+        return spans
+    recent = closings.read().where(F.col("closing") >= F.lit(earliest).cast("timestamp_ntz"))
+    found = (
+        with_keys_in(recent, unsure.select(*LINE_KEY, "opened_at"), LINE_KEY, spread=["closing"])
+        .where("closing >= opened_at")
+        .groupBy(*LINE_KEY)
+        .agg(F.min("closing").alias("found"))
+    )
+    joined = spans.join(found, list(LINE_KEY), "left")
+    return joined.withColumn("closed_at", F.coalesce("closed_at", "found"))
 
 
 def delivery_timer(warehouse: Warehouse, feed: DataFrame, max_days: int = 14) -> StreamJob:
     """Keep the lines that were delivered within `max_days` of first being shipped."""
-    notices = warehouse.table(f"{DELIVERIES_TABLE}_notices")
+    closings = warehouse.table(f"{DELIVERIES_TABLE}_closings")
     deliveries = warehouse.table(DELIVERIES_TABLE, LINE_KEY)
 
     def store(batch: Batch) -> None:
-        if batch.is_due_for(notices):
-            notices.append(batch.rows, batch.notes)
-        spans = first_spans(_notices_of(notices, batch.rows, deliveries)).select(
+        spans = first_spans(batch.stored(), closings).where("first_closing IS NOT NULL")
+        times = spans.select(
             *LINE_KEY,
             F.col("opened_at").alias("shipped_at"),
             F.col("closed_at").alias("delivered_at"),
             hours_between("opened_at", "closed_at").alias("transit_hours"),
-            "service_level",
+            F.col("ship_service_level").alias("service_level"),
         )
         unmatched = F.expr(f"(transit_hours <= {24 * max_days}) IS NOT TRUE")
-        deliveries.merge(spans, batch.notes, remove_where=unmatched)
+        deliveries.merge(times, remove_where=unmatched)
 
-    rows = (
+    notices = (
         clean_rows(feed)
         .dropna(subset=LINE_KEY)
         .where("order_status IN ('shipped', 'delivered')")
         .withColumn("opens", F.expr("order_status = 'shipped'"))
-        .selectExpr(*NOTICE_COLUMNS, "ship_service_level AS service_level")
     )
-    return StreamJob(warehouse, DELIVERIES_TABLE, rows, store)
+    states = line_states(notices, ["ship_service_level"])
+    return StreamJob(warehouse, DELIVERIES_TABLE, states, store, "update")
 
 
 def stall_watcher(warehouse: Warehouse, feed: DataFrame, max_hours: int = 48) -> StreamJob:
     """Keep an alert for each line that was or is pending for more than `max_hours`.
 
-    Time is told by the newest export time seen. Besides its own lines, a batch looks at those
-    whose time runs out as it moves that clock on.
+    Time is told by the newest export time seen. Lines that are pending and still in time wait in a
+    table of their own, which each batch goes through as it moves that clock on.
     """
-    notices = warehouse.table(f"{STALLED_TABLE}_notices")
+    closings = warehouse.table(f"{STALLED_TABLE}_closings")
+    waiting = warehouse.table(f"{STALLED_TABLE}_waiting")
     alerts = warehouse.table(STALLED_TABLE, LINE_KEY)
-    allowed = F.expr(f"INTERVAL {max_hours} HOURS")
 
     def store(batch: Batch) -> None:
-        new = batch.rows.dropna(subset=LINE_KEY)
-        if batch.is_due_for(notices):
-            notices.append(new, batch.notes)
+        batch = batch.stored()
         old_clock = F.lit(alerts.notes().get("clock")).cast("timestamp_ntz")
-        time = batch.rows.agg(F.greatest(F.max("exported_at"), old_clock).cast("string")).first()[0]
-        clock = F.lit(time).cast("timestamp_ntz")
+        (time,) = batch.rows.agg(F.greatest(F.max("last_notice"), old_clock).cast("string")).first()
+        until = F.coalesce("moved_at", F.lit(time).cast("timestamp_ntz"))
+        in_time = until <= F.expr(f"pending_since + INTERVAL {max_hours} HOURS")
 
-        running_out = F.col("exported_at").between(old_clock - allowed, clock - allowed)
-        lines = new.unionByName(notices.read().where(F.col("opens") & running_out))
-        spans = first_spans(_notices_of(notices, lines, alerts)).selectExpr(
+        spans = first_spans(batch, closings).selectExpr(
             *LINE_KEY,
             "opened_at AS pending_since",
             "closed_at AS moved_at",
             "closed_at IS NULL AS still_pending",
         )
-        in_time = F.coalesce("moved_at", clock) <= F.col("pending_since") + allowed
-        alerts.merge(spans, {**batch.notes, "clock": time}, remove_where=in_time)
+        spans = materialize(spans, "spans")
+        waited = waiting.read() if waiting.exists() else spans.limit(0)
+        others = without_keys_in(waited, spans, LINE_KEY)
+        alerts.merge(spans.unionByName(others.where(~in_time)), {"clock": time}, in_time)
+        waiting.replace(spans.unionByName(others).where(in_time & F.col("still_pending")))
 
-    rows = clean_rows(feed).withColumn("opens", F.expr("order_status = 'pending'"))
-    return StreamJob(warehouse, STALLED_TABLE, rows.select(*NOTICE_COLUMNS), store)
+    notices = clean_rows(feed).withColumn("opens", F.expr("order_status = 'pending'"))
+    return StreamJob(warehouse, STALLED_TABLE, line_states(notices), store, "update")
 
 
+@job
 def stream_delivery_times(
     spark: SparkSession,
     data_dir: str,
@@ -118,6 +136,7 @@ def stream_delivery_times(
     return delivery_timer(target or Warehouse.scratch(spark), feed).catch_up()
 
 
+@job
 def stream_stalled_lines(
     spark: SparkSession,
     data_dir: str,

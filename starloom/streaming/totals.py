@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental.versions import STORED, beside_stored
+from starloom.incremental.accounts import Accounts
+from starloom.incremental.versions import beside_stored
 from starloom.models.lines import LINE_KEY, clean_rows, newest_rows
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.jobs import Batch, StreamJob, feed_in
@@ -12,32 +14,29 @@ from starloom.streaming.jobs import Batch, StreamJob, feed_in
 TOTALS_TABLE = "live_daily_sales"
 LINES_TABLE = "live_daily_sales_lines"
 
-GROUP = ("order_date", "sales_channel")
-COUNTS = ("line_count", "cancelled_lines", "units")
-
-# Values are added as decimals, which can be taken back without leaving a rounding error. A value
-# too large for that, or not a number, becomes the `outsize_value` of a row that counts its lines.
-EXACT = "decimal(38,14)"
-EXACT_LIMIT = 1e14
-ACCOUNT = (*GROUP, "outsize_value")
-FIGURES = (*COUNTS, "exact_value")
+SALES = Accounts(("order_date", "sales_channel"), {"cancelled_lines": "is_cancelled"})
 
 
 def sales_totaller(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
-    """Add each line's newest version to its day and channel, and take back the one it replaces."""
-    totals, lines = warehouse.table(TOTALS_TABLE, ACCOUNT), warehouse.table(LINES_TABLE, LINE_KEY)
+    """Add each line's newest version to its day and channel, and take back the one it replaces.
+
+    A streaming aggregation does not tell which value it has replaced, so the lines are kept in a
+    bucketed table rather than in the stream's state.
+    """
+    totals = warehouse.table(TOTALS_TABLE, SALES.key)
+    lines = warehouse.table(LINES_TABLE, LINE_KEY)
 
     def store(batch: Batch) -> None:
-        offered = materialize(_contributions(newest_rows(clean_rows(batch.rows))), "offered-lines")
+        offered = materialize(SALES.shares(newest_rows(clean_rows(batch.rows))), "offered-lines")
         paired = beside_stored(lines, offered)
         newer = paired.where("stored_row_id IS NULL OR row_id > stored_row_id")
         if lines.exists():
             newer = materialize(newer, "newer-lines")
         # The totals go first: once the lines are stored, what they replaced is no longer known.
         if batch.is_due_for(totals):
-            sums = _added_up(_bookings(newer))
+            sums = SALES.added_up(newer, SALES.taken_back(newer))
             if totals.exists():
-                sums = _added_up(sums.unionByName(totals.rows_for(sums.select(*ACCOUNT))))
+                sums = SALES.added_up(sums, totals.rows_for(sums))
             totals.merge(sums, batch.notes, remove_where=F.col("line_count") == 0)
         lines.merge(newer.select(offered.columns), batch.notes)
 
@@ -46,13 +45,10 @@ def sales_totaller(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
 
 def daily_sales(totals: DataFrame) -> DataFrame:
     """The stored totals with one row per day and channel."""
-    outsize = F.coalesce(F.sum(F.expr("outsize_value * line_count")), F.lit(0.0))
-    return totals.groupBy(*GROUP).agg(
-        *[F.sum(name).alias(name) for name in COUNTS],
-        (F.sum("exact_value").cast("double") + outsize).alias("net_value"),
-    )
+    return SALES.balances(totals, "net_value")
 
 
+@job
 def stream_daily_sales(
     spark: SparkSession,
     data_dir: str,
@@ -62,29 +58,3 @@ def stream_daily_sales(
     """Keep the feed's sales per order day and channel, each line counting in its newest version."""
     feed = feed_in(spark, data_dir, files_per_trigger)
     return daily_sales(sales_totaller(target or Warehouse.scratch(spark), feed).catch_up())
-
-
-def _contributions(lines: DataFrame) -> DataFrame:
-    """What each line adds to the totals, and where."""
-    return lines.withColumn("value", F.expr("if(is_cancelled, 0, order_value)")).selectExpr(
-        *LINE_KEY,
-        "row_id",
-        *GROUP,
-        f"if(value < {EXACT_LIMIT}, NULL, value) AS outsize_value",
-        "1L AS line_count",
-        "bigint(is_cancelled) AS cancelled_lines",
-        "if(is_cancelled, 0, quantity) AS units",
-        f"CAST(if(value < {EXACT_LIMIT}, value, 0) AS {EXACT}) AS exact_value",
-    )
-
-
-def _bookings(newer: DataFrame) -> DataFrame:
-    taken_back = newer.where("stored_row_id IS NOT NULL").selectExpr(
-        *[f"{STORED}{name} AS {name}" for name in ACCOUNT],
-        *[f"-{STORED}{name} AS {name}" for name in FIGURES],
-    )
-    return newer.select(*ACCOUNT, *FIGURES).unionByName(taken_back)
-
-
-def _added_up(bookings: DataFrame) -> DataFrame:
-    return bookings.groupBy(*ACCOUNT).agg(*[F.sum(name).alias(name) for name in FIGURES])

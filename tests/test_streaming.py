@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from starloom import jobs
+from starloom.storage.tables import Table
 from starloom.streaming import loading
 from starloom.streaming.jobs import feed_in
-from starloom.streaming.monitor import MONITOR_TABLE, quality_monitor
+from starloom.streaming.monitor import MARKS_TABLE, MONITOR_TABLE, quality_monitor
 from tests import awkward
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.samples import (
@@ -99,6 +100,36 @@ def test_the_monitor_tells_all_row_numbers_apart_and_counts_copies_once(after):
     assert after(jobs.stream_quality_monitor, *rows[3:]).first().row_count == len(rows)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "rows"),
+    [
+        ("stream_quality_monitor", MARKS_TABLE, 2),
+        ("stream_clean_lines", "live_lines", 128),
+        ("stream_location_dimension", "live_dim_location", 128),
+        ("stream_stalled_lines", "live_stalled_lines", 128),
+    ],
+)
+def test_equal_batches_emit_equally_many_rows_and_look_none_up(
+    spark, warehouse, data, monkeypatch, name, table, rows
+):
+    first, *others = (
+        [notice(no, status="Pending", ship_city=f"C{no}") for no in range(start, start + 128)]
+        for start in range(0, 512, 128)
+    )
+    data_dir = data(report_feed=first)
+    for batch in others:
+        add_rows(data_dir, "report_feed", batch)
+    monkeypatch.delattr(Table, "rows_for")
+    getattr(jobs, name)(spark, data_dir, warehouse, files_per_trigger=1)
+    assert warehouse.table(table).published().added_rows[-3:] == [rows] * 3
+
+
+def test_a_notice_between_two_deliveries_pairs_with_the_next_one(after):
+    job = jobs.stream_delivery_times
+    after(job, *(notice(hour, hour, order_id="O", status=DELIVERED) for hour in (1, 20, 30)))
+    assert after(job, notice(2, 5, order_id="O")).first().transit_hours == 15
+
+
 def test_a_running_stream_takes_in_files_as_they_land(spark, warehouse, data):
     data_dir = data(report_feed=[notice(1)])
     stream = quality_monitor(warehouse, feed_in(spark, data_dir, None)).start(every="1 second")
