@@ -10,7 +10,9 @@ from starloom.models.dimensions import DIMENSIONS, ORDER_STATUS
 from starloom.models.facts import FACT, FACT_KEY, build_marts
 from starloom.models.lines import clean_lines, located_lines
 from starloom.operators.frames import literal_rows, union_all
+from starloom.registry import job
 from starloom.session import side_by_side
+from starloom.sources.feed import grown_report
 from starloom.sources.state_list import parse_entries
 from starloom.sources.tables import read_source
 
@@ -52,14 +54,13 @@ def compare_marts(
     )
 
 
+@job
 def preview_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a rebuild with the feed's rows and the revised state list would change in each mart."""
     report = read_source(spark, data_dir, "sale_report")
-    feed = read_source(spark, data_dir, "report_feed").select(report.columns)
-    is_resent = F.col("row_index") <= report.agg(F.max("row_index")).scalar()
-    later_rows = feed.where(~is_resent.eqNullSafe(True))
+    grown = grown_report(report, read_source(spark, data_dir, "report_feed"))
     revised_list = parse_entries(read_source(spark, data_dir, "state_mapping_csv"))
 
-    next_lines = clean_lines(report.unionByName(later_rows), revised_list)
+    next_lines = clean_lines(grown, revised_list)
     old, new = side_by_side(spark, build_marts, [located_lines(spark, data_dir), next_lines])
     return compare_marts(spark, old, new)

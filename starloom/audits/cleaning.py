@@ -11,6 +11,7 @@ from starloom.models.staging import MEANINGLESS_COLUMN
 from starloom.operators.keyed import prefixed
 from starloom.operators.lookup import lookup
 from starloom.operators.membership import with_keys_in
+from starloom.registry import job
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
@@ -28,6 +29,7 @@ CORRECTIONS = {
 }
 
 
+@job
 def status_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class that each raw status text is given, so that new or misspelled ones are noticed."""
     report = read_source(spark, data_dir, "sale_report")
@@ -40,6 +42,7 @@ def status_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("raw_status", given_class, "row_count", "first_date", "last_date")
 
 
+@job
 def dropped_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that lose to an earlier row of their line, and where they differ from it.
 
@@ -62,6 +65,7 @@ def dropped_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("row_id", "kept_row_id", *LINE_KEY, differences)
 
 
+@job
 def cleaning_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each cleaning rule changes per month: how far the marts rest on defaults."""
     flags = {name: F.expr(applies) for name, applies in CORRECTIONS.items()}

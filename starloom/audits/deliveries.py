@@ -5,32 +5,35 @@ from pyspark.sql import functions as F
 
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedColumns
+from starloom.registry import job
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
 
+@job
 def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time span of each batch, and how much of it is repeated, resent or late.
 
-    row_count leaves out the repeated_rows. Of the others, resent_rows are numbered within the
-    report, and late_rows below the last row of the batch before.
+    row_count leaves out the repeated_rows. Of the others, resent_rows are in the report too, and
+    late_rows are numbered below a row of some earlier batch.
     """
     feed = read_source(spark, data_dir, "report_feed")
-    report_end = read_source(spark, data_dir, "sale_report").agg(F.max("row_index")).scalar()
+    reported = read_source(spark, data_dir, "sale_report").selectExpr("row_index", "true AS resent")
 
     ends = feed.groupBy("batch_no").agg(F.max("row_index").alias("batch_end"))
-    ends = OrderedColumns(["batch_no"], previous={"end_before": F.col("batch_end")}).in_slices(ends)
+    ends = OrderedColumns(["batch_no"], record={"end_before": F.col("batch_end")}).in_slices(ends)
     rows = lookup(feed, materialize(ends, "batch-ends"), ["batch_no"], spread=["row_index"])
-    number = F.col("row_index")
+    alike = [F.min(name).alias(name) for name in ("batch_no", "exported_at", "end_before")]
     return (
-        rows.groupBy("batch_no", "row_index", "exported_at", "end_before")
-        .count()
+        rows.groupBy("row_index")
+        .agg(*alike, F.count("*").alias("count"))
+        .join(reported, "row_index", "left")
         .groupBy("batch_no")
         .agg(
             F.count("*").alias("row_count"),
             F.sum(F.col("count") - 1).alias("repeated_rows"),
-            F.count_if(number <= report_end).alias("resent_rows"),
-            F.count_if(number < F.col("end_before")).alias("late_rows"),
+            F.count("resent").alias("resent_rows"),
+            F.count_if(F.expr("row_index < end_before")).alias("late_rows"),
             F.min("exported_at").alias("first_exported_at"),
             F.max("exported_at").alias("last_exported_at"),
         )

@@ -10,6 +10,7 @@ from starloom.operators.frames import literal_rows, union_all
 from starloom.plans.build import MARTS, build_from_sources
 from starloom.quality.declared import DECLARED_RULES
 from starloom.quality.rules import Rule
+from starloom.registry import job
 from starloom.storage.warehouse import Warehouse
 
 ENTRY_SCHEMA = (
@@ -37,6 +38,7 @@ def _null_counts(model: str, rows: DataFrame) -> DataFrame:
     return totals.unpivot(["model", "row_count"], rows.columns, "column_name", "null_count")
 
 
+@job
 def describe_marts(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

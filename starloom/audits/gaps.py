@@ -11,6 +11,7 @@ from starloom.operators.frames import union_all
 from starloom.operators.lookup import lookup
 from starloom.operators.membership import with_keys_in
 from starloom.operators.votes import majorities
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 # The key fields on which the lines of one order, or of one sku, normally agree.
@@ -49,6 +50,7 @@ def _cells(lines: DataFrame, peers: str, fields: Sequence[str]) -> DataFrame:
     return lines.unpivot(["row_id", F.col(peers).alias("peers")], texts, "column_name", "value")
 
 
+@job
 def suggest_gap_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose missing key fields from the other lines of the same order or the same sku."""
     return gap_repairs(order_lines(spark, data_dir))

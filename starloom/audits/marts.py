@@ -15,10 +15,12 @@ from starloom.models.dimensions import (
 from starloom.models.facts import with_foreign_keys, with_status_matches
 from starloom.models.lines import located_lines, order_lines
 from starloom.operators.frames import union_all
+from starloom.registry import job
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
 
+@job
 def dimension_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members whose lines disagree on an attribute, of which the dimension keeps one value."""
     described = [dimension for dimension in DIMENSIONS if dimension.attributes]
@@ -46,6 +48,7 @@ def _conflicts(variants: DataFrame, dimension: Dimension, attribute: str) -> Dat
     return members.where("distinct_values > 1").drop(*dimension.natural_key)
 
 
+@job
 def fact_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and value per month that reach the fact without the key of a dimension."""
     gaps = [
@@ -94,6 +97,7 @@ def reconcile(report: DataFrame, lines: DataFrame, fact: DataFrame, dates: DataF
     return days.groupBy(_order_month()).agg(*totals).withColumns(differences)
 
 
+@job
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month from the raw report through the cleaned lines to the fact."""
     needed = ("row_id", "quantity", "order_value", *DATE.inputs, *ORDER_STATUS.inputs)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import sum_where
 from starloom.operators.frames import literal_rows, union_all
+from starloom.registry import job
 from starloom.sources.tables import read_source
 
 
@@ -43,6 +44,7 @@ def _figures(table: DataFrame, names: Sequence[str], is_text: bool) -> DataFrame
     )
 
 
+@job
 def profile_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the raw report."""
     return profile_columns(read_source(spark, data_dir, "sale_report"))

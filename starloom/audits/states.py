@@ -8,11 +8,13 @@ from starloom.models.states import resolve_states, state_spelling
 from starloom.operators.lookup import lookup
 from starloom.operators.spelling import near_matches
 from starloom.operators.votes import majorities
+from starloom.registry import job
 from starloom.sources.state_list import parse_entries
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
 
+@job
 def state_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw state text resolves, and whether the list has no entry for it or several."""
     state_mapping = read_source(spark, data_dir, "state_mapping")
@@ -34,6 +36,7 @@ def state_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def suggest_state_mappings(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """The nearest listed name for each spelling that is neither a listed name nor a code."""
     state_mapping = read_source(spark, data_dir, "state_mapping")
@@ -56,6 +59,7 @@ def suggest_state_mappings(spark: SparkSession, data_dir: str, max_distance: int
     )
 
 
+@job
 def repair_state_from_postal_code(
     spark: SparkSession, data_dir: str, min_votes: int = 3
 ) -> DataFrame:
@@ -93,6 +97,7 @@ def revision_impact(lines: DataFrame, current: DataFrame, revised: DataFrame) ->
     )
 
 
+@job
 def mapping_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines, locations and value that the next revision of the state list would move."""
     current = read_source(spark, data_dir, "state_mapping")

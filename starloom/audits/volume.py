@@ -7,6 +7,7 @@ from starloom.functions.values import sum_where
 from starloom.models.lines import order_lines
 from starloom.operators.frames import carried_forward
 from starloom.quality.declared import FIRST_YEAR
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 
@@ -38,6 +39,7 @@ def volume_alerts(lines: DataFrame, baseline_days: int = 28, factor: int = 2) ->
     )
 
 
+@job
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days, missing ones included, with under half or over twice the usual number of lines."""
     return volume_alerts(order_lines(spark, data_dir))

@@ -18,7 +18,8 @@ class OrderedColumns:
     """New columns that look along a group of rows in `order`, which must leave no ties.
 
     Each mapping gives a new column's name and a value. The column holds that value of the
-    `previous` or the `following` row, or its `running` or `total` sum. Summed values are not null.
+    `previous` or the `following` row, its `running` or `total` sum, or its `record`: the greatest
+    in the rows before. Summed values are not null.
     """
 
     order: Sequence[Column | str]
@@ -26,6 +27,7 @@ class OrderedColumns:
     following: Mapping[str, Column] = field(default_factory=dict)
     running: Mapping[str, Column] = field(default_factory=dict)
     total: Mapping[str, Column] = field(default_factory=dict)
+    record: Mapping[str, Column] = field(default_factory=dict)
 
     def per_key(self, rows: Gathered) -> Gathered:
         """Add the columns with each key as a group. Only crowded keys need more than a window."""
@@ -47,10 +49,11 @@ class OrderedColumns:
         sliced = ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group})
 
         window = Window.partitionBy(*PIECE).orderBy(*self.order)
+        passed_on = {**self.previous, **self.following, **self.record}
         edges = {
             "_opens": F.lag("_slice").over(window).isNull(),
             "_closes": F.lead("_slice").over(window).isNull(),
-            **{f"_own_{name}": own for name, own in {**self.previous, **self.following}.items()},
+            **{f"_own_{name}": own for name, own in passed_on.items()},
         }
         local = materialize(sliced.withColumns({**self._within(PIECE), **edges}), "slices")
         joined = local.join(F.broadcast(self._carried(local)), PIECE, "left")
@@ -60,12 +63,14 @@ class OrderedColumns:
     def _within(self, partition: Sequence[str]) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*self.order)
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
             **{name: F.lag(value).over(window) for name, value in self.previous.items()},
             **{name: F.lead(value).over(window) for name, value in self.following.items()},
             **{name: F.sum(value).over(so_far) for name, value in self.running.items()},
             **{name: F.sum(value).over(whole) for name, value in self.total.items()},
+            **{name: F.max(value).over(before) for name, value in self.record.items()},
         }
 
     def _carried(self, local: DataFrame) -> DataFrame:
@@ -80,6 +85,7 @@ class OrderedColumns:
                 *[F.max(F.when(closes, F.col(f"_own_{n}"))).alias(n) for n in self.previous],
                 *[F.max(F.when(opens, F.col(f"_own_{n}"))).alias(n) for n in self.following],
                 *[F.max(F.when(closes, F.col(n))).alias(n) for n in (*self.running, *self.total)],
+                *[F.max(F.greatest(n, f"_own_{n}")).alias(n) for n in self.record],
             )
         )
         across = Window.partitionBy("_group").orderBy("_slice")
@@ -90,6 +96,7 @@ class OrderedColumns:
             **{name: F.lead(name).over(across) for name in self.following},
             **{name: F.sum(name).over(earlier) for name in self.running},
             **{name: F.sum(name).over(whole) for name in self.total},
+            **{name: F.max(name).over(earlier) for name in self.record},
         }
         return pieces.select(*PIECE, *[value.alias(f"_carry_{n}") for n, value in carries.items()])
 
@@ -99,6 +106,7 @@ class OrderedColumns:
             **{n: F.expr(f"if(_closes, `_carry_{n}`, `{n}`)") for n in self.following},
             **{n: F.expr(f"`{n}` + coalesce(`_carry_{n}`, 0)") for n in self.running},
             **{n: F.expr(f"coalesce(`_carry_{n}`, `{n}`)") for n in self.total},
+            **{n: F.greatest(f"_carry_{n}", n) for n in self.record},
         }
 
 

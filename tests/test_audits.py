@@ -52,6 +52,20 @@ def test_repeated_resent_and_late_feed_rows_are_told_apart(spark, data):
     )
 
 
+def test_a_row_in_a_gap_of_the_report_is_new_and_lateness_looks_at_all_batches(spark, data):
+    batches = {1: [3, 5, 10, 20], 2: [11], 3: [12], 4: [21]}
+    feed = [notice(number, batch_no=batch) for batch in batches for number in batches[batch]]
+    data_dir = data(sale_report=[sale(1), sale(5)], report_feed=feed)
+    audit = jobs.feed_batch_audit(spark, data_dir).select("batch_no", "resent_rows", "late_rows")
+    assert_same_rows(audit, [(1, 1, 0), (2, 0, 1), (3, 0, 1), (4, 0, 0)])
+
+
+def test_a_preview_takes_in_a_row_from_a_gap_of_the_report(spark, data):
+    data_dir = data(sale_report=[sale(1), sale(5)], report_feed=[notice(3), notice(3), notice(5)])
+    fact = jobs.preview_rebuild(spark, data_dir).where("model = 'fact_sales'")
+    assert_same_rows(fact, [("fact_sales", 2, 0, 1, 0)])
+
+
 def test_a_preview_shows_new_lines_and_renamed_states(spark, data):
     data_dir = data(
         sale_report=[sale(1), sale(2, ship_state="FN")],
