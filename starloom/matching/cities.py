@@ -7,6 +7,7 @@ from starloom.models.lines import raw_lines
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import lookup
 from starloom.operators.spelling import one_edit_links
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 
@@ -37,6 +38,7 @@ def spelling_clusters(lines: DataFrame) -> DataFrame:
     return described.select("spelling", "canonical_city", "cluster_size", "line_count")
 
 
+@job
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick one name for all near spellings of each city."""
     return spelling_clusters(raw_lines(spark, data_dir))

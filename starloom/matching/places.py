@@ -5,7 +5,7 @@ a postal code tells which city its other buyers mean. Evidence is counted in ord
 types the destination once, however many lines the order has.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
@@ -17,13 +17,14 @@ from starloom.operators.frames import union_all
 from starloom.operators.gathered import Gathered
 from starloom.operators.lookup import lookup
 from starloom.operators.spelling import near_matches
+from starloom.registry import job
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
 PLACE = LOCATION.natural_key
 CODE = "ship_postal_code"
-PLAIN_NAME = r"\A[a-z]+(?:[ .'-]+[a-z]+){0,3}\z"
-MAX_NAME_WORDS = 3
+PLAIN_NAME = r"\A[0-9 ]*+[a-z][a-z0-9 .'-]*+(?<![ .'-])\z"
+NAME_WORD = r"[a-z]++(?:['.-][a-z]++)*+|[0-9]++"
 
 # A name that leads one postal code with this many orders is a city, however else it is used.
 SURE_LEAD = 5
@@ -54,7 +55,8 @@ def known_cities(places: DataFrame) -> DataFrame:
     """The names that are cities, with their `support` in orders.
 
     A city is the most used name at its postal codes. A typo may lead a rarely used code by chance,
-    but most of its orders lie in codes that the proper name leads.
+    but most of its orders lie in codes that the proper name leads. A text with digits is more often
+    an address, so it needs a sure lead.
     """
     plain = places.where(F.col("text").rlike(PLAIN_NAME) & F.isnotnull(CODE))
     uses = _orders_by(plain.withColumnRenamed("text", "city"), CODE, "city")
@@ -64,8 +66,8 @@ def known_cities(places: DataFrame) -> DataFrame:
     leads = leaders.groupBy("city", "support").agg(
         F.sum("orders").alias("led"), F.max("orders").alias("best_lead")
     )
-    is_city = f"best_lead >= {SURE_LEAD} OR (led > 1 AND 2 * led > support)"
-    return leads.where(is_city).select("city", "support")
+    mostly_leads = "led > 1 AND 2 * led > support AND city NOT RLIKE '[0-9]'"
+    return leads.where(f"best_lead >= {SURE_LEAD} OR ({mostly_leads})").select("city", "support")
 
 
 def match_places(orders: Gathered) -> DataFrame:
@@ -91,14 +93,21 @@ def match_places(orders: Gathered) -> DataFrame:
 
 
 def _by_wording(places: DataFrame, cities: DataFrame, named: DataFrame) -> list[DataFrame]:
-    """Candidates among the runs of words in each text: exact, near the local city, or near any."""
-    words = F.regexp_extract_all("text", F.lit("[a-z]+(?:['.-][a-z]+)*"), 0)
-    runs = [F.array_join(F.slice("words", "first", n + 1), " ") for n in range(MAX_NAME_WORDS)]
+    """Candidates among the phrases of each text: exact, near the local city, or near any.
+
+    The phrases are the whole text and its runs of as many words as some city's name has. A typo
+    may have added or dropped a blank, so a run may also be a word longer or shorter.
+    """
+    lengths = cities.select(F.size(_words("city"))).distinct().collect()
+    lengths = {length + slip for (length,) in lengths for slip in (-1, 0, 1)} - {0}
+    runs = [
+        F.expr(f"transform(words, (word, at) -> array_join(slice(words, at + 1, {length}), ' '))")
+        for length in sorted(lengths)
+    ]
     phrases = (
-        places.withColumn("words", words)
-        .where("size(words) > 0")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("phrase", F.explode(F.array_distinct(F.array(*runs))))
+        places.where("text RLIKE '[a-z]'")
+        .withColumn("words", _words("text"))
+        .withColumn("phrase", F.explode(F.array_distinct(F.concat(F.array("text"), *runs))))
         .selectExpr("place", "state", "local_city", "phrase", "phrase = text AS is_whole")
     )
     phrases = materialize(phrases, "phrases")
@@ -125,6 +134,10 @@ def _by_wording(places: DataFrame, cities: DataFrame, named: DataFrame) -> list[
     return [_candidates(found, method, "distance") for found in (exact, local, elsewhere)]
 
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(NAME_WORD), 0)
+
+
 def _by_postal_code(places: DataFrame) -> list[DataFrame]:
     """Candidates for places whose text cannot be compared with a name."""
     foreign = places.where(is_other_script(F.col("text")))
@@ -171,6 +184,7 @@ def _most_used(places: DataFrame, key: list[str], value: str) -> DataFrame:
     return first_per_key(counted, key, [F.desc("orders"), value]).select(*key, value)
 
 
+@job
 def match_free_text_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match destinations typed as addresses, in another script or with typos to a known city."""
     report = read_source(spark, data_dir, "sale_report")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.models.lines import order_lines
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import lookup
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 # Marks that keep a sku and a listing code of the same text apart.
@@ -42,6 +43,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     return grouped.drop("component")
 
 
+@job
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the skus that belong to one article, through any number of renewed codes."""
     return identity_groups(order_lines(spark, data_dir))

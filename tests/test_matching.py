@@ -1,8 +1,12 @@
 """Telling which codes are one article and which texts are one place."""
 
+import pytest
+
 from starloom import jobs
+from starloom.matching import cities, products
 from starloom.models.dimensions import LOCATION
-from tests.comparing import assert_same_rows, defined_rows
+from starloom.operators.components import connected_components
+from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
 from tests.samples import sale
 
 
@@ -56,6 +60,35 @@ def test_free_text_is_matched_to_the_city_that_it_stands_for(spark, data):
     assert len({row.matched_location_sk for row in at_one_place}) == 1
 
 
+def test_names_of_many_words_or_with_digits_are_cities_too(spark, data):
+    long_name, numbered = "sahibzada ajit singh nagar", "north 24 parganas"
+    # Made-up addresses, and a misspelling on purpose.
+    expected = {
+        (long_name, 1.0): (long_name, "name", 0),
+        (numbered, 2.0): (numbered, "name", 0),
+        (f"plot 5, {long_name}", 3.0): (long_name, "address", 0),
+        (f"ward 7, {numbered} 700001", 4.0): (numbered, "address", 0),
+        ("north 24 pargnas", 2.0): (numbered, "spelling", 1),
+    }
+    report = sales_to([*expected, *[(long_name.title(), 1.0), (numbered.title(), 2.0)] * 50])
+    found = jobs.match_free_text_places(spark, data(sale_report=report))
+    matches = found.select("ship_city", "ship_postal_code", "matched_city", "method", "typos")
+    assert_same_rows(matches, [(*typed, *match) for typed, match in expected.items()])
+
+
+@pytest.mark.parametrize(
+    ("module", "name"), [(products, "product_identity_groups"), (cities, "city_spelling_clusters")]
+)
+def test_a_graph_in_several_parts_gives_the_same_groups(
+    spark, small_data, monkeypatch, module, name
+):
+    def in_four_parts(links):
+        return connected_components(links, links.count() // 4 + 1)
+
+    monkeypatch.setattr(module, "connected_components", in_four_parts)
+    assert_as_defined(getattr(jobs, name)(spark, small_data), name, small_data)
+
+
 def test_one_large_order_does_not_turn_its_typo_into_the_city(spark, data):
     bulk = [sale(no, order_id="bulk", sku=f"S{no}", ship_city="Marrapolis") for no in range(9, 30)]
     report = [*sales_to([("Marapolis", 110001.0)] * 3), *bulk]
