@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.values import sum_where
 from starloom.models.lines import POSTAL_REGION, UNKNOWN, order_lines
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 # What is known when an order is placed. The source blanks out quantity, price and currency once a
@@ -62,6 +63,7 @@ def learn_risk(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda lines: model.transform(hasher.transform(lines)).withColumn("risk", risk)
 
 
+@job
 def cancellation_risk_model(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:

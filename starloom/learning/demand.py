@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.models.lines import sold_lines
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 LAST_HISTORY_DAY = date(2025, 3, 3)
@@ -72,6 +73,7 @@ def _season_factor(units: dict[int, int]) -> float:
     return min(max((after / before) ** SEASON_WEIGHT, 1 / MAX_SEASON_FACTOR), MAX_SEASON_FACTOR)
 
 
+@job
 def category_demand_forecast(
     spark: SparkSession, data_dir: str, last_history_day: date = LAST_HISTORY_DAY
 ) -> DataFrame:

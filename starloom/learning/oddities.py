@@ -7,83 +7,108 @@ from starloom.functions.values import row_hash
 from starloom.models.lines import POSTAL_REGION, is_priced, order_lines
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import lower_medians
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
-# For each facet of a line: the columns that name its peers, and those compared among the peers.
-FACETS = {
-    "product": (("sku",), ("style", "size", "category")),
-    "price": (("b2b",), ("price_band",)),
-    "quantity": (("b2b", "is_cancelled"), ("quantity_band",)),
-    "channel": (("fulfilment",), ("sales_channel", "ship_service_level", "fulfilled_by")),
-    "destination": (("ship_city",), ("postal_region", "ship_country")),
-}
+# Each comparison: its facet, the columns that name a line's peers, and those compared among them.
+# A product is judged among the lines of its sku, of its style and of the whole shop.
+COMPARISONS = (
+    ("product", ("sku",), ("style", "size", "category")),
+    ("product", ("style",), ("category",)),
+    ("product", (), ("category",)),
+    ("price", ("b2b",), ("price_band",)),
+    ("quantity", ("b2b", "is_cancelled"), ("quantity_band",)),
+    ("channel", ("fulfilment",), ("sales_channel", "ship_service_level", "fulfilled_by")),
+    ("destination", ("ship_city",), ("postal_region", "ship_country")),
+)
+FACETS = tuple(dict.fromkeys(facet for facet, _, _ in COMPARISONS))
+
+# A price is set against the median of the first of these groups that has enough prices for one
+# wrong one not to be the median itself.
+PRICE_GROUPS = ("style", "category", "shop")
+MIN_PRICES = 3
 
 
 def score_lines(lines: DataFrame) -> DataFrame:
     """How unusual each cleaned line is, in all and by facet, and its `main_reason`.
 
-    A facet scores log2 of how many times rarer the line's values are among its peers than the
-    most common ones: 0 for the usual values, 10 for values a thousand times rarer. A line without
-    peers scores 0, since nothing speaks against it. The facets add up to `score`.
+    A comparison scores log2 of how many times rarer the line's values are among its peers than the
+    most common ones: 0 for the usual values, 10 for values a thousand times rarer. A line is not
+    its own peer. One without any scores by how rare that is. A facet takes its highest comparison,
+    and the facets add up to `score`.
     """
     scored = lines = _with_bands(lines)
     rarities = materialize(_rarities(lines), "rarities")
-    for no, facet in enumerate(FACETS):
-        cell = f"{facet}_cell"
-        known = rarities.where(f"facet_no = {no}").select("cell", "rarity")
-        known = known.toDF(cell, f"{facet}_score")
-        scored = lookup(scored, known, [cell], spread=["row_id"], sized_by=lines)
+    by_facet = {facet: [F.lit(0.0)] for facet in FACETS}
+    for no, (facet, _, _) in enumerate(COMPARISONS):
+        known = rarities.where(f"no = {no}").selectExpr(
+            f"cell AS cell_{no}", f"rarity AS rarity_{no}"
+        )
+        scored = lookup(scored, known, [f"cell_{no}"], spread=["row_id"], sized_by=lines)
+        by_facet[facet].append(F.col(f"rarity_{no}"))
 
-    scores = {facet: F.col(f"{facet}_score") for facet in FACETS}
+    scores = {facet: F.greatest(*found) for facet, found in by_facet.items()}
     highest = F.greatest(*scores.values())
     reasons = [F.when((score == highest) & (score > 0), facet) for facet, score in scores.items()]
-    return scored.fillna(0.0, [f"{facet}_score" for facet in FACETS]).select(
+    return scored.select(
         "row_id",
         "order_id",
         "sku",
         sum(scores.values()).alias("score"),
         F.coalesce(*reasons).alias("main_reason"),
-        *scores.values(),
+        *[score.alias(f"{facet}_score") for facet, score in scores.items()],
     )
 
 
 def _with_bands(lines: DataFrame) -> DataFrame:
-    """Add a hash of each facet's peers and of its cell, with prices and quantities in doublings."""
+    """Add hashes of each comparison's peers and cell, with prices and quantities in doublings."""
     measures = {
         "price": F.when(is_priced(), F.col("amount")),
         "quantity_band": F.ceil(F.log2(F.col("quantity") + 1.0)),
         "size": F.lower("size"),
         "fulfilled_by": F.lower("fulfilled_by"),
         "postal_region": F.expr(POSTAL_REGION),
+        "shop": F.lit(""),
     }
-    compared = {name for sides in FACETS.values() for side in sides for name in side}
-    needed = ["row_id", "order_id", "price", *sorted(compared - {"price_band"})]
+    compared = {name for _, peers, values in COMPARISONS for name in (*peers, *values)}
+    needed = ["row_id", "order_id", "price", "shop", *sorted(compared - {"price_band"})]
     lines = materialize(lines.withColumns(measures).select(*needed), "lines")
 
-    medians = lower_medians(lines.dropna(subset=["style", "price"]), ["style"], "price")
-    priced = lookup(lines, materialize(medians, "style-prices"), ["style"], spread=["row_id"])
+    prices = lines.unpivot("price", list(PRICE_GROUPS), "level", "group").dropna()
+    medians = lower_medians(prices, ["level", "group"], "price")
+    medians = materialize(medians.where(F.col("value_count") >= MIN_PRICES), "usual-prices")
+    priced = lines
+    for group in PRICE_GROUPS:
+        own = medians.where(F.col("level") == group).select("group", "median")
+        own = own.toDF(group, f"{group}_price")
+        priced = lookup(priced, own, [group], spread=["row_id"], sized_by=lines)
+    usual = F.coalesce(*[f"{group}_price" for group in PRICE_GROUPS])
     # A missing price is no matter of its size, and the declared tests already count those.
-    band = F.coalesce(F.rint(F.log2("price") - F.log2("median")), F.lit(0.0)).cast("int")
+    band = F.coalesce(F.rint(F.log2("price") - F.log2(usual)), F.lit(0.0)).cast("int")
     hashes = {}
-    for facet, (peers, values) in FACETS.items():
-        hashes |= {f"{facet}_peers": row_hash(*peers), f"{facet}_cell": row_hash(*peers, *values)}
+    for no, (_, peers, values) in enumerate(COMPARISONS):
+        hashes |= {f"peers_{no}": row_hash(*peers), f"cell_{no}": row_hash(*peers, *values)}
     return priced.withColumn("price_band", band).withColumns(hashes)
 
 
 def _rarities(lines: DataFrame) -> DataFrame:
-    """The rarity of each cell that is not the most common among its peers."""
-    cells = [
-        F.struct(F.lit(no), F.col(f"{facet}_peers").alias("p"), F.col(f"{facet}_cell").alias("c"))
-        for no, facet in enumerate(FACETS)
-    ]
-    stacked = lines.select(F.inline(F.array(*cells)).alias("facet_no", "peers", "cell"))
+    """The rarity of each cell that has any, to a line in it that leaves itself out."""
+    cells = [f"{no}, peers_{no}, cell_{no}" for no in range(len(COMPARISONS))]
+    stacked = lines.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (no, peers, cell)")
     counts = materialize(stacked.groupBy(stacked.columns).count(), "cell-counts")
-    most = counts.groupBy("facet_no", "peers").agg(F.max("count").alias("most"))
-    compared = lookup(counts, most, ["facet_no", "peers"], spread=["cell"])
-    rare = compared.where("count < most")
-    return rare.selectExpr("facet_no", "cell", "log2(most / count) AS rarity")
+    groups = counts.groupBy("no", "peers").agg(
+        F.sum("count").alias("lines"),
+        F.max("count").alias("most"),
+        F.expr("max(struct(count, cell)).cell != min(struct(-count, cell)).cell AS is_tied"),
+    )
+    groups = materialize(groups, "peer-groups")
+    alone = groups.groupBy("no").agg(F.expr("try_divide(sum(lines), count_if(lines = 1)) AS alone"))
+    compared = lookup(counts, groups, ["no", "peers"], spread=["cell"])
+    rare = compared.where("count < most OR is_tied OR lines = 1").join(F.broadcast(alone), "no")
+    return rare.selectExpr("no", "cell", "log2(if(lines = 1, alone, (most + 1) / count)) AS rarity")
 
 
+@job
 def score_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every line by how unusual its product, price, quantity, channel and destination are."""
     return score_lines(order_lines(spark, data_dir))

@@ -8,6 +8,7 @@ from starloom.functions.values import is_finite
 from starloom.models.lines import raw_lines
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import lower_medians
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 
 # The lines that a line is compared with, from the most alike to all of them.
@@ -50,6 +51,7 @@ def _peer_groups() -> Column:
     return F.posexplode(F.array(*groups)).alias("width", "peers")
 
 
+@job
 def estimate_missing_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each missing price, and those of one day a month, held out to show the accuracy."""
     price = F.abs("amount")

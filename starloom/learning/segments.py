@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.models.lines import first_rows
+from starloom.registry import job
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
 
@@ -33,8 +34,10 @@ def k_means(points: DataFrame, axes: Sequence[str], start: Column, segment_count
     """
     point, mean = F.array(*axes), F.array(*map(F.avg, axes)).alias("mean")
     centres = dict(points.groupBy(start).agg(mean).collect())
+    if not centres:
+        return start
     segment, restarted = start, False
-    for _ in range(MAX_PASSES if centres else 0):
+    for _ in range(MAX_PASSES):
         nearest = _nearest(axes, centres)
         moved = F.count_if(nearest["segment"] != segment).alias("moved")
         farthest = F.max(F.struct(nearest["distance"], point)).alias("farthest")
@@ -44,13 +47,13 @@ def k_means(points: DataFrame, axes: Sequence[str], start: Column, segment_count
         distance, outlier = max(row.farthest for row in found)
         settled = sum(row.moved for row in found) <= SETTLED_SHARE * sum(row.size for row in found)
         if settled and not restarted and (len(centres) == segment_count or distance < SAME_POINT):
-            break
+            return segment
         segment, centres = nearest["segment"], {row.segment: row.mean for row in found}
         unused = set(range(1, segment_count + 1)) - set(centres)
         restarted = bool(unused) and distance >= SAME_POINT
         if restarted:
             centres[min(unused)] = outlier
-    return segment
+    raise RuntimeError(f"the segments have not settled after {MAX_PASSES} passes")
 
 
 def _nearest(axes: Sequence[str], centres: dict[int, list[float]]) -> Column:
@@ -62,6 +65,7 @@ def _nearest(axes: Sequence[str], centres: dict[int, list[float]]) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
+@job
 def postal_area_segments(spark: SparkSession, data_dir: str, min_lines: int = 10) -> DataFrame:
     """Put postal codes into four segments by fast shipping, promotions and cancellations."""
     flags = {name: F.expr(counts) for name, counts in SHARES.items()}

@@ -4,10 +4,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom import jobs
+from starloom.learning import segments
 from starloom.learning.cancellations import FIRST_SCORED_DAY
 from starloom.learning.demand import LAST_HISTORY_DAY
 from starloom.learning.prices import HOLDOUT_DAY
@@ -137,6 +139,13 @@ def test_an_empty_segment_is_started_again_even_for_a_single_point(spark):
     assert_same_rows(points.groupBy(segment).count(), [(1, 500), (2, 500), (3, 1)])
 
 
+def test_segments_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    points = literal_rows(spark, zip(map(float, range(100))), "x double")
+    with pytest.raises(RuntimeError, match="not settled"):
+        k_means(points, ["x"], F.when(F.col("x") < 1, 1).otherwise(2), 2)
+
+
 def test_equal_postal_codes_share_a_segment_and_small_ones_get_none(spark, data):
     codes = [1.0] * 10 + [2.0] * 10 + [3.0] * 9 + [None] * 10
     report = [
@@ -165,6 +174,35 @@ def test_planted_errors_get_the_highest_scores_for_the_right_reason(spark, data)
     assert dict(zip(highest.order_id, highest.main_reason)) == {name: name for name in errors}
 
 
+def test_a_line_without_any_peers_is_judged_against_the_whole_shop(result_of):
+    unseen = dict.fromkeys(("sku", "style", "category", "ship_city"), "unseen")
+    scored = result_of(jobs.score_unusual_lines, unseen | {"amount": 1e7}, *[{}] * 300)
+    first, second = scored.orderBy(F.desc("score")).take(2)
+    assert first.row_id == 1 and second.score == 0
+    assert min(first.price_score, first.product_score, first.destination_score) > 8
+
+
+def test_most_errors_planted_in_real_lines_rank_in_the_top_twentieth(
+    spark, data, medium_data, lines
+):
+    # Errors that are made up for the test.
+    errors = [
+        lambda row: {"amount": 1000 * row["amount"]},
+        lambda row: {"qty": 400},
+        lambda row: {"category": "Footwear"},
+        lambda row: {"fulfilled_by": "Pigeon"},
+        lambda row: {"amount": 1e7} | dict.fromkeys(("sku", "style"), f"new {row['row_index']}"),
+    ]
+    chosen = lines[lines.amount > 0].sort_values("row_id").row_id.sample(50, random_state=1)
+    planted = dict(zip(chosen, errors * 10))
+    report = pq.read_table(f"{medium_data}/sale_report.parquet").to_pylist()
+    report = [row | planted.get(row["row_index"], dict)(row) for row in report]
+
+    scored = jobs.score_unusual_lines(spark, data(sale_report=report)).toPandas()
+
+    assert chosen.isin(scored.nlargest(len(scored) // 20, "score").row_id).mean() >= 0.9
+
+
 def test_every_line_gets_a_finite_score(spark, awkward_data):
     scored = jobs.score_unusual_lines(spark, awkward_data).toPandas()
     assert sorted(scored.row_id) == sorted(defined_rows("int_sales", awkward_data).row_id)
