@@ -12,6 +12,7 @@ from starloom.functions.dates import calendar_attributes
 from starloom.functions.keys import plain_decimal_text, surrogate_key
 from starloom.models.lines import located_lines, order_lines
 from starloom.operators.dedupe import first_per_key
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
@@ -152,26 +153,31 @@ def _rebuild(dimension: Dimension, lines: DataFrame, target: Warehouse | None) -
     return warehouse.replace(dimension.name, dimension.build(lines))
 
 
+@job
 def dim_date(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the date dimension: the calendar attributes of each day that has an order line."""
     return _rebuild(DATE, order_lines(spark, data_dir), target)
 
 
+@job
 def dim_product(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the product dimension: each sku, style and size with its listing and category."""
     return _rebuild(PRODUCT, order_lines(spark, data_dir), target)
 
 
+@job
 def dim_location(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the location dimension: each city, resolved state and postal code shipped to."""
     return _rebuild(LOCATION, located_lines(spark, data_dir), target)
 
 
+@job
 def dim_channel(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
     """Rebuild the channel dimension: each sales channel, fulfilment and service level in use."""
     return _rebuild(CHANNEL, order_lines(spark, data_dir), target)
 
 
+@job
 def dim_order_status(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

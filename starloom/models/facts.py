@@ -1,6 +1,6 @@
 """The sales fact: the measures of each order line and the keys of its five dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from starloom.functions.keys import surrogate_key
 from starloom.models.dimensions import DIMENSIONS, ORDER_STATUS, Dimension
 from starloom.models.lines import LINE_KEY, UNKNOWN, located_lines
 from starloom.operators.lookup import lookup
+from starloom.registry import job
 from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 
@@ -64,9 +65,7 @@ def build_fact(lines: DataFrame, statuses: DataFrame | None = None) -> DataFrame
 
     `statuses` is the status dimension of these lines, if it has been built already.
     """
-    statuses = ORDER_STATUS.build(lines) if statuses is None else statuses
-    keyed = with_foreign_keys(lines).withColumn(FACT_KEY, fact_key())
-    return with_status_matches(keyed, statuses).select(*FACT_COLUMNS)
+    return link_fact(lines, {}, statuses)
 
 
 def build_marts(lines: DataFrame) -> dict[str, DataFrame]:
@@ -75,26 +74,49 @@ def build_marts(lines: DataFrame) -> dict[str, DataFrame]:
     return {each.name: each.build(lines) for each in DIMENSIONS} | {FACT: build_fact(lines)}
 
 
-def link_fact(lines: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def link_fact(
+    lines: DataFrame, dimensions: Mapping[str, DataFrame], statuses: DataFrame | None = None
+) -> DataFrame:
     """The fact table with its keys looked up in given dimension tables, by name.
 
     For dimensions that were not built from these very lines, such as curated ones or those of an
-    earlier load. A line whose member is missing stays, with a null key.
+    earlier load. A line whose member is missing stays, with a null key. The keys of dimensions that
+    are not given are computed, as by `build_fact`.
     """
-    linked = lines = lines.withColumn("courier_status", _courier_or_unknown())
-    for dimension in DIMENSIONS:
+    linked = with_foreign_keys(lines, [each for each in DIMENSIONS if each.name not in dimensions])
+    if ORDER_STATUS.name not in dimensions:
+        statuses = ORDER_STATUS.build(lines) if statuses is None else statuses
+        linked = with_status_matches(linked, statuses)
+    for dimension in (each for each in DIMENSIONS if each.name in dimensions):
         members = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         if dimension is ORDER_STATUS:
-            members = members.withColumn("courier_status", _courier_or_unknown())
+            members, linked, lines = (
+                rows.withColumn("courier_status", _courier_or_unknown())
+                for rows in (members, linked, lines)
+            )
         linked = lookup(linked, members, dimension.natural_key, spread=["row_id"], sized_by=lines)
     return linked.withColumn(FACT_KEY, fact_key()).select(*FACT_COLUMNS)
 
 
+def stored_dimensions(warehouse: Warehouse, except_for: Collection[str] = ()) -> dict[
+    str, DataFrame
+]:
+    """The dimensions that a warehouse holds, by name."""
+    names = [each.name for each in DIMENSIONS if each.name not in except_for]
+    return {name: warehouse.read(name) for name in names if warehouse.table(name).exists()}
+
+
 def _courier_or_unknown() -> Column:
     return F.coalesce("courier_status", F.lit(UNKNOWN))
 
 
+@job
 def fact_sales(spark: SparkSession, data_dir: str, target: Warehouse | None = None) -> DataFrame:
-    """Rebuild the fact. Its keys are those of the dimensions built from the same report."""
-    fact = build_fact(located_lines(spark, data_dir))
-    return (target or Warehouse.scratch(spark)).replace(FACT, fact)
+    """Rebuild the fact alone. Its keys are looked up in those dimensions that the target holds.
+
+    The other keys are those that dimensions built from the same report would have.
+    """
+    warehouse = target or Warehouse.scratch(spark)
+    unused = [name for dimension in DIMENSIONS for name in dimension.attributes]
+    lines = materialize(located_lines(spark, data_dir).drop(*unused), "lines")
+    return warehouse.replace(FACT, link_fact(lines, stored_dimensions(warehouse)))

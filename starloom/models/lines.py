@@ -13,6 +13,7 @@ from starloom.models.staging import stage
 from starloom.models.states import resolve_states, state_spelling
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.gathered import Gathered
+from starloom.registry import job
 from starloom.sources.tables import read_source
 
 LINE_KEY = ("order_id", "sku")
@@ -168,6 +169,7 @@ def located_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(report, read_source(spark, data_dir, "state_mapping"))
 
 
+@job
 def int_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully cleaned lines, also registered as the session's view int_sales."""
     lines = located_lines(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.registry import job
 from starloom.sources.tables import REPORT_COLUMNS, read_source
 
 RENAMED = {
@@ -25,6 +26,7 @@ def staging_select(source: str) -> str:
     return f"SELECT {columns} FROM {source}"
 
 
+@job
 def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged report, also registered as the session's view stg_sales."""
     staged = stage(read_source(spark, data_dir, "sale_report"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.models.dimensions import CHANNEL, DATE, LOCATION, ORDER_STATUS, PRODUCT, Dimension
-from starloom.models.facts import FACT, build_fact, link_fact
+from starloom.models.facts import FACT, link_fact, stored_dimensions
 from starloom.models.glossary import documented
 from starloom.models.lines import clean_lines
 from starloom.models.staging import stage, staging_select
 from starloom.operators.frames import literal_rows, row_counts, union_all
+from starloom.registry import job
 from starloom.session import DEFAULT_THREADS, side_by_side
 from starloom.sources.export import REPORT_TABLE
 from starloom.sources.tables import REPORT_SCHEMA, read_source, source_path
@@ -39,7 +40,8 @@ def build_models(
     """Build the two views and the marts in `select` from the Parquet report at `report_path`.
 
     The report is cleaned once and stored, so all marts rest on the same lines and only that one
-    step shuffles them. Each table replaces its predecessor in one step, the fact last.
+    step shuffles them. Each table replaces its predecessor in one step, the fact last. It is
+    matched against the stored dimensions that were not selected, so none of its keys dangles.
 
     With `resume`, the last build is carried on: the tables it finished are kept, and the others
     are built from the lines it stored. Returns the source, the views and the marts by name.
@@ -64,7 +66,8 @@ def build_models(
     dimensions = [dimension for dimension in BUILD_ORDER if dimension.name in select]
     marts = dict(side_by_side(spark, ensure_dimension, dimensions, threads))
     if FACT in select:
-        marts[FACT] = ensure(FACT, lambda: build_fact(lines, marts.get(ORDER_STATUS.name)))
+        earlier = stored_dimensions(warehouse, except_for=marts)
+        marts[FACT] = ensure(FACT, lambda: link_fact(lines, earlier, marts.get(ORDER_STATUS.name)))
     return {REPORT_TABLE: report, "stg_sales": stage(report), "int_sales": lines, **marts}
 
 
@@ -74,6 +77,11 @@ def build_from_sources(warehouse: Warehouse, data_dir: str, **options) -> dict[s
     return build_models(warehouse, source_path(data_dir, REPORT_TABLE), state_mapping, **options)
 
 
+def with_dependants(select: Collection[str]) -> list[str]:
+    """The selected marts and those that depend on them. The fact depends on every dimension."""
+    return sorted({*select, FACT}) if select else []
+
+
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The models that an earlier session built, by name, entered into this session's catalog."""
     run = warehouse.table(LINES_TABLE).published().notes
@@ -134,6 +142,7 @@ def build_log(warehouse: Warehouse) -> DataFrame:
     return literal_rows(spark, runs, "model string, built_in_run bigint").join(counts, "model")
 
 
+@job
 def build_star_schema(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
@@ -143,10 +152,12 @@ def build_star_schema(
     return measure_models(warehouse)
 
 
+@job
 def fact_sales_by_lookup(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
-    """Build the dimensions, then the fact by joining the lines to the five stored tables."""
+    """Build the fact by joining the lines to the stored dimensions. Only missing ones are built."""
     warehouse = target or Warehouse.scratch(spark)
-    models = build_from_sources(warehouse, data_dir, select=DIMENSION_NAMES)
-    return warehouse.replace(FACT, link_fact(models["int_sales"], models))
+    found = stored_dimensions(warehouse)
+    models = build_from_sources(warehouse, data_dir, select=set(DIMENSION_NAMES) - set(found))
+    return warehouse.replace(FACT, link_fact(models["int_sales"], models | found))

@@ -12,6 +12,7 @@ from starloom.plans.build import build_from_sources
 from starloom.quality.checks import Models, failing_rows, findings
 from starloom.quality.declared import rules_for
 from starloom.quality.rules import AcceptedValues
+from starloom.registry import job
 from starloom.sources.feed import without_repeats
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -20,6 +21,7 @@ from starloom.storage.warehouse import Warehouse
 FAILING_FACTS_TABLE = "failing_fact_rows"
 
 
+@job
 def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that break a declared value list, with the number of rows that hold each."""
     needed = ("row_id", "currency", *ORDER_STATUS.inputs, *CHANNEL.inputs)
@@ -44,14 +46,16 @@ def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unique_failing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate keys that several rows of a mart hold.
 
     natural_keys tells the causes apart: it is above 1 where different fields join to the same
     text, like ('a-b', 'c') and ('a', 'b-c'), and 1 where the status match doubled a line.
     """
-    lines = located_lines(spark, data_dir)
-    dimensions = build_dimensions(lines)
+    needed = ["row_id", "order_id", *(name for each in DIMENSIONS for name in each.inputs)]
+    lines = materialize(located_lines(spark, data_dir).select(*needed), "lines")
+    dimensions = {each.name: each.build(lines) for each in DIMENSIONS}
     keyed = with_foreign_keys(lines, [ORDER_STATUS]).withColumn("own_sk", F.col(ORDER_STATUS.key))
     # Of the rows that a line gives, exactly one has the line's own status key.
     fact_keys = with_status_matches(keyed, dimensions[ORDER_STATUS.name]).select(
@@ -82,6 +86,7 @@ def missing_members(rows: DataFrame, dimensions: Models) -> DataFrame:
     )
 
 
+@job
 def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension keys that must be added before the feed's rows can enter the fact."""
     rows = without_repeats(clean_rows(read_source(spark, data_dir, "report_feed")))
@@ -89,6 +94,7 @@ def relationship_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_members(rows, build_dimensions(located_lines(spark, data_dir)))
 
 
+@job
 def failing_fact_rows(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

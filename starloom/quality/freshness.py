@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.registry import job
 from starloom.sources.tables import read_source
 
 WARN_AFTER_DAYS = 7
@@ -32,6 +33,7 @@ def freshness(
     return checks.withColumns({"age_days": age, "status": status.otherwise("error")})
 
 
+@job
 def source_freshness(
     spark: SparkSession, data_dir: str, as_of: Sequence[date] = CHECK_DAYS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.values import names_where
 from starloom.models.lines import raw_lines
 from starloom.quality.declared import COUNTRIES, CURRENCIES, FIRST_YEAR, SERVICE_LEVELS
+from starloom.registry import job
 from starloom.storage.warehouse import Warehouse
 
 PASSING_TABLE = "passing_lines"
@@ -47,6 +48,7 @@ def split_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.replace(QUARANTINE_TABLE, judged.where("failed_columns != ''"))
 
 
+@job
 def quarantine_failing_lines(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

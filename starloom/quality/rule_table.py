@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import literal_rows, union_all
 from starloom.quality.checks import count_failures, failing_rows
 from starloom.quality.rules import AcceptedValues, Expression, NotNull, Rule, Unique
+from starloom.registry import job
 from starloom.sources.export import REPORT_TABLE
 from starloom.sources.tables import REPORT_TYPES, read_source
 from starloom.storage.warehouse import Warehouse
@@ -92,6 +93,7 @@ def broken_rules_by_row(report: DataFrame, passes: Iterable[Rules]) -> DataFrame
     return rows.selectExpr("row_index", "broken AS rule_ids", "bigint(size(broken)) AS rule_count")
 
 
+@job
 def run_rule_table(
     spark: SparkSession, data_dir: str, rules_per_pass: int = RULES_PER_PASS
 ) -> DataFrame:
@@ -101,6 +103,7 @@ def run_rule_table(
     return union_all(check_report(report, rules) for rules in passes)
 
 
+@job
 def rule_table_failing_rows(
     spark: SparkSession,
     data_dir: str,

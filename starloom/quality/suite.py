@@ -14,6 +14,7 @@ from starloom.plans.build import build_from_sources
 from starloom.quality.checks import Models, run_rules
 from starloom.quality.declared import DECLARED_RULES, rules_for
 from starloom.quality.rules import Rule
+from starloom.registry import job
 from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse
 
@@ -50,22 +51,26 @@ def _check(spark: SparkSession, models: Models) -> DataFrame:
     return run_rules(spark, models, rules_for(*models))
 
 
+@job
 def check_source_and_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the raw report and its staged view, before anything is built on them."""
     report = read_source(spark, data_dir, "sale_report")
     return _check(spark, {"sale_report": report, "stg_sales": stage(report)})
 
 
+@job
 def check_int_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the cleaned order lines."""
     return _check(spark, {"int_sales": located_lines(spark, data_dir)})
 
 
+@job
 def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the five dimensions that the report gives."""
     return _check(spark, build_dimensions(located_lines(spark, data_dir)))
 
 
+@job
 def check_fact_sales(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:
@@ -74,6 +79,7 @@ def check_fact_sales(
     return run_rules(spark, models, rules_for(FACT))
 
 
+@job
 def run_test_suite(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

@@ -4,18 +4,21 @@ from datetime import date
 
 import pytest
 
+from starloom.models.facts import fact_sales
 from starloom.plans.build import (
     MARTS,
     VIEWS,
     build_from_sources,
     build_log,
     build_star_schema,
+    fact_sales_by_lookup,
     open_models,
+    with_dependants,
 )
 from starloom.plans.extract import sales_wide_extract
 from starloom.plans.publish import publish_audited_marts
 from starloom.plans.refresh import refresh
-from tests.comparing import assert_as_defined, assert_same_rows
+from tests.comparing import assert_as_defined, assert_no_dangling_keys, assert_same_rows
 from tests.samples import CSV_HEADER, CUT_LINE, add_rows, csv_line, sale, write_csv
 
 
@@ -46,6 +49,36 @@ def test_an_unknown_mart_cannot_be_selected(warehouse, empty_data):
         build_from_sources(warehouse, empty_data, select=["dim_weather"])
 
 
+def test_the_fact_alone_is_matched_against_the_stored_dimensions(spark, warehouse, data):
+    data_dir = data(sale_report=[sale(1)])
+    products = build_from_sources(warehouse, data_dir)["dim_product"].inputFiles()
+    add_rows(data_dir, "sale_report", [sale(2, sku="new")])
+
+    def selected(spark, data_dir, target):
+        return build_from_sources(target, data_dir, select=["fact_sales"])["fact_sales"]
+
+    for job in (selected, fact_sales, fact_sales_by_lookup):
+        linked = job(spark, data_dir, warehouse).selectExpr("order_id", "product_sk IS NOT NULL")
+        assert_same_rows(linked, [("O1", True), ("O2", False)])
+        assert_no_dangling_keys(warehouse)
+        assert warehouse.read("dim_product").inputFiles() == products
+
+
+def test_only_stored_statuses_double_a_line_in_a_partial_build(warehouse, data):
+    data_dir = data(sale_report=[sale(1, courier_status=None)])
+    build_from_sources(warehouse, data_dir)
+    add_rows(
+        data_dir, "sale_report", [sale(2, sku="new", ship_city="New", courier_status="Unknown")]
+    )
+
+    build_from_sources(warehouse, data_dir, select=with_dependants(["dim_product"]))
+
+    keys = [f"{name}_sk IS NOT NULL" for name in ("product", "location", "order_status")]
+    fact = warehouse.read("fact_sales").selectExpr("order_id", *keys)
+    assert_same_rows(fact, [("O1", True, True, True), ("O2", True, False, True)])
+    assert_no_dangling_keys(warehouse)
+
+
 def test_a_stopped_build_goes_on_from_the_lines_it_began_with(warehouse, data, stopping_at):
     data_dir = data(sale_report=[sale(1), sale(2, ship_city="Birch")])
     with stopping_at("dim_location"):

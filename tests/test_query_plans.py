@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom import jobs
@@ -65,6 +65,19 @@ def test_the_fact_is_built_without_a_shuffle(models):
     assert shuffle_keys(build_fact(models["int_sales"], models["dim_order_status"])) == []
 
 
+def test_the_fact_alone_shuffles_the_lines_once(spark, small_data, monkeypatch):
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        shuffles.extend(shuffle_keys(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    jobs.fact_sales(spark, small_data)
+    statuses = ["order_status", "courier_status", "is_cancelled"]
+    assert shuffles == [["order_id", "sku"], ["state_code"], statuses]
+
+
 def test_all_declared_tests_scan_each_model_once(spark, models):
     assert len(scanned_columns(run_rules(spark, models, DECLARED_RULES))) == len(models)
 
