@@ -12,13 +12,20 @@ from starloom import jobs
 from starloom.audits.changes import compare_marts
 from starloom.audits.dictionary import data_dictionary
 from starloom.operators.frames import row_counts
-from starloom.plans.build import LINES_TABLE, MARTS, build_from_sources, open_models
+from starloom.plans.archive import archive_before
+from starloom.plans.build import (
+    LINES_TABLE,
+    MARTS,
+    build_from_sources,
+    open_models,
+    with_dependants,
+)
 from starloom.plans.refresh import build_from_loaded, load_files, refresh
 from starloom.quality.declared import DECLARED_RULES, rules_for
 from starloom.quality.freshness import freshness
 from starloom.quality.suite import SuiteOutcome, run_suite, verdicts
 from starloom.session import DEFAULT_THREADS, start_session
-from starloom.sources.export import REPORT_TABLE
+from starloom.sources.export import REPORT_TABLE, ExportRefused, LoadedExport
 from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse
 
@@ -31,15 +38,15 @@ OPTION_TYPES = {str: str, int: int, int | None: int, float: float, date: date.fr
 
 def load_command(args: Namespace) -> int:
     """Load the CSV export into the raw report table, and the state list if one is given."""
-    loaded = load_files(_warehouse(args), args.export, args.states)
-    print(f"{loaded.report.count()} rows loaded, {loaded.rejected.count()} lines rejected")
+    _print_counts(load_files(_warehouse(args), args.export, args.states, **_load_options(args)))
     return 0
 
 
 def build_command(args: Namespace) -> int:
     """Build the star schema from what was loaded, or from the Parquet tables of a data folder."""
     warehouse = _warehouse(args)
-    options = {"select": args.select, "resume": args.resume, "threads": args.threads}
+    select = with_dependants(args.select) if args.with_dependants else args.select
+    options = {"select": select, "resume": args.resume, "threads": args.threads}
     if args.data:
         models = build_from_sources(warehouse, args.data, **options)
     else:
@@ -56,7 +63,16 @@ def check_command(args: Namespace) -> int:
 
 def refresh_command(args: Namespace) -> int:
     """Load CSV files, build the star schema on them and test it."""
-    return _report(refresh(_warehouse(args), args.export, args.states, args.threads).tests)
+    done = refresh(_warehouse(args), args.export, args.states, args.threads, **_load_options(args))
+    _print_counts(done.loaded)
+    return _report(done.tests)
+
+
+def archive_command(args: Namespace) -> int:
+    """Move the fact rows before a day, with their members, to the marts of another schema."""
+    warehouse = _warehouse(args)
+    _show(archive_before(warehouse, warehouse.beside(args.into), args.before).orderBy("model"))
+    return 0
 
 
 def freshness_command(args: Namespace) -> int:
@@ -83,7 +99,7 @@ def describe_command(args: Namespace) -> int:
 def compare_command(args: Namespace) -> int:
     """Count the rows in which the built marts differ from those of another schema."""
     warehouse = _warehouse(args)
-    other = Warehouse(warehouse.spark, args.warehouse, args.against)
+    other = warehouse.beside(args.against)
     old, new = ({name: each.read(name) for name in MARTS} for each in (other, warehouse))
     _show(compare_marts(warehouse.spark, old, new).orderBy("model"))
     return 0
@@ -146,6 +162,7 @@ def build_parser() -> ArgumentParser:
     check, whole = add("test", check_command), add("refresh", refresh_command)
     age, sql = add("freshness", freshness_command), add("sql", sql_command)
     compare, run = add("compare", compare_command), add("run", run_command)
+    archive = add("archive", archive_command)
     add("jobs", jobs_command)
     add("describe", describe_command)
     add("compact", compact_command)
@@ -153,16 +170,21 @@ def build_parser() -> ArgumentParser:
     for sub in (load, whole):
         sub.add_argument("--export", required=True, help="a CSV file, or a folder of them")
         sub.add_argument("--states", help="a CSV list of state codes, to replace the one in use")
+        sub.add_argument("--by-header", action="store_true", help="bind columns by header name")
+        sub.add_argument("--force", action="store_true", help="accept an odd header or no rows")
     for sub in (build, age, run):
         sub.add_argument("--data", required=sub is run, help="the folder with the source tables")
     for sub in (build, whole):
         sub.add_argument("--threads", type=int, default=DEFAULT_THREADS, help="tables at a time")
     build.add_argument("--select", nargs="+", choices=MARTS, default=MARTS, metavar="MART")
+    build.add_argument("--with-dependants", action="store_true", help="also rebuild the fact")
     build.add_argument("--resume", action="store_true", help="carry on a build that stopped")
     check.add_argument(
         "--select", nargs="+", choices=TESTED_MODELS, default=TESTED_MODELS, metavar="MODEL"
     )
     age.add_argument("--as-of", type=date.fromisoformat, default=date.today(), metavar="DATE")
+    archive.add_argument("--before", type=date.fromisoformat, required=True, metavar="DATE")
+    archive.add_argument("--into", default="archive", metavar="SCHEMA", help="(default: archive)")
     sql.add_argument("statement")
     compare.add_argument("--against", required=True, metavar="SCHEMA", help="the earlier build")
     run.add_argument("job", choices=jobs.__all__, metavar="job")
@@ -179,12 +201,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return args.command(args)
     except FileNotFoundError as missing:
         raise SystemExit(f"{missing}: load or build it first") from None
+    except ExportRefused as refusal:
+        print(f"The export was refused, and the report and the marts are unchanged: {refusal}")
+        return 1
 
 
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(start_session(), args.warehouse, args.schema)
 
 
+def _load_options(args: Namespace) -> dict[str, bool]:
+    return {"guarded": not args.force, "by_header": args.by_header}
+
+
+def _print_counts(loaded: LoadedExport) -> None:
+    print(f"{loaded.report.count()} rows loaded, {loaded.rejected.count()} lines rejected")
+
+
 def _options_of(job: Callable) -> list[inspect.Parameter]:
     _spark, _data_dir, *others = inspect.signature(job).parameters.values()
     return [parameter for parameter in others if parameter.annotation in OPTION_TYPES]

@@ -30,6 +30,18 @@ def text_fields(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(line, schema, QUOTING)
 
 
+def raw_fields(line: Column) -> Column:
+    """The fields of a record of any width, with their quotes; null if the line is no record."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), fields)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of one of the `raw_fields`; null if it is empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
 def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("bigint"))
 

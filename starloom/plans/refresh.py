@@ -8,6 +8,7 @@ from starloom.plans.build import build_models
 from starloom.quality.suite import SuiteOutcome, run_suite
 from starloom.session import DEFAULT_THREADS, side_by_side
 from starloom.sources.export import LoadedExport, load_export, unambiguous_rows
+from starloom.sources.layouts import load_by_header
 from starloom.sources.state_list import load_state_list, loaded_state_mapping
 from starloom.storage.warehouse import Warehouse
 
@@ -17,24 +18,29 @@ USABLE_TABLE = "usable_report"
 
 @dataclass(frozen=True)
 class Refresh:
+    loaded: LoadedExport
     models: dict[str, DataFrame]
     tests: SuiteOutcome
 
 
 def load_files(
-    warehouse: Warehouse, export_path: str, state_list_path: str | None = None
+    warehouse: Warehouse,
+    export_path: str,
+    state_list_path: str | None = None,
+    *,
+    guarded: bool = False,
+    by_header: bool = False,
 ) -> LoadedExport:
-    """Replace the raw report with the export and, if one is given, the state list too."""
+    """Replace the raw report with the export and then, if one is given, the state list too.
 
-    def load_report() -> LoadedExport:
-        loaded = load_export(warehouse, export_path)
-        warehouse.table(USABLE_TABLE).replace(unambiguous_rows(loaded.report))
-        return loaded
-
-    loads = [load_report]
+    `guarded` is as for `load_export`. With `by_header`, each file's columns are bound by name.
+    """
+    loaded = (load_by_header if by_header else load_export)(warehouse, export_path, guarded)
+    steps = [lambda: warehouse.table(USABLE_TABLE).replace(unambiguous_rows(loaded.report))]
     if state_list_path:
-        loads.append(lambda: load_state_list(warehouse, state_list_path))
-    return side_by_side(warehouse.spark, lambda load: load(), loads)[0]
+        steps.append(lambda: load_state_list(warehouse, state_list_path))
+    side_by_side(warehouse.spark, lambda step: step(), steps)
+    return loaded
 
 
 def build_from_loaded(warehouse: Warehouse, **options) -> dict[str, DataFrame]:
@@ -49,11 +55,12 @@ def refresh(
     export_path: str,
     state_list_path: str | None = None,
     threads: int = DEFAULT_THREADS,
+    **load_options: bool,
 ) -> Refresh:
     """Load the files, build all models on them, and run the declared tests.
 
-    Failing tests are recorded and stop nothing.
+    Failing tests are recorded and stop nothing. `load_options` are those of `load_files`.
     """
-    load_files(warehouse, export_path, state_list_path)
+    loaded = load_files(warehouse, export_path, state_list_path, **load_options)
     models = build_from_loaded(warehouse, threads=threads)
-    return Refresh(models, run_suite(warehouse, models))
+    return Refresh(loaded, models, run_suite(warehouse, models))

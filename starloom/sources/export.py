@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.functions.csv_text import PARSERS, is_record, text_fields
+from starloom.registry import job
 from starloom.sources.tables import REPORT_COLUMNS, REPORT_FIELDS, REPORT_TYPES, read_source
 from starloom.storage import files
 from starloom.storage.tables import Table, Version
@@ -17,11 +18,16 @@ from starloom.storage.warehouse import Warehouse
 REPORT_TABLE = "sale_report"
 REJECTED_TABLE = "rejected_lines"
 HEADER_START = f"{REPORT_FIELDS[0][2]},"
+HEADER = ",".join(header for _, _, header in REPORT_FIELDS)
 PREVIEW_ROWS = 5
 
 log = logging.getLogger(__name__)
 
 
+class ExportRefused(Exception):
+    """The export is unfit to replace the raw report, which stays as it was."""
+
+
 @dataclass(frozen=True)
 class LoadedExport:
     """The two tables that a load has written."""
@@ -36,7 +42,8 @@ def read_lines(
     """The file_name and line_text of every line of the files at `path`, as a batch or a stream.
 
     No record spans lines, so Spark can split a large file over many tasks. An export that comes
-    in parts lies in a subfolder, whose name is then its file_name.
+    in parts lies in a subfolder, whose name is then its file_name. `part` is the path of the very
+    file, and `part_offset` where in it the task's share begins.
     """
     name = F.col("_metadata.file_name")
     if files.is_folder(spark, path):
@@ -47,7 +54,12 @@ def read_lines(
     text = F.col("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     scan = (reader or spark.read).text(path, lineSep="\n", recursiveFileLookup=True)
-    return scan.select(name.alias("file_name"), line.alias("line_text"))
+    return scan.select(
+        name.alias("file_name"),
+        line.alias("line_text"),
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("part_offset"),
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -58,10 +70,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     record = F.when(is_record(line, len(REPORT_COLUMNS)), text_fields(line, REPORT_COLUMNS))
+    return parse_records(lines.where((line != "") & ~line.startswith(HEADER_START)), record)
+
+
+def parse_records(lines: DataFrame, record: Column) -> DataFrame:
+    """`parse_lines` for a struct of the report's fields as text, which is null for a bad shape."""
     # As the output of a generator the record is split once, whatever filter is applied later.
-    split = lines.where((line != "") & ~line.startswith(HEADER_START)).select(
-        "file_name", "line_text", F.explode(F.array(record)).alias("record")
-    )
+    split = lines.select("file_name", "line_text", F.explode(F.array(record)).alias("record"))
 
     values, faults = {}, [F.when(F.col("record").isNull(), "shape")]
     for name, type_name in REPORT_TYPES.items():
@@ -72,7 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             faults.append(F.when(needed & F.col(name).isNull(), name))
 
     parsed = split.withColumns(values).withColumn("reason", F.coalesce(*faults))
-    kept_text = F.when(F.col("reason").isNotNull(), line).alias("line_text")
+    kept_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
     return parsed.select("file_name", kept_text, "reason", *REPORT_COLUMNS)
 
 
@@ -85,18 +100,42 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_text", "reason")
 
 
-def load_export(warehouse: Warehouse, path: str) -> LoadedExport:
+def load_export(warehouse: Warehouse, path: str, guarded: bool = False) -> LoadedExport:
     """Replace the raw report with the CSV files at `path`, and set damaged lines aside.
 
     The files are parsed and written once. The schema and a few rows of the table go to the log.
+    If `guarded`, the export is refused unless every file has the usual header and some row loads.
     """
-    staged, parsed = stage_export(warehouse.table(REPORT_TABLE), read_lines(warehouse.spark, path))
+    lines = read_lines(warehouse.spark, path)
+    if guarded:
+        _check_headers(lines)
+    return publish_export(warehouse, *stage_export(warehouse.table(REPORT_TABLE), lines), guarded)
+
+
+def publish_export(
+    warehouse: Warehouse, staged: Version, parsed: DataFrame, guarded: bool
+) -> LoadedExport:
+    """Store the rejected lines and publish the staged report; if `guarded`, only one with rows."""
     rejected = warehouse.replace(REJECTED_TABLE, rejected_lines(parsed))
+    if guarded and warehouse.table(REPORT_TABLE).read(staged).isEmpty():
+        raise ExportRefused(f"0 rows loaded, {rejected.count()} lines rejected")
     report = warehouse.publish(REPORT_TABLE, staged)
-    log.info("loaded %s\n%s", warehouse.qualified(REPORT_TABLE), preview(report))
+    if log.isEnabledFor(logging.INFO):
+        log.info("loaded %s\n%s", warehouse.qualified(REPORT_TABLE), preview(report))
     return LoadedExport(report, rejected)
 
 
+def _check_headers(lines: DataFrame) -> None:
+    """Fields are taken by position, so another header means that values would be crossed."""
+    line = F.col("line_text")
+    is_usual = F.when(line.startswith(HEADER_START), F.regexp_replace(line, " +,", ",") == HEADER)
+    headers = lines.groupBy("file_name").agg(F.bool_and(is_usual).alias("is_usual"))
+    odd = headers.where("is_usual IS NOT TRUE")
+    count, example = odd.agg(F.count("*"), F.min("file_name")).first()
+    if count:
+        raise ExportRefused(f"files without the usual header: {count}, such as {example}")
+
+
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> str:
     """The schema and the first few rows of a table, for a person to glance at."""
     shown = [", ".join(map(str, row)) for row in table.take(rows)]
@@ -132,6 +171,7 @@ def from_export_headers(table: DataFrame) -> DataFrame:
     return table.select(*columns)
 
 
+@job
 def load_rejected_lines(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

@@ -39,6 +39,32 @@ def test_load_build_test_and_query_step_by_step(starloom, warehouse, tmp_path):
     assert starloom("test", "--select", "dim_product")[0] == 1
 
 
+def test_a_bad_export_is_refused_and_leaves_the_marts(starloom, warehouse, tmp_path):
+    def export(name: str, header: str, **values) -> list[str]:
+        return ["--export", write_csv(tmp_path / name, [header, csv_line(sale(1, **values))])]
+
+    status, printed = starloom("refresh", *export("good.csv", CSV_HEADER))
+    assert status == 0 and "1 rows loaded, 0 lines rejected" in printed
+    tables = [warehouse.table(name) for name in ("sale_report", "usable_report", "fact_sales")]
+    versions = [table.published() for table in tables]
+
+    # Exports that are made up to be wrong.
+    crossed = export("crossed.csv", CSV_HEADER.replace("Style,SKU", "SKU,Style"))
+    misdated = export("misdated.csv", CSV_HEADER, order_date="2025-03-03")
+    for command in ("load", "refresh"):
+        status, printed = starloom(command, *crossed)
+        assert status == 1 and "crossed.csv" in printed
+        status, printed = starloom(command, *misdated)
+        assert status == 1 and "0 rows loaded, 1 lines rejected" in printed
+    assert [table.published() for table in tables] == versions
+
+    assert starloom("load", *crossed, "--by-header")[0] == 0
+    assert_same_rows(warehouse.read("sale_report").select("style", "sku"), [("T1-M", "T1")])
+    assert starloom("load", *misdated, "--force") == (0, "0 rows loaded, 1 lines rejected\n")
+    moved = starloom("archive", "--before", "2026-01-01", "--into", f"{warehouse.schema}_old")[1]
+    assert "|fact_sales|1|0|1|" in moved.replace(" ", "")
+
+
 def test_building_before_loading_says_so(starloom):
     with pytest.raises(SystemExit, match="load or build it first"):
         starloom("build")
