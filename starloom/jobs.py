@@ -4,176 +4,26 @@ A job that writes tables also takes a `target` warehouse. Without one it makes a
 shared scratch folder.
 """
 
-from starloom.audits.changes import preview_rebuild
-from starloom.audits.cleaning import (
-    cleaning_corrections,
-    dropped_duplicate_lines,
-    status_mapping_audit,
-)
-from starloom.audits.deliveries import feed_batch_audit
-from starloom.audits.dictionary import describe_marts
-from starloom.audits.gaps import suggest_gap_repairs
-from starloom.audits.marts import dimension_attribute_conflicts, fact_key_gaps, layer_reconciliation
-from starloom.audits.profile import profile_report_columns
-from starloom.audits.states import (
-    mapping_revision_impact,
-    repair_state_from_postal_code,
-    state_resolution_audit,
-    suggest_state_mappings,
-)
-from starloom.audits.volume import daily_volume_alerts
-from starloom.incremental.history import order_status_history, status_as_of_day, status_transitions
-from starloom.incremental.lines import append_new_lines, feed_change_set
-from starloom.incremental.products import merge_product_dimension
-from starloom.incremental.restatement import restate_changed_months
-from starloom.incremental.star import upsert_fact_sales
-from starloom.learning.cancellations import cancellation_risk_model
-from starloom.learning.demand import category_demand_forecast
-from starloom.learning.oddities import score_unusual_lines
-from starloom.learning.prices import estimate_missing_amounts
-from starloom.learning.segments import postal_area_segments
-from starloom.matching.cities import city_spelling_clusters
-from starloom.matching.places import match_free_text_places
-from starloom.matching.products import product_identity_groups
-from starloom.models.dimensions import (
-    dim_channel,
-    dim_date,
-    dim_location,
-    dim_order_status,
-    dim_product,
-)
-from starloom.models.facts import fact_sales
-from starloom.models.lines import int_sales
-from starloom.models.staging import stg_sales
-from starloom.plans.build import build_star_schema, fact_sales_by_lookup
-from starloom.plans.extract import sales_wide_extract
-from starloom.plans.publish import publish_audited_marts
-from starloom.plans.rehearsal import resume_stopped_build
-from starloom.quality.failures import (
-    accepted_values_failures,
-    failing_fact_rows,
-    relationship_orphans,
-    unique_failing_values,
-)
-from starloom.quality.freshness import source_freshness
-from starloom.quality.quarantine import quarantine_failing_lines
-from starloom.quality.rule_table import rule_table_failing_rows, run_rule_table
-from starloom.quality.suite import (
-    check_dimensions,
-    check_fact_sales,
-    check_int_sales,
-    check_source_and_staging,
-    run_test_suite,
-)
-from starloom.reports.channels import channel_performance_cube
-from starloom.reports.estimates import (
-    approx_distinct_orders,
-    approx_frequent_keys,
-    approx_rolling_reach,
-    approx_value_quantiles,
-)
-from starloom.reports.geography import (
-    geography_rollup,
-    locations_by_state_prefix,
-    top_styles_per_state,
-)
-from starloom.reports.orders import (
-    order_summary,
-    promotion_code_performance,
-    styles_bought_together,
-)
-from starloom.reports.periods import calendar_rollup, category_monthly_growth, daily_sales_trend
-from starloom.reports.prices import price_outlier_lines, sku_price_history
-from starloom.reports.products import product_abc_classes, size_mix_by_category, style_outcome_rates
-from starloom.sources.export import load_rejected_lines
-from starloom.streaming.models import stream_clean_lines, stream_location_dimension
-from starloom.streaming.monitor import stream_quality_monitor
-from starloom.streaming.spans import stream_delivery_times, stream_stalled_lines
-from starloom.streaming.totals import stream_daily_sales
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
 
-__all__ = [
-    "accepted_values_failures",
-    "append_new_lines",
-    "approx_distinct_orders",
-    "approx_frequent_keys",
-    "approx_rolling_reach",
-    "approx_value_quantiles",
-    "build_star_schema",
-    "calendar_rollup",
-    "cancellation_risk_model",
-    "category_demand_forecast",
-    "category_monthly_growth",
-    "channel_performance_cube",
-    "check_dimensions",
-    "check_fact_sales",
-    "check_int_sales",
-    "check_source_and_staging",
-    "city_spelling_clusters",
-    "cleaning_corrections",
-    "daily_sales_trend",
-    "daily_volume_alerts",
-    "describe_marts",
-    "dim_channel",
-    "dim_date",
-    "dim_location",
-    "dim_order_status",
-    "dim_product",
-    "dimension_attribute_conflicts",
-    "dropped_duplicate_lines",
-    "estimate_missing_amounts",
-    "fact_key_gaps",
-    "fact_sales",
-    "fact_sales_by_lookup",
-    "failing_fact_rows",
-    "feed_batch_audit",
-    "feed_change_set",
-    "geography_rollup",
-    "int_sales",
-    "layer_reconciliation",
-    "load_rejected_lines",
-    "locations_by_state_prefix",
-    "mapping_revision_impact",
-    "match_free_text_places",
-    "merge_product_dimension",
-    "order_status_history",
-    "order_summary",
-    "postal_area_segments",
-    "preview_rebuild",
-    "price_outlier_lines",
-    "product_abc_classes",
-    "product_identity_groups",
-    "profile_report_columns",
-    "promotion_code_performance",
-    "publish_audited_marts",
-    "quarantine_failing_lines",
-    "relationship_orphans",
-    "repair_state_from_postal_code",
-    "restate_changed_months",
-    "resume_stopped_build",
-    "rule_table_failing_rows",
-    "run_rule_table",
-    "run_test_suite",
-    "sales_wide_extract",
-    "score_unusual_lines",
-    "size_mix_by_category",
-    "sku_price_history",
-    "source_freshness",
-    "state_resolution_audit",
-    "status_as_of_day",
-    "status_mapping_audit",
-    "status_transitions",
-    "stg_sales",
-    "stream_clean_lines",
-    "stream_daily_sales",
-    "stream_delivery_times",
-    "stream_location_dimension",
-    "stream_quality_monitor",
-    "stream_stalled_lines",
-    "style_outcome_rates",
-    "styles_bought_together",
-    "suggest_gap_repairs",
-    "suggest_state_mappings",
-    "top_styles_per_state",
-    "unique_failing_values",
-    "upsert_fact_sales",
-]
+from starloom.registry import JOBS
+
+PACKAGES = "audits incremental learning matching models plans quality reports sources streaming"
+
+
+def _job_names() -> list[str]:
+    for package in (import_module(f"starloom.{name}") for name in PACKAGES.split()):
+        for module in iter_modules(package.__path__, f"{package.__name__}."):
+            import_module(module.name)
+    return sorted(JOBS)
+
+
+def __getattr__(name: str) -> Callable:
+    if name not in JOBS:
+        raise AttributeError(f"no such job: {name}")
+    return JOBS[name]
+
+
+__all__ = _job_names()

@@ -8,6 +8,7 @@ from starloom.models.dimensions import DIMENSIONS
 from starloom.models.facts import FACT, FACT_KEY
 from starloom.operators.lookup import lookup
 from starloom.plans.build import build_from_sources
+from starloom.registry import job
 from starloom.storage.warehouse import Warehouse
 
 EXTRACT_TABLE = "sales_wide"
@@ -57,6 +58,7 @@ def write_extract(warehouse: Warehouse, marts: Mapping[str, DataFrame]) -> DataF
     return table.read()
 
 
+@job
 def sales_wide_extract(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

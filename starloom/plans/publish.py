@@ -10,6 +10,7 @@ from starloom.operators.frames import literal_rows, row_counts
 from starloom.quality.checks import run_rules
 from starloom.quality.declared import rules_for
 from starloom.quality.suite import verdicts
+from starloom.registry import job
 from starloom.session import DEFAULT_THREADS, side_by_side
 from starloom.storage.tables import Version
 from starloom.storage.warehouse import Warehouse
@@ -53,6 +54,7 @@ def audit_and_publish(
     )
 
 
+@job
 def publish_audited_marts(
     spark: SparkSession, data_dir: str, target: Warehouse | None = None
 ) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from starloom.models.lines import lines_by_order
 from starloom.operators.rollups import distinct_count, finest_cells
+from starloom.registry import job
 from starloom.reports.measures import cancelled_lines, line_count, net_value, summed
 from starloom.sources.tables import read_source
 
 CUBE_COLUMNS = ("sales_channel", "fulfilment", "ship_service_level", "b2b")
 
 
+@job
 def channel_performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, value and cancellations for every subset of the four channel columns.
 

@@ -7,6 +7,7 @@ from starloom.functions.dates import month_of
 from starloom.functions.values import is_finite
 from starloom.models.lines import located_lines, order_lines, sold_lines
 from starloom.operators.frames import carried_forward
+from starloom.registry import job
 from starloom.reports.measures import line_count, summed
 from starloom.sources.tables import read_source
 
@@ -22,6 +23,7 @@ TRACKED_VALUES = 6_000
 MERGE_TASKS = 256
 
 
+@job
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and products per state and month, and per state over all months."""
     group = ["ship_state", "order_month"]
@@ -38,6 +40,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_rolling_reach(spark: SparkSession, data_dir: str, period_days: int = 28) -> DataFrame:
     """Estimated distinct products sold and postal codes served in the period up to each day."""
     days = (
@@ -70,6 +73,7 @@ def _merged_estimate(column: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(f"{column}_sketch"))
 
 
+@job
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of line value, by category and kind of buyer."""
     value = F.col("order_value")
@@ -82,6 +86,7 @@ def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def approx_frequent_keys(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The products and cities that hold `min_share` of the raw rows, with estimated counts.
 

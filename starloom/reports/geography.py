@@ -8,6 +8,7 @@ from starloom.models.lines import lines_by_order, located_lines
 from starloom.operators.dedupe import top_per_key
 from starloom.operators.lookup import lookup
 from starloom.operators.rollups import distinct_count, finest_cells
+from starloom.registry import job
 from starloom.reports.measures import order_value, summed, units
 from starloom.sources.tables import read_source
 from starloom.storage.scratch import materialize
@@ -18,11 +19,13 @@ def locations_in_states(locations: DataFrame, prefix: str) -> DataFrame:
     return locations.where(F.col("ship_state").startswith(prefix)).distinct()
 
 
+@job
 def locations_by_state_prefix(spark: SparkSession, data_dir: str, prefix: str = "Raj") -> DataFrame:
     """Look up the locations whose resolved state name starts with `prefix`."""
     return locations_in_states(LOCATION.build(located_lines(spark, data_dir)), prefix)
 
 
+@job
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of each state with its share of all sales, and of each city with that of its state."""
     place = ["ship_state", "ship_city"]
@@ -47,6 +50,7 @@ def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def top_styles_per_state(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The styles that sold the most units in each state."""
     sales = (

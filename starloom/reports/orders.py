@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from starloom.models.lines import lines_by_order
 from starloom.operators.baskets import frequent_pairs
+from starloom.registry import job
 from starloom.reports.measures import cancelled_lines, line_count, net_value, summed, units
 from starloom.sources.tables import read_source
 
 
+@job
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, with its basket, its value and how much of it was cancelled."""
     return lines_by_order(read_source(spark, data_dir, "sale_report")).then(summarise_orders).rows()
@@ -43,6 +45,7 @@ def _varies(column: str) -> Column:
     return ~F.min(column).eqNullSafe(F.max(column))
 
 
+@job
 def styles_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """The pairs of styles that share at least `min_orders` orders, with confidence and lift."""
     orders = lines_by_order(read_source(spark, data_dir, "sale_report"))
@@ -68,6 +71,7 @@ def promotion_codes(listed: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(F.trim(listed), " *, *"), ""))
 
 
+@job
 def promotion_code_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Use, value and cancellations of each promotion code. A line counts in full for each code."""
     report = read_source(spark, data_dir, "sale_report")

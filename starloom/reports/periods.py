@@ -9,6 +9,7 @@ from starloom.models.dimensions import PRODUCT
 from starloom.models.lines import lines_by_order, order_lines, sold_lines
 from starloom.operators.frames import carried_forward
 from starloom.operators.rollups import distinct_count, finest_cells
+from starloom.registry import job
 from starloom.reports.measures import line_count, order_value, summed, units
 from starloom.sources.tables import read_source
 
@@ -17,6 +18,7 @@ LONGEST_MONTH_DAYS = 31
 SAME_WEEKDAY_LAST_YEAR = 364
 
 
+@job
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and value by month, quarter, year and in all, with the weekend's part."""
     periods = {name: F.expr(f"bigint({name}(order_date))") for name in PERIODS}
@@ -35,6 +37,7 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.selectExpr("level", "* EXCEPT (level)")
 
 
+@job
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's value beside its trailing week, its month so far and its twin a year before."""
     lines = sold_lines(spark, data_dir).where("order_date IS NOT NULL")
@@ -57,6 +60,7 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the product dimension's category, with their share and their growth.
 

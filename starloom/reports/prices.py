@@ -7,10 +7,12 @@ from starloom.functions.dates import month_of
 from starloom.models.lines import is_priced, order_lines
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import lower_medians
+from starloom.registry import job
 from starloom.reports.measures import line_count, summed
 from starloom.storage.scratch import materialize
 
 
+@job
 def sku_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each product kept its usual price: the most frequent one of a month."""
     usual_price = F.max(F.struct("line_count", "price"))["price"].alias("price")
@@ -37,6 +39,7 @@ def sku_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def price_outlier_lines(
     spark: SparkSession, data_dir: str, factor: float = 4, min_lines: int = 5
 ) -> DataFrame:

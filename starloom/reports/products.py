@@ -7,6 +7,7 @@ from starloom.functions.status import DISPATCHED_STATUSES
 from starloom.functions.values import sum_where
 from starloom.models.lines import order_lines, sold_lines
 from starloom.operators.ordered import OrderedColumns
+from starloom.registry import job
 from starloom.reports.measures import cancel_rate, line_count, units
 from starloom.storage.scratch import materialize
 
@@ -17,6 +18,7 @@ OUTCOMES = ("cancelled", "delivered", "returned", "exception")
 CLASS_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 
 
+@job
 def size_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per category and quarter, in one column per size, for buying decisions."""
     size = F.lower("size")
@@ -28,6 +30,7 @@ def size_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def style_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each style is cancelled, returned or lost.
 
@@ -52,6 +55,7 @@ def style_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return styles.withColumns(rates).drop("dispatched")
 
 
+@job
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by units sold, and class them as fast, middle or slow movers."""
     lines = sold_lines(spark, data_dir).where("sku IS NOT NULL")
