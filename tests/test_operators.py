@@ -91,8 +91,9 @@ def test_ordered_columns_are_the_same_however_sliced(spark, draw, as_if_huge, ke
         groups[row[1] if key else None].append(row)
     for group in groups.values():
         values = [value for _, _, value in group]
-        figures = zip([None, *values], [*values[1:], None], accumulate(values))
-        expected += [(*row, *own, sum(values)) for row, own in zip(group, figures)]
+        records = [None, *accumulate(values, max)]
+        figures = zip([None, *values], [*values[1:], None], accumulate(values), records)
+        expected += [(*row, *own, sum(values), best) for row, (*own, best) in zip(group, figures)]
 
     value = F.col("value")
     frame = literal_rows(spark, rows, "no int, key string, value int")
@@ -102,6 +103,7 @@ def test_ordered_columns_are_the_same_however_sliced(spark, draw, as_if_huge, ke
         following={"after": value},
         running={"so_far": value},
         total={"in_all": value},
+        record={"best_before": value},
     )
     if slices:
         assert_same_rows(columns.in_slices(frame, key, slices), expected)
