@@ -5,17 +5,20 @@ into one group. Pairs of groups are filtered, then expanded to their members, wh
 
 The result is the classes that the links form, so a pair that is already connected needs no
 verification. That keeps a family of thousands of near copies linear. First each group meets only
-the most promising group of each of its prefix shingles. Then the pairs that are left between
-different classes are verified, all of them, so that no link between classes is lost.
+the most promising group of each of its prefix shingles. Then a few of the texts that are still
+apart meet all others, for as long as that connects any. Last, all pairs that are left between
+different classes are verified, so that no link between classes is lost.
 """
 
 from fractions import Fraction
-from math import ceil
+from itertools import count
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import or_empty
+from starloom.llm.hashing import uniform_draw
 from starloom.llm.prefixes import ordered_sets
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import lookup, shuffled_lookup
@@ -29,6 +32,9 @@ THRESHOLD = 0.8
 CHUNK_BYTES = 16 << 20
 MIN_CHUNK_BYTES = 256 << 10
 
+# About so many texts of a shingle go ahead as scouts at first, and twice as many each time after.
+FIRST_SCOUTS = 8
+
 
 def similarity_classes(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
@@ -113,9 +119,16 @@ class _GroupJoin:
     def components(self) -> DataFrame:
         """The `component` of each `node`, which is the digest of a text that has a link."""
         links = self._verified(self._pairs_with_pivots())
-        components = connected_components(links)
-        more = self._verified(self._pairs_across(components))
-        return components if more.isEmpty() else connected_components(links.unionByName(more))
+        for scouts in (FIRST_SCOUTS << attempt for attempt in count()):
+            components = connected_components(links)
+            members, postings = self._contested(components)
+            more = self._verified(self._pairs_across(members, postings, scouts))
+            is_complete = postings.where(f"outside AND outsiders > {scouts}").isEmpty()
+            if not is_complete and more.isEmpty():
+                more, is_complete = self._verified(self._pairs_across(members, postings, inf)), True
+            links = links.unionByName(more)
+            if is_complete:
+                return components if more.isEmpty() else connected_components(links)
 
     def _reaches(self, overlap: str, size: str, other_size: str) -> Column:
         """Whether sets of these sizes are similar enough if they overlap by so much."""
@@ -144,52 +157,63 @@ class _GroupJoin:
         members = self.members.select("group", F.col("digest").alias("a"))
         return _joined(members, group_pairs, ["group"], "a").where("a != b")
 
-    def _pairs_across(self, components: DataFrame) -> DataFrame:
-        """All pairs in different components whose groups pass the filters at some shingle.
+    def _contested(self, components: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Cut the groups by component into parts. Return their members, and the postings in play.
 
-        Of such a pair, one lies outside the shingle's largest component, and one is `early`: it
-        could still match a set of its own size. No other pairs are looked at.
+        Those are the postings of shingles that several components share. A part is `outside` unless
+        it is in the shingle's largest one, and `early` if it could still match a set of its size.
         """
-        members = _with_component(self.members.select("group", "digest"), components)
-        members = members.select("digest", "group", F.struct("group", "component").alias("part"))
+        members = _with_component(self.members.select("group", "digest"), components).select(
+            "digest",
+            "group",
+            F.struct("group", "component").alias("part"),
+            uniform_draw("digest").alias("draw"),
+        )
         members = materialize(members, "group-parts")
-        parts = members.select("group", "part").distinct()
+        parts = members.groupBy("group", "part").agg(
+            F.count("*").alias("texts"), F.min("draw").alias("draw")
+        )
         postings = _joined(parts, self.postings, ["group"], "part", sized_by=members)
 
         counts = postings.groupBy("shingle", "part.component").agg(
-            F.count("*").alias("parts"), F.min("size").alias("size")
+            F.sum("texts").alias("texts"), F.min("size").alias("size")
         )
-        contested = counts.groupBy("shingle").agg(
-            F.max(F.struct("parts", "component"))["component"].alias("largest"),
+        shingles = counts.groupBy("shingle").agg(
+            F.max(F.struct("texts", "component"))["component"].alias("largest"),
+            (F.sum("texts") - F.max("texts")).alias("outsiders"),
             F.min("size").alias("least_size"),
-            F.count("*").alias("components"),
         )
-        live = _joined(postings, contested.where("components > 1"), ["shingle"], "part")
-        live = live.where(self._reaches("rest", "size", "least_size")).select(
-            "shingle",
-            "part",
-            "size",
-            "rest",
+        contested = _joined(postings, shingles.where("outsiders > 0"), ["shingle"], "part")
+        in_play = contested.where(self._reaches("rest", "size", "least_size")).select(
+            *("shingle", "part", "size", "rest", "draw", "outsiders"),
             F.expr("part.component != largest").alias("outside"),
             self._reaches("rest", "size", "size").alias("early"),
         )
-        live = materialize(live, "contested-postings")
+        return members, materialize(in_play, "contested-postings")
 
-        others = live.selectExpr(
+    def _pairs_across(self, members: DataFrame, postings: DataFrame, scouts: float) -> DataFrame:
+        """The pairs in different components whose groups pass the filters, and that have a scout.
+
+        Of a pair that passes, one is outside and one is early. No other pairs are looked at.
+        """
+        outside = postings.where("outside").withColumn("share", scouts / F.col("outsiders"))
+        others = postings.selectExpr(
             "shingle",
             "explode(if(early, array(true, false), array(true))) AS early",
             "struct(part, size, rest) AS other",
         )
-        met = _joined(others, live.where("outside"), ["shingle", "early"], "other")
-        passing = met.where("part.component != other.part.component").where(
-            self._reaches("least(rest, other.rest)", "size", "other.size")
-        )
-        part_pairs = passing.selectExpr(
-            "least(part, other.part) AS part", "greatest(part, other.part) AS other"
+        met = _joined(others, outside.where("draw < share"), ["shingle", "early"], "other")
+        part_pairs = (
+            met.where("part.component != other.part.component")
+            .where(self._reaches("least(rest, other.rest)", "size", "other.size"))
+            .groupBy("part", F.col("other.part").alias("other"))
+            .agg(F.max("share").alias("share"))
         )
-        part_pairs = materialize(part_pairs.distinct(), "group-pairs")
-        half = _joined(members.selectExpr("part", "digest AS a"), part_pairs, ["part"], "a")
-        return _joined(half, members.selectExpr("part AS other", "digest AS b"), ["other"], "a")
+        own = members.selectExpr("part", "digest AS a", "draw")
+        half = _joined(own, materialize(part_pairs, "group-pairs"), ["part"], "a")
+        partners = members.selectExpr("part AS other", "digest AS b")
+        pairs = _joined(partners, half.where("draw < share"), ["other"], "b")
+        return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of digests a and b whose sets are similar enough."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import numpy_lists, per_value, slices
 from starloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
-from starloom.llm.hashing import runs_of
+from starloom.llm.hashing import runs_of, uniform_draw
 
 UNDETERMINED = "und"
 
@@ -144,7 +144,7 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 def _sample(texts: DataFrame, size: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """The language, buckets and counts of at most `size` distinct rows."""
-    drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
+    drawn = texts.withColumn("draw", uniform_draw("text"))
     sizes = drawn.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw")).collect()
     if not sizes:
         return []

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_slice, slices
-from starloom.llm.hashing import hash_strings, mix, sequence_hashes, split_words
+from starloom.llm.hashing import hash_strings, mix, sequence_hashes, split_words, uniform_draw
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedColumns
 from starloom.storage.scratch import materialize
@@ -94,9 +94,8 @@ def importance_weight(text: Column | str, log_ratios: np.ndarray) -> Column:
 
 
 def gumbel_key(log_weight: Column, identity: Column, seed: int) -> Column:
-    """The log weight plus Gumbel noise, drawn by hash so that a retried task draws the same."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed)), 12) + 0.5) / 2.0**52
-    return log_weight - F.log(-F.log(uniform))
+    """The log weight plus Gumbel noise, which depends on nothing but `identity` and `seed`."""
+    return log_weight - F.log(-F.log(uniform_draw(identity, F.lit(seed))))
 
 
 def among_top(rows: DataFrame, key: Column, k: int) -> Column:

@@ -56,17 +56,21 @@ def test_split_keys_change_nothing(spark, as_if_huge):
     assert sorted(found.collect()) == classes_by_all_pairs(dict(enumerate(texts)), 5, "0.8")
 
 
-def test_a_family_of_near_copies_needs_few_verifications(spark, monkeypatch):
+@pytest.mark.parametrize("quoted", [False, True])
+def test_a_family_of_near_copies_needs_few_verifications(spark, monkeypatch, quoted):
     verify, counts = jaccard._GroupJoin._verified, []
     monkeypatch.setattr(
         jaccard._GroupJoin,
         "_verified",
         lambda join, pairs: counts.append(pairs.count()) or verify(join, pairs),
     )
-    original = prose(200, 1)
-    family = documents(spark, [edited(original, 1 + seed % 2, seed) for seed in range(1500)])
-    assert {row.component_id for row in similarity_classes(family).collect()} == {0}
-    assert sum(counts) < 10 * 1500
+    original, stock = prose(200, 1), prose(200, 2)
+    family = [edited(original, 1 + seed % 2, seed) for seed in range(1500)]
+    # A text that quotes the original is the pivot of its shingles, and is like none of the family.
+    others = [f"{original} {stock}", *(f"{stock} {prose(99, seed)}" for seed in range(9, 2100))]
+    found = similarity_classes(documents(spark, family + others * quoted))
+    assert {row.component_id for row in found.where("doc_id < 1500").collect()} == {0}
+    assert sum(counts) < (40 if quoted else 10) * 1500
 
 
 def test_odd_rows(spark):
