@@ -94,16 +94,18 @@ def ordered_sets(texts: DataFrame, chunks: int, length: int, threshold: Fraction
             }
         )
 
+    # Chunks and buckets are numbered, so they can be dealt out in turn rather than by hash.
+    tasks = min(chunks, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     chunk = F.pmod(F.xxhash64("digest"), F.lit(chunks)).cast("int")
     chunked = (
         texts.select(chunk.alias("chunk"), "digest", "text")
-        .repartitionById(chunks, "chunk")
+        .repartitionById(tasks, "chunk")
         .dropDuplicates(["chunk", "digest"])
         .groupBy("chunk")
     )
-    counts = chunked.applyInArrow(count_chunk, COUNTS_SCHEMA).repartitionById(chunks, "bucket")
+    counts = chunked.applyInArrow(count_chunk, COUNTS_SCHEMA).repartitionById(tasks, "bucket")
     replies = counts.groupBy("bucket").applyInArrow(_answer_chunks, REPLY_SCHEMA)
-    answered = replies.repartitionById(chunks, "chunk").groupBy("chunk")
+    answered = replies.repartitionById(tasks, "chunk").groupBy("chunk")
     return chunked.cogroup(answered).applyInArrow(order_chunk, SETS_SCHEMA)
 
 
