@@ -12,6 +12,7 @@ Only hashes of lines are sorted and compared, and a host of any size is sorted i
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -36,8 +37,9 @@ COPY_SHARE = 0.8
 # A line with more of its text in links is a menu entry or a teaser.
 LINK_SHARE = 0.6
 
-# Text under the headline, in <main> or in <article> counts this many times in finding the article.
-MARKED_WEIGHT = 4
+# In finding the article, a line counts this many times for each of these that holds: it is in <main>
+# or <article>, it is within the headline's box, and it is in the box that follows the headline.
+MARKED_WEIGHT = 3
 
 # What lies outside the article is cut off only if the article has this share of the weight.
 ARTICLE_SHARE = 1 / 3
@@ -158,11 +160,16 @@ def _article(lines: list[Line]) -> list[Line]:
     if headed or not lines:
         return [line for line in lines if line.block.article in headed]
 
-    under_headline = {line.block.box for line in headlines}
+    around_headline = range(0)
+    if headlines:
+        around_headline = range(headlines[0].block.box.start, headlines[0].block.box.end)
+    after_headline = {
+        line.block.box for before, line in pairwise(lines) if before.block.tag == "h1"
+    }
 
     def weight(line: Line) -> int:
-        marked = line.block.in_main or line.block.box in under_headline
-        return len(line.text) * (MARKED_WEIGHT if marked and line.block.tag != "h1" else 1)
+        marks = line.block.in_main, line.number in around_headline, line.block.box in after_headline
+        return len(line.text) * (1 if line.block.tag == "h1" else MARKED_WEIGHT ** sum(marks))
 
     weights = Counter()
     for line in lines:

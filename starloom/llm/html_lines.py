@@ -16,6 +16,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Names that say what an element has or is about, and not what it is.
+QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -216,7 +218,7 @@ def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            names += NAME_PART.findall(value)
+            names += NAME_PART.findall(QUALIFIER.sub("", value))
         elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value)):
             invisible = True
     return frozenset(map(str.lower, names)), invisible

@@ -66,13 +66,18 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<ul><li hidden>no<li>one<li>two</ul><p style='display: none'>no", "one\n\ntwo"),
         ("<header><h1>Site</h1></header><nav>no</nav>yes<aside>no</aside><footer>no", "yes"),
         ("<p>yes</p><div class='top-ad'>no</div><div id=userComments><p>no</div><form>no", "yes"),
-        ("<form><div class='has-sidebar'><h1>Head</h1><p>yes</p></div></form>", "Head\n\nyes"),
+        ("<form><div class='sidebar-wrap'><h1>Head</h1><p>yes</p></div></form>", "Head\n\nyes"),
         ("<p>see <a href=x>this</a> here</p><p><a href=y>Next page</a>", "see this here"),
         ("<p>no<article><header><h1>Head</h1></header><p>yes</article><p>no", "Head\n\nyes"),
         (
             "<h1>Head</h1><div class=a><p>the long story</div><div class=b>reply",
             "Head\n\nthe long story",
         ),
+        ("<div class='post has-comments'><p>yes</div><div class=comments><p>no</div>", "yes"),
+        (
+            "<div><h1>Head</h1><div>short</div></div><div class=b>a far longer reply",
+            "Head\n\nshort",
+        ),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
     ],
     ids=lambda value: value[:20],
