@@ -43,11 +43,6 @@ def per_value(function: Callable, values: Column | str, result_type: pa.DataType
     return per_slice(apply, values, result_type)
 
 
-def or_empty(text: Column | str) -> Column:
-    """The text, or the empty text in place of null."""
-    return F.coalesce(text, F.lit(""))
-
-
 def offsets_of(lengths) -> np.ndarray:
     """Where each of a series of runs begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

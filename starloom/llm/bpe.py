@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 
-from starloom.llm.batches import list_array, or_empty, per_slice
+from starloom.llm.batches import list_array, per_slice
+from starloom.llm.columns import or_empty
 
 # Contractions, words, numbers, other signs and white space, each with the blank before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

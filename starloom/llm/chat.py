@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import or_empty
+from starloom.llm.columns import or_empty
 
 TURNS_PER_BLOCK = 128
 

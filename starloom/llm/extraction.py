@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from starloom.llm.alignment import common_places
-from starloom.llm.batches import or_empty, per_value
+from starloom.llm.batches import per_value
+from starloom.llm.columns import or_empty
 from starloom.llm.html_lines import Line, Page
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedColumns
@@ -37,8 +38,8 @@ COPY_SHARE = 0.8
 # A line with more of its text in links is a menu entry or a teaser.
 LINK_SHARE = 0.6
 
-# In finding the article, a line counts this many times for each of these that holds: it is in <main>
-# or <article>, it is within the headline's box, and it is in the box that follows the headline.
+# In finding the article, a line's length is multiplied by this for being in <main> or <article>,
+# again for being within the headline's box, and again for being in the box after the headline.
 MARKED_WEIGHT = 3
 
 # What lies outside the article is cut off only if the article has this share of the weight.

@@ -3,8 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # The multipliers of the SplitMix64 finaliser.
@@ -19,11 +17,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def uniform_draw(*values: Column | str) -> Column:
-    """A number between 0 and 1, both excluded. It is a hash, so a retried task draws the same."""
-    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
-
-
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))

@@ -17,8 +17,7 @@ from math import ceil, inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import or_empty
-from starloom.llm.hashing import uniform_draw
+from starloom.llm.columns import or_empty, uniform_draw
 from starloom.llm.prefixes import ordered_sets
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import lookup, shuffled_lookup

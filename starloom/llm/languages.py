@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import numpy_lists, per_value, slices
+from starloom.llm.columns import uniform_draw
 from starloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
-from starloom.llm.hashing import runs_of, uniform_draw
+from starloom.llm.hashing import runs_of
 
 UNDETERMINED = "und"
 

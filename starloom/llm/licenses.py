@@ -13,7 +13,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column
 
-from starloom.llm.batches import or_empty, per_value
+from starloom.llm.batches import per_value
+from starloom.llm.columns import or_empty
 from starloom.llm.license_rules import MARKER_PRIORITY, RULES, Rule
 
 # Lower-cases A to Z, and blanks all of ASCII but letters and digits.

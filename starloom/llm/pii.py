@@ -14,7 +14,8 @@ import regex
 from pyspark.sql import Column
 
 from starloom.llm import checksums
-from starloom.llm.batches import or_empty, per_value
+from starloom.llm.batches import per_value
+from starloom.llm.columns import or_empty
 
 MIN_SCORE = 0.5
 

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_slice, slices
-from starloom.llm.hashing import hash_strings, mix, sequence_hashes, split_words, uniform_draw
+from starloom.llm.columns import uniform_draw
+from starloom.llm.hashing import hash_strings, mix, sequence_hashes, split_words
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedColumns
 from starloom.storage.scratch import materialize
