@@ -69,9 +69,8 @@ def _merge_within_parts(links: DataFrame, parts: int, seed: int) -> DataFrame:
         )
 
     # Ranges keep the links of a node together, and similar names are often linked.
-    reached = links.repartitionByRange(parts, "a", "b").mapInArrow(
-        lowest_reached, "node string, reached string, draw bigint"
-    )
+    dealt = links.repartitionByRange(parts, "a", "b") if parts > 1 else links.coalesce(1)
+    reached = dealt.mapInArrow(lowest_reached, "node string, reached string, draw bigint")
     if parts == 1:
         return reached.select("node", F.col("reached").alias("component"))
     lowest = F.min(F.struct("draw", "reached"))["reached"]
