@@ -14,6 +14,7 @@ from starloom.functions.status import ORDER_STATUSES
 from starloom.models.lines import LINE_KEY, clean_rows, order_lines
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.gathered import Gathered
+from starloom.operators.membership import with_keys_in
 from starloom.operators.ordered import OrderedColumns
 from starloom.registry import job
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
@@ -53,11 +54,13 @@ class StatusHistory:
     """A table of each line's versions, and one of the feed records that they were made from.
 
     The records are kept because a late one may split a version whose later records opened none.
+    They are bucketed by line, but for those of lines that would crowd a bucket.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.versions = warehouse.table("status_history", (*LINE_KEY, "version"), LINE_KEY)
+        self.versions = warehouse.table("status_history", (*LINE_KEY, "version"))
         self.records = warehouse.table("status_records", bucket_by=LINE_KEY)
+        self.crowded_records = warehouse.table("status_records_crowded")
 
     def start(self, lines: DataFrame) -> None:
         """Open version 1 of each of the report's cleaned lines."""
@@ -71,12 +74,11 @@ class StatusHistory:
         One more record never leaves a line with fewer versions, so none has to be removed.
         """
         new = feed_records(delivery.rows, TRACKED)
-        self.records.append(new)
-        touched = materialize(new.select(*LINE_KEY).distinct(), "touched-lines")
-        from_report = self.versions.rows_for(touched).where("valid_from IS NULL")
-        records = self.records.rows_for(touched).unionByName(
-            from_report.select(*LINE_KEY, *TRACKED), allowMissingColumns=True
-        )
+        gathered = Gathered.by(LINE_KEY, new)
+        self.records.append(gathered.ordinary)
+        if gathered.crowded is not None:
+            self.crowded_records.append(gathered.crowded)
+        records = self._records_of(materialize(new.select(*LINE_KEY).distinct(), "touched-lines"))
 
         by_line = Gathered.by(LINE_KEY, materialize(records, "touched-records"))
         periods = OrderedColumns(
@@ -88,6 +90,15 @@ class StatusHistory:
         validity = {"valid_from": F.col("exported_at"), "is_current": F.isnull("valid_to")}
         self.versions.merge(versions.withColumns(validity), delivery.notes)
 
+    def _records_of(self, lines: DataFrame) -> DataFrame:
+        records = self.records.rows_for(lines)
+        if self.crowded_records.exists():
+            crowded = self.crowded_records.read()
+            records = records.unionByName(with_keys_in(crowded, lines, LINE_KEY, spread=["row_id"]))
+        firsts = self.versions.rows_for(lines.selectExpr("*", "1L AS version"))
+        from_report = firsts.where("valid_from IS NULL").select(*LINE_KEY, *TRACKED)
+        return records.unionByName(from_report, allowMissingColumns=True)
+
 
 @job
 def order_status_history(

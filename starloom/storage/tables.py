@@ -59,8 +59,8 @@ class Version:
 class Table:
     """The table in `folder`.
 
-    Give a `key` to create one that rows can be merged into. It is bucketed by that key, or by
-    `bucket_by`: the columns by which its rows are looked up.
+    Give a `key` to create one that rows can be merged into, which is bucketed by it. One that is
+    only appended to can be bucketed by the columns `bucket_by`, to look its rows up by them.
     """
 
     def __init__(
@@ -73,7 +73,7 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.key = list(key)
-        self.bucket_by = list(bucket_by or key)
+        self.bucket_by = list(key or bucket_by)
 
     def version(self) -> Version | None:
         """The published version, or None if no write has ever been completed."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starloom.quality.declared import rules_for
 from starloom.quality.freshness import ERROR_AFTER_DAYS, WARN_AFTER_DAYS
 from starloom.registry import job
-from starloom.storage.scratch import materialize
 from starloom.storage.warehouse import Warehouse
 from starloom.streaming.jobs import Batch, StreamJob, feed_in
 
@@ -59,18 +58,18 @@ def counts_by_window(marks: DataFrame) -> DataFrame:
 def quality_monitor(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     """Store the words that a batch changes, and count its windows anew.
 
-    Files that hold only earlier windows are skipped by their statistics.
+    The words carry their day, by which Parquet's statistics skip the files of earlier ones.
     """
-    marks = warehouse.table(MARKS_TABLE, ["window_start", "word"])
+    marks = warehouse.table(MARKS_TABLE, ["day", "window_start", "word"])
     counts = warehouse.table(MONITOR_TABLE, ["window_start"])
 
     def store(batch: Batch) -> None:
-        changed = materialize(batch.rows, "changed-words")
+        changed = batch.stored().rows.withColumn("day", F.col("window_start").cast("date"))
         marks.merge(changed)
-        (earliest,) = changed.agg(F.min("window_start").cast("string")).first()
-        recent = marks.read().where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz"))
+        (earliest,) = changed.agg(F.min("day")).first()
+        recent = marks.read().where(F.col("day") >= F.lit(earliest)).drop("day")
         touched = changed.select("window_start").distinct()
-        counts.merge(counts_by_window(recent).join(touched, "window_start", "left_semi"))
+        counts.merge(counts_by_window(recent).join(touched, "window_start"))
 
     return StreamJob(warehouse, MONITOR_TABLE, marked_rows(feed), store, "update")
 

@@ -45,15 +45,17 @@ def first_spans(batch: Batch, closings: Table) -> DataFrame:
     """The opened_at, closed_at and details of each opened line in a stored batch of states."""
     states = batch.rows.dropna(subset=LINE_KEY)
     if batch.is_due_for(closings):
-        closings.append(states.select(*LINE_KEY, "closing").dropna(), batch.notes)
+        # Parquet's statistics skip old files by a date, but not by a time without a zone.
+        new = states.selectExpr(*LINE_KEY, "closing", "date(closing) AS day")
+        closings.append(new.dropna(), batch.notes)
     lines = states.where("closing IS NULL AND opening IS NOT NULL").select("*", "opening.*")
     spans = lines.selectExpr("*", "if(first_closing < opened_at, NULL, first_closing) AS closed_at")
 
     unsure = lines.where("first_closing < opened_at AND opened_at <= last_closing")
-    (earliest,) = unsure.agg(F.min("opened_at").cast("string")).first()
+    (earliest,) = unsure.agg(F.min("opened_at").cast("date")).first()
     if earliest is None:
         return spans
-    recent = closings.read().where(F.col("closing") >= F.lit(earliest).cast("timestamp_ntz"))
+    recent = closings.read().where(F.col("day") >= earliest)
     found = (
         with_keys_in(recent, unsure.select(*LINE_KEY, "opened_at"), LINE_KEY, spread=["closing"])
         .where("closing >= opened_at")

@@ -152,3 +152,17 @@ def test_the_members_of_the_merged_fact_do_not_depend_on_the_step(
     jobs.upsert_fact_sales(spark, data(report_feed=feed), warehouse, batches_per_step)
     members = CurrentStar(warehouse).dimension(PRODUCT).read()
     assert_same_rows(members.select("size", "asin"), [("S", "first"), ("L", "L1")])
+
+
+def test_the_records_of_a_crowded_line_stay_out_of_the_buckets(spark, warehouse, data, as_if_huge):
+    statuses = enumerate(["Pending", "Shipped"] * 30, start=10)
+    feed = [notice(number, number, order_id="O1", status=status) for number, status in statuses]
+    data_dir = data(
+        sale_report=[sale(1)],
+        report_feed=[*feed, notice(5, 99, 2, order_id="O1", status=DELIVERED)],
+    )
+    history = jobs.order_status_history(spark, data_dir, warehouse, batches_per_step=1)
+    assert_same_rows(
+        history.where("is_current").select("version", "order_status"), [(62, "delivered")]
+    )
+    assert warehouse.read("status_records").count() == 1
