@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 
 from starloom.llm.batches import list_array, per_slice
-from starloom.llm.columns import or_empty
+from starloom.llm.columns import readable
 
 # Contractions, words, numbers, other signs and white space, each with the blank before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -168,7 +168,7 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The array of token ids. A null or empty text has none."""
-        return self._apply(Codec.encode, or_empty(text), IDS_TYPE)
+        return self._apply(Codec.encode, readable(text), IDS_TYPE)
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that the ids stand for; null if the array is null or has an unknown id."""
@@ -176,7 +176,7 @@ class Tokenizer:
 
     def round_trip(self, text: Column | str) -> Column:
         """A struct of the `token_ids` and the bytes `decoded` from them, made in one pass."""
-        return self._apply(Codec.round_trip, or_empty(text), ROUND_TRIP_TYPE)
+        return self._apply(Codec.round_trip, readable(text), ROUND_TRIP_TYPE)
 
     def _apply(self, step, values: Column | str, result_type: pa.DataType) -> Column:
         shared = self._shared

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.columns import or_empty
+from starloom.llm.columns import readable
 
 TURNS_PER_BLOCK = 128
 
@@ -153,8 +153,8 @@ def format_blocks(
     rows = turns.select(
         F.struct("conv_id", place).alias("block"),
         number.alias("turn"),
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+        readable("role").alias("role"),
+        readable("text").alias("text"),
     )
     blocks = _in_order(rows, "role", "text").join(_entry_states(rows, template), "block")
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_empty(text: Column | str) -> Column:
-    """The text, or the empty text in place of null."""
-    return F.coalesce(text, F.lit(""))
+def readable(text: Column | str) -> Column:
+    """The text with U+FFFD for any bytes that are not UTF-8, or the empty text for null."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def uniform_draw(*values: Column | str) -> Column:

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from starloom.llm.alignment import common_places
 from starloom.llm.batches import per_value
-from starloom.llm.columns import or_empty
+from starloom.llm.columns import readable
 from starloom.llm.html_lines import Line, Page
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedColumns
@@ -66,7 +66,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("page_hash"))
     key = ["page_id", "page_hash"]
     marked = lookup(rows, _template_lines(rows), key, spread=key, nulls_match=True)
-    page = F.struct(or_empty("html").alias("html"), "shared")
+    page = F.struct(readable("html").alias("html"), "shared")
     text = per_value(lambda one: main_text(one["html"], one["shared"] or ()), page, pa.string())
     extracted = marked.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -127,7 +127,7 @@ def _template_lines(rows: DataFrame) -> DataFrame:
         "page_hash",
         F.lower(F.regexp_extract("url", URL, 1)).alias("host"),
         F.regexp_extract("url", URL, 2).alias("path"),
-        per_value(outline, or_empty("html"), OUTLINE_TYPE).alias("outline"),
+        per_value(outline, readable("html"), OUTLINE_TYPE).alias("outline"),
     )
     outlines = materialize(outlines.where("host != ''"), "outlines")
     outlines = outlines.where("size(outline.hashes) > 0").withColumn("lines", F.xxhash64("outline"))

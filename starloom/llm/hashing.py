@@ -24,7 +24,7 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words between ASCII white space, in order, and the number of the text that has each."""
-    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     present = pc.greater(pc.binary_length(words), 0)
     owners = pc.list_parent_indices(lists).filter(present).to_numpy()

@@ -17,7 +17,7 @@ from math import ceil, inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.columns import or_empty, uniform_draw
+from starloom.llm.columns import readable, uniform_draw
 from starloom.llm.prefixes import ordered_sets
 from starloom.operators.components import connected_components
 from starloom.operators.lookup import lookup, shuffled_lookup
@@ -51,7 +51,7 @@ def similarity_classes(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
     ratio = Fraction(str(threshold))
-    texts = documents.select("doc_id", text_digest("text"), or_empty("text").alias("text"))
+    texts = documents.select("doc_id", text_digest("text"), readable("text").alias("text"))
     rows = materialize(texts.withColumn("bytes", F.octet_length("text")).drop("text"), "digests")
     texts, chunks = _without_floods(texts.drop("doc_id"), rows)
     sets = materialize(ordered_sets(texts, chunks, shingle_words, ratio), "shingle-sets")
@@ -91,7 +91,7 @@ def drop_near_duplicates(
 
 
 def text_digest(text: Column | str) -> Column:
-    return F.substring(F.sha2(or_empty(text), 256), 1, 32).alias("digest")
+    return F.substring(F.sha2(readable(text), 256), 1, 32).alias("digest")
 
 
 class _GroupJoin:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import numpy_lists, per_value, slices
-from starloom.llm.columns import uniform_draw
+from starloom.llm.columns import readable, uniform_draw
 from starloom.llm.ftrl import Example, Ftrl, fit_temperature, log_softmax
 from starloom.llm.hashing import runs_of
 
@@ -82,7 +82,8 @@ class LanguageModel:
         Rows with a null lang or without a letter are ignored, as are other columns. A repeated row
         is sampled once. With nothing to learn from, every prediction is "und".
         """
-        texts = documents.select("text", "lang").where("lang IS NOT NULL AND text RLIKE r'\\p{L}'")
+        texts = documents.select(readable("text").alias("text"), "lang")
+        texts = texts.where("lang IS NOT NULL AND text RLIKE r'\\p{L}'")
         idf = _inverse_frequencies(texts)
         sample = _sample(texts, sample_size)
         rows = np.zeros(BUCKETS, np.int32)
@@ -121,7 +122,7 @@ class LanguageModel:
         A null text or one without a letter is "und" with score 0. A tie goes to the language that
         sorts first. Nothing but the text is looked at.
         """
-        return per_value(self.guess, text, GUESS_TYPE)
+        return per_value(self.guess, readable(text), GUESS_TYPE)
 
 
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:

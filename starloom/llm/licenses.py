@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from starloom.llm.batches import per_value
-from starloom.llm.columns import or_empty
+from starloom.llm.columns import readable
 from starloom.llm.license_rules import MARKER_PRIORITY, RULES, Rule
 
 # Lower-cases A to Z, and blanks all of ASCII but letters and digits.
@@ -75,7 +75,7 @@ def scan_licenses(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     has no words and no places. No other column or row is looked at, so repeated rows get equal
     results.
     """
-    return per_value(Scanner(rules).scan, or_empty(text), SCAN_TYPE)
+    return per_value(Scanner(rules).scan, readable(text), SCAN_TYPE)
 
 
 def _places(rule: Rule, plain: str) -> Iterator[Place]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 
 from starloom.llm import checksums
 from starloom.llm.batches import per_value
-from starloom.llm.columns import or_empty
+from starloom.llm.columns import readable
 
 MIN_SCORE = 0.5
 
@@ -224,7 +224,7 @@ def personal_spans(
     results.
     """
     return per_value(
-        lambda value: find_spans(value, recognisers, min_score), or_empty(text), SPANS_TYPE
+        lambda value: find_spans(value, recognisers, min_score), readable(text), SPANS_TYPE
     )
 
 
@@ -238,4 +238,4 @@ def redacted(
     def redact(value: str | None) -> str | None:
         return value and mask_spans(value, find_spans(value, recognisers, min_score))
 
-    return per_value(redact, text, pa.string())
+    return per_value(redact, F.make_valid_utf8(text), pa.string())

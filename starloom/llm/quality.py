@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import per_slice, slices
-from starloom.llm.columns import uniform_draw
+from starloom.llm.columns import readable, uniform_draw
 from starloom.llm.hashing import hash_strings, mix, sequence_hashes, split_words
 from starloom.operators.lookup import lookup
 from starloom.operators.ordered import OrderedColumns
@@ -71,10 +71,11 @@ def fit_log_ratios(texts: DataFrame) -> np.ndarray:
             in_target = part["target"].to_numpy(zero_copy_only=False)[owners]
             counts += np.bincount(2 * buckets + in_target, minlength=len(counts))
         others, target = counts.reshape(-1, 2).T
-        rows = {"bucket": np.arange(BUCKETS), "raw": others + target, "target": target}
-        yield pa.record_batch(rows).filter(rows["raw"] > 0)
+        columns = {"bucket": np.arange(BUCKETS), "raw": others + target, "target": target}
+        yield pa.record_batch(columns).filter(columns["raw"] > 0)
 
-    partial = texts.select("text", "target").mapInArrow(count, "bucket long, raw long, target long")
+    rows = texts.select(readable("text").alias("text"), "target")
+    partial = rows.mapInArrow(count, "bucket long, raw long, target long")
     totals = partial.groupBy("bucket").sum("raw", "target").toArrow()
     raw, target = np.zeros((2, BUCKETS))
     buckets, raw[buckets], target[buckets] = [column.to_numpy() for column in totals.columns]
@@ -91,7 +92,7 @@ def importance_weight(text: Column | str, log_ratios: np.ndarray) -> Column:
         weights = np.bincount(owners, log_ratios[buckets], len(texts)).astype(np.float64)
         return pa.StructArray.from_arrays([sizes, weights], fields=list(WEIGHT_TYPE))
 
-    return per_slice(weigh, text, WEIGHT_TYPE)
+    return per_slice(weigh, readable(text), WEIGHT_TYPE)
 
 
 def gumbel_key(log_weight: Column, identity: Column, seed: int) -> Column:
