@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.batches import per_slice
+from starloom.llm.columns import uniform_draw
 
 # Short vectors are rotated into this many dimensions, as the error falls with the root of the bits.
 MIN_CODE_BITS = 256
@@ -103,14 +104,15 @@ class VectorIndex:
     def build(
         cls, vectors: DataFrame, sample_size: int = CENTRE_SAMPLE, seed: int = 0
     ) -> "VectorIndex":
-        """Index every row of vec_id and embedding. The centre is the mean of `sample_size` rows.
+        """Index every row of vec_id and embedding, around the mean of at most `sample_size`.
 
         Rows without an id take no part, nor do vectors that are null, empty or zero or have a null
         or non-finite component. Other columns are ignored.
         """
         rows = _usable(vectors, "vec_id")
         counts = dict(rows.groupBy("dims").count().collect())
-        sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+        drawn = rows.where(uniform_draw("vec_id") * sum(counts.values()) <= sample_size)
+        sample = drawn.orderBy(uniform_draw("vec_id")).limit(sample_size).toArrow()
         quantisers = {}
         for dims in counts:
             own = _matrix(sample["embedding"].filter(sample["dims"].to_numpy() == dims), dims)
