@@ -3,7 +3,7 @@
 Texts with the same prefix and set size pass or fail every filter together, so they are collapsed
 into one group. Pairs of groups are filtered, then expanded to their members, which are verified.
 
-The result is the classes that the links form, so a pair that is already connected needs no
+Where only the classes that the links form are wanted, a pair that is already connected needs no
 verification. That keeps a family of thousands of near copies linear. First each group meets only
 the most promising group of each of its prefix shingles. Then a few of the texts that are still
 apart meet all others, for as long as that connects any. Last, all pairs that are left between
@@ -48,14 +48,8 @@ def similarity_classes(
     none and is a class of its own. Repeated rows are returned as often as they occur. A null doc_id
     names a class only if it has no other. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
-    ratio = Fraction(str(threshold))
-    texts = documents.select("doc_id", text_digest("text"), readable("text").alias("text"))
-    rows = materialize(texts.withColumn("bytes", F.octet_length("text")).drop("text"), "digests")
-    texts, chunks = _without_floods(texts.drop("doc_id"), rows)
-    sets = materialize(ordered_sets(texts, chunks, shingle_words, ratio), "shingle-sets")
-    components = _GroupJoin(sets.where(F.size("prefix") > 0), ratio).components()
+    rows, sets = _shingled(documents, shingle_words, threshold)
+    components = _GroupJoin(sets, threshold).components()
 
     copies = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
     distinct = copies.join(sets.select("digest", "size"), "digest")
@@ -90,16 +84,35 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Every link between two different texts: `doc_a` below `doc_b`, and their `similarity`.
+
+    A text goes by the smallest doc_id of its copies, and one with only null ids is left out. Other
+    rows are treated as by `similarity_classes`, which is the better choice for a corpus with large
+    families of near copies: the links within a family are as many as its size squared.
+    """
+    rows, sets = _shingled(documents, shingle_words, threshold)
+    links = _GroupJoin(sets, threshold).links()
+    names = rows.groupBy("digest").agg(F.min("doc_id")).dropna()
+    half = _joined(links, names.toDF("a", "id_a"), ["a"], "b")
+    return _joined(half, names.toDF("b", "id_b"), ["b"], "a", sized_by=links).selectExpr(
+        "least(id_a, id_b) AS doc_a", "greatest(id_a, id_b) AS doc_b", "similarity"
+    )
+
+
 def text_digest(text: Column | str) -> Column:
     return F.substring(F.sha2(readable(text), 256), 1, 32).alias("digest")
 
 
 class _GroupJoin:
-    """Finds enough links among `sets` to connect all that are connected."""
+    """The groups of `sets` with their members, and a posting for each shingle of their prefixes."""
 
-    def __init__(self, sets: DataFrame, threshold: Fraction):
+    def __init__(self, sets: DataFrame, threshold: float):
+        sets = sets.where(F.size("prefix") > 0)
         self.sets = sets.select("digest", "size", "shared")
-        self.threshold = threshold
+        self.threshold = Fraction(str(threshold))
         group = text_digest(F.concat_ws(",", "size", F.col("prefix").cast("array<string>")))
         self.members = materialize(
             sets.select(group.alias("group"), "digest", "size", "prefix"), "members"
@@ -115,6 +128,21 @@ class _GroupJoin:
             postings.selectExpr("shingle", "group", "leader", "size", rest), "postings"
         )
 
+    def links(self) -> DataFrame:
+        """All links. The smaller set of a pair could also match a set of its own size."""
+        smaller = self.postings.where(self._reaches("rest", "size", "size"))
+        others = smaller.selectExpr("shingle", "struct(group, size, rest) AS other")
+        met = _joined(self.postings, others, ["shingle"], "group")
+        passing = met.where(self._reaches("least(rest, other.rest)", "size", "other.size"))
+        group_pairs = passing.selectExpr(
+            "least(group, other.group) AS group", "greatest(group, other.group) AS other"
+        )
+        members = self.members.select("group", "digest")
+        group_pairs = materialize(group_pairs.distinct(), "group-pairs")
+        half = _joined(members.toDF("group", "a"), group_pairs, ["group"], "a")
+        pairs = _joined(half, members.toDF("other", "b"), ["other"], "a")
+        return self._verified(pairs.where("group != other OR a < b"))
+
     def components(self) -> DataFrame:
         """The `component` of each `node`, which is the digest of a text that has a link."""
         links = self._verified(self._pairs_with_pivots())
@@ -219,8 +247,21 @@ class _GroupJoin:
         pairs = materialize(pairs.select("a", "b"), "candidates")
         half = _joined(pairs, self.sets.toDF("a", "a_size", "a_set"), ["a"], "b")
         both = _joined(half, self.sets.toDF("b", "b_size", "b_set"), ["b"], "a", sized_by=pairs)
-        similar = self._reaches("size(array_intersect(a_set, b_set))", "a_size", "b_size")
-        return materialize(both.where(similar).select("a", "b"), "links")
+        measured = both.withColumn("overlap", F.size(F.array_intersect("a_set", "b_set")))
+        similar = measured.where(self._reaches("overlap", "a_size", "b_size"))
+        similarity = "overlap / (a_size + b_size - overlap) AS similarity"
+        return materialize(similar.selectExpr("a", "b", similarity), "links")
+
+
+def _shingled(documents: DataFrame, length: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The stored doc_id and digest of every row, and the stored `ordered_sets` of the texts."""
+    if not 0 < threshold <= 1 or length < 1:
+        raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
+    texts = documents.select("doc_id", text_digest("text"), readable("text").alias("text"))
+    rows = materialize(texts.withColumn("bytes", F.octet_length("text")).drop("text"), "digests")
+    texts, chunks = _without_floods(texts.drop("doc_id"), rows)
+    sets = ordered_sets(texts, chunks, length, Fraction(str(threshold)))
+    return rows, materialize(sets, "shingle-sets")
 
 
 def _without_floods(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:

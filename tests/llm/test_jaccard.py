@@ -1,13 +1,13 @@
 import random
 import re
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm import jaccard
-from starloom.llm.jaccard import drop_near_duplicates, similarity_classes
+from starloom.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from starloom.llm.queries import near_duplicate_classes
 from tests.llm.prose import cluttered, documents, edited, prose, with_ids
 
@@ -50,6 +50,16 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch, length, threshold):
     )
 
 
+def test_pairs_are_all_links_between_different_texts(spark):
+    texts = drifting_texts(3)
+    sets = {texts.index(text): set(pairwise(text.split())) or {text} for text in texts if text}
+    scored = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    ]
+    found = similar_pairs(documents(spark, texts), shingle_words=2, threshold=0.75)
+    assert sorted(found.collect()) == [pair for pair in scored if pair[2] >= 0.75]
+
+
 def test_split_keys_change_nothing(spark, as_if_huge):
     texts = [*drifting_texts(7), *[prose(50, 1)] * 200]
     found = similarity_classes(documents(spark, texts)).drop("digest")
