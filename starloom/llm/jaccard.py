@@ -112,7 +112,7 @@ class _GroupJoin:
     def __init__(self, sets: DataFrame, threshold: float):
         sets = sets.where(F.size("prefix") > 0)
         self.sets = sets.select("digest", "size", "shared")
-        self.threshold = Fraction(str(threshold))
+        self.threshold = _as_fraction(threshold)
         group = text_digest(F.concat_ws(",", "size", F.col("prefix").cast("array<string>")))
         self.members = materialize(
             sets.select(group.alias("group"), "digest", "size", "prefix"), "members"
@@ -121,7 +121,7 @@ class _GroupJoin:
             F.min("digest").alias("leader")
         )
         # `rest` counts a set's shingles from this one on. It is the least overlap at the last one.
-        above, below = threshold.as_integer_ratio()
+        above, below = self.threshold.as_integer_ratio()
         rest = f"(size * {above} + {below - 1}) div {below} + size(prefix) - 1 - place AS rest"
         postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
         self.postings = materialize(
@@ -260,10 +260,15 @@ def _shingled(documents: DataFrame, length: int, threshold: float) -> tuple[Data
     texts = documents.select("doc_id", text_digest("text"), readable("text").alias("text"))
     rows = materialize(texts.withColumn("bytes", F.octet_length("text")).drop("text"), "digests")
     texts, chunks = _without_floods(texts.drop("doc_id"), rows)
-    sets = ordered_sets(texts, chunks, length, Fraction(str(threshold)))
+    sets = ordered_sets(texts, chunks, length, _as_fraction(threshold))
     return rows, materialize(sets, "shingle-sets")
 
 
+def _as_fraction(threshold: float) -> Fraction:
+    """The fraction that was meant, so that filters and verification work in whole numbers."""
+    return Fraction(threshold).limit_denominator(10**6)
+
+
 def _without_floods(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
     """Thin out texts with so many copies that they would swamp a chunk, and count the chunks.
 
