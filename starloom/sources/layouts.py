@@ -39,12 +39,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     def uses(header: Column) -> Column:
         return F.size(F.filter("names", lambda name: name == F.lower(header)))
 
+    places = F.transform(usual, lambda header: F.array_position("names", F.lower(header)))
     return headers.withColumn("names", F.coalesce(names, F.array())).select(
         *headers.columns,
         F.size("names").alias("width"),
-        F.transform(
-            usual, lambda header: F.array_position("names", F.lower(header))
-        ).alias("places"),
+        places.alias("places"),
         F.filter(usual, lambda header: uses(header) == 0).alias("missing"),
         F.filter(usual, lambda header: uses(header) > 1).alias("repeated"),
     )
