@@ -57,7 +57,7 @@ def similarity_classes(
     totals = distinct.groupBy("component").agg(
         F.min("first").alias("component_id"), F.sum("rows").alias("component_size")
     )
-    named = _joined(distinct, totals, ["component"], "digest")
+    named = _joined(distinct, materialize(totals, "classes"), ["component"], "digest")
     return _joined(rows, named, ["digest"], "doc_id").selectExpr(
         "doc_id",
         "size AS n_shingles",
@@ -97,7 +97,7 @@ def similar_pairs(
     links = _GroupJoin(sets, threshold).links()
     names = rows.groupBy("digest").agg(F.min("doc_id")).dropna()
     half = _joined(links, names.toDF("a", "id_a"), ["a"], "b")
-    return _joined(half, names.toDF("b", "id_b"), ["b"], "a", sized_by=links).selectExpr(
+    return _joined(half, names.toDF("b", "id_b"), ["b"], "a").selectExpr(
         "least(id_a, id_b) AS doc_a", "greatest(id_a, id_b) AS doc_b", "similarity"
     )
 
@@ -117,9 +117,8 @@ class _GroupJoin:
         self.members = materialize(
             sets.select(group.alias("group"), "digest", "size", "prefix"), "members"
         )
-        groups = self.members.groupBy("group", "size", "prefix").agg(
-            F.min("digest").alias("leader")
-        )
+        leader = F.min("digest").alias("leader")
+        groups = self.members.groupBy("group", "size", "prefix").agg(leader)
         # `rest` counts a set's shingles from this one on. It is the least overlap at the last one.
         above, below = self.threshold.as_integer_ratio()
         rest = f"(size * {above} + {below - 1}) div {below} + size(prefix) - 1 - place AS rest"
@@ -170,17 +169,11 @@ class _GroupJoin:
         promise = F.struct(F.expr("rest / size"), "leader", "size", "rest")
         pivots = self.postings.groupBy("shingle").agg(F.max(promise).alias("pivot"))
         met = _joined(self.postings, pivots, ["shingle"], "group")
-        partners = F.array(
-            F.when(self._reaches("rest", "size", "size"), F.col("leader")),
-            F.when(
-                self._reaches("least(rest, pivot.rest)", "size", "pivot.size"), F.col(
-                    "pivot.leader"
-                )
-            ),
-        )
-        group_pairs = met.select(
-            "group", F.explode(F.array_compact(partners)).alias("b")
-        ).distinct()
+        meets_own = self._reaches("rest", "size", "size")
+        meets_pivot = self._reaches("least(rest, pivot.rest)", "size", "pivot.size")
+        partners = [F.when(meets_own, F.col("leader")), F.when(meets_pivot, F.col("pivot.leader"))]
+        group_pairs = met.select("group", F.explode(F.array(*partners)).alias("b")).dropna()
+        group_pairs = materialize(group_pairs.distinct(), "group-pairs")
         members = self.members.select("group", F.col("digest").alias("a"))
         return _joined(members, group_pairs, ["group"], "a").where("a != b")
 
@@ -200,7 +193,7 @@ class _GroupJoin:
         parts = members.groupBy("group", "part").agg(
             F.count("*").alias("texts"), F.min("draw").alias("draw")
         )
-        postings = _joined(parts, self.postings, ["group"], "part", sized_by=members)
+        postings = _joined(materialize(parts, "parts"), self.postings, ["group"], "part")
 
         counts = postings.groupBy("shingle", "part.component").agg(
             F.sum("texts").alias("texts"), F.min("size").alias("size")
@@ -210,7 +203,8 @@ class _GroupJoin:
             (F.sum("texts") - F.max("texts")).alias("outsiders"),
             F.min("size").alias("least_size"),
         )
-        contested = _joined(postings, shingles.where("outsiders > 0"), ["shingle"], "part")
+        shingles = materialize(shingles.where("outsiders > 0"), "contested-shingles")
+        contested = _joined(postings, shingles, ["shingle"], "part")
         in_play = contested.where(self._reaches("rest", "size", "least_size")).select(
             *("shingle", "part", "size", "rest", "draw", "outsiders"),
             F.expr("part.component != largest").alias("outside"),
@@ -245,8 +239,12 @@ class _GroupJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of digests a and b whose sets are similar enough."""
         pairs = materialize(pairs.select("a", "b"), "candidates")
-        half = _joined(pairs, self.sets.toDF("a", "a_size", "a_set"), ["a"], "b")
-        both = _joined(half, self.sets.toDF("b", "b_size", "b_set"), ["b"], "a", sized_by=pairs)
+        both = pairs
+        for own, other in ("ab", "ba"):
+            sets = self.sets.toDF(own, f"{own}_size", f"{own}_set")
+            both = shuffled_lookup(
+                both, sets, [own], spread=[other], how="inner", nulls_match=False, sized_by=pairs
+            )
         measured = both.withColumn("overlap", F.size(F.array_intersect("a_set", "b_set")))
         similar = measured.where(self._reaches("overlap", "a_size", "b_size"))
         similarity = "overlap / (a_size + b_size - overlap) AS similarity"
@@ -289,18 +287,10 @@ def _without_floods(texts: DataFrame, rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _with_component(texts: DataFrame, components: DataFrame) -> DataFrame:
-    joined = texts.join(components.withColumnRenamed("node", "digest"), "digest", "left")
+    joined = lookup(texts, components.toDF("digest", "component"), ["digest"], spread=["digest"])
     return joined.withColumn("component", F.coalesce("component", "digest"))
 
 
-def _joined(
-    rows: DataFrame,
-    table: DataFrame,
-    key: list[str],
-    spread: str,
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """An inner join of two growing tables, in which frequent keys of `rows` are split."""
-    return shuffled_lookup(
-        rows, table, key, spread=[spread], how="inner", nulls_match=False, sized_by=sized_by
-    )
+def _joined(rows: DataFrame, table: DataFrame, key: list[str], spread: str) -> DataFrame:
+    """An inner join, in which frequent keys of `rows` are split unless `table` is small."""
+    return lookup(rows, table, key, spread=[spread], how="inner")
