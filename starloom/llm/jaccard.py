@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 # How much text one task shingles: at most the first, and no less than the second without need.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 MIN_CHUNK_BYTES = 256 << 10
 
 # About so many texts of a shingle go ahead as scouts at first, and twice as many each time after.
