@@ -35,13 +35,12 @@ NEWER_LETTERS = re.compile(
 )
 MAYBE_NEWER = re.compile(r"[^\x00-\u0557]")
 
-# A worker remembers the ids of this many pieces of at most this length. No result depends on it.
-REMEMBERED_PIECES = 600_000
+# A task remembers the ids of its first so many short pieces, among which are the frequent ones.
+REMEMBERED_PIECES = 340_000
 REMEMBERED_LENGTH = 32
 
-POSITION_BITS = 32
-POSITION_MASK = (1 << POSITION_BITS) - 1
-NO_PAIR = 1 << 63
+# Stands for the rank of two tokens that cannot be merged, and is above all real ranks.
+NO_RANK = 1 << 24
 
 IDS_TYPE = pa.list_(pa.int32())
 ROUND_TRIP_TYPE = pa.struct({"token_ids": IDS_TYPE, "decoded": pa.binary()})
@@ -50,32 +49,32 @@ ROUND_TRIP_TYPE = pa.struct({"token_ids": IDS_TYPE, "decoded": pa.binary()})
 class PairTree:
     """A segment tree over byte positions, whose root is the leftmost pair of the lowest rank.
 
-    A leaf holds the rank of the pair that starts there in its high bits and the position in its
-    low bits, so the plain minimum breaks ties to the left.
+    A leaf holds the rank of the pair that starts there times the number of leaves, plus its
+    position. So the plain minimum breaks ties to the left.
     """
 
-    def __init__(self, ranks: list[int | None]):
-        self.leaves = len(ranks)
-        self.nodes = nodes = [NO_PAIR] * self.leaves
-        nodes += [
-            NO_PAIR if rank is None else rank << POSITION_BITS | position
-            for position, rank in enumerate(ranks)
-        ]
-        for node in range(self.leaves - 1, 0, -1):
-            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
+    __slots__ = ("leaves", "nodes")
+
+    def __init__(self, ranks: list[int]):
+        self.leaves = leaves = len(ranks)
+        self.nodes = nodes = [0] * leaves
+        nodes += [rank * leaves + position for position, rank in enumerate(ranks)]
+        for node in range(leaves - 1, 0, -1):
+            left, right = nodes[2 * node], nodes[2 * node + 1]
+            nodes[node] = left if left < right else right
 
     def best(self) -> int | None:
         """Where the pair to merge next starts, if there is one."""
-        return None if self.nodes[1] == NO_PAIR else self.nodes[1] & POSITION_MASK
+        root = self.nodes[1]
+        return root % self.leaves if root < NO_RANK * self.leaves else None
 
-    def update(self, position: int, rank: int | None) -> None:
+    def update(self, position: int, rank: int) -> None:
         """Set one leaf, and mend its ancestors as far up as they change."""
-        nodes, node = self.nodes, self.leaves + position
-        value = NO_PAIR if rank is None else rank << POSITION_BITS | position
+        nodes, node, value = self.nodes, self.leaves + position, rank * self.leaves + position
         while node and nodes[node] != value:
             nodes[node] = value
-            if nodes[node ^ 1] < value:
-                value = nodes[node ^ 1]
+            if (sibling := nodes[node ^ 1]) < value:
+                value = sibling
             node >>= 1
 
 
@@ -87,16 +86,19 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     # A live token is known by its first byte. These link it to its live neighbours.
     following = list(range(1, size + 1))
     preceding = list(range(-1, size - 1))
-    tree = PairTree([*(ranks.get(piece[at : at + 2]) for at in range(size - 1)), None])
+    tree = PairTree([ranks.get(piece[at : at + 2], NO_RANK) for at in range(size - 1)] + [NO_RANK])
     while (left := tree.best()) is not None:
         right = following[left]
         end = following[left] = following[right]
-        tree.update(right, None)
+        # While the merged pair's own leaf is the minimum, its neighbours' updates stop early.
+        tree.update(right, NO_RANK)
+        if left:
+            tree.update(preceding[left], ranks.get(piece[preceding[left] : end], NO_RANK))
         if end < size:
             preceding[end] = left
-        tree.update(left, ranks.get(piece[left : following[end]]) if end < size else None)
-        if left:
-            tree.update(preceding[left], ranks.get(piece[preceding[left] : end]))
+            tree.update(left, ranks.get(piece[left : following[end]], NO_RANK))
+        else:
+            tree.update(left, NO_RANK)
 
     ids, start = [], 0
     while start < size:
@@ -114,15 +116,13 @@ class PieceIds(dict):
 
     def __missing__(self, piece: str) -> bytes:
         packed = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+        if len(piece) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_PIECES:
             self[piece] = packed
         return packed
 
 
 class Codec:
-    """Encodes and decodes Arrow arrays within one Python worker."""
+    """Encodes and decodes Arrow arrays within one task."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str):
         self.pattern = regex.compile(pattern)
@@ -132,7 +132,8 @@ class Codec:
 
     def split(self, text: str) -> list[str]:
         if not (MAYBE_NEWER.search(text) and NEWER_LETTERS.search(text)):
-            return self.pattern.findall(text)
+            # Giving up the interpreter lock at every match would take a third of the time.
+            return self.pattern.findall(text, concurrent=False)
         matches = self.pattern.finditer(NEWER_LETTERS.sub("?", text))
         return [text[match.start() : match.end()] for match in matches]
 
@@ -164,7 +165,9 @@ class Tokenizer:
     ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks), "pattern": pattern})
+        if max(ranks.values()) >= NO_RANK:
+            raise ValueError(f"ranks must lie below {NO_RANK}")
+        self._shared = spark.sparkContext.broadcast((dict(ranks), pattern))
 
     def encode(self, text: Column | str) -> Column:
         """The array of token ids. A null or empty text has none."""
@@ -179,14 +182,13 @@ class Tokenizer:
         return self._apply(Codec.round_trip, readable(text), ROUND_TRIP_TYPE)
 
     def _apply(self, step, values: Column | str, result_type: pa.DataType) -> Column:
-        shared = self._shared
+        shared, codecs = self._shared, []
 
         def apply(part: pa.Array) -> pa.Array:
-            # A worker keeps a broadcast value between tasks, and with it the remembered pieces.
-            held = shared.value
-            if "codec" not in held:
-                held["codec"] = Codec(held["ranks"], held["pattern"])
-            return step(held["codec"], part)
+            # Each task has its own copy of this function, and makes its codec at the first slice.
+            if not codecs:
+                codecs.append(Codec(*shared.value))
+            return step(codecs[0], part)
 
         return per_slice(apply, values, result_type)
 

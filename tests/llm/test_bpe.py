@@ -8,12 +8,21 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.bpe import SPLIT_PATTERN, Codec, PairTree, Tokenizer, merge_piece, read_ranks
+from starloom.llm.bpe import (
+    NO_RANK,
+    SPLIT_PATTERN,
+    Codec,
+    PairTree,
+    Tokenizer,
+    merge_piece,
+    read_ranks,
+)
 from starloom.llm.queries import RANK_FILE, token_round_trip
 from starloom.operators.frames import literal_rows
 from tests.llm.prose import cluttered, column_of, documents, prose
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+RANKS = st.just(NO_RANK) | st.integers(0, 3)
 
 
 @pytest.fixture(scope="module")
@@ -35,14 +44,14 @@ def expected(ranks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.integers(0, 3), min_size=1, max_size=20), st.data())
+@given(st.lists(RANKS, min_size=1, max_size=20), st.data())
 def test_the_tree_holds_the_leftmost_minimum(leaves, data):
     tree = PairTree(leaves)
     for _ in range(10):
-        live = [(rank, place) for place, rank in enumerate(leaves) if rank is not None]
+        live = [(rank, place) for place, rank in enumerate(leaves) if rank != NO_RANK]
         assert tree.best() == (min(live)[1] if live else None)
         place = data.draw(st.integers(0, len(leaves) - 1))
-        leaves[place] = data.draw(st.none() | st.integers(0, 3))
+        leaves[place] = data.draw(RANKS)
         tree.update(place, leaves[place])
 
 
