@@ -2,12 +2,13 @@
 
 A template declares the markers of each role, which roles the loss covers, and the turn orders it
 allows as a finite-state machine. Turns are handled in blocks. A block's roles are boiled down to
-the state that it leads to from each state, so that a conversation of any length is validated
-without bringing its turns together; only `assemble` does that, as its result is one text.
+its move: the state that it leads to from each state. Moves are chained within sections of blocks,
+and then across sections. So a long conversation is validated without bringing its turns together;
+only `assemble` does that, as its result is one text.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.llm.columns import readable
 
 TURNS_PER_BLOCK = 128
+BLOCKS_PER_SECTION = 512
 
 START = "start"
 INVALID = "invalid"
@@ -216,20 +218,39 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCTION_TEMP
 def _entry_states(rows: DataFrame, template: Template) -> DataFrame:
     """The place of each block in its conversation and the state it starts in, from roles alone."""
     states = F.lit(template.states())
-    exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.step))
-    moves = _in_order(rows, "role").select("block", F.map_from_arrays(states, exits).alias("move"))
 
-    conversation = Window.partitionBy("block.conv_id").orderBy("block.place")
+    def move_of(steps: str, step: Callable[[Column, Column], Column]) -> Column:
+        exits = F.transform(states, lambda state: F.aggregate(steps, state, step))
+        return F.map_from_arrays(states, exits)
+
+    def follow(state: Column, move: Column) -> Column:
+        return move[state]
+
+    moves = _in_order(rows, "role").withColumn("move", move_of("turns.role", template.step))
+    section = F.floor(F.col("block.place") / BLOCKS_PER_SECTION).alias("section")
+    by_place = F.array_sort(
+        F.collect_list(F.struct("block", "move")),
+        lambda one, other: F.sign(one.block.place - other.block.place).cast("int"),
+    )
+    sections = moves.groupBy("block.conv_id", section).agg(by_place.alias("blocks"))
+
+    conversation = Window.partitionBy("conv_id").orderBy("section")
     before = conversation.rowsBetween(Window.unboundedPreceding, -1)
     whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = moves.select(
-        "block",
-        F.row_number().over(conversation).alias("block_no"),
-        F.count("*").over(whole).alias("n_blocks"),
+    placed = sections.withColumn("move", move_of("blocks.move", follow)).select(
+        "blocks",
+        F.zeroifnull(F.sum(F.size("blocks")).over(before)).alias("blocks_before"),
+        F.sum(F.size("blocks")).over(whole).alias("n_blocks"),
         F.collect_list("move").over(before).alias("earlier"),
     )
-    entry_state = F.aggregate("earlier", F.lit(START), lambda state, move: move[state])
-    return placed.withColumn("entry_state", entry_state).drop("earlier")
+    entered = placed.withColumn("state", F.aggregate("earlier", F.lit(START), follow))
+    blocks = entered.select("*", F.posexplode("blocks.block").alias("at", "block"))
+    return blocks.select(
+        "block",
+        F.expr("blocks_before + at + 1").alias("block_no"),
+        "n_blocks",
+        F.aggregate(F.slice("blocks.move", 1, F.col("at")), "state", follow).alias("entry_state"),
+    )
 
 
 def _in_order(rows: DataFrame, *fields: str) -> DataFrame:

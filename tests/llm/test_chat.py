@@ -7,6 +7,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import chat
 from starloom.llm.chat import (
     INSTRUCTION_TEMPLATE,
     Markers,
@@ -54,8 +55,13 @@ def test_another_template(spark):
         replace(template, other_role=("<", ">", "\n"))
 
 
-@pytest.mark.parametrize("turns_per_block", [1, 2, 128])
-def test_turn_order_is_judged_alike_in_blocks_of_any_size(spark, turns_per_block):
+@pytest.mark.parametrize(
+    ("turns_per_block", "blocks_per_section"), [(1, 512), (2, 512), (128, 512), (1, 1), (1, 3)]
+)
+def test_turn_order_is_judged_alike_in_blocks_of_any_size(
+    spark, monkeypatch, turns_per_block, blocks_per_section
+):
+    monkeypatch.setattr(chat, "BLOCKS_PER_SECTION", blocks_per_section)
     verdicts = {
         "ua": (True, True, None),
         "suau": (True, False, None),
