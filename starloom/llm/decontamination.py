@@ -58,9 +58,9 @@ def find_leaks(
     It describes the most similar window, the first of equals: its `first_word` (from 0), `n_words`,
     Hamming `distance` and `similarity`. Case, punctuation and white space are ignored.
 
-    Null and empty texts match nothing, and neither do items shorter than a shingle or documents
-    shorter than the item. Rows that share an id, null included, count as one with several texts.
-    Other columns are ignored. If either table is empty, so is the result.
+    A document that is shorter than the item is one window. Null and empty texts match nothing, and
+    neither do texts shorter than a shingle. Rows that share an id, null included, count as one with
+    several texts. Other columns are ignored. If either table is empty, so is the result.
     """
     items = benchmark.select("item_id", words_of("text").alias("words"))
     items = items.withColumn("size", F.size("words")).where(F.col("size") >= likeness.shingle_words)
@@ -80,7 +80,7 @@ def find_leaks(
     found = materialize(verified.join(ids, "match"), "verified")
 
     leaks = lookup(stretches.drop("words"), found, ["passage"], spread=["doc_id"], how="inner")
-    ranked = F.expr("struct(-similarity AS rank, start + offset AS first_word, size, distance)")
+    ranked = F.expr("struct(-similarity AS rank, start + offset AS first_word, n_words, distance)")
     return (
         leaks.groupBy("doc_id", "item_id")
         .agg(F.min(ranked).alias("best"))
@@ -88,7 +88,7 @@ def find_leaks(
             "doc_id",
             "item_id",
             "best.first_word",
-            "best.size AS n_words",
+            "best.n_words",
             "best.distance",
             "-best.rank AS similarity",
         )
@@ -136,7 +136,8 @@ def _stretches(documents: DataFrame, items: DataFrame, likeness: Likeness) -> Da
     texts = with_keys_in(rows, materialize(wanted, "wanted"), ["row"], spread=["doc_id"])
     split = texts.select("doc_id", "stretches", words_of("text").alias("words"))
     cut = split.select("doc_id", "words", F.inline("stretches"))
-    whole = cut.where("start + size <= size(words)")
+    cut = cut.withColumn("n_words", F.least("size", F.size("words")))
+    whole = cut.where(f"start + n_words <= size(words) AND n_words >= {likeness.shingle_words}")
     return whole.withColumn("words", F.expr("slice(words, start + 1, 2 * size - 1)"))
 
 

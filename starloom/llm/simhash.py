@@ -15,12 +15,13 @@ def window_fingerprints(passages: DataFrame) -> DataFrame:
 
     The column `passage` tells the rows apart. Each word votes on every bit by its hash, with its
     length as weight. The totals are running sums of the word that enters less the one that leaves,
-    so the cost does not depend on `size`.
+    so the cost does not depend on `size`. A row of fewer words is one run.
     """
     steps = passages.select("*", F.posexplode("words").alias("place", "word")).selectExpr(
         "passage",
         "size",
         "place",
+        "place - least(size, size(words)) + 1 AS offset",
         "xxhash64(word) AS enters",
         "length(word) AS gain",
         "xxhash64(get(words, place - size)) AS leaves",
@@ -32,7 +33,7 @@ def window_fingerprints(passages: DataFrame) -> DataFrame:
         for bit in range(BITS)
     ]
     votes = f"sum(gain - loss) {so_far} AS votes"
-    totals = steps.selectExpr("passage", "size", "place - size + 1 AS offset", votes, *ayes)
+    totals = steps.selectExpr("passage", "size", "offset", votes, *ayes)
     bits = [f"if(2 * ayes_{bit} > votes, shiftleft(1L, {bit}), 0L)" for bit in range(BITS)]
     return totals.where("offset >= 0").selectExpr(
         "passage", "size", "offset", f"{' | '.join(bits)} AS fingerprint"

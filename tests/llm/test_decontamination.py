@@ -32,14 +32,14 @@ def leaks_by_all_windows(texts, items, likeness: Likeness) -> list[tuple]:
         return {" ".join(run) for run in zip(*(words[at:] for at in range(likeness.shingle_words)))}
 
     def passing(words, item):
-        for start in range(len(words) - len(item) + 1):
+        for start in range(max(len(words) - len(item), 0) + 1):
             window = words[start : start + len(item)]
             a, b = shingles(window), shingles(item)
             similarity = sum(map(len, a & b)) / sum(map(len, a | b))
             if similarity >= likeness.threshold:
                 distance = int((simhash(window) != simhash(item)).sum())
                 if distance <= likeness.radius:
-                    yield start, len(item), distance, similarity
+                    yield start, len(window), distance, similarity
 
     return [
         (doc_id, item_id, *max(windows, key=lambda window: window[-1]))
@@ -111,6 +111,13 @@ def test_odd_rows(spark):
     assert sorted(row[:2] for row in clean.collect()) == given[:3]
 
 
+def test_a_document_that_is_an_item_less_a_word_is_a_leak(spark):
+    words = prose(40, 1).split()
+    texts = [" ".join(kept) for kept in (words[1:], words[:20] + words[21:], words[:5], words[:2])]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [(7, " ".join(words))]))
+    assert sorted(row[:4] for row in found.collect()) == [(0, 7, 0, 39), (1, 7, 0, 39)]
+
+
 def test_empty_tables_give_no_leaks(spark):
     text = prose(20, 1)
     assert find_leaks(documents(spark, [text]), benchmark(spark, [])).collect() == []
