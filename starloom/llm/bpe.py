@@ -1,14 +1,11 @@
 """Byte-level byte-pair encoding and decoding by a given table of ranks.
 
-A text is split into pieces by a pattern. Within a piece, the two neighbouring tokens whose bytes
-together have the lowest rank are merged, the leftmost first, until no two can be. A segment tree
-finds that pair, so a piece of n bytes takes n log n steps however long it is. Every text is handled
-where it is read: nothing is shuffled, and only the vocabulary is broadcast.
+A text is split into pieces by a pattern, and `merges` turns each distinct piece into tokens. Every
+text is handled where it is read: nothing is shuffled, and only the vocabulary is broadcast.
 """
 
 import base64
 import re
-from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -19,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 
 from starloom.llm.batches import list_array, per_slice
 from starloom.llm.columns import readable
+from starloom.llm.merges import IDS_TYPE, Vocabulary
 
 # Contractions, words, numbers, other signs and white space, each with the blank before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,100 +33,19 @@ NEWER_LETTERS = re.compile(
 )
 MAYBE_NEWER = re.compile(r"[^\x00-\u0557]")
 
-# A task remembers the ids of its first so many short pieces, among which are the frequent ones.
-REMEMBERED_PIECES = 340_000
-REMEMBERED_LENGTH = 32
+# A task remembers its first pieces and their ids up to this size. The frequent ones are among them.
+REMEMBERED_BYTES = 8 << 20
 
-# Stands for the rank of two tokens that cannot be merged, and is above all real ranks.
-NO_RANK = 1 << 24
-
-IDS_TYPE = pa.list_(pa.int32())
 ROUND_TRIP_TYPE = pa.struct({"token_ids": IDS_TYPE, "decoded": pa.binary()})
 
 
-class PairTree:
-    """A segment tree over byte positions, whose root is the leftmost pair of the lowest rank.
-
-    A leaf holds the rank of the pair that starts there times the number of leaves, plus its
-    position. So the plain minimum breaks ties to the left.
-    """
-
-    __slots__ = ("leaves", "nodes")
-
-    def __init__(self, ranks: list[int]):
-        self.leaves = leaves = len(ranks)
-        self.nodes = nodes = [0] * leaves
-        nodes += [rank * leaves + position for position, rank in enumerate(ranks)]
-        for node in range(leaves - 1, 0, -1):
-            left, right = nodes[2 * node], nodes[2 * node + 1]
-            nodes[node] = left if left < right else right
-
-    def best(self) -> int | None:
-        """Where the pair to merge next starts, if there is one."""
-        root = self.nodes[1]
-        return root % self.leaves if root < NO_RANK * self.leaves else None
-
-    def update(self, position: int, rank: int) -> None:
-        """Set one leaf, and mend its ancestors as far up as they change."""
-        nodes, node, value = self.nodes, self.leaves + position, rank * self.leaves + position
-        while node and nodes[node] != value:
-            nodes[node] = value
-            if (sibling := nodes[node ^ 1]) < value:
-                value = sibling
-            node >>= 1
-
-
-def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The token ids of one piece. A piece that is a token itself is taken whole."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # A live token is known by its first byte. These link it to its live neighbours.
-    following = list(range(1, size + 1))
-    preceding = list(range(-1, size - 1))
-    tree = PairTree([ranks.get(piece[at : at + 2], NO_RANK) for at in range(size - 1)] + [NO_RANK])
-    while (left := tree.best()) is not None:
-        right = following[left]
-        end = following[left] = following[right]
-        # While the merged pair's own leaf is the minimum, its neighbours' updates stop early.
-        tree.update(right, NO_RANK)
-        if left:
-            tree.update(preceding[left], ranks.get(piece[preceding[left] : end], NO_RANK))
-        if end < size:
-            preceding[end] = left
-            tree.update(left, ranks.get(piece[left : following[end]], NO_RANK))
-        else:
-            tree.update(left, NO_RANK)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class PieceIds(dict):
-    """The packed ids of a piece, worked out when it is first asked for."""
-
-    def __init__(self, ranks: Mapping[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH and len(self) < REMEMBERED_PIECES:
-            self[piece] = packed
-        return packed
-
-
 class Codec:
     """Encodes and decodes Arrow arrays within one task."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str):
+    def __init__(self, vocabulary: Vocabulary, pattern: str):
+        self.vocabulary = vocabulary
         self.pattern = regex.compile(pattern)
-        self.ids_of = PieceIds(ranks).__getitem__
-        by_id = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        self.remembered = pa.array([], pa.binary()), pa.array([], IDS_TYPE)
 
     def split(self, text: str) -> list[str]:
         if not (MAYBE_NEWER.search(text) and NEWER_LETTERS.search(text)):
@@ -138,14 +55,15 @@ class Codec:
         return [text[match.start() : match.end()] for match in matches]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [b"".join(map(self.ids_of, self.split(text))) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, [len(one) // ids.itemsize for one in packed])
+        split = pa.array([self.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        pieces = split.values.cast(pa.binary()).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
-        tokens = self.tokens.take(pc.if_else(known, ids, None))
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.vocabulary.tokens)))
+        tokens = self.vocabulary.tokens.take(pc.if_else(known, ids, None))
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return pc.if_else(lists.is_valid(), pc.binary_join(list_array(tokens, lengths), b""), None)
 
@@ -153,6 +71,15 @@ class Codec:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], fields=list(ROUND_TRIP_TYPE))
 
+    def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        pieces, ids = self.remembered
+        places = pc.index_in(distinct, pieces).fill_null(-1).to_numpy()
+        unseen = distinct.filter(places < 0)
+        ids = pa.concat_arrays([ids, self.vocabulary.merge(unseen)])
+        if pieces.nbytes + unseen.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self.remembered = pa.concat_arrays([pieces, unseen]), ids
+        return ids.take(np.where(places < 0, len(pieces) + np.cumsum(places < 0) - 1, places))
+
 
 class Tokenizer:
     """Column functions for one vocabulary, which has no special tokens.
@@ -163,11 +90,7 @@ class Tokenizer:
     def __init__(
         self, spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
     ):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        if max(ranks.values()) >= NO_RANK:
-            raise ValueError(f"ranks must lie below {NO_RANK}")
-        self._shared = spark.sparkContext.broadcast((dict(ranks), pattern))
+        self._shared = spark.sparkContext.broadcast((Vocabulary(ranks), pattern))
 
     def encode(self, text: Column | str) -> Column:
         """The array of token ids. A null or empty text has none."""

@@ -8,15 +8,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm.bpe import (
-    NO_RANK,
-    SPLIT_PATTERN,
-    Codec,
-    PairTree,
-    Tokenizer,
-    merge_piece,
-    read_ranks,
-)
+from starloom.llm import bpe
+from starloom.llm.bpe import SPLIT_PATTERN, Codec, Tokenizer, read_ranks
+from starloom.llm.merges import NO_RANK, PairTree, Vocabulary, merge_piece
 from starloom.llm.queries import RANK_FILE, token_round_trip
 from starloom.operators.frames import literal_rows
 from tests.llm.prose import cluttered, column_of, documents, prose
@@ -32,7 +26,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def codec(ranks):
-    return Codec(ranks, SPLIT_PATTERN)
+    return Codec(Vocabulary(ranks), SPLIT_PATTERN)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +54,26 @@ def test_equal_pairs_merge_from_the_left():
     assert merge_piece(b"abc", {**SINGLE_BYTES, b"bc": 256, b"ab": 257}) == [97, 256]
 
 
+@settings(deadline=None, database=None)
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), max_size=25, unique=True),
+    st.text("ab", min_size=70, max_size=70),
+)
+def test_pieces_of_every_length_merge_together_as_they_do_alone(tokens, text):
+    ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    pieces = [text[start:].encode() for start in range(len(text))]
+    merged = Vocabulary(ranks).merge(pa.array(pieces))
+    assert merged.to_pylist() == [merge_piece(piece, ranks) for piece in pieces]
+
+
+def test_what_a_task_remembers_is_bounded_and_changes_no_ids(codec, expected, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 5000)
+    fresh = Codec(codec.vocabulary, SPLIT_PATTERN)
+    for text in (prose(100, seed % 5) for seed in range(10)):
+        assert fresh.encode(pa.array([text])).to_pylist() == [expected(text)]
+    assert 0 < sum(part.nbytes for part in fresh.remembered) <= 5000
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text() | st.text(" \n\t\x1c\x85\xa0'sltd1a."))
 def test_any_text_is_encoded_as_by_tiktoken_and_comes_back(codec, expected, text):
@@ -95,6 +109,11 @@ def test_a_vocabulary_must_cover_all_bytes(spark):
         Tokenizer(spark, {b"a": 0})
 
 
+def test_two_tokens_may_not_share_a_rank():
+    with pytest.raises(ValueError, match="distinct"):
+        Vocabulary({**SINGLE_BYTES, b"ab": 7})
+
+
 def test_report_matches_tiktoken(spark, small_data, expected):
     def row(document):
         ids = expected(document["text"])
