@@ -20,6 +20,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 QUALIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits as a number, and eight are beyond Unicode already.
+LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 PROSE_TAGS = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre table "
@@ -134,8 +136,9 @@ class Page:
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if not element.hidden:
-            self._pieces.append(unescape(text))
-            self._linked += element.linked and len(self._pieces[-1].strip())
+            decoded = unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(decoded)
+            self._linked += element.linked and len(decoded.strip())
             self._after_break = self._after_break and text.isspace()
 
     def _end_line(self) -> None:

@@ -150,3 +150,7 @@ def test_report_has_every_block_of_the_articles(spark, medium_data):
     given_rows = pq.read_table(f"{medium_data}/pages.parquet").to_pylist()
     found = {row.page_id: row.text for row in page_texts(spark, medium_data).collect()}
     assert found == {row["page_id"]: blocks(row["html"]) for row in given_rows}
+
+
+def test_character_references_of_thousands_of_digits_are_decoded():
+    assert main_text(f"<p>&#{'1' * 5000}; &#{'0' * 5000}65;</p>") == "� A"
