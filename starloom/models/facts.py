@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
-from starloom.models.dimensions import DIMENSIONS, ORDER_STATUS, Dimension
+from starloom.models.dimensions import DIMENSIONS, LOCATION, ORDER_STATUS, PRODUCT, Dimension
 from starloom.models.lines import LINE_KEY, UNKNOWN, located_lines
 from starloom.operators.lookup import lookup
 from starloom.registry import job
@@ -27,6 +27,9 @@ FACT_COLUMNS = (
     "amount",
 )
 
+# Products and locations may need a shuffle. By then the lines have shed the fields of the others.
+LOOKUP_ORDER = sorted(DIMENSIONS, key=lambda dimension: dimension in (PRODUCT, LOCATION))
+
 
 def fact_key() -> Column:
     return surrogate_key(*LINE_KEY)
@@ -87,20 +90,23 @@ def link_fact(
     if ORDER_STATUS.name not in dimensions:
         statuses = ORDER_STATUS.build(lines) if statuses is None else statuses
         linked = with_status_matches(linked, statuses)
-    for dimension in (each for each in DIMENSIONS if each.name in dimensions):
+    for dimension in (each for each in LOOKUP_ORDER if each.name in dimensions):
         members = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
-        if dimension is ORDER_STATUS:
-            members, linked, lines = (
-                rows.withColumn("courier_status", _courier_or_unknown())
-                for rows in (members, linked, lines)
-            )
+        members, linked, lines = (as_matched(dimension, rows) for rows in (members, linked, lines))
         linked = lookup(linked, members, dimension.natural_key, spread=["row_id"], sized_by=lines)
     return linked.withColumn(FACT_KEY, fact_key()).select(*FACT_COLUMNS)
 
 
-def stored_dimensions(warehouse: Warehouse, except_for: Collection[str] = ()) -> dict[
-    str, DataFrame
-]:
+def as_matched(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Lines or members with the dimension's natural key in the form in which the two are joined."""
+    if dimension is ORDER_STATUS:
+        return rows.withColumn("courier_status", _courier_or_unknown())
+    return rows
+
+
+def stored_dimensions(
+    warehouse: Warehouse, except_for: Collection[str] = ()
+) -> dict[str, DataFrame]:
     """The dimensions that a warehouse holds, by name."""
     names = [each.name for each in DIMENSIONS if each.name not in except_for]
     return {name: warehouse.read(name) for name in names if warehouse.table(name).exists()}

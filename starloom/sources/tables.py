@@ -52,6 +52,30 @@ SCHEMAS = {
         "rule_id bigint, test_name string, target_column string, accepted array<string>, "
         "comparison string, bound double, scope_column string"
     ),
+    # The cleaned order lines of a separate marketplace, unique in row_id.
+    "market_lines": (
+        "row_id bigint, order_id string, order_date date, order_status string, fulfilment string, "
+        "sales_channel string, ship_service_level string, style string, sku string, size string, "
+        "courier_status string, quantity bigint, currency string, amount double, ship_city string, "
+        "ship_state string, ship_postal_code double, promotion_id string, b2b boolean, "
+        "order_value double, is_cancelled boolean"
+    ),
+    # The marketplace's dimensions. Their keys are unique, and were handed out by number.
+    "market_dates": "date_sk bigint, order_date date",
+    "market_products": (
+        "product_sk bigint, sku string, style string, asin string, category string, size string"
+    ),
+    "market_locations": (
+        "location_sk bigint, ship_city string, ship_state string, ship_postal_code double, "
+        "ship_country string"
+    ),
+    "market_channels": (
+        "channel_sk bigint, sales_channel string, fulfilment string, fulfilled_by string, "
+        "ship_service_level string"
+    ),
+    "market_statuses": (
+        "order_status_sk bigint, order_status string, courier_status string, is_cancelled boolean"
+    ),
 }
 
 

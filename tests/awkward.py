@@ -7,7 +7,9 @@ the feed repeats itself, goes back in time and carries lower row numbers than th
 import random
 from datetime import date, timedelta
 
-from tests.samples import CSV_HEADER, DELIVERED, csv_line, notice, sale, states
+from starloom.models.dimensions import DIMENSIONS
+from starloom.models.marketplace import MEMBER_TABLES
+from tests.samples import CSV_HEADER, DELIVERED, csv_line, market_line, notice, sale, states
 
 NAN, INFINITY = float("nan"), float("inf")
 
@@ -117,9 +119,31 @@ def tables() -> dict[str, list[dict]]:
             {"line_no": 5 * n, "line_text": text} for n, text in enumerate(revision)
         ][::-1],
         "quality_rules": _rules(),
+        **_marketplace(),
     }
 
 
+def _marketplace() -> dict[str, list[dict]]:
+    """Lines, a third of them of one product, and a member for each of the first, repeats kept."""
+    draw = random.Random(11)
+    choices = VALUES | {
+        "order_status": ["shipped", "pending", "cancelled", None],
+        "courier_status": ["shipped", "unknown", None],
+        "is_cancelled": [False, False, True, None],
+    }
+    bestseller = {"sku": "A-M", "style": "A", "size": "M"}
+    lines = [
+        market_line(n, **{name: draw.choice(values) for name, values in choices.items()})
+        | (bestseller if n % 3 == 0 else {})
+        for n in range(450)
+    ]
+    members = {
+        MEMBER_TABLES[each.name]: [line | {each.key: 90 - n} for n, line in enumerate(lines[:120])]
+        for each in DIMENSIONS
+    }
+    return {"market_lines": lines, **members}
+
+
 def _rules() -> list[dict]:
     declared = [
         ("not_null", "order_id", {}),

@@ -70,6 +70,20 @@ def notice(row_index: int, hour: float = 0, batch_no: int = 1, **values) -> dict
     return sale(row_index, batch_no=batch_no, exported_at=at_hour(hour), **values)
 
 
+def market_line(row_id: int, **values) -> dict:
+    """A cleaned line of the marketplace. It also has every column of its five members."""
+    cleaned = {
+        "row_id": row_id,
+        "order_status": "shipped",
+        "courier_status": "shipped",
+        "is_cancelled": False,
+        "quantity": 1,
+        "order_value": 100.0,
+        "promotion_id": "unknown",
+    }
+    return sale(row_id, **cleaned | values)
+
+
 def states(*entries: tuple[str | None, str | None]) -> list[dict]:
     return [
         {"line_no": line_no, "state_code": code, "state_name": name}
