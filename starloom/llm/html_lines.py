@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 MARKUP = re.compile(
@@ -31,6 +32,8 @@ BOX_TAGS = frozenset(
     "address article aside body center details dialog div fieldset footer form header html legend "
     "main menu nav section summary td".split()
 )
+# These are named after what they say, such as id="social-security", or after a place in a table.
+TITLE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 th thead tr".split())
 BLOCK_TAGS = PROSE_TAGS | BOX_TAGS | {"hr"}
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -50,15 +53,25 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe label menu nav noscript object select svg "
     "template video".split()
 )
-# Parts of a class, id or role that mark what surrounds an article.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar".split()
+# Parts of a class, id, role or custom tag that mark what surrounds an article. A frame around the
+# whole page may be named after its adverts or its layout, but hardly after an insert.
+ADVERT_NAMES = frozenset(
+    "ad ads advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+LAYOUT_NAMES = frozenset(
+    "banner breadcrumb breadcrumbs byline complementary contentinfo footer masthead menu nav "
+    "navbar navigation pagination share sharing sidebar social toolbar".split()
+)
+INSERT_NAMES = frozenset(
+    "comment comments consent cookie cookies dialog modal newsletter notice popup related replies "
+    "subscribe".split()
+)
+FURNITURE_NAMES = ADVERT_NAMES | LAYOUT_NAMES | INSERT_NAMES
 ARTICLE_NAMES = frozenset("article entry post story".split())
 
+# Roles that amount to one of those names.
+ROLE_NAMES = {"alert": "notice", "alertdialog": "dialog", "main": "article", "menubar": "menu"}
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -66,14 +79,18 @@ class Element:
 
     `block`, `box`, `article` and `suspect` are the innermost such elements around it, itself
     included. A suspect is a form or is named like furniture, but is `cleared` if it turns out to
-    wrap the page's content. `route` hashes the tags and names of the boxes down to here. A box
-    holds the lines numbered from `start` to before `end`.
+    wrap the page's content. `in_main` goes by tags alone, and `in_story` by names too. `route`
+    hashes the tags and names of the boxes down to here. A box holds the lines numbered from `start`
+    to before `end`.
     """
 
     tag: str
+    names: frozenset[str] = frozenset()
+    outer_suspect: "Element | None" = None
     hidden: bool = False
     linked: bool = False
     in_main: bool = False
+    in_story: bool = False
     plain: bool = False
     route: int = 0
     block: "Element | None" = None
@@ -84,6 +101,11 @@ class Element:
     start: int = 0
     end: int = 0
 
+    def clear_suspects(self) -> None:
+        suspect = self.suspect
+        while suspect and not suspect.cleared:
+            suspect.cleared, suspect = True, suspect.outer_suspect
+
 
 class Line(NamedTuple):
     number: int
@@ -131,11 +153,34 @@ class Page:
         self._end_line()
         for element in self._open:
             element.end = len(self.lines)
+        self._clear_frames()
         self.lines = [line for line in self.lines if not line.is_furniture()]
 
+    def _clear_frames(self) -> None:
+        """Clear the suspects that wrap the content, and not those with a headline of their own.
+
+        A frame holds a headline and most of the page's text. Failing that, and any headline or
+        article in the open, it is the largest suspect with a headline.
+        """
+        reach = [0, *accumulate(len(line.text) for line in self.lines)]
+
+        def suspect_size(block: Element) -> int:
+            return reach[block.suspect.end] - reach[block.suspect.start]
+
+        marked = [line for line in self.lines if line.block.tag == "h1" or line.block.in_main]
+        doubted = [line.block for line in marked if line.is_furniture()]
+        for block in doubted:
+            may_frame = block.tag == "h1" or block.suspect.tag == "form"
+            is_insert = block.suspect.names & INSERT_NAMES
+            if may_frame and not is_insert and 2 * suspect_size(block) > reach[-1]:
+                block.clear_suspects()
+        headlines = [block for block in doubted if block.tag == "h1"]
+        if headlines and all(line.is_furniture() for line in marked):
+            max(headlines, key=suspect_size).clear_suspects()
+
     def _add_text(self, text: str) -> None:
         element = self._open[-1]
-        if not element.hidden:
+        if not element.hidden and element.suspect is element.block.suspect:
             decoded = unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._pieces.append(decoded)
             self._linked += element.linked and len(decoded.strip())
@@ -158,7 +203,7 @@ class Page:
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        if tag not in VOID_TAGS and not (tag in FURNITURE_TAGS and attributes.endswith("/")):
+        if tag not in VOID_TAGS and not _closes_itself(tag, attributes):
             self._open.append(self._element(tag, attributes))
             self._open_tags[tag] += 1
 
@@ -177,15 +222,19 @@ class Page:
 
     def _element(self, tag: str, attributes: str) -> Element:
         outer = self._open[-1]
-        names, invisible = _read_attributes(attributes)
+        names, invisible = _read_attributes(tag, attributes)
         in_main = outer.in_main or tag in ("article", "main")
-        is_header = tag == "header" or ("header" in names and len(names) <= 2)
-        heads_page = is_header and not (in_main or names & ARTICLE_NAMES)
+        in_story = in_main or outer.in_story or bool(names & ARTICLE_NAMES)
+        named_header = "header" in names and len(names) <= 2 and tag not in TITLE_TAGS
+        heads_page = (tag == "header" or named_header) and not in_story
         element = Element(
             tag,
+            names,
+            outer.suspect,
             outer.hidden or invisible or tag in FURNITURE_TAGS or heads_page,
-            outer.linked or tag == "a",
+            outer.linked or (tag == "a" and "href" in attributes.lower()),
             in_main,
+            in_story,
             outer.plain,
             outer.route,
             outer.block,
@@ -194,6 +243,10 @@ class Page:
             outer.suspect,
             start=len(self.lines),
         )
+        # Within a paragraph or a listing, a name such as "comment" only styles some of its words.
+        within_prose = tag not in BLOCK_TAGS and outer.block.tag in PROSE_TAGS
+        if tag == "form" or names & (ADVERT_NAMES if within_prose else FURNITURE_NAMES):
+            element.suspect = element
         if tag not in BLOCK_TAGS:
             return element
 
@@ -203,24 +256,28 @@ class Page:
             element.box, element.route = element, hash((outer.route, tag, names))
         if tag == "article":
             element.article = element
-        if tag in ("html", "body"):
-            element.hidden = False
-        elif tag == "form" or names & FURNITURE_NAMES:
-            element.suspect = element
-        if tag in ("h1", "main"):
-            for wrapper in reversed(self._open):
-                if wrapper.cleared:
-                    break
-                wrapper.cleared = True
+        elif tag == "main":
+            element.clear_suspects()
+        elif tag in ("html", "body"):
+            element.hidden, element.in_story, element.suspect = False, False, outer.suspect
         return element
 
 
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The parts of an element's class, id and role, and whether it is not displayed."""
-    names, invisible = [], False
+def _closes_itself(tag: str, attributes: str) -> bool:
+    """Whether a tag ends in a slash that counts. That of an unquoted address does not."""
+    if tag in FURNITURE_TAGS:
+        return attributes.endswith("/")
+    return tag not in BLOCK_TAGS and f" {attributes}".endswith((" /", '"/', "'/"))
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[frozenset[str], bool]:
+    """The parts of an element's class, id, role and custom tag, and whether it is not displayed."""
+    names, invisible = tag.split("-") if "-" in tag else [], False
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role"):
+        if name == "role":
+            value = ROLE_NAMES.get(value.strip("\"'"), value)
+        if name in ("class", "role") or (name == "id" and tag not in TITLE_TAGS):
             names += NAME_PART.findall(QUALIFIER.sub("", value))
         elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value)):
             invisible = True

@@ -86,6 +86,45 @@ def test_what_the_markup_alone_gives(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("story", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<div class=cookie-notice><h1>Privacy</h1><p>We use cookies on all of this site</p></div>",
+        "<section id=comments><article><h1>Ann says</h1><p>A very nice post</article></section>",
+        "<div class=related><article><h1><a href=x>Another</a></h1><p>story</article></div>",
+        "<div class=sidebar><h1>Top</h1></div>",
+        "<div role='alert'>The site is closed tonight</div>",
+        "<ins class=ad>Buy shoes</ins><span class=share>Share <b>this</b></span>",
+        "<cookie-banner>We use <p>cookies</p></cookie-banner>",
+    ],
+    ids=lambda value: value[:20],
+)
+def test_furniture_goes_wherever_it_stands_even_with_a_headline(story, furniture):
+    plain = story.format("<h1>Head</h1><p>one</p><p>two</p>")
+    inside = story.format(f"<h1>Head</h1><p>one</p>{furniture}<p>two</p>")
+    for page in (furniture + plain, inside, plain + furniture):
+        assert main_text(page) == "Head\n\none\n\ntwo"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<a name=top><h1>Head</h1><p>one<p>two",
+        "<h1>Head</h1><a href='#1'/><i class='social' /><p>one<p>two",
+        "<article><h1>Head</h1><h2 id=social-security>one</h2><p>two</article>",
+        "<h1>Head</h1><table><tr class=header><th>one</table><p>two",
+        "<h1>Head</h1><p>one<span class=ad> Buy</span><pre><span class=comment>two</span></pre>",
+        "<form><article><h2>Head</h2><p>one<p>two</article></form>",
+        "<div class=modal><h1>Head</h1><p>one<p>two</div><div class=notice><h1>No</h1></div>",
+        "<div class=post><header><h1>Head</h1></header><p>one<p>two</div>",
+        "<body class=post><header>Site</header><div role=main><header>Head</header><p>one<p>two",
+    ],
+)
+def test_an_article_that_only_looks_like_furniture_stays_whole(page):
+    assert main_text(page) == "Head\n\none\n\ntwo"
+
+
 def test_differencing_removes_templates_that_the_markup_does_not_show(spark, as_if_huge):
     sections = ["a.example/news", "a.example/shop", "b.example/news"]
     rows = [
