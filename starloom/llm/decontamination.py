@@ -67,7 +67,8 @@ def find_leaks(
     items = materialize(_with_passage(items), "items")
     stretches = materialize(_with_passage(_stretches(documents, items, likeness)), "stretches")
     known, seen = [
-        passages.select("passage", "size", "words").distinct() for passages in (items, stretches)
+        passages.select("passage", "size", "words").dropDuplicates(["passage"])
+        for passages in (items, stretches)
     ]
     candidates = within_radius(
         materialize(window_fingerprints(seen), "window-prints"),
@@ -77,7 +78,7 @@ def find_leaks(
     )
     verified = _verified(materialize(candidates, "candidates"), seen, known, likeness)
     ids = items.select(F.col("passage").alias("match"), "item_id").distinct()
-    found = materialize(verified.join(ids, "match"), "verified")
+    found = lookup(verified, ids, ["match"], spread=["passage"], how="inner")
 
     leaks = lookup(stretches.drop("words"), found, ["passage"], spread=["doc_id"], how="inner")
     ranked = F.expr("struct(-similarity AS rank, start + offset AS first_word, n_words, distance)")
@@ -181,7 +182,8 @@ def _verified(
     scored = pairs.select(
         *candidates.columns, (weight(common) / weight(either)).alias("similarity")
     )
-    return scored.where(F.col("similarity") >= likeness.threshold)
+    # A filter on the unstored rows would be pushed below them, and shingle each window again.
+    return materialize(scored, "scored").where(F.col("similarity") >= likeness.threshold)
 
 
 def _shingle_hash(words: Column, place: Column, likeness: Likeness) -> Column:

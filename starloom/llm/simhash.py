@@ -9,6 +9,10 @@ from starloom.operators.lookup import lookup
 
 BITS = 64
 
+# A text has under 2^31 characters, so the two halves of a sum can count the votes on two bits.
+HALF = BITS // 2
+ONE_IN_EACH_HALF = f"{(1 << HALF) + 1}L"
+
 
 def window_fingerprints(passages: DataFrame) -> DataFrame:
     """The `fingerprint` of every run of `size` words, at its `offset`, in rows of `words`.
@@ -27,16 +31,26 @@ def window_fingerprints(passages: DataFrame) -> DataFrame:
         "xxhash64(get(words, place - size)) AS leaves",
         "coalesce(length(get(words, place - size)), 0) AS loss",
     )
+    # Spark would otherwise shuffle and sort the steps after it has given them a column per sum.
+    steps = steps.repartition("passage").sortWithinPartitions("passage", "place")
     so_far = "OVER (PARTITION BY passage ORDER BY place ROWS UNBOUNDED PRECEDING)"
     ayes = [
-        f"sum(bit_get(enters, {bit}) * gain - bit_get(leaves, {bit}) * loss) {so_far} AS ayes_{bit}"
-        for bit in range(BITS)
+        f"sum({_bit_pair('enters', bit)} * gain - {_bit_pair('leaves', bit)} * loss) {so_far} "
+        f"AS ayes_{bit}"
+        for bit in range(HALF)
     ]
     votes = f"sum(gain - loss) {so_far} AS votes"
-    totals = steps.selectExpr("passage", "size", "offset", votes, *ayes)
-    bits = [f"if(2 * ayes_{bit} > votes, shiftleft(1L, {bit}), 0L)" for bit in range(BITS)]
-    return totals.where("offset >= 0").selectExpr(
-        "passage", "size", "offset", f"{' | '.join(bits)} AS fingerprint"
+    totals = steps.selectExpr("passage", "size", "offset", votes, *ayes).where("offset >= 0")
+
+    # Counted up from `head_start`, a half reaches its top bit just when it has most of the votes.
+    # The upper half starts 2^31 lower so that nothing overflows, which inverts its bit.
+    head_start = F.expr(f"{-(1 << HALF - 1) - 1}L - (votes div 2) * {ONE_IN_EACH_HALF}")
+    pairs = [
+        f"shiftleft({_bit_pair(f'head_start + ayes_{bit}', HALF - 1)}, {bit})"
+        for bit in range(HALF)
+    ]
+    return totals.withColumn("head_start", head_start).selectExpr(
+        "passage", "size", "offset", f"({' | '.join(pairs)}) ^ {-1 << HALF}L AS fingerprint"
     )
 
 
@@ -67,6 +81,11 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int, blocks: in
     return near.where(F.col("distance") <= radius).distinct()
 
 
+def _bit_pair(value: str, bit: int) -> str:
+    """That bit of each half of `value`, as the lowest of the half."""
+    return f"(shiftrightunsigned({value}, {bit}) & {ONE_IN_EACH_HALF})"
+
+
 def _block_values(bounds: list[tuple[int, int]], flips: int) -> Column:
     """For each `block` of the fingerprint, the `values` that it takes with up to `flips` flips."""
     blocks = []

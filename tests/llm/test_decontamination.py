@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from starloom.llm.decontamination import Likeness, drop_contaminated, find_leaks
 from starloom.llm.queries import benchmark_leaks
-from starloom.llm.simhash import within_radius
+from starloom.llm.simhash import window_fingerprints, within_radius
 from starloom.operators.frames import literal_rows
 from tests.llm.prose import cluttered, documents, edited, prose, with_ids
 
@@ -75,6 +75,18 @@ def test_another_likeness_without_broadcasts(spark, as_if_huge):
     assert sorted(found.collect()) == leaks_by_all_windows(texts, items, likeness)
 
 
+def test_fingerprints_are_weighted_majorities_with_ties_and_huge_words(spark):
+    words = ["ab", "cd", "ef", "x" * 3_000_000, *prose(12, 1).split()]
+    given = [(size, size, words) for size in (1, 2, 7)]
+    passages = literal_rows(spark, given, "passage int, size int, words array<string>")
+    expected = [
+        (size, size, at, np.packbits(simhash(words[at : at + size])).view(np.int64).item())
+        for size, _, _ in given
+        for at in range(len(words) - size + 1)
+    ]
+    assert sorted(window_fingerprints(passages).collect()) == expected
+
+
 @pytest.mark.parametrize(("radius", "blocks"), [(3, 4), (14, 5)])
 def test_the_index_finds_every_fingerprint_within_the_radius(spark, radius, blocks):
     draw = random.Random(radius)
