@@ -86,14 +86,18 @@ def link_fact(
     earlier load. A line whose member is missing stays, with a null key. The keys of dimensions that
     are not given are computed, as by `build_fact`.
     """
-    linked = with_foreign_keys(lines, [each for each in DIMENSIONS if each.name not in dimensions])
-    if ORDER_STATUS.name not in dimensions:
-        statuses = ORDER_STATUS.build(lines) if statuses is None else statuses
-        linked = with_status_matches(linked, statuses)
+    linked = lines
     for dimension in (each for each in LOOKUP_ORDER if each.name in dimensions):
         members = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         members, linked, lines = (as_matched(dimension, rows) for rows in (members, linked, lines))
-        linked = lookup(linked, members, dimension.natural_key, spread=["row_id"], sized_by=lines)
+        linked = lookup(
+            linked, members, dimension.natural_key, spread=["row_id"], sized_by=lines, reread=True
+        )
+    # Computed keys come last, so that no lookup has to shuffle them.
+    linked = with_foreign_keys(linked, [each for each in DIMENSIONS if each.name not in dimensions])
+    if ORDER_STATUS.name not in dimensions:
+        statuses = ORDER_STATUS.build(lines) if statuses is None else statuses
+        linked = with_status_matches(linked, statuses)
     return linked.withColumn(FACT_KEY, fact_key()).select(*FACT_COLUMNS)
 
 

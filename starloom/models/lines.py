@@ -13,6 +13,7 @@ from starloom.models.staging import stage
 from starloom.models.states import resolve_states, state_spelling
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.gathered import Gathered
+from starloom.operators.repeats import drop_repeats
 from starloom.registry import job
 from starloom.sources.tables import read_source
 
@@ -124,8 +125,9 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_lines(report: DataFrame, state_mapping: DataFrame) -> DataFrame:
-    """One cleaned row per order line, in one shuffle."""
-    return resolve_states(first_rows(clean_rows(report)), state_mapping).selectExpr(*LINE_COLUMNS)
+    """One cleaned row per order line. Of a large report, only rows that may repeat are shuffled."""
+    lines = drop_repeats(clean_rows(report), LINE_KEY, ["row_id"])
+    return resolve_states(lines, state_mapping).selectExpr(*LINE_COLUMNS)
 
 
 def lines_by_order(report: DataFrame, state_mapping: DataFrame | None = None) -> Gathered:

@@ -2,18 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
 from starloom.operators.frames import literal_rows
 from starloom.operators.keyed import join_on
 from starloom.operators.skew import bucket_of, crowded_buckets
+from starloom.storage.scratch import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
+# Keys are ranked by their number of rows in steps this fine, so there are a few hundred at most.
+RANKS_PER_DOUBLING = 8
+
 
 @dataclass(frozen=True)
 class Size:
@@ -26,12 +32,16 @@ class Size:
 
 def measure(table: DataFrame) -> Size:
     """The size of the rows in memory. File sizes prove nothing: repeated texts pack very well."""
+    (totals,) = table.agg(F.count("*"), F.coalesce(F.sum(_row_bytes(table)), F.lit(0))).collect()
+    return Size(*totals)
+
+
+def _row_bytes(table: DataFrame) -> Column:
     sizes = [f"{8 * (len(table.columns) + 2)}L"]
     for column in table.schema:
         if not isinstance(column.dataType, FIXED_WIDTH_TYPES):
             sizes.append(f"coalesce(octet_length(string(`{column.name}`)), 0)")
-    (totals,) = table.selectExpr("count(*)", f"coalesce(sum({' + '.join(sizes)}), 0)").collect()
-    return Size(*totals)
+    return F.expr(" + ".join(sizes))
 
 
 def lookup(
@@ -43,6 +53,7 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     sized_by: DataFrame | None = None,
+    reread: bool = False,
 ) -> DataFrame:
     """Join `rows` to a table that has one or a few rows per key, of the same types.
 
@@ -51,13 +62,40 @@ def lookup(
     which should tell them apart. Both sides may so be read twice. In a chain of lookups, pass the
     rows from before the first as `sized_by`, to be counted in their place.
 
+    Set `reread` for rows that are cheaper to read once more than to shuffle. Of a large table, the
+    keys that most rows ask for are then broadcast, as many as fit, and only the rest is shuffled.
+
     `how` is left, inner, left_semi or left_anti.
     """
     if measure(table).fits_broadcast():
         return join_on(rows, F.broadcast(table), key, how, nulls_match)
-    return shuffled_lookup(
-        rows, table, key, spread=spread, how=how, nulls_match=nulls_match, sized_by=sized_by
-    )
+    shuffled = partial(shuffled_lookup, key=key, spread=spread, how=how, nulls_match=nulls_match)
+    counted = rows if sized_by is None else sized_by
+    popular = _popular_hashes(counted, table, key) if reread and not counted.isStreaming else None
+    if popular is None:
+        return shuffled(rows, table, sized_by=counted)
+
+    def part(frame: DataFrame, kind: str) -> DataFrame:
+        return frame.join(F.broadcast(popular), F.xxhash64(*key) == F.col("_popular"), kind)
+
+    common_rows, common_table = (part(frame, "left_semi") for frame in (rows, table))
+    rare_rows, rare_table = (part(frame, "left_anti") for frame in (rows, table))
+    rare = shuffled(rare_rows, rare_table, sized_by=part(counted, "left_anti"))
+    return join_on(common_rows, F.broadcast(common_table), key, how, nulls_match).unionByName(rare)
+
+
+def _popular_hashes(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The hashes of the most used keys whose rows of `table` fit one broadcast, if any do."""
+    hashed = F.xxhash64(*key).alias("_popular")
+    rank = F.floor(F.log2(F.count("*")) * RANKS_PER_DOUBLING).alias("rank")
+    sizes = table.groupBy(hashed).agg(F.sum(_row_bytes(table)).alias("bytes"))
+    used = materialize(rows.groupBy(hashed).agg(rank).join(sizes, "_popular"), "used-keys")
+
+    ranks = sorted(used.groupBy("rank").sum("bytes").collect(), reverse=True)
+    fitting = sum(total <= BROADCAST_BYTES for total in accumulate(size for _, size in ranks))
+    if not fitting:
+        return None
+    return used.where(F.col("rank") >= ranks[fitting - 1].rank).select("_popular")
 
 
 def shuffled_lookup(

@@ -30,19 +30,31 @@ def with_keys_in(
     size = measure(keys)
     if size.fits_broadcast():
         return join_on(rows, F.broadcast(keys), key, "inner")
-    if size.rows <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD:
-        rows = _sifted(rows, keys, key, min(size.rows // KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
+    if fits_filter(size.rows):
+        rows, _ = sift(rows, key, keys.select(F.xxhash64(*key)), size.rows)
     return shuffled_lookup(rows, keys, key, spread=spread, how="inner", nulls_match=True)
 
 
-def _sifted(rows: DataFrame, keys: DataFrame, key: Sequence[str], words: int) -> DataFrame:
-    """Every row that has one of the keys, and few others. At most `words` rows are broadcast."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (46, 52, 58))
+def fits_filter(key_count: int) -> bool:
+    return key_count <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD
+
 
-    def hashed(frame: DataFrame) -> DataFrame:
-        place = {"_word": F.pmod("_hash", F.lit(words)), "_bits": F.expr(bits)}
-        return frame.withColumn("_hash", F.xxhash64(*key)).withColumns(place)
+def sift(
+    rows: DataFrame, key: Sequence[str], hashes: DataFrame, hash_count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every row whose key has one of the xxhash64 `hashes`, with few others; and the rest.
 
-    bloom = hashed(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    tested = hashed(rows).join(F.broadcast(bloom), "_word")
-    return tested.where("(_set & _bits) = _bits").select(rows.columns)
+    No row is shuffled, and at most MAX_FILTER_WORDS are broadcast.
+    """
+    words = min(hash_count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (46, 52, 58))
+    place = {"_word": F.pmod("_hash", F.lit(words)), "_bits": F.expr(bits)}
+
+    placed = hashes.toDF("_hash").withColumns(place)
+    bloom = placed.groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    hashed = rows.withColumn("_hash", F.xxhash64(*key)).withColumns(place)
+    tested = hashed.join(F.broadcast(bloom), "_word", "left")
+    return (
+        tested.where("(_set & _bits) = _bits").select(rows.columns),
+        tested.where("(_set & _bits) IS DISTINCT FROM _bits").select(rows.columns),
+    )
