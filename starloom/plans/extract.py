@@ -46,7 +46,7 @@ def widen(marts: Mapping[str, DataFrame]) -> DataFrame:
     for dimension in DIMENSIONS:
         wanted = [name for name in dimension.columns if name in EXTRACT_COLUMNS]
         members = marts[dimension.name].select(dimension.key, *wanted)
-        wide = lookup(wide, members, [dimension.key], spread=[FACT_KEY], sized_by=fact)
+        wide = lookup(wide, members, [dimension.key], spread=[FACT_KEY], sized_by=fact, reread=True)
     return wide.select(*EXTRACT_COLUMNS)
 
 

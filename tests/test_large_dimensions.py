@@ -51,3 +51,10 @@ def test_a_partial_rebuild_shuffles_only_the_lines_of_rare_members(models):
     fact = link_fact(models["int_sales"], earlier)
     assert_same_rows(fact.collect(), models[FACT])
     assert 0 < shuffled_rows(fact) < LINE_COUNT / 3
+
+
+def test_the_extract_shuffles_only_the_facts_of_rare_members(models, shop):
+    wide = widen(models)
+    assert len(wide.collect()) == LINE_COUNT
+    assert 0 < shuffled_rows(wide) < LINE_COUNT / 3
+    assert_as_defined(wide, "sales_wide_extract", shop)
