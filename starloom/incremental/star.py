@@ -1,10 +1,12 @@
 """Keeping a fact and its dimensions current, the newest version of each line winning."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.incremental.versions import superseding_lines
-from starloom.models.dimensions import DIMENSIONS, Dimension
+from starloom.models.dimensions import CHANNEL, DIMENSIONS, ORDER_STATUS, Dimension
 from starloom.models.facts import FACT, FACT_COLUMNS, FACT_KEY, fact_key, with_foreign_keys
 from starloom.models.lines import LINE_KEY, clean_rows, located_lines, newest_rows
 from starloom.models.states import resolve_states
@@ -17,6 +19,9 @@ from starloom.storage.scratch import materialize
 from starloom.storage.tables import Table
 from starloom.storage.warehouse import Warehouse
 
+# These have so few keys that a shuffle packs them better than the fields they stand for.
+KEYED_BEFORE_SHUFFLE = (CHANNEL, ORDER_STATUS)
+
 
 class CurrentStar:
     """The tables current_<mart>. The fact has one row per line, with the line's own status key."""
@@ -32,7 +37,9 @@ class CurrentStar:
         """Write the dimensions and the fact of the report's cleaned lines."""
         lines = materialize(lines, "lines")
         self._add_members(lines)
-        self.fact.replace(_fact_rows(lines.withColumn("from_feed", F.lit(False))))
+        lines = with_foreign_keys(lines, KEYED_BEFORE_SHUFFLE).withColumn("from_feed", F.lit(False))
+        others = [each for each in DIMENSIONS if each not in KEYED_BEFORE_SHUFFLE]
+        self.fact.replace(lines, finish=lambda dealt: _fact_rows(dealt, others))
 
     def merge(self, delivery: Delivery, state_mapping: DataFrame) -> None:
         """Merge new and changed lines. Members come first, so no stored key ever dangles.
@@ -56,8 +63,8 @@ class CurrentStar:
         side_by_side(self.warehouse.spark, add, DIMENSIONS, len(DIMENSIONS))
 
 
-def _fact_rows(lines: DataFrame) -> DataFrame:
-    keyed = with_foreign_keys(lines).withColumn(FACT_KEY, fact_key())
+def _fact_rows(lines: DataFrame, unkeyed: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    keyed = with_foreign_keys(lines, unkeyed).withColumn(FACT_KEY, fact_key())
     return keyed.select(*FACT_COLUMNS, "sku", "row_id", "from_feed")
 
 

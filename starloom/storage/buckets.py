@@ -4,7 +4,7 @@ Spark takes a folder's bucketing from the catalog. An external table is entered
 write runs or a scan is resolved; dropping it forgets the entry and leaves the files.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -16,12 +16,24 @@ from starloom.functions.values import row_hash, sql_text
 # Rows are bucketed by a hash of their key, as a join in which null equals null cannot use buckets.
 KEY_HASH = "_key_hash"
 
+# Hexadecimal keys make up most of a mart, and Parquet's usual Snappy cannot pack them.
+COMPRESSION = "zstd"
 
-def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int) -> None:
-    """Write one file per bucket of `key`, sorted by it."""
-    dealt = rows.withColumn(KEY_HASH, row_hash(*key)).repartition(buckets, KEY_HASH)
+Finish = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def write_buckets(
+    rows: DataFrame, path: str, key: Sequence[str], buckets: int, finish: Finish = unchanged
+) -> None:
+    """Write one file per bucket of `key`, sorted by it. `finish` is applied after the shuffle."""
+    dealt = finish(rows.repartition(buckets, row_hash(*key))).withColumn(KEY_HASH, row_hash(*key))
+    writer = dealt.write.bucketBy(buckets, KEY_HASH).sortBy(*key)
     with _passing_entry(rows.sparkSession) as name:
-        dealt.write.bucketBy(buckets, KEY_HASH).sortBy(*key).saveAsTable(name, "parquet", path=path)
+        writer.saveAsTable(name, "parquet", path=path, compression=COMPRESSION)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, buckets: int) -> DataFrame:

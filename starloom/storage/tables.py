@@ -17,7 +17,14 @@ from starloom.functions.values import row_hash
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.keyed import join_on
 from starloom.storage import files
-from starloom.storage.buckets import KEY_HASH, read_buckets, write_buckets
+from starloom.storage.buckets import (
+    COMPRESSION,
+    KEY_HASH,
+    Finish,
+    read_buckets,
+    unchanged,
+    write_buckets,
+)
 
 # A merged row says whether it removes its key, and which version it followed.
 REMOVED = "_removed"
@@ -129,11 +136,19 @@ class Table:
         return join_on(near, keys, keys.columns, "left_semi")
 
     def stage(
-        self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        partition_by: Sequence[str] = (),
+        finish: Finish = unchanged,
     ) -> Version:
-        """Write the table's next content where readers do not see it yet."""
-        staged = self._next_version(rows.schema, notes)
-        return replace(staged, folders=[self._write(rows, staged, partition_by)])
+        """Write the table's next content where readers do not see it yet.
+
+        `finish` gives each row its stored form once it has reached its bucket, so that columns
+        which follow from others are not shuffled. It must keep the bucketing columns as they are.
+        """
+        staged = self._next_version(finish(rows).schema, notes)
+        return replace(staged, folders=[self._write(rows, staged, partition_by, finish)])
 
     def stage_where(
         self, rows: DataFrame, is_fit: Column, columns: Sequence[str]
@@ -152,9 +167,13 @@ class Table:
         files.add_record(self.spark, f"{self.folder}/versions", version.number, asdict(version))
 
     def replace(
-        self, rows: DataFrame, notes: Mapping | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        partition_by: Sequence[str] = (),
+        finish: Finish = unchanged,
     ) -> None:
-        self.publish(self.stage(rows, notes, partition_by))
+        self.publish(self.stage(rows, notes, partition_by, finish))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, creating the table if need be. Rows and `notes` take effect together."""
@@ -227,12 +246,19 @@ class Table:
             buckets=int(self.spark.conf.get("spark.sql.shuffle.partitions")),
         )
 
-    def _write(self, rows: DataFrame, layout: Version, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self,
+        rows: DataFrame,
+        layout: Version,
+        partition_by: Sequence[str] = (),
+        finish: Finish = unchanged,
+    ) -> str:
         with files.whole_folder(self.spark, self.path("")) as folder:
             if layout.bucket_by:
-                write_buckets(rows, self.path(folder), layout.bucket_by, layout.buckets)
+                write_buckets(rows, self.path(folder), layout.bucket_by, layout.buckets, finish)
             else:
-                rows.write.partitionBy(*partition_by).parquet(self.path(folder))
+                writer = finish(rows).write.option("compression", COMPRESSION)
+                writer.partitionBy(*partition_by).parquet(self.path(folder))
         return folder
 
     def _count(self, version: Version, folder: str) -> int:

@@ -1,6 +1,7 @@
 """What the plans must look like for the jobs to hold up on a large cluster."""
 
 import re
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -17,6 +18,7 @@ from starloom.quality.declared import DECLARED_RULES
 from starloom.reports.geography import locations_in_states
 from starloom.storage.warehouse import Warehouse
 from tests.comparing import plan_of
+from tests.samples import notice, sale
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +99,24 @@ def test_a_frequent_key_is_not_gathered_into_one_task(skewed, as_if_huge):
     gathered = Gathered.by(["key"], skewed)
     firsts = gathered.then(lambda rows: first_per_key(rows, ["key", "id"], ["id"]))
     assert largest_share(firsts.rows()) < 1 / 8
+
+
+@pytest.fixture
+def bucket_shuffles(monkeypatch) -> list[set[str]]:
+    """The columns that each bucketed write sends to its buckets."""
+    save, shuffles, printing = DataFrameWriter.saveAsTable, [], Lock()
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        with printing:
+            inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(writer._df))
+        shuffles.append(set(re.findall(r"(\w+)#", inputs[-1])))
+        save(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", recording)
+    return shuffles
+
+
+def test_the_current_fact_gets_its_long_keys_in_its_buckets(spark, data, bucket_shuffles):
+    jobs.upsert_fact_sales(spark, data(sale_report=[sale(1)]))
+    (fact,) = (columns for columns in bucket_shuffles if "order_value" in columns)
+    assert not fact & {"fact_sales_sk", "date_sk", "product_sk", "location_sk", "asin"}

@@ -175,3 +175,9 @@ def test_the_stored_side_is_not_shuffled(spark, warehouse, as_if_huge):
     assert sorted(found.collect()) == [(9, 10), (1009, 50_000)]
     assert 0 < shuffled_rows(found) < 20
     assert spark.catalog.listTables(pattern="starloom_*") == []
+
+
+def test_hexadecimal_keys_are_stored_in_less_room_than_their_text(spark, warehouse):
+    stored = warehouse.replace("t", spark.range(20_000).selectExpr("md5(string(id)) AS key"))
+    sizes = stored.select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+    assert sum(size for _, size in sizes) < 20_000 * 24
