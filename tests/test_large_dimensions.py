@@ -58,3 +58,10 @@ def test_the_extract_shuffles_only_the_facts_of_rare_members(models, shop):
     assert len(wide.collect()) == LINE_COUNT
     assert 0 < shuffled_rows(wide) < LINE_COUNT / 3
     assert_as_defined(wide, "sales_wide_extract", shop)
+
+
+def test_five_lookups_shuffle_only_the_lines_of_rare_members(models, shop):
+    fact = link_fact(models["int_sales"], models)
+    assert len(fact.collect()) == LINE_COUNT
+    assert 0 < shuffled_rows(fact) < LINE_COUNT / 3
+    assert_as_defined(fact, "fact_sales_by_lookup", shop)
