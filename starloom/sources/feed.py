@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.operators.dedupe import first_per_key
 from starloom.sources.tables import SCHEMAS
 from starloom.storage import files
+from starloom.storage.scratch import materialize
 
 APPLIED = "applied_batches"
 BATCHES_PER_STEP = 1_000
@@ -33,9 +34,13 @@ def without_repeats(rows: DataFrame) -> DataFrame:
 
 
 def grown_report(report: DataFrame, feed: DataFrame) -> DataFrame:
-    """The report with each feed row that it lacks, once. The report's numbering may have gaps."""
+    """The report with each feed row that it lacks, once. The report's numbering may have gaps.
+
+    The added rows are stored, so that reading the result again shuffles nothing.
+    """
     once = first_per_key(feed, ["row_index"], ["batch_no"])
-    return report.unionByName(once.join(report, "row_index", "left_anti").select(report.columns))
+    added = once.join(report, "row_index", "left_anti").select(report.columns)
+    return report.unionByName(materialize(added, "added-rows"))
 
 
 def pending_deliveries(

@@ -16,6 +16,8 @@ from starloom.plans.build import build_from_sources
 from starloom.quality.checks import run_rules
 from starloom.quality.declared import DECLARED_RULES
 from starloom.reports.geography import locations_in_states
+from starloom.sources.feed import grown_report
+from starloom.sources.tables import read_source
 from starloom.storage.warehouse import Warehouse
 from tests.comparing import plan_of
 from tests.samples import notice, sale
@@ -120,3 +122,11 @@ def test_the_current_fact_gets_its_long_keys_in_its_buckets(spark, data, bucket_
     jobs.upsert_fact_sales(spark, data(sale_report=[sale(1)]))
     (fact,) = (columns for columns in bucket_shuffles if "order_value" in columns)
     assert not fact & {"fact_sales_sk", "date_sk", "product_sk", "location_sk", "asin"}
+
+
+def test_a_grown_report_is_read_again_without_a_shuffle(spark, data):
+    data_dir = data(sale_report=[sale(1), sale(3)], report_feed=map(notice, [2, 3, 4, 4]))
+    report, feed = (read_source(spark, data_dir, name) for name in ("sale_report", "report_feed"))
+    grown = grown_report(report, feed)
+    assert shuffle_keys(grown) == []
+    assert sorted(row.row_index for row in grown.collect()) == [1, 2, 3, 4]
