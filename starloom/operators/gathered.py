@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.skew import bucket_of, crowded_buckets
+from starloom.operators.skew import bucket_of, bucket_sizes, crowded_among, in_bounded_tasks
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -28,11 +28,14 @@ class Gathered:
         cls, key: Sequence[str], rows: DataFrame, sized_by: DataFrame | None = None
     ) -> "Gathered":
         """Split `rows` after a count of their keys, or of those of cheaper rows `sized_by`."""
-        buckets = crowded_buckets(rows if sized_by is None else sized_by, key)
+        sizes = bucket_sizes(rows if sized_by is None else sized_by, key)
+        buckets = crowded_among(rows.sparkSession, sizes)
+        count = sum(size for bucket, size in sizes.items() if bucket not in buckets)
         if not buckets:
-            return cls(key, rows.repartition(*key))
+            return cls(key, in_bounded_tasks(rows, key, count))
         is_crowded = bucket_of(rows.sparkSession, key).isin(*buckets)
-        return cls(key, rows.where(~is_crowded).repartition(*key), rows.where(is_crowded))
+        ordinary = in_bounded_tasks(rows.where(~is_crowded), key, count)
+        return cls(key, ordinary, rows.where(is_crowded))
 
     def then(self, step: Step, if_crowded: Step | None = None) -> "Gathered":
         """Apply a step that never combines rows of different keys.

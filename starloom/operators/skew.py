@@ -15,6 +15,9 @@ MAX_BUCKETS = 65_536
 # A bucket is crowded if it holds more than this many times the average.
 CROWDING = 8
 
+# How many rows a task is given to sort and aggregate in memory.
+TASK_ROWS = 250_000
+
 
 def bucket_count(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -25,13 +28,34 @@ def bucket_of(spark: SparkSession, key: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(bucket_count(spark)))
 
 
-def crowded_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The hash buckets of `key` that are crowded, each with the number of parts to cut it into.
+def bucket_sizes(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The number of rows in each hash bucket of `key`.
 
     Counting buckets rather than keys needs next to no shuffle, and returns at most MAX_BUCKETS
     numbers however many keys there are.
     """
-    spark = rows.sparkSession
-    sizes = dict(rows.groupBy(bucket_of(spark, key)).count().collect())
+    return dict(rows.groupBy(bucket_of(rows.sparkSession, key)).count().collect())
+
+
+def crowded_buckets(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The hash buckets of `key` that are crowded, each with the number of parts to cut it into."""
+    return crowded_among(rows.sparkSession, bucket_sizes(rows, key))
+
+
+def crowded_among(spark: SparkSession, sizes: dict[int, int]) -> dict[int, int]:
+    """`crowded_buckets` for buckets that have been counted already."""
     part_rows = max(CROWDING * sum(sizes.values()) / bucket_count(spark), MIN_TASK_ROWS)
     return {bucket: ceil(size / part_rows) for bucket, size in sizes.items() if size > part_rows}
+
+
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Partition rows by `key`, into so many tasks that each gets about TASK_ROWS at most.
+
+    Spark sizes tasks by their compressed bytes, which take many times that room in memory. It is
+    left to do so only where one wave of tasks holds all rows.
+    """
+    spark, tasks = rows.sparkSession, ceil(row_count / TASK_ROWS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*key)
+    return rows.repartition(tasks, *key)

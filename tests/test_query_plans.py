@@ -130,3 +130,11 @@ def test_a_grown_report_is_read_again_without_a_shuffle(spark, data):
     grown = grown_report(report, feed)
     assert shuffle_keys(grown) == []
     assert sorted(row.row_index for row in grown.collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("order_count", [500, 2000])
+def test_more_orders_make_more_tasks_rather_than_larger_ones(spark, data, monkeypatch, order_count):
+    monkeypatch.setattr("starloom.operators.skew.TASK_ROWS", 50)
+    orders = jobs.order_summary(spark, data(sale_report=map(sale, range(order_count))))
+    assert orders.count() == order_count
+    assert largest_share(orders) * order_count < 100
