@@ -138,3 +138,8 @@ def test_more_orders_make_more_tasks_rather_than_larger_ones(spark, data, monkey
     orders = jobs.order_summary(spark, data(sale_report=map(sale, range(order_count))))
     assert orders.count() == order_count
     assert largest_share(orders) * order_count < 100
+
+
+def test_appended_lines_go_to_their_buckets_without_their_hash(spark, data, bucket_shuffles):
+    lines = jobs.append_new_lines(spark, data(sale_report=[sale(1)], report_feed=[notice(2)]))
+    assert bucket_shuffles == [set(lines.columns) - {"added_in_batch"}, set(lines.columns)]
