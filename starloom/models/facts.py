@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import surrogate_key
-from starloom.models.dimensions import DIMENSIONS, LOCATION, ORDER_STATUS, PRODUCT, Dimension
+from starloom.models.dimensions import (
+    CHANNEL,
+    DATE,
+    DIMENSIONS,
+    LOCATION,
+    ORDER_STATUS,
+    PRODUCT,
+    Dimension,
+)
 from starloom.models.lines import LINE_KEY, UNKNOWN, located_lines
 from starloom.operators.lookup import lookup
 from starloom.registry import job
@@ -27,8 +35,9 @@ FACT_COLUMNS = (
     "amount",
 )
 
-# Products and locations may need a shuffle. By then the lines have shed the fields of the others.
-LOOKUP_ORDER = sorted(DIMENSIONS, key=lambda dimension: dimension in (PRODUCT, LOCATION))
+# Products and locations may need a shuffle. By then the lines have shed the texts of channel and
+# status, and still hold the date, which is far shorter than its key.
+LOOKUP_ORDER = (CHANNEL, ORDER_STATUS, PRODUCT, LOCATION, DATE)
 
 
 def fact_key() -> Column:

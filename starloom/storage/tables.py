@@ -68,6 +68,7 @@ class Table:
 
     Give a `key` to create one that rows can be merged into, which is bucketed by it. One that is
     only appended to can be bucketed by the columns `bucket_by`, to look its rows up by them.
+    `options` are Parquet's settings for files that are written outside buckets.
     """
 
     def __init__(
@@ -76,11 +77,13 @@ class Table:
         folder: str,
         key: Sequence[str] = (),
         bucket_by: Sequence[str] = (),
+        options: Mapping | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.bucket_by = list(key or bucket_by)
+        self.options = dict(options or {})
 
     def version(self) -> Version | None:
         """The published version, or None if no write has ever been completed."""
@@ -257,7 +260,7 @@ class Table:
             if layout.bucket_by:
                 write_buckets(rows, self.path(folder), layout.bucket_by, layout.buckets, finish)
             else:
-                writer = finish(rows).write.option("compression", COMPRESSION)
+                writer = finish(rows).write.options(compression=COMPRESSION, **self.options)
                 writer.partitionBy(*partition_by).parquet(self.path(folder))
         return folder
 

@@ -15,6 +15,15 @@ from starloom.storage.tables import Table, Version
 DEFAULT_SCHEMA = "main"
 PLAIN_NAME = re.compile(r"\w+", re.ASCII)
 
+# Parquet stores a value once only while its column's dictionary has room, and after that in every
+# row. The usual megabyte is full with the keys of 29,000 members. Orders repeat too little for one.
+PARQUET_OPTIONS = {
+    "fact_sales": {
+        "parquet.dictionary.page.size": 16 * 1024 * 1024,
+        "parquet.enable.dictionary#order_id": False,
+    }
+}
+
 
 def target_schema(custom: str | None, default: str = DEFAULT_SCHEMA) -> str:
     """The custom name, trimmed, if one is given; else the default. The two are never combined."""
@@ -63,7 +72,8 @@ class Warehouse:
         return [name for name in names if PLAIN_NAME.fullmatch(name) and self.table(name).exists()]
 
     def table(self, name: str, key: Sequence[str] = (), bucket_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{_checked(name)}", key, bucket_by)
+        folder = f"{self.folder}/{_checked(name)}"
+        return Table(self.spark, folder, key, bucket_by, PARQUET_OPTIONS.get(name))
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

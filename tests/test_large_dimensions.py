@@ -1,5 +1,7 @@
 """Of a dimension that is too large to broadcast, the most used members still are."""
 
+import re
+
 import pytest
 
 from starloom.models.dimensions import DIMENSIONS
@@ -9,7 +11,7 @@ from starloom.operators.keyed import join_on
 from starloom.plans.build import build_from_sources
 from starloom.plans.extract import widen
 from starloom.storage.warehouse import Warehouse
-from tests.comparing import assert_as_defined, assert_same_rows, shuffled_rows
+from tests.comparing import assert_as_defined, assert_same_rows, plan_of, shuffled_rows
 from tests.samples import sale, write_tables
 
 LINE_COUNT = 3000
@@ -65,3 +67,19 @@ def test_five_lookups_shuffle_only_the_lines_of_rare_members(models, shop):
     assert len(fact.collect()) == LINE_COUNT
     assert 0 < shuffled_rows(fact) < LINE_COUNT / 3
     assert_as_defined(fact, "fact_sales_by_lookup", shop)
+
+
+def test_lines_are_shuffled_with_their_date_rather_than_its_key(models):
+    plan = plan_of(link_fact(models["int_sales"], models))
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*order_id#.*)\]", plan)
+    assert shuffles
+    assert all("order_date#" in columns and "date_sk#" not in columns for columns in shuffles)
+
+
+def test_the_fact_does_not_store_the_keys_of_many_members_in_every_row(spark, warehouse):
+    rows = spark.range(400_000, numPartitions=1)
+    keys = rows.selectExpr("md5(string(if(id % 2 = 0, 0, id % 100000))) AS product_sk")
+    stored = warehouse.replace(FACT, keys)
+    (size,) = stored.select("_metadata.file_size").first()
+    assert stored.distinct().count() == 50_001
+    assert size < 50_001 * 20 + 400_000 * 3
