@@ -8,7 +8,7 @@ from starloom.incremental.versions import report_lines_for
 from starloom.models.lines import LINE_COLUMNS, LINE_KEY, clean_rows, located_lines, newest_rows
 from starloom.models.states import resolve_states
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.keyed import join_on, prefixed, without_keys_in
+from starloom.operators.keyed import join_on, prefixed
 from starloom.registry import job
 from starloom.sources.feed import BATCHES_PER_STEP, Delivery, pending_deliveries
 from starloom.sources.tables import read_source
@@ -18,13 +18,23 @@ from starloom.storage.warehouse import Warehouse
 
 APPENDED_TABLE = "appended_lines"
 
+# Shuffling a report into buckets takes several times the room of the table. From this many rows on
+# it is stored as it lies, which costs each step two more passes over the keys of its delivery.
+MIN_LOOSE_ROWS = 1_000_000
+
 
 def append_delivery(table: Table, delivery: Delivery, state_mapping: DataFrame) -> None:
-    """Add the lines that the table lacks, each from its first row in its earliest batch."""
-    offered = first_per_key(clean_rows(delivery.rows), LINE_KEY, ["batch_no", "row_id"])
-    offered = materialize(offered.withColumnRenamed("batch_no", "added_in_batch"), "offered-lines")
-    new = without_keys_in(resolve_states(offered, state_mapping), table.rows_for(offered), LINE_KEY)
-    table.append(new, delivery.notes)
+    """Add the lines that the table lacks, each from its first row in its earliest batch.
+
+    A stored key ranks before all delivered rows of its line, so one shuffle drops both the repeats
+    and the known lines.
+    """
+    offered = clean_rows(delivery.rows).withColumn("is_stored", F.lit(False))
+    stored = table.rows_near(offered).select(*LINE_KEY, F.lit(True).alias("is_stored"))
+    rivals = offered.unionByName(stored, allowMissingColumns=True)
+    firsts = first_per_key(rivals, LINE_KEY, [F.desc("is_stored"), "batch_no", "row_id"])
+    new = firsts.where(~F.col("is_stored")).withColumnRenamed("batch_no", "added_in_batch")
+    table.append(resolve_states(new, state_mapping), delivery.notes)
 
 
 @job
@@ -38,7 +48,9 @@ def append_new_lines(
     table = (target or Warehouse.scratch(spark)).table(APPENDED_TABLE, bucket_by=LINE_KEY)
     if not table.exists():
         no_batch = F.lit(None).cast("bigint")
-        table.replace(located_lines(spark, data_dir).withColumn("added_in_batch", no_batch))
+        lines = located_lines(spark, data_dir).withColumn("added_in_batch", no_batch)
+        row_count = read_source(spark, data_dir, "sale_report").count()
+        table.replace(lines, loose=row_count >= MIN_LOOSE_ROWS)
     feed = read_source(spark, data_dir, "report_feed")
     for delivery in pending_deliveries(feed, table.notes(), batches_per_step):
         append_delivery(table, delivery, read_source(spark, data_dir, "state_mapping"))

@@ -35,6 +35,15 @@ def with_keys_in(
     return shuffled_lookup(rows, keys, key, spread=spread, how="inner", nulls_match=True)
 
 
+def near_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every row that matches one of `keys` in their columns, with some others. None is shuffled."""
+    hashes = keys.select(F.xxhash64(*keys.columns).alias("hash"))
+    (key_count,) = hashes.agg(F.approx_count_distinct("hash")).first()
+    if fits_filter(key_count):
+        rows, _ = sift(rows, keys.columns, hashes, key_count)
+    return rows
+
+
 def fits_filter(key_count: int) -> bool:
     return key_count <= MAX_FILTER_WORDS * MAX_KEYS_PER_WORD
 

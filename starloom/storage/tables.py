@@ -15,7 +15,9 @@ from pyspark.sql.types import StructType
 
 from starloom.functions.values import row_hash
 from starloom.operators.dedupe import first_per_key
+from starloom.operators.frames import union_all
 from starloom.operators.keyed import join_on
+from starloom.operators.membership import near_keys
 from starloom.storage import files
 from starloom.storage.buckets import (
     COMPRESSION,
@@ -25,6 +27,7 @@ from starloom.storage.buckets import (
     unchanged,
     write_buckets,
 )
+from starloom.storage.scratch import materialize
 
 # A merged row says whether it removes its key, and which version it followed.
 REMOVED = "_removed"
@@ -42,6 +45,7 @@ class Version:
     With a `key`, a row in a later folder takes the place of the row with its key in earlier ones.
     With `by_partition`, each folder holds one partition, which is replaced as a whole.
     `added_rows` counts the rows of the folders that were added to the first.
+    The first `loose_folders` were written outside the buckets.
     """
 
     number: int
@@ -53,6 +57,7 @@ class Version:
     bucket_by: list[str] = field(default_factory=list)
     buckets: int = 0
     added_rows: list[int] = field(default_factory=list)
+    loose_folders: int = 0
 
     @property
     def struct(self) -> StructType:
@@ -133,25 +138,49 @@ class Table:
         """
         version = self.published()
         keys = keys.select(version.bucket_by)
-        hashes = keys.select(row_hash(*keys.columns).alias(KEY_HASH)).hint("shuffle_hash")
-        written = self._scan_buckets(version, version.folders)
-        near = _present(_latest(written.join(hashes, KEY_HASH, "left_semi"), version))
+        near = self.rows_near(keys, version)
+        if version.loose_folders:
+            # Otherwise Spark moves the join ahead of the filter, and shuffles every loose row.
+            near = materialize(near, "near-rows")
         return join_on(near, keys, keys.columns, "left_semi")
 
+    def rows_near(self, keys: DataFrame, version: Version | None = None) -> DataFrame:
+        """All of `rows_for` and some other rows, for a caller that compares the keys itself.
+
+        No row of the table is shuffled. Those outside the buckets are found by a Bloom filter.
+        """
+        version = version or self.published()
+        keys, found = keys.select(version.bucket_by), []
+        if loose := version.folders[: version.loose_folders]:
+            found.append(near_keys(self._scan(version.struct, loose), keys))
+        if bucketed := version.folders[version.loose_folders :]:
+            hashes = keys.select(row_hash(*keys.columns).alias(KEY_HASH)).distinct()
+            written = self._scan_buckets(version, bucketed)
+            written = written.join(hashes.hint("shuffle_hash"), KEY_HASH, "left_semi")
+            found.append(_present(_latest(written, version)))
+        return union_all(found)
+
     def stage(
         self,
         rows: DataFrame,
         notes: Mapping | None = None,
         partition_by: Sequence[str] = (),
         finish: Finish = unchanged,
+        loose: bool = False,
     ) -> Version:
         """Write the table's next content where readers do not see it yet.
 
         `finish` gives each row its stored form once it has reached its bucket, so that columns
         which follow from others are not shuffled. It must keep the bucketing columns as they are.
+
+        With `loose`, these rows are not shuffled and stay outside the buckets until `compact`.
         """
+        if loose and self.key:
+            raise ValueError("a table that rows are merged into keeps all of them in buckets")
         staged = self._next_version(finish(rows).schema, notes)
-        return replace(staged, folders=[self._write(rows, staged, partition_by, finish)])
+        layout = replace(staged, bucket_by=[]) if loose else staged
+        folder = self._write(rows, layout, partition_by, finish)
+        return replace(staged, folders=[folder], loose_folders=int(loose))
 
     def stage_where(
         self, rows: DataFrame, is_fit: Column, columns: Sequence[str]
@@ -175,8 +204,9 @@ class Table:
         notes: Mapping | None = None,
         partition_by: Sequence[str] = (),
         finish: Finish = unchanged,
+        loose: bool = False,
     ) -> None:
-        self.publish(self.stage(rows, notes, partition_by, finish))
+        self.publish(self.stage(rows, notes, partition_by, finish, loose))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add rows, creating the table if need be. Rows and `notes` take effect together."""
@@ -225,7 +255,7 @@ class Table:
     def compact(self) -> None:
         """Rewrite a table that has grown in steps as one folder, a bucket per shuffle partition."""
         live = self.published()
-        if len(live.folders) > 1 and not live.by_partition:
+        if live.loose_folders or (len(live.folders) > 1 and not live.by_partition):
             same = Table(self.spark, self.folder, live.key, live.bucket_by)
             same.replace(self.read(live), live.notes)
 
